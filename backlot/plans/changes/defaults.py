@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.functions.draws import draw
 from backlot.operators.balancing import assign_least_loaded
 from backlot.operators.columns import project
 from backlot.operators.joins import lookup
@@ -91,7 +90,7 @@ def default_candidates(spark: SparkSession, source: Source, *, seed: int = DEFAU
     youngest = tied_for(cat.moviestar, "birthdate", F.max)
     by_rule = [
         _candidates(busiest, "busiest_producer", "producerno", producer_tie_breaker(seed), movie_cnt="load"),
-        _candidates(least_used, "least_used_studio", "studioname", draw(seed, "studio", "studioname"), movie_cnt="load"),
+        _candidates(least_used, "least_used_studio", "studioname", movie_rules.studio_tie_breaker(seed), movie_cnt="load"),
         _candidates(youngest, "youngest_star", "name", star_tie_breaker(seed), gender="gender"),
     ]
     candidates = materialize(reduce(DataFrame.unionByName, by_rule))

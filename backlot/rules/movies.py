@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw
@@ -37,6 +37,11 @@ def studio_loads(cat: Catalogue) -> DataFrame:
     return keep_known(count_by(cat.movie, "studioname", "load"), studio_keys(cat), "studioname")
 
 
+def studio_tie_breaker(seed: int) -> Column:
+    """The draw that picks one of several equally used studios; the lowest wins."""
+    return draw(seed, "least used studio", "studioname")
+
+
 def producer_loads(cat: Catalogue) -> DataFrame:
     """``(producerno, load)``: the number of movies of each known producer who has any."""
     return keep_known(count_by(cat.movie, "producerno", "load"), producer_keys(cat), "producerno")
