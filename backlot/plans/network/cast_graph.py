@@ -25,17 +25,18 @@ class CastGraph:
     stars: DataFrame
     movies: DataFrame
     roles: DataFrame
+    movie_count: int
 
     @classmethod
     def of(cls, cat: Catalogue) -> CastGraph:
         """Build the graph. Credits of unknown stars or movies are left out."""
-        stars, movies = in_parallel(
+        stars, (movies, movie_count) = in_parallel(
             cat.spark,
             lambda: number_rows(cat.moviestar.select("name", "birthdate"), ["name"], "star").rows,
-            lambda: number_rows(cat.movie.select(*MOVIE_KEY, "studioname"), MOVIE_KEY, "movie").rows,
+            lambda: number_rows(cat.movie.select(*MOVIE_KEY, "studioname"), MOVIE_KEY, "movie"),
         )
         links = lookup(lookup(cast_links(cat), movies, MOVIE_KEY, "inner"), stars, "name", "inner")
-        return cls(stars, movies, materialize(links.select("star", "movie", "year").distinct()))
+        return cls(stars, movies, materialize(links.select("star", "movie", "year").distinct()), movie_count)
 
     def name_stars(self, rows: DataFrame, **numbers: str) -> DataFrame:
         """For each ``new_column=column_of_star_numbers``, add the stars' names."""

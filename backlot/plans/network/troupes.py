@@ -13,12 +13,13 @@ from backlot.sources.scratch import materialize
 
 
 def _ties(graph: CastGraph, least_affinity: float) -> DataFrame:
-    """The pairs whose shared movies make up a fair part of both careers, weighted by the number of those movies."""
+    """The pairs of stars with enough affinity, which in thousandths is the ``weight`` of their tie."""
     careers = count_by(graph.roles, "star", "movie_cnt")
     pairs = pairs_sharing_several(graph.roles, "star", "movie", "year")
     pairs = lookup(lookup(pairs, careers.toDF("a", "movies_a"), "a"), careers.toDF("b", "movies_b"), "b")
-    affinity = 2 * F.col("shared_cnt") / (F.col("movies_a") + F.col("movies_b"))
-    return project(pairs.where(affinity >= least_affinity), "a", "b", weight="shared_cnt")
+    by_chance = F.col("movies_a") / graph.movie_count * F.col("movies_b")
+    affinity = 2 * (F.col("shared_cnt") - by_chance) / (F.col("movies_a") + F.col("movies_b"))
+    return project(pairs.where(affinity >= least_affinity), "a", "b", weight=F.ceil(affinity * 1000))
 
 
 def _repertoires(graph: CastGraph, members: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def discover_star_troupes(
 ) -> DataFrame:
     """One row per member of a troupe, with the troupe's size, joint movies, years, home studio and studio count.
 
-    Two stars are tied if they share at least two movies and these are at least ``least_affinity`` of their average
-    number of movies, which rules out placeholders and stars who play with everyone. Troupes are the communities of
-    these ties with at least ``smallest`` members, each named after its first.
+    The affinity of two stars is the number of movies they share beyond chance, as a part of their average number of
+    movies; it is near 0 for a placeholder or a star who plays with everyone. Stars who share several movies and have
+    enough affinity are tied. Troupes are the communities of these ties, each named after its first member.
     """
     graph = CastGraph.of(Catalogue.open(spark, source))
     members = find_communities(_ties(graph, least_affinity), iterations).toDF("star", "community")

@@ -45,11 +45,14 @@ class LiveTables:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             version = batch_id + 2
-            if version > self._version:
-                changes = changes_of(batch)
-                tables = {name: self._to_store(name, changes[name], version) for name in self._schemas}
-                publish(self.spark, tables, version_folder(self._folder, version))
-                self._version = version
+            if version <= self._version:
+                # The tables have this batch already, but any state in the stream still has to see it.
+                batch.write.format("noop").mode("append").save()
+                return
+            changes = changes_of(batch)
+            tables = {name: self._to_store(name, changes[name], version) for name in self._schemas}
+            publish(self.spark, tables, version_folder(self._folder, version))
+            self._version = version
 
         feed.run(stream.writeStream.outputMode(mode).foreachBatch(commit), self.root)
 

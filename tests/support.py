@@ -10,9 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from backlot import Catalogue
+from backlot.sources.literals import literal_table
 from backlot.sources.schemas import SCHEMAS
 
 
@@ -21,11 +23,25 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def _records(table: str, rows: Iterable[Sequence | Mapping]) -> list[Mapping]:
+    return [row if isinstance(row, Mapping) else dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows]
+
+
+def table_of(spark: SparkSession, table: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """Tuples, or mappings that leave out their nulls, with a table's declared schema."""
+    return literal_table(spark, _records(table, rows), SCHEMAS[table])
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
-    """Write tuples, or mappings that leave out their nulls, as one file with a table's declared schema."""
-    records = [row if isinstance(row, Mapping) else dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows]
+    """Write rows as one file with a table's declared schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table])), path)
+    pq.write_table(pa.Table.from_pylist(_records(table, rows), to_arrow_schema(SCHEMAS[table])), path)
+
+
+def reshuffled(spark: SparkSession, folder: str) -> Catalogue:
+    """The same catalogue with its rows split and ordered differently."""
+    cat = Catalogue(spark, folder)
+    return cat.replace(**{name: cat.table(name).repartition(5) for name in SCHEMAS})
 
 
 def write_catalogue(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
@@ -40,6 +56,11 @@ def stored(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(str(folder).removeprefix("file:")) / f"{table}.parquet").to_pylist()
 
 
+def published(output_dir: str | Path, table: str) -> list[dict]:
+    """The rows of a table in the latest version under a job's output folder."""
+    return stored(max(Path(output_dir).glob("v*")), table)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a catalogue folder."""
     with duckdb.connect() as connection:
@@ -54,6 +75,14 @@ def records_of(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def by_seq(result: DataFrame | list[dict]) -> dict[int, dict]:
+    """A result that has one row per ``seq``, keyed by it."""
+    records = result if isinstance(result, list) else records_of(result)
+    keyed = {record["seq"]: record for record in records}
+    assert len(keyed) == len(records)
+    return keyed
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, dict):
         return tuple(_frozen(item) for item in value.values())
