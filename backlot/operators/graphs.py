@@ -4,35 +4,72 @@ Each step is a join followed by an aggregation that combines before the shuffle,
 edges slows nothing down. Each loop writes its state to the shared folder, so a lost executor costs one step.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backlot.operators.columns import project
-from backlot.operators.joins import lookup
-from backlot.sources.scratch import materialize, write_counted
+from backlot.functions.draws import draw, random_int
+from backlot.operators.columns import named, project
+from backlot.operators.joins import count_by, lookup
+from backlot.operators.nesting import child_lists
+from backlot.session import in_parallel
+from backlot.sources.scratch import materialize, materialize_counted, write_counted
 
+# A task solves this many Arrow batches of edges at a time: two million edges with Spark's default batch size.
+BATCHES_PER_BLOCK = 200
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.withColumns({"a": F.col("b"), "b": F.col("a")}))
+# A layer of a search has two numbers per node, so this many nodes take about 6 MB.
+BROADCAST_NODES = 250_000
+
+NEIGHBOURS_PER_ROW = 10_000
+
+
+def _local_roots(edges: DataFrame, salt: int) -> DataFrame:
+    """``(a, b)``: each node of a block of edges with the node of lowest hash that the block alone connects it to."""
+
+    # Defined here so that it travels with the task and executors need not have this package.
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, BATCHES_PER_BLOCK)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+            ends, nodes = pd.factorize(np.concatenate([a, b]))
+            hashes = np.empty_like(nodes)
+            hashes[ends] = np.concatenate([hash_a, hash_b])
+            by_hash = np.argsort(hashes)
+            nodes, ends, root = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1), np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([nodes, nodes[root]], names=["a", "b"])
+
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(salt), end) for end in ("a", "b")])
+    return hashed.mapInArrow(solve, "a bigint, b bigint")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``. A component is named after one of its nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the neighbour with the
-    lowest hash. The graph shrinks by a constant factor each time, however long its chains are.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020), with each task first solving its own edges: every
+    node moves to the node of lowest hash that any task connects it to. The graph shrinks by a constant factor each
+    time, however long its chains are.
     """
     moves = []
     while True:
-        own, other = (F.xxhash64(F.lit(len(moves)), end) for end in ("a", "b"))
-        target = F.min_by(F.when(own <= other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
-        move = materialize(_both_ways(edges).groupBy(F.col("a").alias("node")).agg(target.alias("component")))
-        moves.append(move)
-        moved = lookup(lookup(edges, move.toDF("a", "new_a"), "a"), move.toDF("b", "new_b"), "b")
-        remaining = project(moved.where("new_a != new_b"), a=F.least("new_a", "new_b"), b=F.greatest("new_a", "new_b"))
-        edges, edge_count = write_counted(remaining.distinct())
+        salt = len(moves)
+        forest = materialize(_local_roots(edges, salt))
+        target = F.min_by("b", F.xxhash64(F.lit(salt), "b"))
+        moves.append(materialize(forest.groupBy(F.col("a").alias("node")).agg(target.alias("component"))))
+        moved = lookup(lookup(forest, moves[-1].toDF("a", "new_a"), "a"), moves[-1].toDF("b", "new_b"), "b")
+        edges, edge_count = write_counted(project(moved.where("new_a != new_b"), a="new_a", b="new_b").distinct())
         if not edge_count:
             return reduce(_follow, reversed(moves))
 
@@ -46,20 +83,29 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def find_communities(edges: DataFrame, iterations: int) -> DataFrame:
     """``(node, community)`` by label propagation over the edges ``(a, b, weight)``.
 
-    In each iteration every node joins the community that its edges weigh most for, ties going to the lowest. It also
-    votes for its own community with the weight of its heaviest edge, so that neighbours do not swap labels for ever.
+    In each iteration a node joins the community that its edges weigh most for, ties going to the lowest. A changing
+    quarter of the nodes stays put, so that neighbours do not swap labels for ever.
     """
-    links = _both_ways(materialize(edges))
-    loops = links.groupBy("a").agg(F.max("weight").alias("weight")).withColumn("b", F.col("a"))
-    links = materialize(links.unionByName(loops))
+    edges = materialize(edges)
+    links = edges.unionByName(project(edges, "weight", a="b", b="a"))
+    links, _ = write_counted(links.unionByName(project(links, "a", b="a", weight=F.lit(0)).distinct()))
     labels = project(links.where("a = b"), "b", community="b")
-    for _ in range(iterations):
-        votes = lookup(links, labels, "b").groupBy("a", "community").agg(F.sum("weight").alias("votes"))
-        favourite = F.min(F.struct(-F.col("votes"), "community"))["community"]
-        labels = materialize(votes.groupBy(F.col("a").alias("b")).agg(favourite.alias("community")))
+    for iteration in range(iterations):
+        stays = F.max(F.col("a") == F.col("b")) & (random_int(draw(iteration, "resting node", "a"), 1, 4) == 1)
+        votes = lookup(links, labels, "b").groupBy("a", "community").agg(*named(moves=~stays, against=-F.sum("weight")))
+        choice = F.min(F.struct("moves", "against", "community"))["community"]
+        labels = materialize(votes.groupBy(F.col("a").alias("b")).agg(choice.alias("community")))
     return labels.toDF("node", "community")
 
 
+class _Layer(NamedTuple):
+    nodes: DataFrame
+    size: int
+
+    def for_join(self) -> DataFrame:
+        return F.broadcast(self.nodes) if self.size <= BROADCAST_NODES else self.nodes
+
+
 def steps_from(origin: DataFrame, memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Breadth-first search among members, two of whom are one step apart if they share a group.
 
@@ -67,31 +113,43 @@ def steps_from(origin: DataFrame, memberships: DataFrame, member: str, group: st
     nearer. The search alternates between members and groups, so the pairs within a group are never formed.
     """
 
-    def spread(senders: DataFrame, side: str, other_side: str, reached_before: DataFrame) -> tuple[DataFrame, int]:
-        reached = lookup(memberships, senders, side, "inner").groupBy(other_side).agg(F.min("via").alias("via"))
-        return write_counted(reached.join(reached_before, other_side, "left_anti"))
+    def spread(layer: _Layer, side: str, other_side: str, behind: _Layer) -> _Layer:
+        """In a graph of two sides, only the layer just behind can be reached again."""
+        via = F.min(member if side == member else "via").alias("via")
+        reached = lookup(memberships, layer.for_join(), side, "inner").groupBy(other_side).agg(via)
+        return _Layer(*materialize_counted(reached.join(behind.for_join(), other_side, "left_anti")))
 
-    frontier, size = write_counted(project(origin, member, via=F.lit(None).cast("long")))
-    groups, layers = memberships.select(group).where(F.lit(False)), [frontier]
-    while size:
-        groups, _ = spread(project(frontier, member, via=member), member, group, groups)
-        frontier, size = spread(groups, group, member, frontier)
-        layers.append(frontier)
-    return reduce(DataFrame.unionByName, [layer.withColumn("steps", F.lit(steps)) for steps, layer in enumerate(layers)])
+    layers = [_Layer(*materialize_counted(project(origin, member, via=F.lit(None).cast("long"))))]
+    groups = _Layer(memberships.select(group).where(F.lit(False)), 0)
+    while layers[-1].size:
+        groups = spread(layers[-1], member, group, behind=groups)
+        layers.append(spread(groups, group, member, behind=layers[-1]))
+    numbered = [layer.nodes.withColumn("steps", F.lit(steps)) for steps, layer in enumerate(layers)]
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def rank_members(memberships: DataFrame, member: str, group: str, iterations: int, damping: float) -> DataFrame:
     """PageRank through groups: ``(member, group_cnt, score)``, with scores that sum to 1.
 
-    In each iteration a member splits its score among its groups, and a group what it got among its members.
+    In each iteration a member splits its score among its groups, and a group what it got among its members. The
+    joins meet bounded lists of neighbours, not single edges, so they move about one row per node.
     """
-    scores, member_count = write_counted(memberships.groupBy(member).agg(F.count("*").alias("group_cnt")))
+
+    def neighbours(side: str, other_side: str) -> DataFrame:
+        return materialize(child_lists(memberships, side, other_side, F.col(other_side), [], NEIGHBOURS_PER_ROW))
+
+    groups_of, members_of, (scores, member_count) = in_parallel(
+        memberships.sparkSession,
+        lambda: neighbours(member, group),
+        lambda: neighbours(group, member),
+        lambda: materialize_counted(count_by(memberships, member, "group_cnt")),
+    )
     even_share = 1 / max(member_count, 1)
+    score = (1 - damping) * even_share + damping * F.sum("share")
     scores = scores.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        given = project(scores, member, given=F.col("score") / F.col("group_cnt"))
-        passed_on = lookup(memberships, given, member, "inner").groupBy(group).agg(F.avg("given").alias("share"))
-        score = (1 - damping) * even_share + damping * F.sum("share")
-        received = lookup(memberships, passed_on, group, "inner").groupBy(member)
-        scores = materialize(received.agg(F.count("*").alias("group_cnt"), score.alias("score")))
+        given = lookup(groups_of, scores, member, "inner").withColumn(group, F.explode(group))
+        shares = given.groupBy(group).agg(F.avg(F.col("score") / F.col("group_cnt")).alias("share"))
+        received = lookup(members_of, shares, group, "inner").withColumn(member, F.explode(member))
+        scores = materialize(received.groupBy(member).agg(F.count("*").alias("group_cnt"), score.alias("score")))
     return scores

@@ -3,16 +3,17 @@
 None of them forces a broadcast: Spark broadcasts a side that it finds small enough and shuffles otherwise.
 """
 
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
+from backlot.sources.scratch import write_counted
 
 BLOCK_ROWS = 512
 
-_KEY_HASH = "_key_hash"
 _FOUND = "_found"
 
 
@@ -21,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
 
     Adaptive execution splits a hot key over many tasks, but only in a join that has both of its shuffles to
     itself. It gives up when a side comes straight from an aggregation on the same key, or when the next step
-    groups or joins on that key. Adding a hash of the key, peculiar to this join, rules out both, and lets the
+    groups or joins on that key. Joining on a hash of the key as well, one peculiar to this join, rules out both, and lets the
     sort compare numbers instead of long titles.
     """
     keys = as_list(on)
@@ -29,8 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     for key in keys:
         if row_types[key] != table_types[key]:
             raise TypeError(f"cannot join {key} of type {row_types[key]} to one of type {table_types[key]}")
-    key_hash = F.xxhash64(F.xxhash64(F.lit(",".join(table_types))), *keys).alias(_KEY_HASH)
-    return rows.select("*", key_hash).join(table.select("*", key_hash), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    theirs = [f"_their_{key}" for key in keys]
+    salt = zlib.crc32(",".join(table_types).encode())
+    equal = [f"xxhash64({salt}, {', '.join(keys)}) = xxhash64({salt}, {', '.join(theirs)})"]
+    equal += [f"{key} = {their_key}" for key, their_key in zip(keys, theirs, strict=True)]
+    renamed = table.withColumnsRenamed(dict(zip(keys, theirs, strict=True)))
+    return rows.join(renamed, F.expr(" AND ".join(equal)), how).drop(*theirs)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Names, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -39,11 +44,14 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Names, block_rows:
     Adaptive execution judges a key by its input and would miss that the output is the product. So the right rows
     of a frequent key are dealt into blocks of about ``block_rows``, and its left rows visit each block.
     """
-    crowded = count_by(right, on, "_rows").where(F.col("_rows") > block_rows)
+    crowded, crowded_count = write_counted(count_by(right, on, "_rows").where(F.col("_rows") > block_rows))
+    if not crowded_count:
+        return lookup(left, right, on, "inner")
     blocks = F.coalesce(F.ceil(F.col("_rows") / block_rows), F.lit(1))
     visitors = lookup(left, crowded, on).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = lookup(right, crowded, on).withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks))
-    return lookup(visitors.drop("_rows"), dealt.drop("_rows"), [*as_list(on), "_block"], "inner").drop("_block")
+    met = lookup(visitors.drop("_rows").hint("merge"), dealt.drop("_rows"), [*as_list(on), "_block"], "inner")
+    return met.drop("_block")
 
 
 def keep_known(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backlot.operators.columns import Names, as_list
 from backlot.operators.joins import lookup
 from backlot.operators.windows import OrderedGroups, position
 
@@ -23,19 +24,44 @@ def sorted_list(element: Column, order: Sequence[Column | str]) -> Column:
 
 
 def _part(number: Column, longest: int) -> Column:
-    return F.call_function("div", number - 1, F.lit(longest)).cast("int")
+    return F.call_function("div", number - 1, F.lit(longest)).cast("int").alias("part")
+
+
+def _all_fit(rows: DataFrame, keys: Names, longest: int) -> bool:
+    return rows.dropna(subset=keys).groupBy(keys).count().where(F.col("count") > longest).isEmpty()
+
+
+def _lists_in_parts(
+    children: DataFrame, keys: Names, name: str, element: Column, order: Sequence[Column | str], longest: int
+) -> DataFrame:
+    numbered = OrderedGroups.of(children, keys, order).add(_number=position()).rows
+    parts = numbered.groupBy(*as_list(keys), _part(F.col("_number"), longest))
+    return parts.agg(sorted_list(element, ["_number"]).alias(name))
 
 
 def child_lists(
     children: DataFrame, key: str, name: str, element: Column, order: Sequence[str], longest: int = LONGEST_LIST
 ) -> DataFrame:
     """Gather the children of each key into ordered lists: ``(key, part, name)``."""
-    children = children.where(F.col(key).isNotNull())
-    if children.groupBy(key).count().where(F.col("count") > longest).isEmpty():
+    children = children.dropna(subset=key)
+    if _all_fit(children, key, longest):
         return children.groupBy(key).agg(F.lit(0).alias("part"), sorted_list(element, order).alias(name))
-    numbered = OrderedGroups.of(children, key, order).add(_number=position()).rows
-    part = _part(F.col("_number"), longest).alias("part")
-    return numbered.groupBy(key, part).agg(sorted_list(element, ["_number"]).alias(name))
+    return _lists_in_parts(children, key, name, element, order, longest)
+
+
+def whole_lists(
+    children: DataFrame, keys: Names, name: str, element: Column, order: Sequence[Column | str], at_most: DataFrame
+) -> DataFrame:
+    """One ordered list per key, for a result that must show all of it in one row.
+
+    A long list is sorted and gathered in parts by many tasks; the last task only puts the parts end to end.
+    ``at_most`` is a table that is cheap to read and has no fewer rows per key than the children.
+    """
+    children = children.dropna(subset=keys)
+    if _all_fit(at_most, keys, LONGEST_LIST):
+        return children.groupBy(keys).agg(sorted_list(element, order).alias(name))
+    parts = _lists_in_parts(children, keys, name, element, order, LONGEST_LIST)
+    return parts.groupBy(keys).agg(F.flatten(sorted_list(F.col(name), ["part"])).alias(name))
 
 
 def nest(parents: DataFrame, key: str, *lists: DataFrame) -> DataFrame:

@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from backlot.operators.columns import project
 from backlot.operators.joins import count_by, join_many_to_many, keep_known, lookup
 from backlot.operators.windows import OrderedGroups, group_size, position
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import write_counted
 
 # An item with at most this many owners is cheaper to pair than to look up afterwards.
 RARE_ITEM_OWNERS = 32
 
 
-def _with_owner_count(sets: DataFrame, item: str) -> DataFrame:
-    return lookup(sets, count_by(sets, item, "_owners"), item, "inner")
-
-
 def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) -> DataFrame:
     """The owners ``a < b`` that share at least two items.
 
@@ -30,12 +26,11 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
     Each owner's commonest item is set aside. A pair can share only the rarer of its two items set aside, so one
     lookup completes its count.
     """
-    counted = _with_owner_count(sets, item)
-    commonest = F.max(F.when(F.col("_owners") > RARE_ITEM_OWNERS, F.struct("_owners", item)))
-    owners = counted.groupBy(owner).agg(F.count("*").alias("_items"), commonest.alias("_aside"))
-    entries = materialize(lookup(counted, owners.where("_items > 1").drop("_items"), owner, "inner"))
+    common, _ = write_counted(count_by(sets, item, "_owners").where(F.col("_owners") > RARE_ITEM_OWNERS))
+    common_entries = lookup(sets, common, item, "inner")
+    aside, _ = write_counted(common_entries.groupBy(owner).agg(F.max(F.struct("_owners", item)).alias("_aside")))
 
-    prefix = entries.where(~F.col(item).eqNullSafe(F.col("_aside")[item]))
+    prefix = lookup(sets, aside, owner).where(~F.col(item).eqNullSafe(F.col("_aside")[item]))
     met = join_many_to_many(
         project(prefix, item, value, a=owner, aside_a="_aside"), project(prefix, item, b=owner, aside_b="_aside"), item
     ).where(F.col("a") < F.col("b"))
@@ -47,9 +42,8 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
         .agg(F.count("*").alias("shared_cnt"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
         .where((F.col("shared_cnt") > 1) | F.isnotnull("_open"))
     )
-    common = project(entries.where(F.col("_owners") > RARE_ITEM_OWNERS), owner, value, _open=item, _also=F.lit(1))
     return project(
-        lookup(pairs, common, [owner, "_open"]),
+        lookup(pairs, project(common_entries, owner, value, _open=item, _also=F.lit(1)), [owner, "_open"]),
         "a",
         "b",
         shared_cnt=F.col("shared_cnt") + F.coalesce("_also", F.lit(0)),
@@ -68,11 +62,11 @@ def similar_sets(sets: DataFrame, owner: str, item: str, threshold: Fraction, sm
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
         return shared * (threshold.numerator + threshold.denominator) >= (size_a + size_b) * threshold.numerator
 
-    ranked = OrderedGroups.of(_with_owner_count(sets, item), owner, ["_owners", item])
+    ranked = OrderedGroups.of(lookup(sets, count_by(sets, item, "_owners"), item), owner, ["_owners", item])
     ranked = ranked.add(place=position(), size=group_size()).rows
     size, rest = F.col("size"), F.col("rest")
     usable = ranked.where((size >= smallest) & (F.col("_owners") > 1))
-    entries = materialize(project(usable, owner, item, "size", rest=size - F.col("place") + 1))
+    entries, _ = write_counted(project(usable, owner, item, "size", rest=size - F.col("place") + 1))
 
     smaller = project(entries.where(suffices(rest, size, size)), item, a=owner, size_a="size", rest_a="rest")
     larger = entries.where(rest * threshold.denominator >= size * threshold.numerator)

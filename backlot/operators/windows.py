@@ -23,6 +23,9 @@ from backlot.sources.scratch import materialize_counted
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
+# A task is through with this many rows sooner than another task has started.
+SMALLEST_SLICE = 30_000
+
 _GROUP, _SLICE, _TIE, _KEY = "_group", "_slice", "_tie", "_key"
 
 
@@ -103,7 +106,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: list[str]
     order: list[Column | str]
-    has_cuts: bool
+    is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Names, order: Sequence[Column | str]) -> OrderedGroups:
@@ -115,10 +118,10 @@ class OrderedGroups:
         place = _place(order)
         cuts = _find_cuts(marked, row_count, place)
         if not cuts:
-            return cls(marked.withColumn(_SLICE, F.lit(None).cast("int")), keys, order, False)
+            return cls(marked.withColumn(_SLICE, F.lit(None).cast("int")), keys, order, None)
         is_cut = F.col(_GROUP).isin(sorted({cut[_GROUP] for cut in cuts}))
         index = count_not_above(cuts, marked.select(place).schema[0].dataType, place)
-        return cls(marked.withColumn(_SLICE, F.when(is_cut, index)), keys, order, True)
+        return cls(marked.withColumn(_SLICE, F.when(is_cut, index)), keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -138,14 +141,14 @@ class OrderedGroups:
         rows = self.sliced.select("*", *named(**{name: running.value for name, running in functions.items()}))
         window = Window.partitionBy(_GROUP, _SLICE, *self.keys).orderBy(*self.order)
         result = rows.withColumns({name: running.within_slice(name, window) for name, running in functions.items()})
-        if not self.has_cuts:
+        if self.is_cut is None:
             return replace(self, sliced=result)
 
         carried = {name: f"_carried_{name}" for name in functions}
         key = F.struct(_GROUP, *self.keys).alias(_KEY)
         place, slices = _place(self.order), Window.partitionBy(_KEY).orderBy(_SLICE)
         summary = (
-            rows.where(F.col(_SLICE).isNotNull())
+            rows.where(self.is_cut)
             .groupBy(key, _SLICE)
             .agg(*[running.of_slice(name, place).alias(name) for name, running in functions.items()])
             .select(_KEY, _SLICE, *[functions[name].across_slices(name, slices).alias(carried[name]) for name in carried])
@@ -164,13 +167,15 @@ def _place(order: Sequence[Column | str]) -> Column:
 
 
 def _find_cuts(rows: DataFrame, row_count: int, place: Column) -> list[dict]:
-    """Places at which to cut the large groups, ascending: about `SLICES_PER_PARTITION` per partition."""
-    sample_size = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
+    """Places at which to cut the large groups, ascending: up to about `SLICES_PER_PARTITION` per partition."""
+    slice_rows = max(row_count / (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION), SMALLEST_SLICE)
+    if row_count <= slice_rows:
+        return []
     ends_slice = F.filter(
         F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
     )
     groups = (
-        rows.sample(min(1.0, sample_size / max(row_count, 1)), seed=0)
+        rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
         .groupBy(_GROUP)
         .agg(ends_slice.alias("cuts"))
         .where(F.size("cuts") > 0)

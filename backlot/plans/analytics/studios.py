@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.operators.columns import named
-from backlot.operators.joins import count_by, keep_known, lookup
+from backlot.operators.columns import named, project
+from backlot.operators.joins import keep_known, lookup
 from backlot.operators.ranking import top_per_key
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.literals import literal_table
@@ -23,15 +23,14 @@ def studio_year_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Movies, colour, running time, credits and distinct stars per studio and year, per studio, and in all."""
     cat = Catalogue.open(spark, source)
     # Movies and credits stay separate rows, so a movie weighs the same whatever the size of its cast.
-    facts = cat.movie.unionByName(
-        count_by(_studio_credits(cat), ["studioname", "year", "name"], "credits"), allowMissingColumns=True
-    )
+    links = project(_studio_credits(cat), "studioname", "year", "name", is_credit=F.lit(True))
+    facts = cat.movie.unionByName(links, allowMissingColumns=True)
     level = F.when(F.grouping("studioname") == 1, "all").when(F.grouping("year") == 1, "studio").otherwise("year")
     measures = named(
         movie_cnt=F.count("title"),
         color_cnt=F.count_if(F.col("incolor") == "t"),
         avg_length=F.avg("length"),
-        credit_cnt=F.coalesce(F.sum("credits"), F.lit(0)),
+        credit_cnt=F.count("is_credit"),
         star_cnt=F.count_distinct("name"),
     )
     summary = facts.rollup("studioname", "year").agg(level.alias("level"), *measures)

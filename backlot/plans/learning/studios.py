@@ -16,7 +16,7 @@ from backlot.plans.learning.evaluation import (
 )
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
-from backlot.sources.scratch import materialize, materialize_measured
+from backlot.sources.scratch import materialize, materialize_measured, write_counted
 from backlot.views import cast_links, roles_played, studio_keys
 
 # A person is a regular of a studio that made at least one in this many of their movies.
@@ -30,17 +30,15 @@ HALF_WEIGHT_YEARS = 20
 
 
 def _people_of_movies(cat: Catalogue, movies: DataFrame) -> DataFrame:
-    """Each movie once for its producer and once per credited name, with the ``person`` and their ``weight``."""
-    stars = lookup(cast_links(cat).dropna().distinct(), movies, MOVIE_KEY, "inner")
-    kept = [*MOVIE_KEY, "usage", "studioname"]
-    return project(stars, *kept, person=F.concat(F.lit("star "), "name"), weight=F.lit(1)).unionByName(
-        project(
-            movies.dropna(subset="producerno"),
-            *kept,
-            person=F.concat(F.lit("producer "), "producerno"),
-            weight=F.lit(PRODUCER_WEIGHT),
-        )
-    )
+    """Each ``movie`` once for its producer and once per credited name, with the ``person`` and their ``weight``.
+
+    Movies and people go by 64-bit hashes, which keeps the rows narrow. A collision costs no more than a stray vote.
+    """
+    links = project(cast_links(cat).dropna(), movie=F.xxhash64(*MOVIE_KEY), person=F.xxhash64("name")).distinct()
+    kept = ["movie", "year", "usage", "studioname"]
+    stars = project(lookup(links, movies, "movie", "inner"), *kept, "person", weight=F.lit(1))
+    produced = movies.dropna(subset="producerno")
+    return stars.unionByName(project(produced, *kept, person=F.xxhash64("producerno"), weight=F.lit(PRODUCER_WEIGHT)))
 
 
 def _regulars(training: DataFrame) -> DataFrame:
@@ -64,22 +62,23 @@ def learn_movie_studio(spark: SparkSession, source: Source, output_dir: str | No
     """
     cat = Catalogue.open(spark, source)
     movies = with_usage(flag_known(cat.movie, studio_keys(cat), "studioname", "is_labelled"), F.col("is_labelled"))
+    movies = movies.withColumn("movie", F.xxhash64(*MOVIE_KEY))
     sizes = with_child_count(studio_keys(cat), movies.where(used_for(TRAIN)), "studioname", "movie_cnt")
     largest = top_one(sizes, F.desc("movie_cnt"), F.col("studioname")).first()
     fallback = F.lit(largest.studioname if largest else None).cast("string")
 
-    people = materialize(_people_of_movies(cat, movies))
+    people, _ = write_counted(_people_of_movies(cat, movies))
     nearness = 1 / (1 + F.abs(F.col("year") - F.col("usual_year")) / HALF_WEIGHT_YEARS)
     # Whole numbers add up to the same total in any order.
     vote = F.ceil(F.col("weight") * F.col("share") * nearness * 1_000_000)
     winners = (
         lookup(people.where(~used_for(TRAIN)), _regulars(people.where(used_for(TRAIN))), "person", "inner")
-        .groupBy(*MOVIE_KEY, "candidate")
+        .groupBy("movie", "candidate")
         .agg(F.sum(vote).alias("votes"))
-        .groupBy(MOVIE_KEY)
+        .groupBy("movie")
         .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"))
     )
-    asked = movies.where(~used_for(TRAIN)).join(winners, MOVIE_KEY, "left")
+    asked = movies.where(~used_for(TRAIN)).join(winners, "movie", "left")
     predictions, scores = materialize_measured(
         project(asked, *MOVIE_KEY, "usage", "studioname", predicted_studio=F.coalesce("winner", fallback)),
         **held_out_means(F.col("predicted_studio") == F.col("studioname"), fallback == F.col("studioname")),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
 from backlot.operators.joins import count_by, lookup, lookup_or_default
-from backlot.operators.nesting import sorted_list
+from backlot.operators.nesting import whole_lists
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
 from backlot.sources.snapshots import publish_version
@@ -20,7 +20,7 @@ def build_movie_info(spark: SparkSession, source: Source, output_dir: str | None
     cat = Catalogue.open(spark, source)
     links = lookup(count_by(cast_links(cat), [*MOVIE_KEY, "name"], "credit_cnt"), cat.moviestar, "name", "inner")
     star = F.struct("name", "gender", "birthdate", "credit_cnt")
-    casts = links.groupBy(MOVIE_KEY).agg(sorted_list(star, youngest_first()).alias("stars"))
+    casts = whole_lists(links, MOVIE_KEY, "stars", star, youngest_first(), at_most=cast_links(cat))
 
     studios = project(studios_with_president(cat), studioname="name", studio=F.struct("name", "address", "president"))
     movies = lookup(cat.movie, studios, "studioname")

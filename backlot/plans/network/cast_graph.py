@@ -11,7 +11,7 @@ from backlot.operators.numbering import number_rows
 from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import MOVIE_KEY
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import write_counted
 from backlot.views import cast_links
 
 
@@ -36,7 +36,8 @@ class CastGraph:
             lambda: number_rows(cat.movie.select(*MOVIE_KEY, "studioname"), MOVIE_KEY, "movie"),
         )
         links = lookup(lookup(cast_links(cat), movies, MOVIE_KEY, "inner"), stars, "name", "inner")
-        return cls(stars, movies, materialize(links.select("star", "movie", "year").distinct()), movie_count)
+        roles, _ = write_counted(links.select("star", "movie", "year").distinct())
+        return cls(stars, movies, roles, movie_count)
 
     def name_stars(self, rows: DataFrame, **numbers: str) -> DataFrame:
         """For each ``new_column=column_of_star_numbers``, add the stars' names."""

@@ -10,7 +10,7 @@ from backlot.operators.overlaps import pairs_sharing_several
 from backlot.operators.ranking import top_one
 from backlot.plans.network.cast_graph import CastGraph
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import materialize, write_counted
 
 
 def costar_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,10 +27,10 @@ def costar_components(spark: SparkSession, source: Source) -> DataFrame:
     """
     graph = CastGraph.of(Catalogue.open(spark, source))
     # Linking each star to one lead per movie connects the same stars as linking all pairs of the cast.
-    leads = materialize(graph.roles.groupBy("movie").agg(F.min("star").alias("lead")))
+    leads, _ = write_counted(graph.roles.groupBy("movie").agg(F.min("star").alias("lead")))
     links = project(lookup(graph.roles, leads, "movie", "inner").where("star != lead"), a="star", b="lead")
     members = materialize(
-        graph.stars.join(connected_components(materialize(links)).toDF("star", "circle"), "star", "left")
+        graph.stars.join(connected_components(links).toDF("star", "circle"), "star", "left")
         .join(count_by(project(leads, star="lead"), "star", "movies_led"), "star", "left")
         .select("star", "name", "movies_led", F.coalesce("circle", "star").alias("circle"))
     )

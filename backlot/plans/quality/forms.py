@@ -63,9 +63,9 @@ def validate_movie_forms(
     forms = forms_for(cat.movie_forms, INSERT, UPDATE)
     flagged = flag_known(forms, project(cat.studio, sname="name"), "sname", "studio_known")
     flagged = flag_known(flagged, project(cat.movieexec, pno="certno"), "pno", "producer_known")
-    verdicts = [F.struct(*named(field=F.lit(field), violation=found)) for field, found in _first_violations(ranges).items()]
-    faults = F.filter(F.array(*verdicts), lambda verdict: verdict.violation.isNotNull())
-    checked = materialize(project(flagged, *forms.columns, faults=faults))
-    is_clean = F.size("faults") == 0
+    violations = _first_violations(ranges)
+    checked = materialize(project(flagged, *forms.columns, faults=F.struct(*named(**violations))))
+    is_clean = F.coalesce(*[f"faults.{field}" for field in violations]).isNull()
     tables = {"clean_forms": checked.where(is_clean).drop("faults"), "faulty_forms": checked.where(~is_clean)}
-    return publish_version(spark, tables, output_dir).read("faulty_forms").select("seq", F.inline("faults"))
+    faulty = publish_version(spark, tables, output_dir).read("faulty_forms")
+    return faulty.select("seq", "faults.*").unpivot("seq", list(violations), "field", "violation").dropna()

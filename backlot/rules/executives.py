@@ -117,31 +117,48 @@ def review_last_updates(cat: Catalogue, changes: DataFrame) -> DataFrame:
     return tag_actor_address(mark_promotions(images, wealth), actor_names(cat))
 
 
+def as_old_image() -> Column:
+    """A row's name and net worth as the next change sees them."""
+    return F.struct(F.col("name").alias("old_name"), F.col("networth").alias("old_networth"))
+
+
+def with_previous_images(careers: OrderedGroups) -> OrderedGroups:
+    """Give each of an executive's updates the values of the one before as old values, and the first its ``start``."""
+    earlier = F.coalesce("sent_before", "start")
+    return careers.add(sent_before=previous(as_old_image())).derive(
+        old_name=earlier["old_name"], old_networth=earlier["old_networth"]
+    )
+
+
+def guard_every_rename(careers: OrderedGroups) -> DataFrame:
+    """`guard_rename` for a series of updates, in which the old name is the result of the update before.
+
+    No loop is needed. A resulting name is null exactly when the submitted one is, so `with_previous_images` already
+    tells which submitted names take effect, and the true old name is the last of those.
+    """
+    renamed = careers.add(last_rename=previous(F.when(~_keeps_name(), as_old_image())))
+    return guard_rename(renamed.derive(old_name=F.coalesce("last_rename", "start")["old_name"]).rows)
+
+
 def review_every_update(updates: DataFrame, stored: DataFrame, wealth: Wealth, actors: DataFrame) -> DataFrame:
-    """Apply all four rules to every update in ``seq`` order, each seeing the result of the one before.
+    """Apply all four rules to every update in ``seq`` order, each seeing the result of the executive's one before.
 
-    ``stored`` holds the `old_images`; a promotion gives a lasting role. No loop over an executive's updates is
-    needed: a net worth never depends on the previous result, and a resulting name is null exactly when the
-    submitted one is. That settles who is promoted and which submitted names take effect, and every name is then
-    the last one that did.
+    ``stored`` holds the `old_images`. A promotion gives a lasting role.
     """
     start = project(stored, "certno", had_role="has_role", start=F.struct("old_name", "old_networth"))
-    sent = F.struct(F.col("name").alias("old_name"), F.col("networth").alias("old_networth"))
-    images = (
-        OrderedGroups.of(lookup(fill_networth(updates, wealth), start, "certno", "inner"), "certno", ["seq"])
-        .add(sent_before=previous(sent))
-        .derive(
-            old_name=F.coalesce("sent_before", "start")["old_name"],
-            old_networth=F.coalesce("sent_before", "start")["old_networth"],
-        )
+    careers = OrderedGroups.of(lookup(fill_networth(updates, wealth), start, "certno", "inner"), "certno", ["seq"])
+    careers = (
+        with_previous_images(careers)
         .add(was_promoted=previous(F.when(_has_grown_rich(wealth), True)))
         .derive(has_role=F.col("had_role") | F.col("was_promoted").isNotNull())
-        .add(last_rename=previous(F.when(~_keeps_name(), sent)))
-        .derive(old_name=F.coalesce("last_rename", "start")["old_name"])
-        .rows
     )
-    reviewed = tag_actor_address(mark_promotions(guard_rename(images), wealth), actors)
-    return reviewed.select("seq", *EXEC_COLUMNS, "old_name", "old_networth", "promoted")
+    reviewed = tag_actor_address(mark_promotions(guard_every_rename(careers), wealth), actors)
+    return reviewed.select("seq", *EXEC_COLUMNS, "promoted")
+
+
+def post_draw(seed: int) -> Column:
+    """The draw that decides which studio an update's promotion leads to."""
+    return draw(seed, "post", "seq")
 
 
 def studio_pool(cat: Catalogue) -> Pool:
@@ -151,7 +168,7 @@ def studio_pool(cat: Catalogue) -> Pool:
 
 def draw_posts(images: DataFrame, studios: Pool, seed: int) -> DataFrame:
     """Draw a studio for each promoted executive. Several may draw the same one."""
-    return studios.pick(images.where("promoted"), draw(seed, "post", "seq"))
+    return studios.pick(images.where("promoted"), post_draw(seed))
 
 
 def install_presidents(studio: DataFrame, posts: DataFrame) -> DataFrame:

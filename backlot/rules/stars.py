@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw, random_date, random_int
@@ -32,6 +32,11 @@ def fill_birthdate(stars: DataFrame, seed: int) -> DataFrame:
     return stars.withColumn("birthdate", F.coalesce("birthdate", drawn))
 
 
+def gender_coin(seed: int) -> Column:
+    """One of `GENDERS` at even odds."""
+    return F.get(F.lit(list(GENDERS)), random_int(draw(seed, "gender coin", "name"), 0, 1).cast("int"))
+
+
 def fill_gender(stars: DataFrame, moviestar: DataFrame, seed: int) -> DataFrame:
     """A missing gender becomes the commonest among the strictly younger stars of ``moviestar``.
 
@@ -40,8 +45,7 @@ def fill_gender(stars: DataFrame, moviestar: DataFrame, seed: int) -> DataFrame:
     majorities = majority_of_later(moviestar, "birthdate", "gender", probes=stars.where(F.isnull("gender")))
     winner = F.min_by(F.struct("gender"), draw(seed, "gender tie", "birthdate", "gender"))
     verdicts = majorities.where(F.col("later_cnt") > 0).groupBy("birthdate").agg(winner.alias("majority"))
-    coin = F.get(F.lit(list(GENDERS)), random_int(draw(seed, "gender coin", "name"), 0, 1).cast("int"))
-    guess = F.when(F.col("majority").isNull(), coin).otherwise(F.col("majority.gender"))
+    guess = F.when(F.col("majority").isNull(), gender_coin(seed)).otherwise(F.col("majority.gender"))
     return lookup(stars, verdicts, "birthdate").withColumn("gender", F.coalesce("gender", guess)).select(stars.columns)
 
 

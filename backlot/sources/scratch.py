@@ -39,11 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    kept = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return kept, observation.get
+    observed, observation = _observed(rows, measures)
+    return materialize(observed), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -52,13 +56,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, measured["count"]
 
 
-def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Cut lineage with a written table, and count its rows.
+def write_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut lineage with a written table, and evaluate whole-table aggregates in the same pass.
 
     Dearer than a checkpoint, but Spark then knows the table's true size instead of an estimate inherited from
     all earlier joins, which in a loop would grow without bound.
     """
-    spark, observation = rows.sparkSession, Observation()
-    folder = new_folder(spark, "table")
-    rows.observe(observation, F.count("*").alias("count")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get["count"]
+    observed, observation = _observed(rows, measures)
+    folder = new_folder(rows.sparkSession, "table")
+    observed.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`write_measured` for the number of rows."""
+    written, measured = write_measured(rows, count=F.count("*"))
+    return written, measured["count"]

@@ -12,10 +12,11 @@ from backlot.settings import DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.literals import empty_table
 from backlot.sources.schemas import MOVIE_KEY
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import materialize, write_counted
 from backlot.sources.snapshots import Tables, output_folder
 from backlot.streaming.feeds import STORED_FEED, Feed
 from backlot.streaming.live_tables import DELETED, LiveTables
+from backlot.views import cast_links
 
 _OUTCOMES = "seq bigint, action string, pos int, movie_key string, status string, title string, year int"
 _ACTIVITY = "hour_start timestamp, action string, form_cnt bigint, key_cnt bigint, malformed_cnt bigint"
@@ -56,14 +57,19 @@ def stream_movie_forms(
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
     start = {"movie": cat.movie, "outcomes": empty_table(spark, _OUTCOMES)}
-    live, producers = in_parallel(
-        spark, lambda: LiveTables(spark, root, start, keys={"movie": MOVIE_KEY}), lambda: producer_pool(cat)
+    live, producers, (credited, _) = in_parallel(
+        spark,
+        lambda: LiveTables(spark, root, start, keys={"movie": MOVIE_KEY}),
+        lambda: producer_pool(cat),
+        lambda: write_counted(cast_links(cat).select(MOVIE_KEY).distinct()),
     )
 
     def changes_of(batch: DataFrame) -> Tables:
         current = cat.replace(movie=live.read("movie"))
         outcomes, defaults = in_parallel(
-            spark, lambda: materialize(review_in_order(current, batch)), lambda: MovieDefaults.of(current, producers)
+            spark,
+            lambda: materialize(review_in_order(current, batch, credited)),
+            lambda: MovieDefaults.of(current, producers),
         )
         applied, is_insert = accepted(outcomes), F.col("action") == INSERT
         applied = fill_movies(applied.where(is_insert), defaults, seed).unionByName(applied.where(~is_insert))

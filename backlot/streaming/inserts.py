@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
 from backlot.operators.constraints import accepted
-from backlot.operators.joins import count_by, flag_known
+from backlot.operators.joins import count_by, flag_known, keep_unknown
 from backlot.rules.casting import admit_casting
 from backlot.rules.movies import MovieDefaults, admit_movies, producer_pool, submitted_movies
 from backlot.rules.stars import admit_stars
@@ -96,7 +96,7 @@ def stream_starplays(
     live = LiveTables(spark, root, {**start, "outcomes": _no_outcomes(cast_links(cat))})
 
     def changes_of(batch: DataFrame) -> Tables:
-        unseen = batch.join(logged_since(live.read("outcomes"), batch), "seq", "left_anti")
+        unseen = keep_unknown(batch, logged_since(live.read("outcomes"), batch), "seq")
         current = cat.replace(**{name: live.read(name) for name in CASTING_TABLES})
         casting = admit_casting(current, unseen, seed, run_time)
         return {**casting.additions(), "outcomes": casting.outcomes}

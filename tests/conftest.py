@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from backlot import build_session
+from backlot.operators import windows
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_catalogue
 
@@ -23,6 +24,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Let even the small groups of these tests be cut into slices, as large ones are."""
+    monkeypatch.setattr(windows, "SMALLEST_SLICE", windows.SAMPLES_PER_SLICE)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest sample catalogue."""
