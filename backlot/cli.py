@@ -39,10 +39,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("source", metavar="FOLDER", help="the folder that holds the tables")
-        command.add_argument("--save", metavar="FOLDER", help="publish the whole result there instead of showing its start")
+        command.add_argument("--save", metavar="FOLDER", help="publish the result there instead of showing its start")
         for parameter in _parameters(job):
             if parameter.annotation is Feed:
                 for field in fields(Feed):

@@ -22,20 +22,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
 
     Adaptive execution splits a hot key over many tasks, but only in a join that has both of its shuffles to
     itself. It gives up when a side comes straight from an aggregation on the same key, or when the next step
-    groups or joins on that key. Joining on a hash of the key as well, one peculiar to this join, rules out both, and lets the
-    sort compare numbers instead of long titles.
+    groups or joins on that key. Joining on a hash of the key as well, one peculiar to this join, rules out both,
+    and lets the sort compare numbers instead of long titles.
     """
     keys = as_list(on)
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     for key in keys:
         if row_types[key] != table_types[key]:
             raise TypeError(f"cannot join {key} of type {row_types[key]} to one of type {table_types[key]}")
-    theirs = [f"_their_{key}" for key in keys]
+    theirs = {key: f"_their_{key}" for key in keys}
+    left, right = ([f"`{name}`" for name in names] for names in (keys, theirs.values()))
     salt = zlib.crc32(",".join(table_types).encode())
-    equal = [f"xxhash64({salt}, {', '.join(keys)}) = xxhash64({salt}, {', '.join(theirs)})"]
-    equal += [f"{key} = {their_key}" for key, their_key in zip(keys, theirs, strict=True)]
-    renamed = table.withColumnsRenamed(dict(zip(keys, theirs, strict=True)))
-    return rows.join(renamed, F.expr(" AND ".join(equal)), how).drop(*theirs)
+    hashes = [f"xxhash64({salt}, {', '.join(side)})" for side in (left, right)]
+    condition = " AND ".join(f"{ours} = {other}" for ours, other in [hashes, *zip(left, right, strict=True)])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Names, block_rows: int = BLOCK_ROWS) -> DataFrame:

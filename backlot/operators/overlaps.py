@@ -79,7 +79,8 @@ def similar_sets(sets: DataFrame, owner: str, item: str, threshold: Fraction, sm
         .distinct()
     )
     items_of_a = lookup(candidates, project(entries, item, a=owner), "a", "inner")
-    shared = count_by(keep_known(items_of_a, project(entries, item, b=owner), ["b", item]), candidates.columns, "shared_cnt")
+    items_of_both = keep_known(items_of_a, project(entries, item, b=owner), ["b", item])
+    shared = count_by(items_of_both, candidates.columns, "shared_cnt")
     shared_cnt = F.col("shared_cnt")
     return project(
         shared.where(suffices(shared_cnt, size_a, size_b)),

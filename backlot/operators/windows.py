@@ -31,7 +31,12 @@ _GROUP, _SLICE, _TIE, _KEY = "_group", "_slice", "_tie", "_key"
 
 @dataclass(frozen=True)
 class Running:
-    """A window function in the four parts that let it be computed slice by slice."""
+    """A window function of a ``value``, in the four parts that let it be computed slice by slice.
+
+    ``within_slice`` is the function over the rows of one slice. ``of_slice`` sums a slice up in one value, given each
+    row's place in the order. ``across_slices`` is the function over those values, and ``combine`` merges a row's
+    result within its slice with that of its slice.
+    """
 
     value: Column | str
     within_slice: Callable[[str, WindowSpec], Column]
@@ -44,6 +49,10 @@ def _before(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], C
     return lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def _sum(name: str, _place: Column) -> Column:
+    return F.sum(name)
+
+
 def _whole_sum(name: str, window: WindowSpec) -> Column:
     return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
@@ -64,19 +73,17 @@ def _nearest(value: Column | str, offset_function: str, edge: Callable[[str, Col
 
 def position() -> Running:
     """The row's number in its group, from 1."""
-    return Running(
-        F.lit(1), lambda _, window: F.row_number().over(window).cast("long"), lambda name, _: F.sum(name), _before(F.sum), _add
-    )
+    return Running(F.lit(1), lambda _, window: F.row_number().over(window).cast("long"), _sum, _before(F.sum), _add)
 
 
 def group_size() -> Running:
     """The number of rows in the group."""
-    return Running(F.lit(1), _whole_sum, lambda name, _: F.sum(name), _whole_sum, F.greatest)
+    return Running(F.lit(1), _whole_sum, _sum, _whole_sum, F.greatest)
 
 
 def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows of the group; 0 without any."""
-    return Running(value, _before(F.sum), lambda name, _: F.sum(name), _before(F.sum), _add)
+    return Running(value, _before(F.sum), _sum, _before(F.sum), _add)
 
 
 def max_before(value: Column | str) -> Running:
@@ -151,7 +158,8 @@ class OrderedGroups:
             rows.where(self.is_cut)
             .groupBy(key, _SLICE)
             .agg(*[running.of_slice(name, place).alias(name) for name, running in functions.items()])
-            .select(_KEY, _SLICE, *[functions[name].across_slices(name, slices).alias(carried[name]) for name in carried])
+            .withColumns({carried[name]: running.across_slices(name, slices) for name, running in functions.items()})
+            .drop(*functions)
         )
         # The summary has at most two rows per cut, so its size does not depend on the data.
         result = (

@@ -11,13 +11,22 @@ from backlot.operators.columns import project
 from backlot.operators.joins import lookup
 from backlot.operators.later import majority_of_later
 from backlot.operators.ranking import tied_for
-from backlot.rules import movies as movie_rules
 from backlot.rules.casting import producer_tie_breaker, star_tie_breaker
+from backlot.rules.movies import (
+    average_length,
+    fill_color,
+    fill_length,
+    fill_producer,
+    producer_loads,
+    producer_pool,
+    studio_loads,
+    studio_tie_breaker,
+)
 from backlot.rules.stars import fill_stars
 from backlot.session import in_parallel
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.schemas import MOVIE_COLUMNS, MOVIE_KEY
+from backlot.sources.schemas import MOVIE_KEY
 from backlot.sources.scratch import materialize
 from backlot.sources.snapshots import publish_version
 
@@ -27,14 +36,15 @@ def backfill_movies(
 ) -> DataFrame:
     """Fill the missing running times, colour flags and producers; publish and return ``movie``, fills flagged."""
     cat = Catalogue.open(spark, source)
-    length, producers = in_parallel(
-        spark, lambda: movie_rules.average_length(cat.movie), lambda: movie_rules.producer_pool(cat)
-    )
+    length, producers = in_parallel(spark, lambda: average_length(cat.movie), lambda: producer_pool(cat))
     flags = {"length_filled": "length", "incolor_filled": "incolor", "producer_filled": "producerno"}
     movies = cat.movie.withColumns({flag: F.isnull(column) for flag, column in flags.items()})
-    movies = movie_rules.fill_producer(movie_rules.fill_color(movie_rules.fill_length(movies, length)), producers, seed)
-    was_filled = {flag: F.col(flag) & F.isnotnull(column) for flag, column in flags.items()}
-    return publish_version(spark, {"movie": project(movies, *MOVIE_COLUMNS, **was_filled)}, output_dir).read("movie")
+    movies = fill_color(fill_length(movies, length))
+    # Only the few movies without a producer go through the join with the pool.
+    drawn = fill_producer(movies.where(F.isnull("producerno")), producers, seed)
+    movies = movies.dropna(subset="producerno").unionByName(drawn)
+    movies = movies.withColumns({flag: F.col(flag) & F.isnotnull(column) for flag, column in flags.items()})
+    return publish_version(spark, {"movie": movies}, output_dir).read("movie")
 
 
 def backfill_stars(
@@ -56,7 +66,7 @@ def balance_studio_assignment(spark: SparkSession, source: Source, *, seed: int
     """Hand the movies without a studio, oldest first, each to the studio that then has the fewest but not none."""
     cat = Catalogue.open(spark, source)
     unplaced = cat.movie.where(F.isnull("studioname")).select(MOVIE_KEY)
-    loads = materialize(movie_rules.studio_loads(cat))
+    loads = materialize(studio_loads(cat))
     assigned = assign_least_loaded(unplaced, ["year", "title"], loads, "studioname", seed)
     return assigned.select(*MOVIE_KEY, "turn", "studioname", "load_before")
 
@@ -85,12 +95,12 @@ def default_candidates(spark: SparkSession, source: Source, *, seed: int = DEFAU
     All who tie are listed, and one per rule is ``picked`` at random.
     """
     cat = Catalogue.open(spark, source)
-    busiest = tied_for(movie_rules.producer_loads(cat), "load", F.max)
-    least_used = tied_for(movie_rules.studio_loads(cat), "load", F.min)
+    busiest = tied_for(producer_loads(cat), "load", F.max)
+    least_used = tied_for(studio_loads(cat), "load", F.min)
     youngest = tied_for(cat.moviestar, "birthdate", F.max)
     by_rule = [
         _candidates(busiest, "busiest_producer", "producerno", producer_tie_breaker(seed), movie_cnt="load"),
-        _candidates(least_used, "least_used_studio", "studioname", movie_rules.studio_tie_breaker(seed), movie_cnt="load"),
+        _candidates(least_used, "least_used_studio", "studioname", studio_tie_breaker(seed), movie_cnt="load"),
         _candidates(youngest, "youngest_star", "name", star_tie_breaker(seed), gender="gender"),
     ]
     candidates = materialize(reduce(DataFrame.unionByName, by_rule))

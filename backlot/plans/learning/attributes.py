@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.functions.dates import decade_of
+from backlot.operators.columns import project
 from backlot.operators.joins import lookup
 from backlot.plans.learning.evaluation import TRAIN, held_out_means, publish_scored, used_for, with_usage
 from backlot.sources.catalogue import Catalogue, Source
@@ -58,7 +59,7 @@ def learn_movie_length(spark: SparkSession, source: Source, output_dir: str | No
     movies = with_usage(Catalogue.open(spark, source).movie, length.isNotNull())
     predicted, mean = fit_group_effects(movies, length, LENGTH_EFFECTS, LARGEST_CREDIBLE_ERROR, fallback=0)
     predictions, scores = materialize_measured(
-        predicted.where(~used_for(TRAIN)).select(*MOVIE_KEY, "usage", "length", F.col("prediction").alias("predicted_length")),
+        project(predicted.where(~used_for(TRAIN)), *MOVIE_KEY, "usage", "length", predicted_length="prediction"),
         **held_out_means(F.abs(length - F.col("predicted_length")), F.abs(length - float(mean))),
     )
     return publish_scored(predictions, "mean absolute error", scores, output_dir)

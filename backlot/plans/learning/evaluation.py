@@ -43,6 +43,6 @@ def held_out_means(model: Column, baseline: Column) -> dict[str, Column]:
 def publish_scored(predictions: DataFrame, metric: str, scores: dict[str, float], output_dir: str | None) -> DataFrame:
     """Publish ``predictions`` beside their ``scores``, log those, and return the predictions."""
     spark = predictions.sparkSession
-    log.info("%s on %s held-out rows: %s, baseline %s", metric, scores["held_out_cnt"], scores["model"], scores["baseline"])
+    log.info("%(metric)s on held-out movies: %(model)s, baseline %(baseline)s", {"metric": metric, **scores})
     tables = {"predictions": predictions, "scores": literal_table(spark, [{"metric": metric, **scores}], _SCORES)}
     return publish_version(spark, tables, output_dir).read("predictions")

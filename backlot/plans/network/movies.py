@@ -22,5 +22,6 @@ def similar_casts(spark: SparkSession, source: Source, *, threshold: float = 0.6
     graph = CastGraph.of(Catalogue.open(spark, source))
     pairs = similar_sets(graph.roles.drop("year"), "movie", "star", Fraction(str(threshold)), smallest_cast)
     for side in ("a", "b"):
-        pairs = lookup(pairs, graph.movies.select("movie", *MOVIE_KEY).toDF(side, f"title_{side}", f"year_{side}"), side)
+        keys = graph.movies.select("movie", *MOVIE_KEY).toDF(side, f"title_{side}", f"year_{side}")
+        pairs = lookup(pairs, keys, side)
     return pairs.select("title_a", "year_a", "title_b", "year_b", F.col("shared_cnt").cast("int"), "similarity")

@@ -24,7 +24,11 @@ from backlot.sources.snapshots import publish_version
 
 
 def _record_key(table: str) -> Column:
-    keys = {"movie": pack_movie_key(), "starsin": pack_movie_key("movietitle", "movieyear"), "movieexec": F.col("certno")}
+    keys = {
+        "movie": pack_movie_key(),
+        "starsin": pack_movie_key("movietitle", "movieyear"),
+        "movieexec": F.col("certno"),
+    }
     return keys.get(table, F.col("name")).cast("string")
 
 
@@ -123,5 +127,5 @@ def replay_changes_row_by_row(
     for pair in pairs:
         for step in in_parallel(spark, *[partial(replay, cat, seed) for replay in pair]):
             cat, entries = cat.replace(**step.tables), entries + step.entries
-    tables = {name: cat.table(name) for name in CATALOGUE_TABLES} | {"change_log": reduce(DataFrame.unionByName, entries)}
+    tables = cat.tables(CATALOGUE_TABLES) | {"change_log": reduce(DataFrame.unionByName, entries)}
     return publish_version(spark, tables, output_dir).read("change_log")

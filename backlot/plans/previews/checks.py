@@ -32,8 +32,7 @@ def check_movie_ranges(spark: SparkSession, source: Source) -> DataFrame:
 def check_movie_studios(spark: SparkSession, source: Source) -> DataFrame:
     """FK_PARENT for the submitted movies that name an unknown studio."""
     cat = Catalogue.open(spark, source)
-    checked = constraints.check_parent_exists(_submitted_movies(spark, cat, "studioname"), studio_keys(cat), "studioname")
-    return checked.select("seq", "studioname", "status")
+    return constraints.check_parent_exists(_submitted_movies(spark, cat, "studioname"), studio_keys(cat), "studioname")
 
 
 def check_star_names(spark: SparkSession, source: Source) -> DataFrame:

@@ -92,7 +92,8 @@ def updated_exec_networths(spark: SparkSession, source: Source) -> DataFrame:
     """The old and the resulting net worth of each updated executive."""
     cat = Catalogue.open(spark, source)
     images = executives.last_change_images(cat, cat.exec_changes)
-    return executives.fill_networth(images, executives.Wealth.of(cat.movieexec)).select("certno", "old_networth", "networth")
+    filled = executives.fill_networth(images, executives.Wealth.of(cat.movieexec))
+    return filled.select("certno", "old_networth", "networth")
 
 
 def updated_exec_addresses(spark: SparkSession, source: Source) -> DataFrame:

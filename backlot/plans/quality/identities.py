@@ -10,7 +10,6 @@ from backlot.functions.text import normalize_name, pack_movie_key
 from backlot.operators.columns import named, project
 from backlot.operators.graphs import connected_components
 from backlot.operators.joins import count_by, keep_known, lookup, with_child_count
-from backlot.operators.numbering import number_rows
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
 from backlot.sources.scratch import materialize
@@ -42,11 +41,9 @@ def spelling_key(name: str) -> Column:
 
 def _records(cat: Catalogue) -> DataFrame:
     stars = project(cat.moviestar, "name", "address", "birthdate", table_name=F.lit(STAR), record_key="name")
-    executives = project(
-        cat.movieexec, "name", "address", "certno", table_name=F.lit(EXECUTIVE), record_key=F.col("certno").cast("string")
-    )
-    records = stars.unionByName(executives, allowMissingColumns=True)
-    return number_rows(records, ["table_name", "record_key"], "record").rows.withColumn("spelling", spelling_key("name"))
+    executives = project(cat.movieexec, "*", table_name=F.lit(EXECUTIVE), record_key=F.col("certno").cast("string"))
+    records = stars.unionByName(executives.drop("networth"), allowMissingColumns=True)
+    return materialize(project(records, "*", spelling=spelling_key("name"), record=F.monotonically_increasing_id()))
 
 
 def _clues(cat: Catalogue, records: DataFrame) -> DataFrame:
@@ -62,7 +59,8 @@ def _clues(cat: Catalogue, records: DataFrame) -> DataFrame:
         (acted_in, "movie", pack_movie_key()),
         (produced, "movie", pack_movie_key()),
     ]
-    clues = [project(rows, "record", "spelling", "birthdate", kind=F.lit(kind), clue=clue) for rows, kind, clue in sources]
+    kept = ["record", "spelling", "birthdate"]
+    clues = [project(rows, *kept, kind=F.lit(kind), clue=clue) for rows, kind, clue in sources]
     return reduce(DataFrame.unionByName, clues).where(F.col("clue") != "")
 
 
@@ -75,11 +73,11 @@ def resolve_person_identities(spark: SparkSession, source: Source, output_dir: s
     ``evidence`` lists the kinds of clue that linked the record.
     """
     cat = Catalogue.open(spark, source)
-    records = materialize(_records(cat))
+    records = _records(cat)
     namesakes = keep_known(records, count_by(records, "spelling", "uses").where(F.col("uses") > 1), "spelling")
     clues, clue_key = materialize(_clues(cat, materialize(namesakes))), ["spelling", "kind", "clue"]
 
-    # Each record is linked to the first that has the same clue, which avoids pairing all who have it.
+    # Each record is linked to one that has the same clue, which avoids pairing all who have it.
     agree = F.min("birthdate").eqNullSafe(F.max("birthdate")) & (F.min("record") < F.max("record"))
     anchors = clues.groupBy(clue_key).agg(F.when(agree, F.min("record")).alias("anchor")).dropna(subset="anchor")
     links = materialize(lookup(clues, anchors, clue_key, "inner").select("record", "anchor", "kind").distinct())

@@ -21,7 +21,9 @@ EXACT_FIELDS = ("year", "length", "producerno", "studioname")
 
 
 def _criteria(pattern: Column, asked: Column) -> Column:
-    values = [F.when(F.getbit(asked, F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(EXACT_FIELDS)]
+    values = [
+        F.when(F.getbit(asked, F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(EXACT_FIELDS)
+    ]
     return F.struct(pattern.alias("pattern"), asked.alias("asked"), *values).alias("criteria")
 
 

@@ -37,7 +37,8 @@ def fill_lengths_in_turn(movies: DataFrame, movie: DataFrame) -> DataFrame:
     def recompute(rows: DataFrame) -> DataFrame:
         sums = {"total": sum_before("length"), "count": sum_before(F.isnotnull("length").cast("int"))}
         average = rounded_quotient(total + F.col("total"), count + F.col("count")).cast("int")
-        return OrderedGroups.of(rows, [], ["seq"]).add(**sums).rows.withColumn("recomputed", F.coalesce("sent", average))
+        summed = OrderedGroups.of(rows, [], ["seq"]).add(**sums).rows
+        return summed.withColumn("recomputed", F.coalesce("sent", average))
 
     guess = {"sent": F.col("length"), "length": F.coalesce("length", rounded_quotient(total, count).cast("int"))}
     return settle(movies.withColumns(guess), "length", recompute).select(movies.columns)
@@ -90,7 +91,8 @@ def _genders_by_stretch(rows: DataFrame, histograms: DataFrame, follow_youngest:
         by_day[np.searchsorted(days, before["day"]), [code[gender] for gender in before["gender"]]] = before["count"]
         by_block = by_day.reshape(-1, block, len(genders)).sum(axis=1)
         latest, results = np.searchsorted(days, before["day"]).max(initial=0), []
-        for day, gender, coin, lot in zip(np.searchsorted(days, stars["day"]), stars["sent"], stars["coin"], stars["lot"]):
+        requests = zip(np.searchsorted(days, stars["day"]), stars["sent"], stars["coin"], stars["lot"], strict=True)
+        for day, gender, coin, lot in requests:
             if gender is None and follow_youngest and (youngest := np.flatnonzero(by_day[latest])).size:
                 gender = genders[youngest[lot % youngest.size]]
             if gender is None:
@@ -138,7 +140,8 @@ def _rises_in_turn(cat: Catalogue, updates: DataFrame) -> DataFrame:
     values = values.withColumns(
         {"until": F.coalesce("until", F.lit(FOREVER)), "is_gap": F.isnotnull("seq") & F.isnull("networth")}
     )
-    careers = OrderedGroups.of(_fill_networths_in_turn(values), "certno", ["seq"]).add(old=previous(F.struct("networth")))
+    values = _fill_networths_in_turn(values)
+    careers = OrderedGroups.of(values, "certno", ["seq"]).add(old=previous(F.struct("networth")))
     new, old = F.col("networth"), F.col("old.networth")
     timeline = OrderedGroups.of(careers.rows, [], ["seq"]).add(
         total=sum_before((F.zeroifnull(new) - F.zeroifnull(old)).cast(WIDE_MONEY)),

@@ -42,11 +42,13 @@ def fill_gender(stars: DataFrame, moviestar: DataFrame, seed: int) -> DataFrame:
 
     Null counts as a gender and can win. Only if nobody is younger does a coin decide.
     """
-    majorities = majority_of_later(moviestar, "birthdate", "gender", probes=stars.where(F.isnull("gender")))
+    gaps = stars.where(F.isnull("gender"))
+    majorities = majority_of_later(moviestar, "birthdate", "gender", probes=gaps)
     winner = F.min_by(F.struct("gender"), draw(seed, "gender tie", "birthdate", "gender"))
     verdicts = majorities.where(F.col("later_cnt") > 0).groupBy("birthdate").agg(winner.alias("majority"))
-    guess = F.when(F.col("majority").isNull(), gender_coin(seed)).otherwise(F.col("majority.gender"))
-    return lookup(stars, verdicts, "birthdate").withColumn("gender", F.coalesce("gender", guess)).select(stars.columns)
+    guess = F.when(F.isnull("majority"), gender_coin(seed)).otherwise(F.col("majority.gender"))
+    filled = lookup(gaps, verdicts, "birthdate").withColumn("gender", guess).drop("majority")
+    return stars.dropna(subset="gender").unionByName(filled)
 
 
 def fill_stars(stars: DataFrame, moviestar: DataFrame, seed: int, run_time: datetime) -> DataFrame:

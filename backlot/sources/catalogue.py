@@ -55,6 +55,10 @@ class Catalogue:
             self._opened[name] = read_table(self.spark, self.folder, name)
         return self._opened[name]
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: self.table(name) for name in names}
+
     def replace(self, **tables: DataFrame) -> Catalogue:
         """A catalogue with some tables exchanged."""
         return Catalogue(self.spark, self.folder, {**self._given, **tables})

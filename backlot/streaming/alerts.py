@@ -50,10 +50,13 @@ def _pair_up(events: DataFrame, window: int) -> DataFrame:
         is_new_movie="is_new",
         period=F.explode(F.array(period, period + 1)),
     )
-    requests = project(events.where("NOT is_movie"), *MOVIE_KEY, "name", "micros", "is_new", cast_seq="seq", period=period)
+    requests = project(
+        events.where("NOT is_movie"), *MOVIE_KEY, "name", "micros", "is_new", cast_seq="seq", period=period
+    )
     # A new submission asks for old and new requests, an old one only for new ones.
     wanted = F.when(F.col("is_new_movie"), F.lit([False, True])).otherwise(F.lit([True]))
-    met = join_many_to_many(submissions.withColumn("is_new", F.explode(wanted)), requests, [*MOVIE_KEY, "period", "is_new"])
+    submissions = submissions.withColumn("is_new", F.explode(wanted))
+    met = join_many_to_many(submissions, requests, [*MOVIE_KEY, "period", "is_new"])
     delay = F.col("micros") - F.col("submitted")
     delay_seconds = F.call_function("div", delay, F.lit(MICROS_PER_SECOND))
     return met.where(delay.between(0, window)).withColumn("delay_seconds", delay_seconds)
@@ -73,15 +76,17 @@ def stream_new_movie_casting(
     Both are kept in the table ``events`` instead, of which a batch reads only the weeks around its own.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables(spark, root, {"events": empty_table(spark, _EVENTS), "pairs": empty_table(spark, _PAIRS)})
+    live = LiveTables.start(spark, root, {"events": empty_table(spark, _EVENTS), "pairs": empty_table(spark, _PAIRS)})
     window = within_hours * 3600 * MICROS_PER_SECOND
 
     def events_of(name: str, is_movie: bool, star: Column) -> DataFrame:
         rows = feed.read(cat, name, root).where(_names_a_movie() & F.isnotnull("submitted_at"))
-        return project(rows, "seq", *MOVIE_KEY, is_movie=F.lit(is_movie), name=star, micros=F.unix_micros("submitted_at"))
+        micros = F.unix_micros("submitted_at")
+        return project(rows, "seq", *MOVIE_KEY, is_movie=F.lit(is_movie), name=star, micros=micros)
 
     def changes_of(batch: DataFrame) -> Tables:
-        arrived, span = materialize_measured(batch.distinct(), first=F.min("micros") - window, last=F.max("micros") + window)
+        reach = {"first": F.min("micros") - window, "last": F.max("micros") + window}
+        arrived, span = materialize_measured(batch.distinct(), **reach)
         nearby = live.read("events").where(F.col("micros").between(F.lit(span["first"]), F.lit(span["last"])))
         unseen = materialize(arrived.join(nearby, ["is_movie", "seq"], "left_anti"))
         events = unseen.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))

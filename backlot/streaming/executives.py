@@ -42,7 +42,7 @@ def stream_exec_updates(
     start = {"movieexec": cat.movieexec, "studio": cat.studio, "applied": empty_table(spark, _APPLIED_UPDATES)}
     live, wealth, studios, first_holders, actors = in_parallel(
         spark,
-        lambda: LiveTables(spark, root, start, keys={"movieexec": ["certno"], "studio": ["name"]}),
+        lambda: LiveTables.start(spark, root, start, keys={"movieexec": ["certno"], "studio": ["name"]}),
         lambda: rules.Wealth.of(cat.movieexec),
         lambda: rules.studio_pool(cat),
         lambda: materialize(rules.role_holders(cat)),
@@ -56,7 +56,8 @@ def stream_exec_updates(
         stored = rules.old_images(live.read("movieexec"), holders)
         results = materialize(rules.review_every_update(updates, stored, wealth, actors))
         presided = rules.install_presidents(cat.studio, rules.draw_posts(results, studios, seed))
-        return {"movieexec": last_per_key(results, "certno"), "studio": presided.dropna(subset="seq"), "applied": results}
+        taken_over = presided.dropna(subset="seq")
+        return {"movieexec": last_per_key(results, "certno"), "studio": taken_over, "applied": results}
 
     live.follow(feed.read(cat, "exec_changes", root), feed, changes_of)
     progress = live.read("applied").groupBy("certno").agg(
@@ -119,7 +120,7 @@ def stream_exec_networth(
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
     start = {"ledger": empty_table(spark, _LEDGER), "balances": empty_table(spark, _BALANCES)}
-    live = LiveTables(spark, root, start, keys={"balances": ["certno"]})
+    live = LiveTables.start(spark, root, start, keys={"balances": ["certno"]})
     overwrite = F.coalesce("networth", rules.Wealth.of(cat.movieexec).highest)
     amount = F.when(F.col("op") == rules.UPDATE, overwrite).otherwise(F.col("amount"))
 

@@ -4,11 +4,10 @@ import math
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from backlot.session import shuffle_partitions
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.files import exists, list_names, set_modified
 from backlot.sources.schemas import SCHEMAS
@@ -36,10 +35,11 @@ class Feed:
             folder, files_per_batch = f"{self.landing_dir}/{name}", self.files_per_batch
         else:
             folder = f"{root}/replayed/{name}"
-            files_per_batch = math.ceil(shuffle_partitions(cat.spark) / self.replay_batches)
             if not exists(cat.spark, folder):
-                _land_in_order(cat.table(name), folder, files_per_batch * self.replay_batches)
-        return cat.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+                _land_in_order(cat.table(name), folder, self.replay_batches)
+            files_per_batch = math.ceil(len(_data_files(cat.spark, folder)) / self.replay_batches)
+        reader = cat.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
 
     def run(self, writer: DataStreamWriter, root: str) -> None:
         """Run a stream, with its progress kept under ``root``."""
@@ -54,13 +54,21 @@ class Feed:
 STORED_FEED = Feed()
 
 
-def _land_in_order(rows: DataFrame, folder: str, file_count: int) -> None:
-    """Write the rows as files that hold ascending ranges of ``seq`` and are dated in the same order."""
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark wrote to a folder, in the order of their partitions."""
+    names = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+
+def _land_in_order(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write the rows as files that hold ascending ranges of ``seq`` and are dated in the same order.
+
+    Each batch gets as many files as the whole feed has splits, so it is read with the same parallelism.
+    """
     spark = rows.sparkSession
     with staged(spark, folder) as staging:
-        rows.repartitionByRange(file_count, "seq").write.parquet(staging)
-        names = [name for name in list_names(spark, staging) if name.startswith("part-")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
+        rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), "seq").write.parquet(staging)
+        names = _data_files(spark, staging)
         for second, name in enumerate(names, start=int(time.time()) - len(names)):
             set_modified(spark, f"{staging}/{name}", second * 1000)
 

@@ -59,7 +59,7 @@ def stream_movie_forms(
     start = {"movie": cat.movie, "outcomes": empty_table(spark, _OUTCOMES)}
     live, producers, (credited, _) = in_parallel(
         spark,
-        lambda: LiveTables(spark, root, start, keys={"movie": MOVIE_KEY}),
+        lambda: LiveTables.start(spark, root, start, keys={"movie": MOVIE_KEY}),
         lambda: producer_pool(cat),
         lambda: write_counted(cast_links(cat).select(MOVIE_KEY).distinct()),
     )
@@ -92,7 +92,7 @@ def stream_form_activity(
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
     start = {"activity": empty_table(spark, _ACTIVITY)}
-    live = LiveTables(spark, root, start, keys={"activity": ["hour_start", "action"]})
+    live = LiveTables.start(spark, root, start, keys={"activity": ["hour_start", "action"]})
     counts = (
         feed.read(cat, "movie_forms", root)
         .groupBy(F.window("submitted_at", "1 hour"), form_action().alias("action"))

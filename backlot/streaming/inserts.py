@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backlot.operators.columns import named, project
 from backlot.operators.constraints import accepted
 from backlot.operators.joins import count_by, flag_known, keep_unknown
-from backlot.rules.casting import admit_casting
+from backlot.rules.casting import CASTING_TABLES, admit_casting
 from backlot.rules.movies import MovieDefaults, admit_movies, producer_pool, submitted_movies
 from backlot.rules.stars import admit_stars
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
@@ -19,8 +19,6 @@ from backlot.streaming.feeds import STORED_FEED, Feed, logged_since
 from backlot.streaming.live_tables import LiveTables
 from backlot.views import cast_links
 
-CASTING_TABLES = ("movie", "moviestar", "starsin")
-
 
 def _no_outcomes(rows: DataFrame) -> DataFrame:
     """An empty log for requests with the columns of these rows."""
@@ -41,7 +39,7 @@ def stream_star_inserts(
     Keeps a copy of ``moviestar`` and the ``outcomes`` of all submissions. Batches must follow ``seq`` order.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables(spark, root, {"moviestar": cat.moviestar, "outcomes": _no_outcomes(cat.moviestar)})
+    live = LiveTables.start(spark, root, {"moviestar": cat.moviestar, "outcomes": _no_outcomes(cat.moviestar)})
 
     def changes_of(batch: DataFrame) -> Tables:
         outcomes = admit_stars(cat.replace(moviestar=live.read("moviestar")), batch, seed, run_time)
@@ -64,7 +62,7 @@ def stream_movie_inserts(
     Keeps a copy of ``movie`` and the ``outcomes`` of all submissions. Batches must follow ``seq`` order.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables(spark, root, {"movie": cat.movie, "outcomes": _no_outcomes(cat.movie)})
+    live = LiveTables.start(spark, root, {"movie": cat.movie, "outcomes": _no_outcomes(cat.movie)})
     producers = producer_pool(cat)
 
     def changes_of(batch: DataFrame) -> Tables:
@@ -92,8 +90,7 @@ def stream_starplays(
     added, its cast size now, and how many of the added stars are new.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    start = {name: cat.table(name) for name in CASTING_TABLES}
-    live = LiveTables(spark, root, {**start, "outcomes": _no_outcomes(cast_links(cat))})
+    live = LiveTables.start(spark, root, cat.tables(CASTING_TABLES) | {"outcomes": _no_outcomes(cast_links(cat))})
 
     def changes_of(batch: DataFrame) -> Tables:
         unseen = keep_unknown(batch, logged_since(live.read("outcomes"), batch), "seq")

@@ -1,5 +1,7 @@
 """Tables that a stream keeps current, with one snapshot per micro-batch."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,15 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from backlot.operators.changes import delete_by_key
 from backlot.operators.ranking import last_per_key
 from backlot.sources.files import table_path
-from backlot.sources.snapshots import Tables, latest_version_number, publish, publish_once, version_folder
+from backlot.sources.literals import literal_table
+from backlot.sources.snapshots import Snapshot, Tables, latest_version_number, publish, publish_once, version_folder
 from backlot.streaming.feeds import Feed
 
+Keys = Mapping[str, Sequence[str]]
+
 DELETED = "is_deleted"
 _VERSION = "changed_in"
+_LAYOUT = "layout"
 
 COMPACT_EVERY = 16
 
@@ -27,20 +33,36 @@ class LiveTables:
     are gone. Every `COMPACT_EVERY` versions the keyed tables are written whole, so reading them stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start: Tables, keys: Mapping[str, Sequence[str]] | None = None):
-        self.spark, self.root, self.keys = spark, root, keys or {}
-        self._folder = f"{root}/tables"
-        self._schemas = {name: rows.schema for name, rows in start.items()}
-        publish_once(spark, lambda: start, version_folder(self._folder, 1))
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType], keys: Keys):
+        self.spark, self.root, self.keys = spark, root, keys
+        self._folder, self._schemas = f"{root}/tables", schemas
         self._version = latest_version_number(spark, self._folder)
 
+    @classmethod
+    def start(cls, spark: SparkSession, root: str, tables: Tables, keys: Keys | None = None) -> LiveTables:
+        """Copy the starting tables to a stream's folder, or take up those that an earlier run left there."""
+        layout = [{"name": name, "keys": (keys or {}).get(name)} for name in tables]
+        first = {**tables, _LAYOUT: literal_table(spark, layout, "name string, keys array<string>")}
+        publish_once(spark, lambda: first, version_folder(f"{root}/tables", 1))
+        return cls(spark, root, {name: rows.schema for name, rows in tables.items()}, keys or {})
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> LiveTables:
+        """The tables in a streaming job's ``output_dir``, all as of its last finished micro-batch."""
+        first = Snapshot(spark, version_folder(f"{root}/tables", 1))
+        layout = dict(first.read(_LAYOUT).collect())
+        schemas = {name: first.read(name).schema for name in layout}
+        return cls(spark, root, schemas, {name: keys for name, keys in layout.items() if keys})
+
     def read(self, name: str) -> DataFrame:
         """A table as of the last finished micro-batch."""
         if name not in self.keys:
             return self._scan(name, range(1, self._version + 1), self._schemas[name])
         return self._merge(name, self._stored_changes(name))
 
-    def follow(self, stream: DataFrame, feed: Feed, changes_of: Callable[[DataFrame], Tables], mode: str = "append") -> None:
+    def follow(
+        self, stream: DataFrame, feed: Feed, changes_of: Callable[[DataFrame], Tables], mode: str = "append"
+    ) -> None:
         """Run the stream. ``changes_of`` gives the change that a micro-batch makes to every table."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:

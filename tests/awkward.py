@@ -24,10 +24,15 @@ STUDIOS = ["Alpha", "alpha", "Alpha ", "Beta's", "감마", "S" * 51, "Delta", "O
 CERTNOS = [7, 0, -3, 1, 2, 3, 100, 101, *range(200, 216), 2**32 + 1, 2**62]
 ADDRESSES = ["London, UK", None, "", "Milwaukee", "unit_7, Texas", "NEW YORK\nnew york", "부산시 남구", "Zoë St 5"]
 GENDERS = ["male", "female", None, None, "M", "F ", " female", "Female", ""]
-BIRTHDATES = [date(1970, 1, 1), None, date(1, 1, 1), date(1920, 5, 5), date(1940, 2, 29), date(1985, 3, 3), date(2001, 9, 9)]
+BIRTHDATES = [
+    date(1970, 1, 1), None, date(1, 1, 1), date(1920, 5, 5), date(1940, 2, 29), date(1985, 3, 3), date(2001, 9, 9),
+]
 AMOUNTS = [Decimal(text) for text in ("100.00", "0.00", "-0.49", "0.50", "1234.50", "-2.50", "5000.01", "99999.99")]
 TYPED_NUMBERS = ["100", "", None, "0", "0090", "49", "301", " 90", "90\n", "９０", "-5", "1234567890", "90분"]
-TERMS = ["star", "Star", " STAR TO STAR ", "%", "_", "\\", "É 🎬", "(cut) $1", "0%t", "é _", "e_b", "x", "", None, "  ", "zzz"]
+TERMS = [
+    "star", "Star", " STAR TO STAR ", "%", "_", "\\", "É 🎬", "(cut) $1", "0%t", "é _", "e_b", "x", "", None, "  ",
+    "zzz",
+]
 NOVEMBER = datetime(2025, 11, 1, tzinfo=UTC)
 
 
@@ -40,7 +45,8 @@ class _Maker(random.Random):
 
     def feed(self, rows: list[tuple], is_redelivered: bool = False) -> list[tuple]:
         def clock() -> datetime | None:
-            return self.spoil(NOVEMBER + timedelta(hours=self.choice([0, 1, 84, 168, 400]), microseconds=self.randint(-1, 1)))
+            offset = timedelta(hours=self.choice([0, 1, 84, 168, 400]), microseconds=self.randint(-1, 1))
+            return self.spoil(NOVEMBER + offset)
 
         numbered = [(2**33 + 10 * index, clock(), *row) for index, row in enumerate(rows)]
         numbered += self.sample(numbered, len(rows) // 8) if is_redelivered else []
@@ -93,7 +99,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         people = [*NAMES, "🎬" * 100, "N" * 101]
         age = make.choice([30, 30, 11, 109, make.choice([None, 10, 110, 999, 1000, -1000])])
         extra = make.choice([None, "", "delete_parent", "update_child", "update_child"])
-        return seq, make.spoil(make.skewed(people)), age, make.spoil(make.choice(ADDRESSES), "A" * 201), extra, make.spoil(make.skewed(people))
+        name, address = make.spoil(make.skewed(people)), make.spoil(make.choice(ADDRESSES), "A" * 201)
+        return seq, name, age, address, extra, make.spoil(make.skewed(people))
+
+    def exec_change() -> tuple:
+        op = make.spoil(make.choice(["update", "update", "raise", "raise", "hire"]), "UPDATE")
+        return op, certno(), *exec_values(), make.spoil(make.choice(AMOUNTS))
 
     def saved_search(search_id: int) -> tuple:
         def rarely(*values: object) -> object:
@@ -123,13 +134,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             ],
             is_redelivered=True,
         ),
-        "exec_changes": make.feed(
-            [
-                (make.spoil(make.choice(["update", "update", "raise", "raise", "hire"]), "UPDATE"), certno(), *exec_values(), make.spoil(make.choice(AMOUNTS)))
-                for _ in range(240)
-            ],
-            is_redelivered=True,
-        ),
+        "exec_changes": make.feed([exec_change() for _ in range(240)], is_redelivered=True),
         "movie_forms": make.feed([form() for _ in range(400)]),
         "load_requests": [load_request(2**33 + index) for index in range(200)],
         "saved_searches": [saved_search(search_id) for search_id in range(96)],

@@ -18,8 +18,8 @@ STAR_FIELDS = ("name", "address", "gender", "birthdate")
 
 def feed(folder: str, name: str) -> list[dict]:
     """A feed in arrival order, each ``seq`` once, with blanks as nulls."""
-    rows = {row["seq"]: {key: None if value == "" else value for key, value in row.items()} for row in stored(folder, name)}
-    return [rows[seq] for seq in sorted(rows)]
+    rows = {row["seq"]: row for row in stored(folder, name)}
+    return [{key: None if value == "" else value for key, value in rows[seq].items()} for seq in sorted(rows)]
 
 
 def only(row: dict, fields: tuple[str, ...]) -> dict:
@@ -85,7 +85,7 @@ class Model:
 
     def default_genders(self, birthdate: date) -> set:
         """The genders that a star born on that day may be given."""
-        younger = Counter(row["gender"] for row in self.stars.values() if row["birthdate"] and row["birthdate"] > birthdate)
+        younger = Counter(row["gender"] for row in self.stars.values() if (row["birthdate"] or date.min) > birthdate)
         return {gender for gender, count in younger.items() if count == max(younger.values())} or {"male", "female"}
 
     def newcomer_genders(self, birthdate: date) -> set:
@@ -123,7 +123,8 @@ class Model:
         length, unplaced = self.average_length(), []
         for sent in batch:
             got, movie, key = outcomes[sent["seq"]], only(sent, MOVIE_FIELDS), movie_key(sent)
-            fault = "NOT_NULL" if None in key else "UNIQUE" if key in self.movies else self.dangles(movie) and "FK_PARENT"
+            faults = {"NOT_NULL": None in key, "UNIQUE": key in self.movies, "FK_PARENT": self.dangles(movie)}
+            fault = next((status for status, applies in faults.items() if applies), None)
             assert got["status"] == (fault or "OK")
             if not fault:
                 defaults = {"length": length, "incolor": "t", "producerno": got["producerno"]}

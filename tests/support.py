@@ -38,6 +38,11 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence | Mapping]) -> No
     pq.write_table(pa.Table.from_pylist(_records(table, rows), to_arrow_schema(SCHEMAS[table])), path)
 
 
+def changed(spark: SparkSession, folder: str, **tables: Iterable[Sequence | Mapping]) -> Catalogue:
+    """A stored catalogue with other rows in some of its tables."""
+    return Catalogue(spark, folder).replace(**{name: table_of(spark, name, rows) for name, rows in tables.items()})
+
+
 def reshuffled(spark: SparkSession, folder: str) -> Catalogue:
     """The same catalogue with its rows split and ordered differently."""
     cat = Catalogue(spark, folder)

@@ -16,7 +16,7 @@ from backlot.rules.people import TABLE_SCHEMAS, review_load
 from backlot.sources.literals import literal_table
 from backlot.sources.snapshots import latest_version
 from tests.row_by_row import DEFAULT_ADDRESS, MOVIE_FIELDS, Model, feed, movie_key, only, ticked_keys
-from tests.support import bag_of, by_seq, published, records_of, reshuffled, rows_of, stored, table_of
+from tests.support import bag_of, by_seq, changed, published, records_of, reshuffled, rows_of, stored, table_of
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -24,15 +24,15 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def changed(spark, folder, **tables):
-    return Catalogue(spark, folder).replace(**{name: table_of(spark, name, rows) for name, rows in tables.items()})
+def refused(outcomes):
+    return {seq: row for seq, row in outcomes.items() if row["status"] != "OK"}
 
 
 def test_insert_stars(spark, folder, tmp_path):
     outcomes, model = by_seq(inserts.insert_stars(spark, folder, tmp_path)), Model(folder)
     model.insert_stars(feed(folder, "star_inserts"), outcomes)
     assert bag_of(published(tmp_path, "moviestar")) == bag_of(list(model.stars.values()))
-    assert by_seq(published(tmp_path, "rejects")) == {seq: row for seq, row in outcomes.items() if row["status"] != "OK"}
+    assert by_seq(published(tmp_path, "rejects")) == refused(outcomes)
 
 
 def test_insert_movies_and_a_rerun_on_reshuffled_input(spark, folder, tmp_path):
@@ -40,7 +40,7 @@ def test_insert_movies_and_a_rerun_on_reshuffled_input(spark, folder, tmp_path):
     model.insert_movies(feed(folder, "movie_inserts"), outcomes)
     assert by_seq(inserts.insert_movies(spark, reshuffled(spark, folder), tmp_path)) == outcomes
     assert bag_of(published(tmp_path, "movie")) == bag_of(list(model.movies.values()))
-    assert by_seq(published(tmp_path, "rejects")) == {seq: row for seq, row in outcomes.items() if row["status"] != "OK"}
+    assert by_seq(published(tmp_path, "rejects")) == refused(outcomes)
 
 
 @pytest.mark.parametrize(
@@ -150,7 +150,8 @@ def test_validation_splits_the_forms_and_range_checks_can_be_switched(spark, awk
 def test_promotions(spark, folder, tmp_path):
     model, before = Model(folder), Model(folder)
     holders, wealth = model.role_holders(), model.wealth()
-    last = {row["certno"]: row for row in feed(folder, "exec_changes") if row["op"] == "update" and row["certno"] in model.execs}
+    updates = [row for row in feed(folder, "exec_changes") if row["op"] == "update"]
+    last = {row["certno"]: row for row in updates if row["certno"] in model.execs}
     promoted = [certno for certno, change in last.items() if model.update_exec(change, certno in holders, wealth)]
 
     posts = records_of(executives.promote_execs(spark, folder, tmp_path).orderBy("seq"))
@@ -158,7 +159,8 @@ def test_promotions(spark, folder, tmp_path):
     for post in posts:
         certno, studio = post["certno"], post["studioname"]
         assert (post["seq"], post["old_presno"]) == (last[certno]["seq"], before.studios[studio]["presno"])
-        assert (post["old_networth"], post["new_networth"]) == (before.execs[certno]["networth"], model.execs[certno]["networth"])
+        assert post["old_networth"] == before.execs[certno]["networth"]
+        assert post["new_networth"] == model.execs[certno]["networth"]
         model.studios[studio]["presno"] = certno
     assert all(post["holds_post"] == (model.studios[post["studioname"]]["presno"] == post["certno"]) for post in posts)
     assert bag_of(published(tmp_path, "studio")) == bag_of(list(model.studios.values()))
@@ -166,15 +168,16 @@ def test_promotions(spark, folder, tmp_path):
     executives.update_execs(spark, folder, tmp_path)
     assert bag_of(published(tmp_path, "studio")) == bag_of(list(model.studios.values()))
     assert bag_of(published(tmp_path, "movieexec")) == bag_of(list(model.execs.values()))
-    lost = [row["seq"] for row in feed(folder, "exec_changes") if row["op"] == "update" and row["certno"] not in model.execs]
-    assert sorted((row["seq"], row["status"]) for row in published(tmp_path, "rejects")) == [(seq, "NOT_FOUND") for seq in lost]
+    lost = [(row["seq"], "NOT_FOUND") for row in updates if row["certno"] not in model.execs]
+    assert sorted((row["seq"], row["status"]) for row in published(tmp_path, "rejects")) == lost
 
 
 def test_raises_beyond_the_declared_type_lose_nothing(spark, tiny, tmp_path):
     largest = Decimal("9999999999999999.99")
     raises = [{"seq": seq, "op": "raise", "certno": 1, "amount": largest} for seq in (1, 2, 2)]
     executives.apply_raises(spark, changed(spark, tiny, exec_changes=raises), tmp_path)
-    assert {row["certno"]: row["networth"] for row in published(tmp_path, "movieexec")} == {1: 2 * largest + 100, 2: 300, 3: None, 4: 200}
+    networths = {row["certno"]: row["networth"] for row in published(tmp_path, "movieexec")}
+    assert networths == {1: 2 * largest + 100, 2: 300, 3: None, 4: 200}
 
 
 def test_hiring_twice_hires_nobody_twice(spark, awkward, tmp_path):
@@ -221,7 +224,8 @@ def test_backfill_of_movies_fills_only_nulls_and_then_has_nothing_to_do(spark, a
         assert only(got, MOVIE_FIELDS) == old | {field: value for field, value in fills.items() if old[field] is None}
         assert list(got.values())[-3:] == [old[field] is None for field in fills]
         assert old["producerno"] is not None or got["producerno"] in model.execs
-    again = defaults.backfill_movies(spark, Catalogue(spark, awkward).replace(movie=filled.select(*MOVIE_FIELDS)), seed=1)
+    refilled = Catalogue(spark, awkward).replace(movie=filled.select(*MOVIE_FIELDS))
+    again = defaults.backfill_movies(spark, refilled, seed=1)
     assert bag_of(again) == Counter((*row[:6], False, False, False) for row in rows_of(filled))
 
 
@@ -247,10 +251,12 @@ def test_default_candidates_list_all_ties_and_pick_one(spark, folder):
     model, found = Model(folder), rows_of(defaults.default_candidates(spark, folder))
     producers, studios = model.producer_loads(), model.loads()
     latest = max(star["birthdate"] for star in model.stars.values() if star["birthdate"])
+    most, fewest = max(producers.values()), min(studios.values())
+    youngest = [star for star in model.stars.values() if star["birthdate"] == latest]
     assert Counter(row[:4] for row in found) == Counter(
-        [("busiest_producer", str(key), count, None) for key, count in producers.items() if count == max(producers.values())]
-        + [("least_used_studio", key, count, None) for key, count in studios.items() if count == min(studios.values())]
-        + [("youngest_star", key, None, star["gender"]) for key, star in model.stars.items() if star["birthdate"] == latest]
+        [("busiest_producer", str(certno), most, None) for certno in producers if producers[certno] == most]
+        + [("least_used_studio", name, fewest, None) for name in studios if studios[name] == fewest]
+        + [("youngest_star", star["name"], None, star["gender"]) for star in youngest]
     )
     assert sorted(row[0] for row in found if row[4]) == ["busiest_producer", "least_used_studio", "youngest_star"]
 

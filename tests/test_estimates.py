@@ -36,7 +36,7 @@ def test_star_estimates_are_exact_for_small_studios(spark, awkward):
 
 
 def test_star_estimates_of_a_large_studio_are_close_and_ignore_repeats(spark, tiny):
-    credits = spark.range(0, 150_000, 1, 2).selectExpr("'바다' AS movietitle", "2005 AS movieyear", "'Star ' || id AS starname")
+    credits = spark.range(0, 150_000, 1, 2).selectExpr("'바다' movietitle", "2005 movieyear", "'Star ' || id starname")
     once, twice = (
         approx_stars_per_studio(spark, Catalogue(spark, tiny).replace(starsin=rows)).first()
         for rows in (credits, credits.union(credits).repartition(7))
@@ -91,9 +91,13 @@ def test_studio_model_is_often_right(spark, medium, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "label", "other_value"),
-    [(learn_movie_length, "length", 77), (learn_movie_color, "incolor", "f"), (learn_movie_studio, "studioname", "Delta")],
+    [
+        (learn_movie_length, "length", 77),
+        (learn_movie_color, "incolor", "f"),
+        (learn_movie_studio, "studioname", "Delta"),
+    ],
 )
-def test_predictions_are_complete_and_depend_on_neither_held_out_labels_nor_row_order(spark, awkward, job, label, other_value):
+def test_predictions_depend_on_neither_held_out_labels_nor_row_order(spark, awkward, job, label, other_value):
     cat = reshuffled(spark, awkward)
     relabelled = cat.movie.withColumn(label, F.when(is_held_out(), other_value).otherwise(F.col(label)))
     predictions = bag_of(job(spark, awkward).drop("usage", label))
@@ -105,8 +109,10 @@ def test_predictions_are_complete_and_depend_on_neither_held_out_labels_nor_row_
 def test_recommended_rosters_are_full_and_beat_the_most_cast_stars(spark, request, tmp_path, catalogue, least_gain):
     folder = request.getfixturevalue(catalogue)
     model = Model(folder)
-    roles = [(model.movies[key]["studioname"], name, held_out(key[0])) for key, cast in model.casts().items() for name in cast]
-    training, later = ([role[:2] for role in roles if role[0] in model.studios and role[2] == side] for side in (False, True))
+    training, later = [], []
+    for key, cast in model.casts().items():
+        if (studio := model.movies[key]["studioname"]) in model.studios:
+            (later if held_out(key[0]) else training).extend((studio, name) for name in cast)
     rosters = {}
     for studio, *entry in sorted(rows_of(recommend_studio_stars(spark, folder, tmp_path))):
         rosters.setdefault(studio, []).append(entry)

@@ -64,7 +64,8 @@ def test_rosters_are_uniform_and_follow_the_seed(spark, tiny):
 
     def is_uniform(values, over):
         counts = Counter(values)
-        return set(counts) == set(over) and all(abs(count * len(over) / len(values) - 1) < 0.2 for count in counts.values())
+        even_share = len(values) / len(over)
+        return set(counts) == set(over) and all(abs(count / even_share - 1) < 0.2 for count in counts.values())
 
     assert all(roster["star_cnt"] == len(roster["stars"]) for roster in rosters)
     assert is_uniform([roster["star_cnt"] for roster in rosters], range(5, 16))

@@ -18,7 +18,8 @@ from tests.support import bag_of, records_of, rows_of, write_catalogue
 def network(tmp_path_factory):
     """The awkward catalogue, with a chain that hangs off it, an island and a star without credits."""
     tables = awkward_tables()
-    casts = [["Ada", "Link 0"], ["Link 0", "Link 1", "Link 1b"], ["Link 1b", "Link 1", "Link 2"], ["Isle A", "Isle B"], ["Solo"]]
+    chain = [["Ada", "Link 0"], ["Link 0", "Link 1", "Link 1b"], ["Link 1b", "Link 1", "Link 2"]]
+    casts = [*chain, ["Isle A", "Isle B"], ["Solo"]]
     tables["movie"] += [{"title": "Chain", "year": year} for year in range(len(casts))]
     tables["starsin"] += [("Chain", year, name) for year, cast in enumerate(casts) for name in cast]
     tables["moviestar"] += [{"name": name} for name in {name for cast in casts[1:] for name in cast} | {"Idle"}]
@@ -60,8 +61,9 @@ def test_influence(spark, network):
     careers = Counter(name for cast in casts for name in cast)
     scores = dict.fromkeys(careers, 1 / len(careers))
     for _ in range(10):
-        shares = [sum(scores[name] / careers[name] for name in cast) / len(cast) for cast in casts]
-        received = {name: sum(share for cast, share in zip(casts, shares, strict=True) if name in cast) for name in careers}
+        received = Counter()
+        for cast in casts:
+            received.update(dict.fromkeys(cast, sum(scores[name] / careers[name] for name in cast) / len(cast)))
         scores = {name: 0.15 / len(careers) + 0.85 * received[name] for name in careers}
     result = rows_of(star_influence(spark, network))
     assert sorted(row[:2] for row in result) == sorted(careers.items())
@@ -76,11 +78,11 @@ def test_planted_troupes_are_found_despite_guests_and_a_placeholder(spark, tmp_p
     credits = [
         (movie["title"], movie["year"], name)
         for movie in movies
-        for name in [*make.sample(troupes[movie["studioname"]], 4), make.choice(members), "Uncredited", "Uncredited", None]
+        for name in [*make.sample(troupes[movie["title"]], 4), make.choice(members), "Uncredited", "Uncredited", None]
     ]
     stars = [{"name": name} for name in [*members, "Uncredited"]]
-    found = {}
-    for row in records_of(discover_star_troupes(spark, write_catalogue(tmp_path, movie=movies, moviestar=stars, starsin=credits))):
+    folder, found = write_catalogue(tmp_path, movie=movies, moviestar=stars, starsin=credits), {}
+    for row in records_of(discover_star_troupes(spark, folder)):
         assert row["star_cnt"] == 6 and row["movie_cnt"] == 12 and (row["first_year"], row["last_year"]) == (1990, 2001)
         found.setdefault((row["troupe"], row["home_studio"]), set()).add(row["name"])
     assert found == {(names[0], studio): set(names) for studio, names in troupes.items()}
@@ -101,13 +103,19 @@ def test_records_are_one_person_only_with_evidence_beyond_the_name(spark, tmp_pa
             ("Ann Lee", None, None, None),
             ("", "", None, None),
         ],
-        movieexec=[(1, "Zoe Miller", "1 ELM  ST", None), (2, "Ann Lee", None, None), (3, "Ann Lee", None, None), (4, None, "", None)],
+        movieexec=[
+            (1, "Zoe Miller", "1 ELM  ST", None),
+            (2, "Ann Lee", None, None),
+            (3, "Ann Lee", None, None),
+            (4, None, "", None),
+        ],
         movie=[{"title": "Own Film", "year": 2000, "producerno": 2}],
-        starsin=[("Own Film", 2000, "Ann Lee"), ("Own Film", 2000, "Ann Lee"), (None, None, "Max Roe"), (None, None, "max roe")],
+        starsin=[("Own Film", 2000, "Ann Lee")] * 2 + [(None, None, "Max Roe"), (None, None, "max roe")],
     )
     records = records_of(resolve_person_identities(spark, folder))
     assert len(records) == 12 and len({row["person_id"] for row in records}) == 9
-    assert {(row["record_key"], row["person_id"], row["record_cnt"], row["evidence"]) for row in records if row["evidence"]} == {
+    linked = [row for row in records if row["evidence"]]
+    assert {(row["record_key"], row["person_id"], row["record_cnt"], row["evidence"]) for row in linked} == {
         ("1", "movieexec:1", 3, "address"),
         ("Zoë Miller", "movieexec:1", 3, "address, birthdate"),
         ("ZOE  MILER", "movieexec:1", 3, "birthdate"),

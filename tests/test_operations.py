@@ -41,10 +41,11 @@ def test_a_snapshot_is_an_exact_copy_and_is_never_overwritten(spark, awkward, tm
 
 def test_missing_and_mistyped_columns_stop_a_publication(spark, tiny, tmp_path):
     cat = Catalogue(spark, tiny)
-    tables = {name: cat.table(name) for name in CATALOGUE_TABLES}
-    tables |= {"movie": cat.movie.drop("length"), "studio": cat.studio.withColumn("presno", F.col("presno").cast("int"))}
+    mistyped = cat.studio.withColumn("presno", F.col("presno").cast("int"))
+    tables = cat.replace(movie=cat.movie.drop("length"), studio=mistyped).tables(CATALOGUE_TABLES)
     broken = publish(spark, tables, str(tmp_path / "broken")).folder
-    with pytest.raises(SchemaMismatch, match="movie.length should be int but is missing; studio.presno should be bigint"):
+    faults = "movie.length should be int but is missing; studio.presno should be bigint but is int"
+    with pytest.raises(SchemaMismatch, match=faults):
         publish_catalogue_snapshot(spark, broken, tmp_path / "snapshot")
     assert not (tmp_path / "snapshot").exists()
 
@@ -86,11 +87,13 @@ def test_the_nightly_refresh_resumes_and_publishes_a_consistent_catalogue(spark,
     tables = {name: stored(run / "catalogue", name) for name in CATALOGUE_TABLES}
     assert {table: after for _, table, _, _, after in counts} == {name: len(rows) for name, rows in tables.items()}
     before, after = Model(awkward), Model(run / "catalogue")
-    assert [len(after.movies), len(after.stars), len(after.execs)] == [len(tables[name]) for name in ("movie", "moviestar", "movieexec")]
+    keyed = {"movie": after.movies, "moviestar": after.stars, "movieexec": after.execs}
+    assert all(len(rows) == len(tables[name]) for name, rows in keyed.items())
     added = Counter(after.credits) - Counter(before.credits)
     assert added and all((title, year) in after.movies and name in after.stars for title, year, name in added)
     assert not [key for key, movie in after.movies.items() if movie != before.movies.get(key) and after.dangles(movie)]
-    assert all(stored(run / "catalogue", f"{stage}_rejects") for stage in ("stars", "movies", "casting", "forms", "executives"))
+    for stage in ("stars", "movies", "casting", "forms", "executives"):
+        assert stored(run / "catalogue", f"{stage}_rejects")
 
     networths = {certno: row["networth"] for certno, row in before.execs.items()}
     for change in feed(awkward, "exec_changes"):
@@ -98,7 +101,8 @@ def test_the_nightly_refresh_resumes_and_publishes_a_consistent_catalogue(spark,
         if certno in networths and change["op"] == "update":
             networths[certno] = before.wealth()[0] if change["networth"] is None else change["networth"]
         elif certno in networths and change["op"] == "raise":
-            networths[certno] = None if None in (networths[certno], change["amount"]) else networths[certno] + change["amount"]
+            terms = networths[certno], change["amount"]
+            networths[certno] = None if None in terms else sum(terms)
     assert {certno: after.execs[certno]["networth"] for certno in networths} == networths
 
     refreshed = write_catalogue(tmp_path / "refreshed", **tables)
@@ -112,7 +116,7 @@ def test_the_nightly_refresh_resumes_and_publishes_a_consistent_catalogue(spark,
 def test_the_command_line_passes_options_to_the_job(spark, tiny, tmp_path, capsys):
     main(["search_movies", tiny, "--title", "brien", "--use-like"])
     assert "O'<b>Brien</b>" in capsys.readouterr().out
-    main(["backfill_movies", tiny, "--output-dir", str(tmp_path / "out"), "--seed", "3", "--save", str(tmp_path / "result")])
+    main(["backfill_movies", tiny, "--output-dir", f"{tmp_path}/out", "--seed", "3", "--save", f"{tmp_path}/result"])
     assert bag_of(published(tmp_path / "out", "movie")) == bag_of(stored(tmp_path / "result", "backfill_movies"))
     assert 111 in [row["length"] for row in published(tmp_path / "out", "movie")]
     assert "stream_movie_forms" in build_parser().format_help()

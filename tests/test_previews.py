@@ -47,4 +47,5 @@ def test_previewed_rosters_are_the_nested_ones(spark, awkward):
 def test_single_picks_are_the_picked_candidates(spark, awkward):
     picked = default_candidates(spark, awkward).where("picked").orderBy("rule").collect()
     picks = (summaries.pick_busiest_producer, summaries.pick_least_used_studio, summaries.pick_youngest_star)
-    assert [str(row[0]) for pick in picks for row in pick(spark, awkward).collect()] == [row.candidate for row in picked]
+    singles = [str(row[0]) for pick in picks for row in pick(spark, awkward).collect()]
+    assert singles == [row.candidate for row in picked]

@@ -42,7 +42,8 @@ def test_each_row_sees_every_earlier_change(spark, awkward, tmp_path):
         if None in (*key, name):
             continue
         if key not in model.movies:
-            movie, loads, producers = written("starplays_inserts", "movie", sent["seq"]), model.loads(), model.producer_loads()
+            movie = written("starplays_inserts", "movie", sent["seq"])
+            loads, producers = model.loads(), model.producer_loads()
             assert (movie["length"], loads[movie["studioname"]]) == (model.average_length(), min(loads.values()))
             assert producers[movie["producerno"]] == max(producers.values())
             model.movies[key] = movie
@@ -72,7 +73,10 @@ def test_the_highest_net_worth_can_fall_and_a_replaced_president_can_be_promoted
         tmp_path,
         movieexec=[(certno, "Name", None, Decimal(amount)) for certno, amount in enumerate([900, 10, 20, 500])],
         studio=[("Alpha", None, 0), ("Beta", None, None)],
-        exec_changes=[(seq, None, "update", key, f"Name {seq}", None, amount, None) for seq, (key, amount) in enumerate(amounts)],
+        exec_changes=[
+            {"seq": seq, "op": "update", "certno": certno, "name": f"Name {seq}", "networth": amount}
+            for seq, (certno, amount) in enumerate(amounts)
+        ],
     )
     cat, model, promotions = Catalogue(spark, folder), Model(folder), Counter()
     results = by_seq(review_updates_in_turn(cat, calls(cat.exec_changes, "update", *cat.movieexec.columns), seed=1))

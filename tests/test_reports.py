@@ -13,7 +13,7 @@ from backlot.plans.reports.studios import studio_detail, studio_movie_counts, st
 from backlot.plans.search.lookups import look_up_movies, movie_lookup
 from backlot.plans.search.searches import movie_search, search_movies
 from backlot.sources.literals import literal_table
-from tests.support import bag_of, rows_of, table_of
+from tests.support import bag_of, changed, rows_of, table_of
 
 
 def test_cast_report_lists_unknown_birthdates_first_and_keeps_movies_without_a_cast(spark, tiny):
@@ -31,7 +31,8 @@ def test_studio_counts_leave_out_idle_studios(spark, tiny):
 
 def test_repeated_and_unknown_requested_studios_add_no_rows(spark, tiny):
     names = literal_table(spark, [{"name": name} for name in ("Alpha", "Alpha", "alpha", "Gamma", None)], "name string")
-    assert rows_of(studio_detail(spark, tiny, names=names)) == [("Alpha", "Lot 1", "Ada", "London, UK", Decimal(100), "100")]
+    details = rows_of(studio_detail(spark, tiny, names=names))
+    assert details == [("Alpha", "Lot 1", "Ada", "London, UK", Decimal(100), "100")]
     listed = [(studio, year) for studio, _, year, *_ in rows_of(studio_movies(spark, tiny, names=names))]
     assert listed == [("Alpha", 1990), ("Alpha", 2010), ("Gamma", 2005)]
 
@@ -48,7 +49,7 @@ def test_keywords_match_inside_words_and_a_miss_keeps_its_row(spark, tiny):
 def test_portfolio_pads_repeats_and_merges_cells(spark, tiny):
     credits = [(title, 2000, "Ada") for title in "AAABBC"]
     movies = [("Solo", 1999, None, None, None, 1)]
-    cat = Catalogue(spark, tiny).replace(starsin=table_of(spark, "starsin", credits), movie=table_of(spark, "movie", movies))
+    cat = changed(spark, tiny, starsin=credits, movie=movies)
     assert [row[6:] for row in rows_of(exec_portfolio(spark, cat)) if row[2] == "Ada"] == [
         ("Alpha", 1, "Solo(1999)", 6, "A(2000)", 3),
         ("Beta's", 1, "Solo(1999)", None, "A(2000)", None),
@@ -75,6 +76,13 @@ def test_one_search(spark, tiny, criteria, expected):
     assert [row.title_marked for row in search_movies(spark, tiny, **criteria).collect()] == expected
 
 
+@pytest.mark.parametrize("term", ["STRASSE", "straße"])
+def test_letters_that_grow_in_capitals_are_found_and_marked(spark, tiny, term):
+    cat = changed(spark, tiny, movie=[{"title": "Große Straße, Strasse", "year": 1990, "studioname": "Alpha"}])
+    found = search_movies(spark, cat, title=term, use_like=True).first()
+    assert found.title_marked == "Große <b>Straße</b>, <b>Strasse</b>"
+
+
 @pytest.mark.parametrize(
     ("criteria", "expected"),
     [
@@ -102,7 +110,9 @@ def test_many_saved_searches_get_the_same_answers_as_a_few(spark, awkward, job):
 
 def test_sql_users_get_tables_view_and_function(spark, tiny):
     register_catalogue(spark, tiny)
-    query = "SELECT exec_name(producerno), exec_name(99) FROM starplays JOIN movie USING (title, year) WHERE name = 'Fay'"
+    query = """
+        SELECT exec_name(producerno), exec_name(99) FROM starplays JOIN movie USING (title, year) WHERE name = 'Fay'
+    """
     assert rows_of(spark.sql(query)) == [("Bo", None)]
     with pytest.raises(ValueError, match="name of a function"):
         register_lookup("two words", Catalogue(spark, tiny).studio, "name", "address")

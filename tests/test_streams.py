@@ -7,7 +7,6 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from backlot import Catalogue
 from backlot.equivalents import equivalent_sql
 from backlot.streaming import Feed, live_tables
 from backlot.streaming.alerts import stream_new_movie_casting, stream_search_alerts
@@ -67,11 +66,12 @@ def test_shuffled_input_and_a_stop_change_nothing(spark, awkward, tmp_path, monk
     stop_after_next_publication(monkeypatch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, awkward, tmp_path, feed=landed(tmp_path))
-    assert differences(job(spark, awkward, tmp_path, feed=landed(tmp_path)), run_sql(awkward, equivalent_sql(job))) == ""
+    resumed = job(spark, awkward, tmp_path, feed=landed(tmp_path))
+    assert differences(resumed, run_sql(awkward, equivalent_sql(job))) == ""
 
     if job is stream_starplays:
-        movies, stars = map(movie_key, appended(tmp_path, "movie")), (row["name"] for row in appended(tmp_path, "moviestar"))
-        movies, stars = Counter(movies), Counter(stars)
+        movies = Counter(map(movie_key, appended(tmp_path, "movie")))
+        stars = Counter(row["name"] for row in appended(tmp_path, "moviestar"))
         added = bag_of(appended(tmp_path, "starsin")) - Counter(Model(awkward).credits)
         assert all(movies[title, year] == stars[name] == 1 for title, year, name in added)
 
@@ -120,7 +120,7 @@ def test_every_update_sees_the_previous_result(spark, awkward, tmp_path):
     result = stream_exec_updates(spark, awkward, tmp_path, feed=landed(tmp_path))
     assert bag_of(result) == Counter((*model.execs[key].values(), counts[key], promotions.get(key)) for key in counts)
 
-    live = LiveTables(spark, str(tmp_path), {"studio": Catalogue(spark, awkward).studio}, keys={"studio": ["name"]})
+    live = LiveTables.open(spark, str(tmp_path))
     presidents = {name: presno for name, _, presno in rows_of(live.read("studio"))}
     newly_led = {presno for name, presno in presidents.items() if presno != model.studios[name]["presno"]}
     assert set(presidents) == set(model.studios) and max(promotions, key=promotions.get) in newly_led <= set(promotions)
@@ -133,14 +133,14 @@ def test_forms_apply_in_the_order_sent_across_a_compaction(spark, awkward, tmp_p
         for action, key in [*applied, ("insert", model.insert(form)), ("update", model.update(form))]:
             if key:
                 changes.setdefault(key, []).append((action, form["seq"]))
-    expected = Counter(
-        (*key, key in model.movies, *(sum(done == action for done, _ in log) for action in ("insert", "update", "delete")), log[-1][1])
-        for key, log in changes.items()
-    )
+    expected = Counter()
+    for key, log in changes.items():
+        counts = Counter(action for action, _ in log)
+        expected[*key, key in model.movies, counts["insert"], counts["update"], counts["delete"], log[-1][1]] = 1
 
     monkeypatch.setattr(live_tables, "COMPACT_EVERY", 2)
     assert bag_of(stream_movie_forms(spark, awkward, tmp_path)) == expected
     assert len(list((tmp_path / "tables").glob("v*"))) == 4
-    live = LiveTables(spark, str(tmp_path), {"movie": Catalogue(spark, awkward).movie}, keys={"movie": ["title", "year"]})
+    live = LiveTables.open(spark, str(tmp_path))
     model.check_edited_movies(records_of(live.read("movie")))
     assert bag_of(stream_movie_forms(spark, awkward, tmp_path)) == expected
