@@ -55,7 +55,7 @@ def discover_star_troupes(
     members = find_communities(_ties(graph, least_affinity), iterations).toDF("star", "community")
     troupes = members.groupBy("community").agg(*named(first_star=F.min("star"), star_cnt=F.count("*")))
     members = materialize(lookup(members, troupes.where(F.col("star_cnt") >= smallest), "community", "inner"))
-    described = lookup(members, _repertoires(graph, members), "community", "inner")
+    described = lookup(members, _repertoires(graph, members).where(F.col("movie_cnt") > 1), "community", "inner")
     return graph.name_stars(described, troupe="first_star", name="star").select(
         "troupe", "name", "star_cnt", "movie_cnt", "first_year", "last_year", "home_studio", "studio_cnt"
     )
