@@ -20,7 +20,8 @@ _PARSERS: dict[object, Callable[[str], object]] = {str: str, int: int, float: fl
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object, default: object) -> None:
     """Offer a parameter as an option, if its values can be typed."""
     kind = typing.get_args(annotation)[0] if isinstance(annotation, types.UnionType) else annotation
-    flag, shared = "--" + name.replace("_", "-"), {"default": default, "help": "default: %(default)s"}
+    flag, is_required = "--" + name.replace("_", "-"), default is inspect.Parameter.empty
+    shared = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif kind == Sequence[str]:

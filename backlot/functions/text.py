@@ -46,6 +46,11 @@ def unpack_movie_key(key: Column | str) -> dict[str, Column]:
     }
 
 
+def as_json(columns: list[str]) -> Column:
+    """A row as one JSON object that shows its nulls, so that rows of different tables can share a column."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
 def normalize_name(name: Column | str) -> Column:
     """A name in lower case, without outer spaces and with single spaces inside."""
     return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")

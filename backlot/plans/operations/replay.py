@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.functions.text import pack_movie_key
+from backlot.functions.text import as_json, pack_movie_key
 from backlot.operators.changes import append_rows, update_by_key
 from backlot.operators.columns import project
 from backlot.operators.constraints import OK, accepted, check_found, rejected
@@ -40,7 +40,7 @@ def _log(feed: str, table: str, rows: DataFrame) -> DataFrame:
         table_name=F.lit(table),
         status=F.col("status") if "status" in rows.columns else F.lit(OK),
         record_key=_record_key(table),
-        record=F.to_json(F.struct(*SCHEMAS[table].names), {"ignoreNullFields": "false"}),
+        record=as_json(SCHEMAS[table].names),
     )
 
 

@@ -20,7 +20,8 @@ def _new_stars(cat: Catalogue, *columns: str) -> DataFrame:
     return accepted(stars.check_stars(cat, cat.star_inserts)).select("seq", "name", *columns)
 
 
-def _new_movies(cat: Catalogue, column: str) -> DataFrame:
+def insertable_movies(cat: Catalogue, column: str) -> DataFrame:
+    """The ``seq``, key and one more column of the submitted movies that break no constraint."""
     checked = check_unique(movies.submitted_movies(cat, cat.movie_inserts), cat.movie, MOVIE_KEY)
     return accepted(checked).select("seq", *MOVIE_KEY, column)
 
@@ -61,24 +62,25 @@ def submitted_star_juniors(spark: SparkSession, source: Source) -> DataFrame:
 def new_movie_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """The running time that each new movie gets."""
     cat = Catalogue.open(spark, source)
-    return movies.fill_length(_new_movies(cat, "length"), movies.average_length(cat.movie))
+    return movies.fill_length(insertable_movies(cat, "length"), movies.average_length(cat.movie))
 
 
 def new_movie_colors(spark: SparkSession, source: Source) -> DataFrame:
     """The colour flag that each new movie gets."""
-    return movies.fill_color(_new_movies(Catalogue.open(spark, source), "incolor"))
+    return movies.fill_color(insertable_movies(Catalogue.open(spark, source), "incolor"))
 
 
 def new_movie_studios(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """The studio that each new movie gets."""
     cat = Catalogue.open(spark, source)
-    return movies.fill_studio(materialize(_new_movies(cat, "studioname")), materialize(movies.studio_loads(cat)), seed)
+    loads = materialize(movies.studio_loads(cat))
+    return movies.fill_studio(materialize(insertable_movies(cat, "studioname")), loads, seed)
 
 
 def new_movie_producers(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """The producer that each new movie gets."""
     cat = Catalogue.open(spark, source)
-    return movies.fill_producer(_new_movies(cat, "producerno"), movies.producer_pool(cat), seed)
+    return movies.fill_producer(insertable_movies(cat, "producerno"), movies.producer_pool(cat), seed)
 
 
 def updated_exec_names(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,19 @@
 """A table as one kind of edit would leave it, before any default or update rule."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backlot.operators.changes import append_rows, delete_by_key, update_by_key
 from backlot.operators.constraints import accepted
+from backlot.operators.nesting import append_nested
+from backlot.plans.listings.summaries import producer_catalogues
+from backlot.plans.previews.defaults import insertable_movies
 from backlot.rules.casting import casting_requests
-from backlot.rules.executives import EXEC_VALUES, UPDATE, calls
+from backlot.rules.executives import EXEC_VALUES, UPDATE, add_later_raises, calls, new_hires
 from backlot.rules.forms import review_deletes
+from backlot.settings import DEFAULT_RUN_TIME
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import EXEC_COLUMNS, MOVIE_KEY
 
@@ -28,3 +35,23 @@ def movies_after_deletes(spark: SparkSession, source: Source) -> DataFrame:
     """The movies that the ticked deletes leave."""
     cat = Catalogue.open(spark, source)
     return delete_by_key(cat.movie, accepted(review_deletes(cat, cat.movie_forms)), MOVIE_KEY)
+
+
+def execs_after_raises(spark: SparkSession, source: Source) -> DataFrame:
+    """The executives overwritten with their last update, plus the raises sent after it."""
+    cat = Catalogue.open(spark, source)
+    raised, _ = add_later_raises(execs_as_submitted(spark, cat), cat.exec_changes)
+    return raised
+
+
+def execs_after_hires(spark: SparkSession, source: Source, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The executives and the new hires, who alone have a ``created_date``."""
+    cat = Catalogue.open(spark, source)
+    return cat.movieexec.unionByName(new_hires(cat, cat.exec_changes, run_time).drop("seq"), allowMissingColumns=True)
+
+
+def catalogues_after_inserts(spark: SparkSession, source: Source) -> DataFrame:
+    """Every executive's list of movies, with the new movies that name them as producer at its end."""
+    cat = Catalogue.open(spark, source)
+    additions = insertable_movies(cat, "producerno").withColumnRenamed("producerno", "certno")
+    return append_nested(producer_catalogues(spark, cat), "certno", "movies", additions, F.struct(*MOVIE_KEY))

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from backlot.functions.draws import draw
 from backlot.functions.numbers import sum_money
 from backlot.functions.text import concat_labels
-from backlot.operators.changes import stamp_new_rows, update_by_key
+from backlot.operators.changes import increment_by_key, stamp_new_rows, update_by_key
 from backlot.operators.columns import blanks_to_null, project
-from backlot.operators.joins import flag_known, lookup
+from backlot.operators.joins import flag_known, keep_known, lookup
 from backlot.operators.ranking import last_per_key
 from backlot.operators.sampling import Pool
 from backlot.operators.windows import OrderedGroups, previous
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import EXEC_COLUMNS, MONEY
+from backlot.sources.scratch import materialize
 
 UPDATE, RAISE, HIRE = "update", "raise", "hire"
 EXEC_VALUES = ["name", "address", "networth"]
@@ -176,6 +177,21 @@ def install_presidents(studio: DataFrame, posts: DataFrame) -> DataFrame:
     return update_by_key(studio, project(posts, "seq", name="studioname", presno="certno"), "name", ["presno"])
 
 
+def add_later_raises(updated: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add to each executive the raises sent after the ``seq`` of their update, which overwrote the earlier ones.
+
+    Returns the executives, and the raises that were refused because the total would not fit its column.
+    """
+    raises = calls(changes, RAISE, "certno", "amount")
+    raises = lookup(raises, project(updated, "certno", updated_at="seq"), "certno", "inner")
+    raises = raises.where(F.isnull("updated_at") | (F.col("seq") > F.col("updated_at")))
+    raised = materialize(increment_by_key(updated, raises, "certno", "networth"))
+    narrowed = F.col("networth").try_cast(MONEY)
+    is_too_large = F.isnotnull("networth") & narrowed.isNull()
+    table = raised.withColumn("networth", F.when(is_too_large, F.col("old_value")).otherwise(narrowed))
+    return table.select(EXEC_COLUMNS), keep_known(raises, raised.where(is_too_large), "certno")
+
+
 def new_hires(cat: Catalogue, changes: DataFrame, run_time: datetime) -> DataFrame:
     """The hires of a batch with the next certificate numbers. Any number they were sent with is ignored."""
     return stamp_new_rows(calls(changes, HIRE, *EXEC_VALUES), cat.movieexec, "certno", run_time)

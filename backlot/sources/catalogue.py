@@ -11,6 +11,9 @@ from backlot.session import in_parallel
 from backlot.sources.files import exists, table_path
 from backlot.sources.schemas import SCHEMAS
 
+# A time that was written without a zone is read as UTC.
+_ALSO_READABLE = {"timestamp": "timestamp_ntz"}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -87,7 +90,7 @@ class Catalogue:
         return [
             f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in declared.items()
-            if stored.get(column) != kind
+            if stored.get(column) not in (kind, _ALSO_READABLE.get(kind, kind))
         ]
 
 
