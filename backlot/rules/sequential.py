@@ -26,8 +26,8 @@ from backlot.sources.scratch import materialize, write_measured
 
 BEGINNING, FOREVER = -(2**63), 2**63 - 1
 
-# The most new stars that one task goes through.
-STRETCH_ROWS = 250_000
+# How many new stars one task goes through: enough to be worth a histogram of their own, and few enough to fit.
+SHORTEST_STRETCH, LONGEST_STRETCH = 5_000, 250_000
 
 
 def fill_lengths_in_turn(movies: DataFrame, movie: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
     cut into stretches that run side by side, each from a histogram of all stars before it.
     """
     numbered, count = number_rows(stars, ["seq"], "turn")
-    length = min(STRETCH_ROWS, math.ceil(max(count, 1) / shuffle_partitions(stars.sparkSession)))
+    length = min(max(math.ceil(count / shuffle_partitions(stars.sparkSession)), SHORTEST_STRETCH), LONGEST_STRETCH)
     stretch_count, day = max(math.ceil(count / length), 1), F.unix_date("birthdate")
     stored = project(moviestar.dropna(subset="birthdate"), "gender", day=day, stretch=F.lit(0).cast("long"))
     stored = materialize(stored.groupBy("day", "gender", "stretch").count())

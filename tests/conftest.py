@@ -7,6 +7,7 @@ import pytest
 
 from backlot import build_session
 from backlot.operators import windows
+from backlot.rules import sequential
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_catalogue
 
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
 def small_slices(monkeypatch):
     """Let even the small groups of these tests be cut into slices, as large ones are."""
     monkeypatch.setattr(windows, "SMALLEST_SLICE", windows.SAMPLES_PER_SLICE)
+    monkeypatch.setattr(sequential, "SHORTEST_STRETCH", 1)
 
 
 @pytest.fixture(scope="session")

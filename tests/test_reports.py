@@ -60,6 +60,12 @@ def test_portfolio_pads_repeats_and_merges_cells(spark, tiny):
     ]
 
 
+def test_portfolio_of_an_executive_with_most_of_the_credits(spark, tiny):
+    credits = [("Serial", 2000, "Ada")] * 1024 + [(f"Short {n:04}", 2001, "Ada") for n in range(512)]
+    lines = exec_portfolio(spark, changed(spark, tiny, starsin=credits)).where("name = 'Ada'").collect()
+    assert [(row.pos, row.starred_span) for row in lines] == list(enumerate([1024] + [None] * 1023 + [1] * 512))
+
+
 @pytest.mark.parametrize(
     ("criteria", "expected"),
     [
