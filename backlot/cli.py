@@ -2,15 +2,19 @@
 
 import argparse
 import inspect
+import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
 
 from backlot.jobs import Job, all_jobs
+from backlot.plans.operations.transfer import import_table
 from backlot.session import build_session
+from backlot.sources.catalogue import Catalogue
 from backlot.sources.snapshots import publish
 from backlot.streaming import Feed
 
@@ -26,6 +30,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif kind == Sequence[str]:
         parser.add_argument(flag, nargs="+", **shared)
+    elif typing.get_origin(kind) is Mapping:
+        parser.add_argument(flag, type=lambda path: json.loads(Path(path).read_text()), metavar="JSON_FILE", **shared)
     elif kind in _PARSERS:
         parser.add_argument(flag, type=_PARSERS[kind], **shared)
 
@@ -38,12 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="backlot", description="Run a job over a film catalogue.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in sorted({**all_jobs(), "import_table": import_table}.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", metavar="FOLDER", help="the folder that holds the tables")
+        command.add_argument("source", help="the JDBC URL" if job is import_table else "the folder with the tables")
         command.add_argument("--save", metavar="FOLDER", help="publish the result there instead of showing its start")
         for parameter in _parameters(job):
             if parameter.annotation is Feed:
@@ -65,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     options = {parameter.name: given[parameter.name] for parameter in _parameters(job) if parameter.name in given}
-    result = job(spark, given["source"], **options)
+    source = given["source"] if job is import_table else Catalogue(spark, given["source"], strict=True)
+    result = job(spark, source, **options)
     if given["save"]:
         publish(spark, {job.__name__: result}, given["save"])
     else:

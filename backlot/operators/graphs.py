@@ -1,7 +1,7 @@
 """Graph algorithms on tables of edges between whole-number nodes.
 
-Each step is a join followed by an aggregation that combines before the shuffle, so a node with a third of all
-edges slows nothing down. Each loop writes its state to the shared folder, so a lost executor costs one step.
+Each step is a join followed by an aggregation that combines before the shuffle, so the edges of a hub are shared
+among many tasks. Each loop writes its state to the shared folder, so a lost executor costs one step.
 """
 
 from collections.abc import Iterator
@@ -38,11 +38,13 @@ def _local_roots(edges: DataFrame, salt: int) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while block := list(islice(batches, BATCHES_PER_BLOCK)):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+            # Number the nodes from 0 in the order of their hashes.
             ends, nodes = pd.factorize(np.concatenate([a, b]))
             hashes = np.empty_like(nodes)
             hashes[ends] = np.concatenate([hash_a, hash_b])
             by_hash = np.argsort(hashes)
             nodes, ends, root = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1), np.arange(len(nodes))
+            # Hook each root onto its lowest neighbour, flatten the trees, and go on with the edges between trees.
             while ends.size:
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
                 while (root != root[root]).any():

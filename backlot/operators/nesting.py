@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
-from backlot.operators.joins import lookup
+from backlot.operators.joins import count_by, keep_known, keep_unknown, lookup
 from backlot.operators.windows import OrderedGroups, position
+from backlot.sources.scratch import materialize_counted, write_counted
 
 LONGEST_LIST = 50_000
 
@@ -27,26 +28,30 @@ def _part(number: Column, longest: int) -> Column:
     return F.call_function("div", number - 1, F.lit(longest)).cast("int").alias("part")
 
 
-def _all_fit(rows: DataFrame, keys: Names, longest: int) -> bool:
-    return rows.dropna(subset=keys).groupBy(keys).count().where(F.col("count") > longest).isEmpty()
-
-
-def _lists_in_parts(
-    children: DataFrame, keys: Names, name: str, element: Column, order: Sequence[Column | str], longest: int
-) -> DataFrame:
-    numbered = OrderedGroups.of(children, keys, order).add(_number=position()).rows
-    parts = numbered.groupBy(*as_list(keys), _part(F.col("_number"), longest))
-    return parts.agg(sorted_list(element, ["_number"]).alias(name))
+def _gather(
+    children: DataFrame, keys: Names, element: Column, order: Sequence[Column | str], longest: int, at_most: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``_list`` of each key that is not too long, and, if there are others, their lists by ``part``."""
+    children = children.dropna(subset=keys)
+    sizes = count_by(at_most.dropna(subset=keys), keys, "_size")
+    crowded, crowded_count = materialize_counted(sizes.where(F.col("_size") > longest))
+    parts = None
+    if crowded_count:
+        crowded, _ = write_counted(crowded)
+        numbered = OrderedGroups.of(keep_known(children, crowded, keys), keys, order).add(_number=position()).rows
+        by_part = numbered.groupBy(*as_list(keys), _part(F.col("_number"), longest))
+        parts = by_part.agg(sorted_list(element, ["_number"]).alias("_list"))
+        children = keep_unknown(children, crowded, keys)
+    return children.groupBy(keys).agg(sorted_list(element, order).alias("_list")), parts
 
 
 def child_lists(
     children: DataFrame, key: str, name: str, element: Column, order: Sequence[str], longest: int = LONGEST_LIST
 ) -> DataFrame:
     """Gather the children of each key into ordered lists: ``(key, part, name)``."""
-    children = children.dropna(subset=key)
-    if _all_fit(children, key, longest):
-        return children.groupBy(key).agg(F.lit(0).alias("part"), sorted_list(element, order).alias(name))
-    return _lists_in_parts(children, key, name, element, order, longest)
+    short, parts = _gather(children, key, element, order, longest, at_most=children)
+    lists = short.select(key, F.lit(0).alias("part"), "_list")
+    return (lists if parts is None else lists.unionByName(parts)).withColumnRenamed("_list", name)
 
 
 def whole_lists(
@@ -57,11 +62,11 @@ def whole_lists(
     A long list is sorted and gathered in parts by many tasks; the last task only puts the parts end to end.
     ``at_most`` is a table that is cheap to read and has no fewer rows per key than the children.
     """
-    children = children.dropna(subset=keys)
-    if _all_fit(at_most, keys, LONGEST_LIST):
-        return children.groupBy(keys).agg(sorted_list(element, order).alias(name))
-    parts = _lists_in_parts(children, keys, name, element, order, LONGEST_LIST)
-    return parts.groupBy(keys).agg(F.flatten(sorted_list(F.col(name), ["part"])).alias(name))
+    lists, parts = _gather(children, keys, element, order, LONGEST_LIST, at_most)
+    if parts is not None:
+        end_to_end = F.flatten(sorted_list(F.col("_list"), ["part"]))
+        lists = lists.unionByName(parts.groupBy(keys).agg(end_to_end.alias("_list")))
+    return lists.withColumnRenamed("_list", name)
 
 
 def nest(parents: DataFrame, key: str, *lists: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from backlot.sources.scratch import materialize_counted
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
-# A task is through with this many rows sooner than another task has started.
+# Cutting finer than this costs more in scheduling than it saves.
 SMALLEST_SLICE = 30_000
 
 _GROUP, _SLICE, _TIE, _KEY = "_group", "_slice", "_tie", "_key"
@@ -108,7 +108,11 @@ def nulls_last(*columns: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by key and ordered within each group. Successive steps share one shuffle."""
+    """Rows grouped by key and ordered within each group. Successive steps share one shuffle.
+
+    Example: ``OrderedGroups.of(credits, "name", ["year"]).add(n=position(), before=previous("year")).rows``.
+    ``is_cut`` is true for the rows of the groups that were cut, and None if no group was.
+    """
 
     sliced: DataFrame
     keys: list[str]
@@ -179,9 +183,7 @@ def _find_cuts(rows: DataFrame, row_count: int, place: Column) -> list[dict]:
     slice_rows = max(row_count / (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION), SMALLEST_SLICE)
     if row_count <= slice_rows:
         return []
-    ends_slice = F.filter(
-        F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
-    )
+    ends_slice = F.filter(F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     groups = (
         rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
         .groupBy(_GROUP)

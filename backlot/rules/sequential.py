@@ -24,10 +24,12 @@ from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import EXEC_COLUMNS
 from backlot.sources.scratch import materialize, write_measured
 
+# Stand-ins for a seq before all others and after all others.
 BEGINNING, FOREVER = -(2**63), 2**63 - 1
 
 # How many new stars one task goes through: enough to be worth a histogram of their own, and few enough to fit.
 SHORTEST_STRETCH, LONGEST_STRETCH = 5_000, 250_000
+DAYS_PER_BLOCK = 256
 
 
 def fill_lengths_in_turn(movies: DataFrame, movie: DataFrame) -> DataFrame:
@@ -57,6 +59,7 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
     stored = materialize(stored.groupBy("day", "gender", "stretch").count())
 
     def recompute(rows: DataFrame) -> DataFrame:
+        # A cell's running count goes to every later stretch, up to the next one that adds to the cell.
         cell = Window.partitionBy("day", "gender").orderBy("stretch")
         additions = rows.where(F.col("stretch") < stretch_count).groupBy("day", "gender", "stretch").count()
         histograms = (
@@ -81,28 +84,33 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
 
 
 def _genders_by_stretch(rows: DataFrame, histograms: DataFrame, follow_youngest: bool) -> DataFrame:
+    """``(turn, recomputed)``: the genders of each stretch's stars, given the histogram of the stars before it."""
+
     # Defined here so that it travels with the task and executors need not have this package.
     def go_through(stars: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
         stars = stars.sort_values("turn")
         days = np.union1d(before["day"], stars["day"])
+        old_days, new_days = np.searchsorted(days, before["day"]), np.searchsorted(days, stars["day"])
         genders = [None, *sorted({*before["gender"], *stars["sent"], *stars["coin"]} - {None})]
-        code, block = {gender: index for index, gender in enumerate(genders)}, 256
-        by_day = np.zeros(((len(days) // block + 1) * block, len(genders)), dtype=np.int64)
-        by_day[np.searchsorted(days, before["day"]), [code[gender] for gender in before["gender"]]] = before["count"]
-        by_block = by_day.reshape(-1, block, len(genders)).sum(axis=1)
-        latest, results = np.searchsorted(days, before["day"]).max(initial=0), []
-        requests = zip(np.searchsorted(days, stars["day"]), stars["sent"], stars["coin"], stars["lot"], strict=True)
-        for day, gender, coin, lot in requests:
-            if gender is None and follow_youngest and (youngest := np.flatnonzero(by_day[latest])).size:
+        code = {gender: index for index, gender in enumerate(genders)}
+
+        # Stars are counted per day and per block of days, so summing "all later days" takes few additions.
+        by_day = np.zeros(((len(days) // DAYS_PER_BLOCK + 1) * DAYS_PER_BLOCK, len(genders)), dtype=np.int64)
+        by_day[old_days, [code[gender] for gender in before["gender"]]] = before["count"]
+        by_block = by_day.reshape(-1, DAYS_PER_BLOCK, len(genders)).sum(axis=1)
+
+        latest_day, results = old_days.max(initial=0), []
+        for day, gender, coin, lot in zip(new_days, stars["sent"], stars["coin"], stars["lot"], strict=True):
+            block = day // DAYS_PER_BLOCK
+            if gender is None and follow_youngest and (youngest := np.flatnonzero(by_day[latest_day])).size:
                 gender = genders[youngest[lot % youngest.size]]
             if gender is None:
-                next_block = day // block + 1
-                younger = by_day[day + 1 : next_block * block].sum(axis=0) + by_block[next_block:].sum(axis=0)
+                younger = by_day[day + 1 : (block + 1) * DAYS_PER_BLOCK].sum(axis=0) + by_block[block + 1 :].sum(axis=0)
                 tied = np.flatnonzero(younger == younger.max())
                 gender = genders[tied[lot % tied.size]] if younger.any() else coin
             by_day[day, code[gender]] += 1
-            by_block[day // block, code[gender]] += 1
-            latest = max(latest, day)
+            by_block[block, code[gender]] += 1
+            latest_day = max(latest_day, day)
             results.append(gender)
         return pd.DataFrame({"turn": stars["turn"], "recomputed": pd.Series(results, stars.index, dtype=object)})
 
@@ -163,6 +171,7 @@ def review_updates_in_turn(cat: Catalogue, updates: DataFrame, seed: int) -> Dat
     is_promoted = F.col("is_rich") & ~F.col("has_role")
 
     def recompute(rows: DataFrame) -> DataFrame:
+        # The promotions guessed so far give every president's term of office, and the terms tell who had a role when.
         takeovers = rows.where(is_promoted).select("studioname", "certno", "seq").dropna()
         posts = takeovers.unionByName(project(cat.studio, studioname="name", certno="presno"), allowMissingColumns=True)
         terms = OrderedGroups.of(posts, "studioname", ["seq"]).add(until=following("seq")).rows

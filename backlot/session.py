@@ -30,6 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some SQL settings changed. The original keeps its own."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,14 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Catalogue:
     """An immutable set of tables, reached as attributes: ``catalogue.movie``, ``catalogue.movie_forms``.
 
-    A table is opened when first used, so a folder needs only the tables that a job reads.
+    A table is opened when first used, so a folder needs only the tables that a job reads. With ``strict``,
+    it then also goes through `verify`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
+        strict: bool = False,
     ):
         self.spark = spark
         self.folder = folder
+        self.strict = strict
         self._given = dict(tables or {})
         self._opened: dict[str, DataFrame] = {}
 
@@ -55,6 +61,8 @@ class Catalogue:
         if self.folder is None:
             raise KeyError(f"the catalogue has no table {name}")
         if name not in self._opened:
+            if self.strict:
+                self.verify([name])
             self._opened[name] = read_table(self.spark, self.folder, name)
         return self._opened[name]
 
@@ -64,7 +72,7 @@ class Catalogue:
 
     def replace(self, **tables: DataFrame) -> Catalogue:
         """A catalogue with some tables exchanged."""
-        return Catalogue(self.spark, self.folder, {**self._given, **tables})
+        return Catalogue(self.spark, self.folder, {**self._given, **tables}, self.strict)
 
     def overlay(self, snapshot: str) -> Catalogue:
         """The catalogue as a job left it: tables in the job's snapshot take the place of their namesakes."""

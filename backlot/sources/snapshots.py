@@ -5,6 +5,7 @@ rename makes them all visible. Nothing is ever overwritten or removed: a run tha
 folder behind, and the next run starts its own.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -24,6 +25,8 @@ Tables = Mapping[str, DataFrame]
 
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -55,6 +58,7 @@ def publish(spark: SparkSession, tables: Tables, folder: str) -> Snapshot:
     with staged(spark, folder) as staging:
         writes = [partial(rows.write.parquet, table_path(staging, name)) for name, rows in tables.items()]
         in_parallel(spark, *writes)
+    log.info("Published %s as %s", ", ".join(tables), folder)
     return Snapshot(spark, folder, {name: rows.schema for name, rows in tables.items()})
 
 

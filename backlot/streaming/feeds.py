@@ -29,8 +29,8 @@ class Feed:
     replay_batches: int = 3
     poll_every: str | None = None
 
-    def read(self, cat: Catalogue, name: str, root: str) -> DataFrame:
-        """The named feed as a stream with its declared schema."""
+    def read(self, cat: Catalogue, name: str, root: str, session: SparkSession | None = None) -> DataFrame:
+        """The named feed as a stream with its declared schema, by default on the catalogue's session."""
         if self.landing_dir:
             folder, files_per_batch = f"{self.landing_dir}/{name}", self.files_per_batch
         else:
@@ -38,8 +38,8 @@ class Feed:
             if not exists(cat.spark, folder):
                 _land_in_order(cat.table(name), folder, self.replay_batches)
             files_per_batch = math.ceil(len(_data_files(cat.spark, folder)) / self.replay_batches)
-        reader = cat.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
+        reader = (session or cat.spark).readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def run(self, writer: DataStreamWriter, root: str) -> None:
         """Run a stream, with its progress kept under ``root``."""

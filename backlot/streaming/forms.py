@@ -7,7 +7,7 @@ from backlot.operators.columns import named, project
 from backlot.operators.constraints import accepted
 from backlot.rules.forms import DELETE, EDITABLE, INSERT, UPDATE, form_action, has_malformed_number, review_in_order
 from backlot.rules.movies import IN_COLOR, MovieDefaults, fill_movies, producer_pool
-from backlot.session import in_parallel
+from backlot.session import in_parallel, with_settings
 from backlot.settings import DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.literals import empty_table
@@ -18,6 +18,9 @@ from backlot.streaming.feeds import STORED_FEED, Feed
 from backlot.streaming.live_tables import DELETED, LiveTables
 from backlot.views import cast_links
 
+# The hourly counts are few, and every partition of them costs a state file per micro-batch.
+STATE_PARTITIONS = "4"
+
 _OUTCOMES = "seq bigint, action string, pos int, movie_key string, status string, title string, year int"
 _ACTIVITY = "hour_start timestamp, action string, form_cnt bigint, key_cnt bigint, malformed_cnt bigint"
 
@@ -94,7 +97,7 @@ def stream_form_activity(
     start = {"activity": empty_table(spark, _ACTIVITY)}
     live = LiveTables.start(spark, root, start, keys={"activity": ["hour_start", "action"]})
     counts = (
-        feed.read(cat, "movie_forms", root)
+        feed.read(cat, "movie_forms", root, with_settings(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}))
         .groupBy(F.window("submitted_at", "1 hour"), form_action().alias("action"))
         .agg(
             *named(

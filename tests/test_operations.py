@@ -48,6 +48,8 @@ def test_missing_and_mistyped_columns_stop_a_publication(spark, tiny, tmp_path):
     with pytest.raises(SchemaMismatch, match=faults):
         publish_catalogue_snapshot(spark, broken, tmp_path / "snapshot")
     assert not (tmp_path / "snapshot").exists()
+    with pytest.raises(SchemaMismatch, match="movie.length"):
+        main(["backfill_movies", broken])
 
 
 def test_differences_count_copies_and_take_nulls_as_equal(spark, awkward):

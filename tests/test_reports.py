@@ -24,6 +24,12 @@ def test_cast_report_lists_unknown_birthdates_first_and_keeps_movies_without_a_c
     ]
 
 
+def test_cast_report_reads_no_column_that_it_does_not_need(spark, tiny, capsys):
+    movie_cast_report(spark, tiny).explain("formatted")
+    scans = "".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
+    assert "birthdate" in scans and not [name for name in ("address", "networth", "gender", "incolor") if name in scans]
+
+
 def test_studio_counts_leave_out_idle_studios(spark, tiny):
     assert rows_of(studio_movie_counts(spark, tiny)) == [("Alpha", 3), ("Beta's", 1), ("Gamma", 1)]
     assert rows_of(studio_movie_counts(spark, tiny, at_least=2)) == [("Alpha", 3)]

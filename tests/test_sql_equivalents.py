@@ -4,6 +4,7 @@ import pytest
 
 from backlot.equivalents import equivalent_sql
 from backlot.jobs import all_jobs
+from backlot.operators import nesting
 from tests.support import differences, run_sql, write_catalogue
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
@@ -30,6 +31,12 @@ def test_on_the_sample_catalogue(spark, sample, name):
     compare(spark, name, sample)
 
 
+@pytest.mark.parametrize("name", ["cast_lists", "build_movie_info"])
+def test_a_long_cast_gathered_in_parts_is_the_same(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(nesting, "LONGEST_LIST", 6)
+    compare(spark, name, awkward)
+
+
 @pytest.mark.parametrize("name", FIXED_ROWS)
 def test_summaries_keep_their_rows_when_the_catalogue_is_empty(spark, tmp_path, name):
     assert not compare(spark, name, write_catalogue(tmp_path)).isEmpty()
