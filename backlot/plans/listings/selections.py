@@ -1,9 +1,9 @@
-"""Choosing rows of one table. Every condition is a plain expression that reaches the scan."""
+"""Choosing rows of one table. Every condition is a plain expression that is evaluated during the scan."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.functions.patterns import matches_pattern, matches_term
+from backlot.functions.patterns import matches_term
 from backlot.sources.catalogue import Catalogue, Source
 
 
@@ -60,9 +60,22 @@ def titles_containing_any_case(spark: SparkSession, source: Source, *, term: str
     return Catalogue.open(spark, source).movie.where(is_match)
 
 
-def titles_matching(spark: SparkSession, source: Source, *, pattern: str = "The _% of ") -> DataFrame:
-    """The movies whose title matches a pattern anywhere: ``%`` is any run of characters and ``_`` any one."""
-    return Catalogue.open(spark, source).movie.where(matches_pattern(F.col("title"), F.lit(pattern)))
+def titles_matching(
+    spark: SparkSession,
+    source: Source,
+    *,
+    pattern: str = "The _% of ",
+    ignore_case: bool = False,
+    escape: str | None = None,
+) -> DataFrame:
+    """The movies whose title matches a pattern anywhere: ``%`` is any run of characters and ``_`` any one.
+
+    After the ``escape`` character, if one is given, they stand for themselves.
+    """
+    if escape is None:
+        pattern, escape = pattern.replace("\\", "\\\\"), "\\"
+    like = F.ilike if ignore_case else F.like
+    return Catalogue.open(spark, source).movie.where(like("title", F.lit(f"%{pattern}%"), F.lit(escape)))
 
 
 def stars_of_gender(

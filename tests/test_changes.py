@@ -12,6 +12,7 @@ from backlot.plans.changes import defaults, executives, forms, inserts, people
 from backlot.plans.quality.forms import validate_movie_forms
 from backlot.plans.quality.integrity import catalogue_integrity_audit, clean_cast_links
 from backlot.plans.search.lookups import look_up_movies
+from backlot.rules.executives import add_later_raises
 from backlot.rules.people import TABLE_SCHEMAS, review_load
 from backlot.sources.literals import literal_table
 from backlot.sources.snapshots import latest_version
@@ -180,6 +181,15 @@ def test_raises_beyond_the_declared_type_lose_nothing(spark, tiny, tmp_path):
     assert networths == {1: 2 * largest + 100, 2: 300, 3: None, 4: 200}
 
 
+def test_the_nightly_rule_refuses_raises_whose_total_would_not_fit(spark, tiny):
+    amounts = [(1, Decimal("9999999999999999.99")), (2, Decimal(5))]
+    raises = [{"seq": certno, "op": "raise", "certno": certno, "amount": amount} for certno, amount in amounts]
+    untouched = Catalogue(spark, tiny).movieexec.selectExpr("*", "CAST(NULL AS BIGINT) AS seq")
+    raised, overflows = add_later_raises(untouched, table_of(spark, "exec_changes", raises))
+    assert dict(rows_of(raised.select("certno", "networth"))) == {1: 100, 2: 305, 3: None, 4: 200}
+    assert list(by_seq(overflows)) == [1]
+
+
 def test_hiring_twice_hires_nobody_twice(spark, awkward, tmp_path):
     for _ in range(2):
         hired = executives.hire_execs(spark, awkward, tmp_path).count()

@@ -95,15 +95,17 @@ def test_the_nightly_refresh_resumes_and_publishes_a_consistent_catalogue(spark,
     counts = sorted(rows_of(loads.nightly_catalogue_refresh(spark, awkward, run)))
 
     tables = {name: stored(run / "catalogue", name) for name in CATALOGUE_TABLES}
-    assert {table: after for _, table, _, _, after in counts} == {name: len(rows) for name, rows in tables.items()}
+    final_counts = {table: after for _, table, _, _, after, *_ in counts}
+    assert final_counts == {name: len(rows) for name, rows in tables.items()}
     before, after = Model(awkward), Model(run / "catalogue")
     keyed = {"movie": after.movies, "moviestar": after.stars, "movieexec": after.execs}
     assert all(len(rows) == len(tables[name]) for name, rows in keyed.items())
     added = Counter(after.credits) - Counter(before.credits)
     assert added and all((title, year) in after.movies and name in after.stars for title, year, name in added)
     assert not [key for key, movie in after.movies.items() if movie != before.movies.get(key) and after.dangles(movie)]
-    for stage in ("stars", "movies", "casting", "forms", "executives"):
-        assert stored(run / "catalogue", f"{stage}_rejects")
+    refused = {stage: count for *_, stage, count in counts}
+    assert list(refused) == ["stars", "movies", "casting", "forms", "executives"]
+    assert all(len(stored(run / "catalogue", f"{stage}_rejects")) == count > 0 for stage, count in refused.items())
 
     networths = {certno: row["networth"] for certno, row in before.execs.items()}
     for change in feed(awkward, "exec_changes"):

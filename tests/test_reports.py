@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from backlot import Catalogue
+from backlot.plans.listings.selections import titles_matching
 from backlot.plans.reports.executives import exec_keyword_report
 from backlot.plans.reports.movies import movie_cast_report
 from backlot.plans.reports.portfolio import exec_portfolio
@@ -52,6 +53,17 @@ def test_keywords_match_inside_words_and_a_miss_keeps_its_row(spark, tiny):
     ]
 
 
+def test_wildcards_in_keywords_can_be_switched_on(spark, tiny):
+    report = exec_keyword_report(spark, tiny, keywords=["l%uk", "u_i", "_"], wildcards=True)
+    assert rows_of(report.select("key_no", "name")) == [(1, "Ada"), (1, "Bo"), (2, "Cy"), (3, "Cy")]
+
+
+def test_title_patterns_can_ignore_case_and_escape_wildcards(spark, tiny):
+    assert titles_matching(spark, tiny, pattern="%_T", ignore_case=True).count() == 3
+    assert titles_matching(spark, tiny, pattern="!%!_T", ignore_case=True, escape="!").count() == 1
+    assert titles_matching(spark, tiny, pattern="\\%").count() == 0
+
+
 def test_portfolio_pads_repeats_and_merges_cells(spark, tiny):
     credits = [(title, 2000, "Ada") for title in "AAABBC"]
     movies = [("Solo", 1999, None, None, None, 1)]
