@@ -138,7 +138,9 @@ def rank_members(memberships: DataFrame, member: str, group: str, iterations: in
     """
 
     def neighbours(side: str, other_side: str) -> DataFrame:
-        return materialize(child_lists(memberships, side, other_side, F.col(other_side), [], NEIGHBOURS_PER_ROW))
+        lists = child_lists(memberships, side, other_side, F.col(other_side), [], NEIGHBOURS_PER_ROW)
+        # Spark takes a list for one value and would think this table small enough to broadcast.
+        return materialize(lists).hint("merge")
 
     groups_of, members_of, (scores, member_count) = in_parallel(
         memberships.sparkSession,

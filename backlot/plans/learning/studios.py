@@ -36,7 +36,7 @@ def _people_of_movies(cat: Catalogue, movies: DataFrame) -> DataFrame:
     """
     links = project(cast_links(cat).dropna(), movie=F.xxhash64(*MOVIE_KEY), person=F.xxhash64("name")).distinct()
     kept = ["movie", "year", "usage", "studioname"]
-    stars = project(lookup(links, movies, "movie", "inner"), *kept, "person", weight=F.lit(1))
+    stars = project(lookup(links, movies.hint("merge"), "movie", "inner"), *kept, "person", weight=F.lit(1))
     produced = movies.dropna(subset="producerno")
     return stars.unionByName(project(produced, *kept, person=F.xxhash64("producerno"), weight=F.lit(PRODUCER_WEIGHT)))
 

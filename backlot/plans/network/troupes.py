@@ -9,7 +9,7 @@ from backlot.operators.joins import count_by, lookup
 from backlot.operators.overlaps import pairs_sharing_several
 from backlot.plans.network.cast_graph import CastGraph
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import write_counted
 
 
 def _ties(graph: CastGraph, least_affinity: float) -> DataFrame:
@@ -54,7 +54,7 @@ def discover_star_troupes(
     graph = CastGraph.of(Catalogue.open(spark, source))
     members = find_communities(_ties(graph, least_affinity), iterations).toDF("star", "community")
     troupes = members.groupBy("community").agg(*named(first_star=F.min("star"), star_cnt=F.count("*")))
-    members = materialize(lookup(members, troupes.where(F.col("star_cnt") >= smallest), "community", "inner"))
+    members, _ = write_counted(lookup(members, troupes.where(F.col("star_cnt") >= smallest), "community", "inner"))
     described = lookup(members, _repertoires(graph, members).where(F.col("movie_cnt") > 1), "community", "inner")
     return graph.name_stars(described, troupe="first_star", name="star").select(
         "troupe", "name", "star_cnt", "movie_cnt", "first_year", "last_year", "home_studio", "studio_cnt"

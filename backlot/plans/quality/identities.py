@@ -6,15 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.functions.text import normalize_name, pack_movie_key
+from backlot.functions.text import blank_to_null, normalize_name, pack_movie_key
+from backlot.operators.changes import delete_by_key
 from backlot.operators.columns import named, project
 from backlot.operators.graphs import connected_components
 from backlot.operators.joins import count_by, keep_known, lookup, with_child_count
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import materialize, write_counted
 from backlot.sources.snapshots import publish_version
-from backlot.views import cast_links
+from backlot.views import as_starsin, cast_links
 
 STAR, EXECUTIVE = "moviestar", "movieexec"
 
@@ -33,6 +34,26 @@ def duplicate_star_names(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(twins, keepers, "norm_name").select("name", "norm_name", "credit_cnt", "group_size", "keep_name")
 
 
+def merge_duplicate_stars(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Merge each duplicate name into the one to keep, if the two stars also have the same birthdate or address.
+
+    Stars whose known birthdates differ stay apart. Publishes ``moviestar`` without the merged stars and ``starsin``
+    with their credits handed over, and returns each merge with the number of those credits.
+    """
+    cat = Catalogue.open(spark, source)
+    twins = duplicate_star_names(spark, cat).where(F.col("name") != F.col("keep_name")).join(cat.moviestar, "name")
+    keepers = project(cat.moviestar, keep_name="name", kept_birthdate="birthdate", kept_address="address")
+    same_birthdate = F.col("birthdate") == F.col("kept_birthdate")
+    is_same_person = F.coalesce(same_birthdate, blank_to_null("address") == F.col("kept_address"))
+    merges = lookup(twins, keepers, "keep_name").where(is_same_person).select("name", "keep_name", "credit_cnt")
+    merges, _ = write_counted(merges)
+
+    links = lookup(cast_links(cat), merges, "name").withColumn("name", F.coalesce("keep_name", "name"))
+    tables = {"moviestar": delete_by_key(cat.moviestar, merges, "name"), "starsin": as_starsin(links)}
+    publish_version(spark, tables, output_dir)
+    return merges
+
+
 def spelling_key(name: str) -> Column:
     """A name without what typing slips change: case, spaces, punctuation, accents and doubled letters."""
     letters = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]", "")

@@ -83,7 +83,7 @@ def _latest_births(cat: Catalogue, searches: DataFrame) -> DataFrame:
 
 def _answer(cat: Catalogue, searches: DataFrame, markers: tuple[str, str]) -> DataFrame:
     studios = project(presided_studios(cat), "studioname", "address", producer="boss")
-    movies = lookup(cat.movie, studios, "studioname", "inner").join(_latest_births(cat, searches), MOVIE_KEY, "left")
+    movies = lookup(cat.movie.join(_latest_births(cat, searches), MOVIE_KEY, "left"), studios, "studioname", "inner")
 
     title, length, term = F.col("title"), F.col("length"), F.col("term")
     use_like, case_sensitive = F.col("use_like"), F.col("case_sensitive")

@@ -8,10 +8,10 @@ import pytest
 
 from backlot.plans.network.stars import costar_components, degrees_of_separation, star_influence
 from backlot.plans.network.troupes import discover_star_troupes
-from backlot.plans.quality.identities import resolve_person_identities
+from backlot.plans.quality.identities import merge_duplicate_stars, resolve_person_identities
 from tests.awkward import awkward_tables
 from tests.row_by_row import Model
-from tests.support import bag_of, records_of, rows_of, write_catalogue
+from tests.support import bag_of, published, records_of, rows_of, write_catalogue
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,21 @@ def test_records_are_one_person_only_with_evidence_beyond_the_name(spark, tmp_pa
         ("2", "movieexec:2", 2, "movie"),
         ("Ann Lee", "movieexec:2", 2, "movie"),
     }
+
+
+def test_merging_hands_over_the_credits_and_keeps_namesakes_apart(spark, tmp_path):
+    # All of these people and addresses are made up.
+    born, other_day = date(1970, 3, 4), date(1990, 5, 6)
+    stars = [
+        ("Max Roe", "5 Ash St", None, born),
+        ("MAX ROE", "7 Elm St", None, born),
+        ("max  roe", "5 Ash St", None, None),
+        (" Max Roe", "5 Ash St", None, other_day),
+        ("Max ROE", None, None, None),
+    ]
+    credits = [("Film", 2000, name) for name in ("Max Roe", "Max Roe", "MAX ROE", " Max Roe", None)]
+    folder, output = write_catalogue(tmp_path, moviestar=stars, starsin=credits), tmp_path / "merged"
+    merges = rows_of(merge_duplicate_stars(spark, folder, output))
+    assert sorted(merges) == [("MAX ROE", "Max Roe", 1), ("max  roe", "Max Roe", 0)]
+    assert sorted(row["name"] for row in published(output, "moviestar")) == [" Max Roe", "Max ROE", "Max Roe"]
+    assert Counter(row["starname"] for row in published(output, "starsin")) == {"Max Roe": 3, " Max Roe": 1, None: 1}

@@ -13,7 +13,7 @@ from backlot.equivalents import equivalent_sql
 from backlot.plans.operations import loads
 from backlot.plans.operations.transfer import catalogue_differences, import_table, publish_catalogue_snapshot
 from backlot.sources.catalogue import SchemaMismatch
-from backlot.sources.jdbc import scan_jdbc
+from backlot.sources.jdbc import scan_jdbc, write_jdbc
 from backlot.sources.schemas import CATALOGUE_TABLES
 from backlot.sources.scratch import shared_folder
 from backlot.sources.snapshots import latest_version, publish, publish_version
@@ -71,7 +71,7 @@ def test_a_table_survives_the_trip_through_a_database(spark, awkward):
     # The database is embedded in this process and held in memory: it has no server, port or login.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url, executives = f"jdbc:derby:memory:test_{uuid.uuid4().hex}", Catalogue(spark, awkward).movieexec
-    executives.toDF(*map(str.upper, executives.columns)).write.jdbc(f"{url};create=true", "staff")
+    write_jdbc(executives.repartition(3), f"{url};create=true", "staff", writers=2)
 
     imported = import_table(spark, url, "movieexec", split_on="certno", database_table="staff", readers=50)
     assert imported.schema == executives.schema and bag_of(imported) == bag_of(executives)
