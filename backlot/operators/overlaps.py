@@ -34,6 +34,7 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
     met = join_many_to_many(
         project(prefix, item, value, a=owner, aside_a="_aside"), project(prefix, item, b=owner, aside_b="_aside"), item
     ).where(F.col("a") < F.col("b"))
+    # Still open is whether the other owner also has the rarer item set aside; nothing is if either set none aside.
     a_is_rarer = F.col("aside_a") <= F.col("aside_b")
     open_owner = F.when(a_is_rarer, F.col("b")).otherwise(F.col("a"))
     open_item = F.when(a_is_rarer, F.col("aside_a")[item]).when(~a_is_rarer, F.col("aside_b")[item])
@@ -68,6 +69,7 @@ def similar_sets(sets: DataFrame, owner: str, item: str, threshold: Fraction, sm
     usable = ranked.where((size >= smallest) & (F.col("_owners") > 1))
     entries, _ = write_counted(project(usable, owner, item, "size", rest=size - F.col("place") + 1))
 
+    # ``rest`` counts a set's items from this one on. A first shared item must leave enough of them on both sides.
     smaller = project(entries.where(suffices(rest, size, size)), item, a=owner, size_a="size", rest_a="rest")
     larger = entries.where(rest * threshold.denominator >= size * threshold.numerator)
     size_a, size_b = F.col("size_a"), F.col("size_b")

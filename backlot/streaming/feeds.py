@@ -39,7 +39,8 @@ class Feed:
                 _land_in_order(cat.table(name), folder, self.replay_batches)
             files_per_batch = math.ceil(len(_data_files(cat.spark, folder)) / self.replay_batches)
         reader = (session or cat.spark).readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        # By default Spark would pass over a file that lands late with a date more than a week back.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
     def run(self, writer: DataStreamWriter, root: str) -> None:
         """Run a stream, with its progress kept under ``root``."""

@@ -2,7 +2,10 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +18,7 @@ from backlot.streaming.forms import stream_form_activity, stream_movie_forms
 from backlot.streaming.inserts import stream_movie_inserts, stream_star_inserts, stream_starplays
 from backlot.streaming.live_tables import LiveTables
 from tests.row_by_row import Model, feed, movie_key, ticked_keys
-from tests.support import bag_of, by_seq, differences, records_of, rows_of, run_sql, stored, write_rows
+from tests.support import bag_of, by_seq, changed, differences, records_of, rows_of, run_sql, stored, write_rows
 
 
 def thirds(rows):
@@ -23,9 +26,11 @@ def thirds(rows):
 
 
 def land(folder, name, number, rows):
-    path = folder / "landing" / name / f"{number}.parquet"
-    write_rows(path, name, rows)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    """Drop a finished file into a feed's folder. Files are dated a month apart, in the order of their numbers."""
+    hidden = folder / "landing" / name / f"_{number}.parquet"
+    write_rows(hidden, name, rows)
+    os.utime(hidden, (1_700_000_000 + number * 30 * 86_400,) * 2)
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 def landed(folder):
@@ -76,13 +81,34 @@ def test_shuffled_input_and_a_stop_change_nothing(spark, awkward, tmp_path, monk
         assert all(movies[title, year] == stars[name] == 1 for title, year, name in added)
 
 
-def test_alerts_continue_when_more_input_lands(spark, awkward, tmp_path):
-    for number, part in enumerate(thirds(stored(awkward, "movie_inserts"))):
+@pytest.mark.parametrize("further_lookups", [0, 300])
+def test_alerts_continue_when_more_input_lands_even_with_old_dates(spark, awkward, tmp_path, further_lookups):
+    misses = [{"search_id": 1000 + n, "page": "lookup", "title": f"miss {n}"} for n in range(further_lookups)]
+    cat = changed(spark, awkward, saved_searches=stored(awkward, "saved_searches") + misses)
+    for number, part in zip((2, 1, 0), thirds(stored(awkward, "movie_inserts")), strict=True):
         land(tmp_path, "movie_inserts", number, part)
-        alerts = stream_search_alerts(spark, awkward, tmp_path, feed=landed(tmp_path))
+        alerts = stream_search_alerts(spark, cat, tmp_path, feed=landed(tmp_path))
     assert differences(alerts, run_sql(awkward, equivalent_sql(stream_search_alerts))) == ""
 
 
+def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, awkward, tmp_path):
+    first, *later = thirds(stored(awkward, "exec_changes"))
+    land(tmp_path, "exec_changes", 0, first)
+    polling = replace(landed(tmp_path), poll_every="100 milliseconds")
+    with ThreadPoolExecutor() as background:
+        job = background.submit(stream_exec_networth, spark, awkward, tmp_path, feed=polling)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, part in enumerate(later, start=1):
+                land(tmp_path, "exec_changes", number, part)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert differences(job.result(), run_sql(awkward, equivalent_sql(stream_exec_networth))) == ""
+
+
 @pytest.mark.parametrize(
     ("job", "name", "table", "check", "contents"),
     [
