@@ -83,7 +83,8 @@ def group_size() -> Running:
 
 def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows of the group; 0 without any."""
-    return Running(value, _before(F.sum), _sum, _before(F.sum), _add)
+    before = _before(F.sum)
+    return Running(value, lambda name, window: F.coalesce(before(name, window), F.lit(0)), _sum, before, _add)
 
 
 def max_before(value: Column | str) -> Running:
