@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from backlot.functions.draws import draw, random_int
 from backlot.operators.columns import named, project
 from backlot.operators.joins import count_by, lookup
-from backlot.operators.nesting import child_lists
+from backlot.operators.nesting import bounded_lists
 from backlot.session import in_parallel
-from backlot.sources.scratch import materialize, materialize_counted, write_counted
+from backlot.sources.scratch import materialize, materialize_counted, write_counted, write_measured
 
 # A task solves this many Arrow batches of edges at a time: two million edges with Spark's default batch size.
 BATCHES_PER_BLOCK = 200
@@ -82,22 +82,28 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return project(joined, "node", component=F.coalesce("final", "component"))
 
 
-def find_communities(edges: DataFrame, iterations: int) -> DataFrame:
-    """``(node, community)`` by label propagation over the edges ``(a, b, weight)``.
+def find_communities(edges: DataFrame, most_iterations: int) -> DataFrame:
+    """``(node, community)`` by label propagation over the edges ``(a, b, weight)``, run until no node would move.
 
     In each iteration a node joins the community that its edges weigh most for, ties going to the lowest. A changing
-    quarter of the nodes stays put, so that neighbours do not swap labels for ever.
+    quarter of the nodes stays put, so that neighbours do not swap labels for ever. Raises ``RuntimeError`` rather than
+    return labels that still move after ``most_iterations``.
     """
     edges = materialize(edges)
     links = edges.unionByName(project(edges, "weight", a="b", b="a"))
     links, _ = write_counted(links.unionByName(project(links, "a", b="a", weight=F.lit(0)).distinct()))
     labels = project(links.where("a = b"), "b", community="b")
-    for iteration in range(iterations):
-        stays = F.max(F.col("a") == F.col("b")) & (random_int(draw(iteration, "resting node", "a"), 1, 4) == 1)
-        votes = lookup(links, labels, "b").groupBy("a", "community").agg(*named(moves=~stays, against=-F.sum("weight")))
-        choice = F.min(F.struct("moves", "against", "community"))["community"]
-        labels = materialize(votes.groupBy(F.col("a").alias("b")).agg(choice.alias("community")))
-    return labels.toDF("node", "community")
+    tallies = named(is_own=F.max(F.col("a") == F.col("b")), against=-F.sum("weight"))
+    choices = named(own=F.max_by("community", "is_own"), best=F.min(F.struct("against", "community"))["community"])
+    for iteration in range(most_iterations):
+        votes = lookup(links, labels.select("b", "community"), "b").groupBy("a", "community").agg(*tallies)
+        rests = random_int(draw(iteration, "resting node", "b"), 1, 4) == 1
+        nodes = votes.groupBy(F.col("a").alias("b")).agg(*choices)
+        moved = nodes.withColumn("community", F.when(rests, F.col("own")).otherwise(F.col("best")))
+        labels, measured = write_measured(moved, restless=F.count_if(F.col("own") != F.col("best")))
+        if not measured["restless"]:
+            return project(labels, node="b", community="community")
+    raise RuntimeError(f"the communities have not settled after {most_iterations} iterations")
 
 
 class _Layer(NamedTuple):
@@ -138,7 +144,7 @@ def rank_members(memberships: DataFrame, member: str, group: str, iterations: in
     """
 
     def neighbours(side: str, other_side: str) -> DataFrame:
-        lists = child_lists(memberships, side, other_side, F.col(other_side), [], NEIGHBOURS_PER_ROW)
+        lists = bounded_lists(memberships, side, other_side, NEIGHBOURS_PER_ROW)
         # Spark takes a list for one value and would think this table small enough to broadcast.
         return materialize(lists).hint("merge")
 

@@ -1,100 +1,108 @@
-"""Child rows as ordered lists inside their parent's row.
+"""Child rows as ordered lists inside their parent's row, one row per parent however long its lists are.
 
-A row must fit into one task, but a parent may own any share of the children. A list longer than
-`LONGEST_LIST` therefore continues in further rows of the same parent, numbered by ``part`` from 0. Every other
-parent has exactly one row.
+A parent may own any share of the children. So a list of more than about `PART_ELEMENTS` is sorted and gathered in
+parts by many tasks, and the last task only puts the parts end to end.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
-from backlot.operators.joins import count_by, keep_known, keep_unknown, lookup
+from backlot.operators.joins import count_by, keep_known, keep_unknown
 from backlot.operators.windows import OrderedGroups, position
 from backlot.sources.scratch import materialize_counted, write_counted
 
-LONGEST_LIST = 50_000
+PART_ELEMENTS = 50_000
+SAMPLES_PER_PART = 100
 
+# Spark cannot hold a larger value.
+LARGEST_VALUE_BYTES = 2**31 - 16
 
-def sorted_list(element: Column, order: Sequence[Column | str]) -> Column:
-    """Aggregate: the elements in ascending order, nulls first. Meant for groups of a known, modest size."""
-    return F.sort_array(F.collect_list(F.struct(*order, element.alias("_element"))))["_element"]
+Order = Sequence[Column | str]
 
 
-def _part(number: Column, longest: int) -> Column:
-    return F.call_function("div", number - 1, F.lit(longest)).cast("int").alias("part")
+class ListTooLarge(ValueError):
+    """The children of one parent do not fit into a single value."""
+
+
+def sorted_list(element: Column, order: Order) -> Column:
+    """Aggregate: the elements in ascending order, nulls first. Meant for groups of a known, modest size."""
+    return F.sort_array(F.collect_list(F.struct(*order, element.alias("_element"))))["_element"]
 
 
 def _gather(
-    children: DataFrame, keys: Names, element: Column, order: Sequence[Column | str], longest: int, at_most: DataFrame
+    children: DataFrame, keys: Names, element: Column, order: Order, part_size: int, at_most: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The ``_list`` of each key that is not too long, and, if there are others, their lists by ``part``."""
-    children = children.dropna(subset=keys)
-    sizes = count_by(at_most.dropna(subset=keys), keys, "_size")
-    crowded, crowded_count = materialize_counted(sizes.where(F.col("_size") > longest))
+    """The ``_list`` of each key that is not long, and, if there are others, their lists by ``_part``.
+
+    A sample tells which are long. That decides how a list is gathered and never what it holds.
+    """
+    children, share = children.dropna(subset=keys), min(SAMPLES_PER_PART / part_size, 1.0)
+    sizes = count_by(at_most.select(keys).dropna().sample(share, seed=0), keys, "_size")
+    crowded, crowded_count = materialize_counted(sizes.where(F.col("_size") > share * part_size))
     parts = None
     if crowded_count:
         crowded, _ = write_counted(crowded)
         numbered = OrderedGroups.of(keep_known(children, crowded, keys), keys, order).add(_number=position()).rows
-        by_part = numbered.groupBy(*as_list(keys), _part(F.col("_number"), longest))
+        by_part = numbered.groupBy(*as_list(keys), F.expr(f"(_number - 1) div {part_size}").alias("_part"))
         parts = by_part.agg(sorted_list(element, ["_number"]).alias("_list"))
         children = keep_unknown(children, crowded, keys)
     return children.groupBy(keys).agg(sorted_list(element, order).alias("_list")), parts
 
 
-def child_lists(
-    children: DataFrame, key: str, name: str, element: Column, order: Sequence[str], longest: int = LONGEST_LIST
-) -> DataFrame:
-    """Gather the children of each key into ordered lists: ``(key, part, name)``."""
-    short, parts = _gather(children, key, element, order, longest, at_most=children)
-    lists = short.select(key, F.lit(0).alias("part"), "_list")
-    return (lists if parts is None else lists.unionByName(parts)).withColumnRenamed("_list", name)
+def bounded_lists(children: DataFrame, key: str, column: str, size: int) -> DataFrame:
+    """The values of a column in lists of up to about ``size``, as many rows for a key as that takes."""
+    short, parts = _gather(children, key, F.col(column), [], size, at_most=children)
+    return (short if parts is None else short.unionByName(parts.drop("_part"))).withColumnRenamed("_list", column)
+
+
+def _require_fit(parts: DataFrame, keys: Names) -> None:
+    """The size of a list as JSON, field names included, is close to what it takes in memory."""
+    sizes = parts.groupBy(keys).agg(F.sum(F.octet_length(F.to_json("_list"))).alias("bytes"))
+    if too_large := sizes.where(F.col("bytes") > LARGEST_VALUE_BYTES).first():
+        raise ListTooLarge(f"a list can take at most {LARGEST_VALUE_BYTES} bytes, but one has {too_large.asDict()}")
 
 
 def whole_lists(
-    children: DataFrame, keys: Names, name: str, element: Column, order: Sequence[Column | str], at_most: DataFrame
+    children: DataFrame, keys: Names, name: str, element: Column, order: Order, at_most: DataFrame | None = None
 ) -> DataFrame:
-    """One ordered list per key, for a result that must show all of it in one row.
+    """One ordered list per key. Raises `ListTooLarge`, naming the key, if Spark could not hold one.
 
-    A long list is sorted and gathered in parts by many tasks; the last task only puts the parts end to end.
-    ``at_most`` is a table that is cheap to read and has no fewer rows per key than the children.
+    ``at_most`` is a table that is cheaper to read than the children and has no fewer rows per key.
     """
-    lists, parts = _gather(children, keys, element, order, LONGEST_LIST, at_most)
+    lists, parts = _gather(children, keys, element, order, PART_ELEMENTS, children if at_most is None else at_most)
     if parts is not None:
-        end_to_end = F.flatten(sorted_list(F.col("_list"), ["part"]))
+        parts, _ = write_counted(parts)
+        _require_fit(parts, keys)
+        end_to_end = F.flatten(sorted_list(F.col("_list"), ["_part"]))
         lists = lists.unionByName(parts.groupBy(keys).agg(end_to_end.alias("_list")))
     return lists.withColumnRenamed("_list", name)
 
 
 def nest(parents: DataFrame, key: str, *lists: DataFrame) -> DataFrame:
-    """Attach `child_lists` to a keyed table. A parent without children gets an empty list, never null."""
-    together = reduce(lambda left, right: left.join(right, [key, "part"], "full"), lists)
-    filled = {name: F.coalesce(name, F.array()) for name in together.columns[2:]}
-    return parents.join(together, key, "left").withColumns({"part": F.coalesce("part", F.lit(0)), **filled})
+    """Attach `whole_lists` to a keyed table. A parent without children gets an empty list, never null."""
+    for table in lists:
+        name = table.columns[-1]
+        parents = parents.join(table, key, "left").withColumn(name, F.coalesce(name, F.array()))
+    return parents
 
 
 def append_nested(
-    table: DataFrame, key: str, name: str, rows: DataFrame, element: Column, longest: int = LONGEST_LIST
+    table: DataFrame,
+    key: str,
+    name: str,
+    rows: DataFrame,
+    element: Column,
+    order: Order = ("seq",),
+    at_most: DataFrame | None = None,
 ) -> DataFrame:
-    """Add rows, in ``seq`` order, to the end of their parents' lists. Rows without a parent are left out."""
-    lengths = table.groupBy(key).agg(F.sum(F.size(name)).alias("_length"))
-    numbered = OrderedGroups.of(lookup(rows, lengths, key, "inner"), key, ["seq"]).add(_number=position()).rows
-    part = _part(F.col("_length") + F.col("_number"), longest).alias("part")
-    additions = numbered.groupBy(key, part).agg(sorted_list(element, ["_number"]).alias("_added"))
-
-    extended = table.join(additions, [key, "part"], "left")
-    emptied = {column: F.slice(column, 1, 0) for column, kind in table.dtypes if kind.startswith("array")}
-    blank_parts = table.where(F.col("part") == 0).drop("part").withColumns(emptied)
-    overflow = additions.where(F.col("part") > 0).join(table, [key, "part"], "left_anti").join(blank_parts, key)
-    merged = F.concat(name, F.coalesce("_added", F.array()))
-    return extended.unionByName(overflow).withColumn(name, merged).select(table.columns)
-
-
-def unnest(table: DataFrame, elements: Column | str, longest: int = LONGEST_LIST) -> DataFrame:
-    """One row per ``element``, with its ``pos`` in the whole list from 0; an empty list leaves a row of nulls."""
-    rows = table.select("*", F.posexplode_outer(elements).alias("pos", "element"))
-    rows = rows.where(F.col("pos").isNotNull() | (F.col("part") == 0))
-    return rows.withColumn("pos", F.col("part").cast("long") * longest + F.col("pos"))
+    """Add rows, gathered by `whole_lists`, to the end of their parents' lists. Rows without a parent are left out."""
+    extended = nest(table, key, whole_lists(rows, key, "_added", element, order, at_most))
+    return extended.withColumn(name, F.concat(name, "_added")).select(table.columns)
+
+
+def unnest(table: DataFrame, elements: Column | str) -> DataFrame:
+    """One row per ``element``, with its ``pos`` from 0; an empty list leaves a row of nulls."""
+    return table.select("*", F.posexplode_outer(elements).alias("pos", "element"))

@@ -1,7 +1,4 @@
-WITH parts AS (
-    SELECT *, ((row_number() OVER (PARTITION BY producerno ORDER BY year, title) - 1) // 50000)::INT AS part FROM movie
-), lists AS (
-    SELECT producerno, part, list({title: title, year: year} ORDER BY year, title) AS movies FROM parts GROUP BY ALL
+WITH lists AS (
+    SELECT producerno, list({title: title, year: year} ORDER BY year, title) AS movies FROM movie GROUP BY ALL
 )
-SELECT certno, name, coalesce(part, 0) AS part, coalesce(movies, []) AS movies
-FROM movieexec LEFT JOIN lists ON producerno = certno
+SELECT certno, name, coalesce(movies, []) AS movies FROM movieexec LEFT JOIN lists ON producerno = certno

@@ -1,4 +1 @@
-WITH parts AS (
-    SELECT *, ((row_number() OVER (PARTITION BY presno ORDER BY name) - 1) // 50000)::INT AS part FROM studio
-)
-SELECT presno, part, list(name ORDER BY name) AS studios FROM parts WHERE presno IS NOT NULL GROUP BY ALL
+SELECT presno, list(name ORDER BY name) AS studios FROM studio WHERE presno IS NOT NULL GROUP BY ALL

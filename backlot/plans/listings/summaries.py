@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
-from backlot.operators.nesting import child_lists, nest
+from backlot.operators.nesting import nest, whole_lists
 from backlot.operators.ranking import top_one
 from backlot.operators.windows import OrderedGroups, mark_runs, position
 from backlot.rules.casting import busiest_producer, youngest_star
@@ -65,13 +65,13 @@ def producer_streaks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def studios_led(spark: SparkSession, source: Source) -> DataFrame:
-    """For each president's number, the ordered list of their studios; a very long list continues by ``part``."""
-    return child_lists(Catalogue.open(spark, source).studio, "presno", "studios", F.col("name"), ["name"])
+    """For each president's number, the ordered list of their studios."""
+    return whole_lists(Catalogue.open(spark, source).studio, "presno", "studios", F.col("name"), ["name"])
 
 
 def producer_catalogues(spark: SparkSession, source: Source) -> DataFrame:
-    """Every executive with the list of their movies by year and title; a very long list continues by ``part``."""
+    """Every executive with the list of their movies by year and title."""
     cat = Catalogue.open(spark, source)
     produced = cat.movie.withColumnRenamed("producerno", "certno")
-    lists = child_lists(produced, "certno", "movies", F.struct(*MOVIE_KEY), ["year", "title"])
+    lists = whole_lists(produced, "certno", "movies", F.struct(*MOVIE_KEY), ["year", "title"])
     return nest(cat.movieexec.select("certno", "name"), "certno", lists)

@@ -1,25 +1,66 @@
 """Troupes: groups of stars who keep being cast together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
 from backlot.operators.graphs import find_communities
-from backlot.operators.joins import count_by, lookup
-from backlot.operators.overlaps import pairs_sharing_several
+from backlot.operators.joins import count_by, flag_known, join_many_to_many, keep_known, lookup
 from backlot.plans.network.cast_graph import CastGraph
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.scratch import write_counted
 
+# The stars of a larger cast, a crowd, are not paired one by one.
+LARGEST_PAIRED_CAST = 50
+
+
+def _stand_ins(crowd_roles: DataFrame) -> DataFrame:
+    """``(star, stands_in)`` for the stars of several crowds; only they can share several movies through crowds alone.
+
+    Stars with the same crowds and equally long careers get the same ties from them, so the first stands in for all.
+    """
+    crowds = F.sum(F.xxhash64("movie").cast("decimal(38, 0)"))
+    stars = crowd_roles.groupBy("star", "career").agg(*named(crowds=crowds, crowd_cnt=F.count("*")))
+    stars = stars.where(F.col("crowd_cnt") > 1)
+    firsts = stars.groupBy("crowds", "career").agg(F.min("star").alias("star"))
+    return flag_known(stars.select("star"), firsts, "star", "stands_in")
+
 
 def _ties(graph: CastGraph, least_affinity: float) -> DataFrame:
-    """The pairs of stars with enough affinity, which in thousandths is the ``weight`` of their tie."""
-    careers = count_by(graph.roles, "star", "movie_cnt")
-    pairs = pairs_sharing_several(graph.roles, "star", "movie", "year")
-    pairs = lookup(lookup(pairs, careers.toDF("a", "movies_a"), "a"), careers.toDF("b", "movies_b"), "b")
-    by_chance = F.col("movies_a") / graph.movie_count * F.col("movies_b")
-    affinity = 2 * (F.col("shared_cnt") - by_chance) / (F.col("movies_a") + F.col("movies_b"))
-    return project(pairs.where(affinity >= least_affinity), "a", "b", weight=F.ceil(affinity * 1000))
+    """The pairs of stars with enough affinity, which in thousandths is the ``weight`` of their tie.
+
+    Where stars meet only in crowds, each is tied to the other's stand-in instead. That connects the same stars with
+    far fewer ties. Every movie of a pair counts for its weight, whatever the size of the cast.
+    """
+
+    def affinity(shared: Column) -> Column:
+        by_chance = F.col("a.career") / graph.movie_count * F.col("b.career")
+        return 2 * (shared - by_chance) / (F.col("a.career") + F.col("b.career"))
+
+    def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Stars ``a`` and ``b`` of one movie, where ``a`` has the shorter career and could share enough of it."""
+        star = F.struct("career", "star")
+        met = join_many_to_many(project(left, "movie", one=star), project(right, "movie", other=star), "movie")
+        met = met.withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+        return met.where((F.col("one") != F.col("other")) & (affinity(F.col("a.career")) >= least_affinity))
+
+    crowds = count_by(graph.roles, "movie", "cast").where(F.col("cast") > LARGEST_PAIRED_CAST)
+    roles = lookup(graph.roles.drop("year"), count_by(graph.roles, "star", "career"), "star").where("career > 1")
+    roles, _ = write_counted(flag_known(roles, crowds, "movie", "in_crowd"))
+    cast_roles, crowd_roles = roles.where("NOT in_crowd"), roles.where("in_crowd")
+
+    regulars = lookup(crowd_roles, _stand_ins(crowd_roles), "star", "inner")
+    in_casts = project(meetings(cast_roles, cast_roles).where("one < other"), "a", "b", shared=F.lit(1))
+    in_crowds = project(meetings(regulars.where("stands_in"), regulars), "a", "b", shared=F.lit(0))
+    pairs, _ = write_counted(in_casts.unionByName(in_crowds).groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+
+    crowds_of_a = join_many_to_many(pairs.withColumn("star", F.col("a.star")), crowd_roles, "star")
+    crowds_of_both = keep_known(crowds_of_a.withColumn("star", F.col("b.star")), crowd_roles, ["star", "movie"])
+    counted = pairs.unionByName(project(crowds_of_both, "a", "b", shared=F.lit(1)))
+    shared = F.col("shared")
+    tied = counted.groupBy("a", "b").agg(F.sum(shared).alias("shared"))
+    tied = tied.where((shared > 1) & (affinity(shared) >= least_affinity))
+    return project(tied, a="a.star", b="b.star", weight=F.ceil(affinity(shared) * 1000))
 
 
 def _repertoires(graph: CastGraph, members: DataFrame) -> DataFrame:
@@ -43,16 +84,17 @@ def _repertoires(graph: CastGraph, members: DataFrame) -> DataFrame:
 
 
 def discover_star_troupes(
-    spark: SparkSession, source: Source, *, least_affinity: float = 0.15, smallest: int = 3, iterations: int = 6
+    spark: SparkSession, source: Source, *, least_affinity: float = 0.15, smallest: int = 3, most_iterations: int = 500
 ) -> DataFrame:
     """One row per member of a troupe, with the troupe's size, joint movies, years, home studio and studio count.
 
     The affinity of two stars is the number of movies they share beyond chance, as a part of their average number of
     movies; it is near 0 for a placeholder or a star who plays with everyone. Stars who share several movies and have
-    enough affinity are tied. Troupes are the communities of these ties, each named after its first member.
+    enough affinity are tied. Troupes are the communities of these ties, each named after its first member. The search
+    runs until no star would change troupe, and fails if that takes more than ``most_iterations``.
     """
     graph = CastGraph.of(Catalogue.open(spark, source))
-    members = find_communities(_ties(graph, least_affinity), iterations).toDF("star", "community")
+    members = find_communities(_ties(graph, least_affinity), most_iterations).toDF("star", "community")
     troupes = members.groupBy("community").agg(*named(first_star=F.min("star"), star_cnt=F.count("*")))
     members, _ = write_counted(lookup(members, troupes.where(F.col("star_cnt") >= smallest), "community", "inner"))
     described = lookup(members, _repertoires(graph, members).where(F.col("movie_cnt") > 1), "community", "inner")

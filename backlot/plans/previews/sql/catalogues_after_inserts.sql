@@ -4,13 +4,9 @@ WITH new_movies AS (
       AND (coalesce(studioname, '') = '' OR studioname IN (SELECT name FROM studio))
       AND (producerno IS NULL OR producerno IN (SELECT certno FROM movieexec))
     QUALIFY seq = min(seq) OVER (PARTITION BY title, year)
-), elements AS (
-    SELECT *, row_number() OVER (PARTITION BY producerno ORDER BY seq NULLS FIRST, year, title) - 1 AS pos
-    FROM (SELECT title, year, producerno, NULL AS seq FROM movie UNION ALL FROM new_movies)
 ), lists AS (
-    SELECT producerno, (pos // 50000)::INT AS part, list({title: title, year: year} ORDER BY pos) AS movies
-    FROM elements
+    SELECT producerno, list({title: title, year: year} ORDER BY seq NULLS FIRST, year, title) AS movies
+    FROM (SELECT title, year, producerno, NULL AS seq FROM movie UNION ALL FROM new_movies)
     GROUP BY ALL
 )
-SELECT certno, name, coalesce(part, 0) AS part, coalesce(movies, []) AS movies
-FROM movieexec LEFT JOIN lists ON producerno = certno
+SELECT certno, name, coalesce(movies, []) AS movies FROM movieexec LEFT JOIN lists ON producerno = certno

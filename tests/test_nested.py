@@ -1,17 +1,33 @@
-"""Nested tables: their lists, their synthetic values, and lists too long for one row."""
+"""Nested tables: their lists, their synthetic values, and lists that are gathered in parts."""
 
 from collections import Counter
 from statistics import correlation, mean
 
+import pytest
+
 from backlot import Catalogue
 from backlot.equivalents import equivalent_sql
+from backlot.operators import nesting
 from backlot.plans.nested.executives import build_exec_info
+from backlot.plans.nested.extension import extend_published_info
 from backlot.plans.nested.studios import append_studio_movies, build_studio_info, sample_studio_stars
+from backlot.plans.nested.together import publish_nested_tables
 from tests.row_by_row import Model
-from tests.support import bag_of, differences, published, records_of, reshuffled, run_sql, sample_folder, table_of
-
-
-def test_studio_info_holds_every_movie_of_every_studio(spark, awkward, tmp_path):
+from tests.support import (
+    bag_of,
+    changed,
+    differences,
+    published,
+    records_of,
+    reshuffled,
+    run_sql,
+    sample_folder,
+    stored,
+    table_of,
+)
+
+
+def test_studio_info_holds_every_movie_of_every_studio(spark, awkward, tmp_path, monkeypatch):
     model, listed = Model(awkward), build_studio_info(spark, awkward, tmp_path)
 
     def name_of(certno):
@@ -24,13 +40,29 @@ def test_studio_info_holds_every_movie_of_every_studio(spark, awkward, tmp_path)
     assert bag_of(listed.drop("budget", "star_cnt")) == Counter(expected)
     for row in listed.collect():
         assert 5 <= row.star_cnt <= 15 and (row.budget is None if row.title is None else 10**6 <= row.budget < 10**9)
-    assert sorted(row["name"] for row in published(tmp_path, "studioinfo")) == sorted(model.studios)
+    table = published(tmp_path, "studioinfo")
+    assert sorted(row["name"] for row in table) == sorted(model.studios)
+
+    monkeypatch.setattr(nesting, "PART_ELEMENTS", 4)
+    build_studio_info(spark, reshuffled(spark, awkward), tmp_path)
+    assert bag_of(published(tmp_path, "studioinfo")) == bag_of(table)
+
 
-    assert bag_of(build_studio_info(spark, reshuffled(spark, awkward), tmp_path, longest_list=4)) == bag_of(listed)
-    assert max(len(row["movies"]) for row in published(tmp_path, "studioinfo")) == 4
+def test_a_very_large_studio_is_one_row_with_one_roster_or_a_clear_error(spark, tiny, tmp_path, monkeypatch):
+    size = 2 * nesting.PART_ELEMENTS + 1
+    movies = spark.range(size).selectExpr("'Film' title", "int(-id) year", "'Alpha' studioname", "1L producerno")
+    cat = Catalogue(spark, tiny).replace(movie=movies)
+    build_studio_info(spark, cat, tmp_path)
+    (alpha,) = [row for row in published(tmp_path, "studioinfo") if row["name"] == "Alpha"]
+    assert list(alpha) == ["name", "address", "president", "movies", "stars"] and 5 <= len(alpha["stars"]) <= 15
+    assert [movie["year"] for movie in alpha["movies"]] == list(range(1 - size, 1))
 
+    monkeypatch.setattr(nesting, "LARGEST_VALUE_BYTES", 1_000_000)
+    with pytest.raises(nesting.ListTooLarge, match="Alpha"):
+        build_studio_info(spark, cat, tmp_path)
 
-def test_exec_info_keeps_namesakes_apart(spark, awkward, tmp_path):
+
+def test_exec_info_keeps_namesakes_apart(spark, awkward, tmp_path, monkeypatch):
     model, listed = Model(awkward), build_exec_info(spark, awkward, tmp_path)
     expected = []
     for certno, executive in model.execs.items():
@@ -46,17 +78,42 @@ def test_exec_info_keeps_namesakes_apart(spark, awkward, tmp_path):
             assert signed.day == 1 and 1 <= 12 * (row.year - signed.year) - signed.month + 1 <= 23
         else:
             assert signed is None
-    assert len(published(tmp_path, "movieexecinfo")) == len(model.execs)
-    assert bag_of(build_exec_info(spark, reshuffled(spark, awkward), longest_list=2)) == bag_of(listed)
+    table = published(tmp_path, "movieexecinfo")
+    assert len(table) == len(model.execs)
+
+    monkeypatch.setattr(nesting, "PART_ELEMENTS", 2)
+    build_exec_info(spark, reshuffled(spark, awkward), tmp_path)
+    assert bag_of(published(tmp_path, "movieexecinfo")) == bag_of(table)
 
 
-def test_appending_fills_the_last_part_of_a_list_and_opens_new_ones(spark, awkward, tmp_path):
-    listed = append_studio_movies(spark, awkward, tmp_path, longest_list=3)
+def test_appending_to_long_lists_keeps_one_row_per_studio(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(nesting, "PART_ELEMENTS", 3)
+    listed = append_studio_movies(spark, awkward, tmp_path)
     assert differences(listed, run_sql(awkward, equivalent_sql(append_studio_movies))) == ""
-    assert max(len(row["movies"]) for row in published(tmp_path, "studio_movies")) == 3
+    assert sorted(row["name"] for row in published(tmp_path, "studio_movies")) == sorted(Model(awkward).studios)
     assert "Nowhere" in {row["studioname"] for row in published(tmp_path, "rejects")}
 
 
+def test_successive_extensions_of_built_tables_all_survive_and_double_nothing(spark, tiny, tmp_path):
+    publish_nested_tables(spark, changed(spark, tiny, moviestar=[]), tmp_path)
+    folders = [tmp_path / "v000001", tmp_path / "monday" / "run-2", tmp_path / "tuesday" / "run-2"]
+    for onto, result, title, star in zip(folders[:2], folders[1:], ["First", "Second"], ["Fay", "Eli"], strict=True):
+        movies = [(1, None, title, 2020, None, None, "Alpha", 2), (2, None, "Lost", 2020, None, None, "Nowhere", 4)]
+        casting = [(seq, None, "O'Brien", 2000, name) for seq, name in enumerate([star, "Fay", "Nobody"])]
+        cat = changed(spark, tiny, movie_inserts=movies, starplays_inserts=casting)
+        listed = bag_of(extend_published_info(spark, cat, result.parent, published=str(onto)))
+    assert bag_of(extend_published_info(spark, cat, result.parent, published=str(onto))) == listed
+
+    built, first, second = ({row["name"]: row for row in stored(each, "studioinfo")}["Alpha"] for each in folders)
+    assert first["movies"][:3] == built["movies"] and second["movies"][:4] == first["movies"]
+    assert [(new["title"], new["producer"]) for new in second["movies"][3:]] == [("First", "Bo"), ("Second", "Bo")]
+    assert second["stars"][:1] == first["stars"] and [star["name"] for star in second["stars"]] == ["Fay", "Eli"]
+    executives = {row["certno"]: row for row in stored(folders[2], "movieexecinfo")}
+    sizes = [(len(executives[certno]["movies"]), len(executives[certno]["studios"])) for certno in (1, 2, 4)]
+    assert sizes == [(0, 2), (5, 1), (1, 0)]
+    assert bag_of(stored(folders[2], "rejects")) == {("studio_movies", "Nowhere", "Lost", 2020, "FK_PARENT"): 1}
+
+
 def test_rosters_are_uniform_and_follow_the_seed(spark, tiny):
     cat = Catalogue(spark, tiny).replace(studio=Catalogue(spark, sample_folder("sf0.1")).studio)
     rosters = records_of(sample_studio_stars(spark, cat))

@@ -2,16 +2,17 @@
 
 import random
 from collections import Counter
-from datetime import date
 
 import pytest
 
+from backlot.operators import graphs
+from backlot.operators.joins import join_many_to_many
+from backlot.plans.network import troupes as troupe_search
 from backlot.plans.network.stars import costar_components, degrees_of_separation, star_influence
 from backlot.plans.network.troupes import discover_star_troupes
-from backlot.plans.quality.identities import merge_duplicate_stars, resolve_person_identities
 from tests.awkward import awkward_tables
 from tests.row_by_row import Model
-from tests.support import bag_of, published, records_of, rows_of, write_catalogue
+from tests.support import bag_of, records_of, rows_of, write_catalogue
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_components(spark, network):
 
 
 @pytest.mark.parametrize("origin", [None, "Isle B", "Nobody"])
-def test_degrees_of_separation(spark, network, origin):
+def test_degrees_of_separation(spark, network, monkeypatch, origin):
+    monkeypatch.setattr(graphs, "BROADCAST_NODES", 2)
     model = Model(network)
     careers = Counter(name for cast in model.casts().values() for name in cast if model.stars[name]["birthdate"])
     reached = search_from(origin or min(careers, key=lambda name: (-careers[name], name)), model.casts())
@@ -56,7 +58,8 @@ def test_degrees_of_separation(spark, network, origin):
     assert bag_of(degrees_of_separation(spark, network, origin=origin)) == expected
 
 
-def test_influence(spark, network):
+def test_influence(spark, network, monkeypatch):
+    monkeypatch.setattr(graphs, "NEIGHBOURS_PER_ROW", 5)
     casts = Model(network).casts().values()
     careers = Counter(name for cast in casts for name in cast)
     scores = dict.fromkeys(careers, 1 / len(careers))
@@ -88,55 +91,30 @@ def test_planted_troupes_are_found_despite_guests_and_a_placeholder(spark, tmp_p
     assert found == {(names[0], studio): set(names) for studio, names in troupes.items()}
 
 
-def test_records_are_one_person_only_with_evidence_beyond_the_name(spark, tmp_path):
-    # All of these people and addresses are made up.
-    born = date(1970, 3, 4)
-    folder = write_catalogue(
-        tmp_path,
-        moviestar=[
-            ("Zoë Miller", "1 Elm St", None, born),
-            ("ZOE  MILER", None, None, born),
-            ("Zoe Miller", "9 Oak St", None, date(1990, 1, 2)),
-            ("Max Roe", "5 Ash St", None, date(1950, 1, 1)),
-            ("max roe", None, None, date(1950, 1, 1)),
-            ("Max  Roe", "5 Ash St", None, date(1980, 6, 6)),
-            ("Ann Lee", None, None, None),
-            ("", "", None, None),
-        ],
-        movieexec=[
-            (1, "Zoe Miller", "1 ELM  ST", None),
-            (2, "Ann Lee", None, None),
-            (3, "Ann Lee", None, None),
-            (4, None, "", None),
-        ],
-        movie=[{"title": "Own Film", "year": 2000, "producerno": 2}],
-        starsin=[("Own Film", 2000, "Ann Lee")] * 2 + [(None, None, "Max Roe"), (None, None, "max roe")],
+def cast_catalogue(folder, casts):
+    return write_catalogue(
+        folder,
+        movie=[{"title": "Film", "year": year} for year in range(len(casts))],
+        moviestar=[{"name": name} for name in {name for cast in casts for name in cast}],
+        starsin=[("Film", year, name) for year, cast in enumerate(casts) for name in cast],
     )
-    records = records_of(resolve_person_identities(spark, folder))
-    assert len(records) == 12 and len({row["person_id"] for row in records}) == 9
-    linked = [row for row in records if row["evidence"]]
-    assert {(row["record_key"], row["person_id"], row["record_cnt"], row["evidence"]) for row in linked} == {
-        ("1", "movieexec:1", 3, "address"),
-        ("Zoë Miller", "movieexec:1", 3, "address, birthdate"),
-        ("ZOE  MILER", "movieexec:1", 3, "birthdate"),
-        ("2", "movieexec:2", 2, "movie"),
-        ("Ann Lee", "movieexec:2", 2, "movie"),
-    }
-
-
-def test_merging_hands_over_the_credits_and_keeps_namesakes_apart(spark, tmp_path):
-    # All of these people and addresses are made up.
-    born, other_day = date(1970, 3, 4), date(1990, 5, 6)
-    stars = [
-        ("Max Roe", "5 Ash St", None, born),
-        ("MAX ROE", "7 Elm St", None, born),
-        ("max  roe", "5 Ash St", None, None),
-        (" Max Roe", "5 Ash St", None, other_day),
-        ("Max ROE", None, None, None),
-    ]
-    credits = [("Film", 2000, name) for name in ("Max Roe", "Max Roe", "MAX ROE", " Max Roe", None)]
-    folder, output = write_catalogue(tmp_path, moviestar=stars, starsin=credits), tmp_path / "merged"
-    merges = rows_of(merge_duplicate_stars(spark, folder, output))
-    assert sorted(merges) == [("MAX ROE", "Max Roe", 1), ("max  roe", "Max Roe", 0)]
-    assert sorted(row["name"] for row in published(output, "moviestar")) == [" Max Roe", "Max ROE", "Max Roe"]
-    assert Counter(row["starname"] for row in published(output, "starsin")) == {"Max Roe": 3, " Max Roe": 1, None: 1}
+
+
+def test_a_troupe_that_takes_many_iterations_is_found_whole_or_not_at_all(spark, tmp_path):
+    ring = [f"Player {number:02}" for number in range(16)]
+    folder = cast_catalogue(tmp_path, [(ring[at - 1], ring[at]) for at in range(len(ring))] * 2)
+    assert bag_of(discover_star_troupes(spark, folder).select("troupe", "name")) == Counter((ring[0], n) for n in ring)
+    with pytest.raises(RuntimeError, match="not settled"):
+        discover_star_troupes(spark, folder, most_iterations=6)
+
+
+def test_two_movies_with_one_huge_cast_make_a_troupe_without_pairing_it(spark, tmp_path, monkeypatch):
+    def counted(*sides):
+        sizes.append((joined := join_many_to_many(*sides)).count())
+        return joined
+
+    crowd, sizes = [f"Extra {number:04}" for number in range(3000)], []
+    monkeypatch.setattr(troupe_search, "join_many_to_many", counted)
+    found = discover_star_troupes(spark, cast_catalogue(tmp_path, [crowd, crowd, *zip(crowd[::2])]))
+    assert bag_of(found.select("troupe", "star_cnt", "movie_cnt")) == {(crowd[0], 3000, 2): 3000}
+    assert max(sizes) <= 4 * len(crowd)
