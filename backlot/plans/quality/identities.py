@@ -12,7 +12,7 @@ from backlot.operators.columns import named, project
 from backlot.operators.graphs import connected_components
 from backlot.operators.joins import count_by, keep_known, lookup, with_child_count
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.schemas import MOVIE_KEY
+from backlot.sources.schemas import MOVIE_KEY, STAR_COLUMNS
 from backlot.sources.scratch import materialize, write_counted
 from backlot.sources.snapshots import publish_version
 from backlot.views import as_starsin, cast_links
@@ -37,21 +37,33 @@ def duplicate_star_names(spark: SparkSession, source: Source) -> DataFrame:
 def merge_duplicate_stars(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge each duplicate name into the one to keep, if the two stars also have the same birthdate or address.
 
-    Stars whose known birthdates differ stay apart. Publishes ``moviestar`` without the merged stars and ``starsin``
-    with their credits handed over, and returns each merge with the number of those credits.
+    Stars whose known birthdates differ stay apart. A keeper takes each value that it lacks, the birthdate too, from
+    the duplicate with most credits that has it; a duplicate born on another day than that is not merged.
+
+    Publishes ``moviestar``, ``starsin`` with the credits handed over, and as ``merged_stars`` the removed rows with all
+    their values. Returns each merge with the number of its credits.
     """
     cat = Catalogue.open(spark, source)
     twins = duplicate_star_names(spark, cat).where(F.col("name") != F.col("keep_name")).join(cat.moviestar, "name")
     keepers = project(cat.moviestar, keep_name="name", kept_birthdate="birthdate", kept_address="address")
     same_birthdate = F.col("birthdate") == F.col("kept_birthdate")
     is_same_person = F.coalesce(same_birthdate, blank_to_null("address") == F.col("kept_address"))
-    merges = lookup(twins, keepers, "keep_name").where(is_same_person).select("name", "keep_name", "credit_cnt")
-    merges, _ = write_counted(merges)
-
+    candidates = materialize(lookup(twins, keepers, "keep_name").where(is_same_person))
+
+    known = {"address": blank_to_null("address"), "gender": blank_to_null("gender"), "birthdate": F.col("birthdate")}
+    busiest_first = F.struct(-F.col("credit_cnt"), "name")
+    best = {name: F.min_by(value, F.when(value.isNotNull(), busiest_first)) for name, value in known.items()}
+    born = candidates.groupBy("keep_name").agg(best["birthdate"].alias("born"))
+    merges = lookup(candidates, born, "keep_name").where(F.isnull("birthdate") | (F.col("birthdate") == F.col("born")))
+    merges, _ = write_counted(merges.select(*STAR_COLUMNS, "keep_name", "credit_cnt"))
+
+    gains = merges.groupBy("keep_name").agg(F.struct(*named(**best)).alias("gained")).toDF("name", "gained")
+    filled = {name: F.coalesce(value, F.col("gained")[name], name) for name, value in known.items()}
+    stars = delete_by_key(cat.moviestar, merges, "name").join(gains, "name", "left").withColumns(filled)
     links = lookup(cast_links(cat), merges, "name").withColumn("name", F.coalesce("keep_name", "name"))
-    tables = {"moviestar": delete_by_key(cat.moviestar, merges, "name"), "starsin": as_starsin(links)}
+    tables = {"moviestar": stars.select(STAR_COLUMNS), "starsin": as_starsin(links), "merged_stars": merges}
     publish_version(spark, tables, output_dir)
-    return merges
+    return merges.select("name", "keep_name", "credit_cnt")
 
 
 def spelling_key(name: str) -> Column:
@@ -85,25 +97,42 @@ def _clues(cat: Catalogue, records: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, clues).where(F.col("clue") != "")
 
 
+def _links(clues: DataFrame) -> DataFrame:
+    """``(a, b, kind)`` between records that share a clue, such that no chain joins two different birthdates.
+
+    Each record is linked to the first one with the same clue and the same birthdate or lack of one, which avoids
+    pairing all who have it. A chain of undated records then joins the dated ones that it shares clues with, if they
+    were all born on the same day. Otherwise nothing tells whose it is, and it stays a person of its own.
+    """
+    key = ["spelling", "kind", "clue"]
+    dated = clues.withColumn("born", F.struct("birthdate"))
+    anchors = materialize(dated.groupBy(*key, "born").agg(F.min("record").alias("b")))
+    alike = lookup(dated, anchors, [*key, "born"]).where("record != b")
+    alike = materialize(project(alike, "b", "kind", "birthdate", a="record").distinct())
+
+    undated = project(anchors.where("born.birthdate IS NULL"), *key, a="b")
+    bridges = lookup(anchors.where("born.birthdate IS NOT NULL"), undated, key, "inner")
+    chains = connected_components(alike.where("birthdate IS NULL")).toDF("a", "chain")
+    bridges = materialize(lookup(bridges, chains, "a").withColumn("chain", F.coalesce("chain", "a")))
+    decided = bridges.groupBy("chain").agg((F.min("born") == F.max("born")).alias("agree")).where("agree")
+    return alike.select("a", "b", "kind").unionByName(keep_known(bridges, decided, "chain").select("a", "b", "kind"))
+
+
 def resolve_person_identities(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish and return ``identities``: every star and executive with the person that the record belongs to.
 
     Equal names alone prove nothing. Two records are linked if their names have the same `spelling_key` and they
-    also share an address, an exact birthdate, or a movie that they acted in or produced, unless the records with
-    that clue disagree on the birthdate. A person is a chain of such links and is identified by its first record.
-    ``evidence`` lists the kinds of clue that linked the record.
+    also share an address, an exact birthdate, or a movie that they acted in or produced. A person is a chain of such
+    links, never has two known birthdates, and is identified by its first record. ``evidence`` lists the kinds of clue
+    that linked the record.
     """
     cat = Catalogue.open(spark, source)
     records = _records(cat)
     namesakes = keep_known(records, count_by(records, "spelling", "uses").where(F.col("uses") > 1), "spelling")
-    clues, clue_key = materialize(_clues(cat, materialize(namesakes))), ["spelling", "kind", "clue"]
-
-    # Each record is linked to one that has the same clue, which avoids pairing all who have it.
-    agree = F.min("birthdate").eqNullSafe(F.max("birthdate")) & (F.min("record") < F.max("record"))
-    anchors = clues.groupBy(clue_key).agg(F.when(agree, F.min("record")).alias("anchor")).dropna(subset="anchor")
-    links = materialize(lookup(clues, anchors, clue_key, "inner").select("record", "anchor", "kind").distinct())
-    groups = connected_components(project(links, a="record", b="anchor")).toDF("record", "group")
-    evidence = links.groupBy("record").agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
+    links = materialize(_links(materialize(_clues(cat, materialize(namesakes)))))
+    groups = connected_components(links).toDF("record", "group")
+    ends = links.withColumn("record", F.explode(F.array("a", "b")))
+    evidence = ends.groupBy("record").agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
 
     own_id = F.concat_ws(":", "table_name", "record_key")
     linked = materialize(project(records, "record", own_id=own_id).join(groups, "record").join(evidence, "record"))
