@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.functions.text import as_json, pack_movie_key
+from backlot.operators.balancing import assign_in_turn
 from backlot.operators.changes import append_rows, update_by_key
 from backlot.operators.columns import project
-from backlot.operators.constraints import OK, accepted, check_found, rejected
+from backlot.operators.constraints import NO_DATA_FOUND, OK, accepted, check_found, reject, rejected
 from backlot.operators.joins import lookup
 from backlot.rules import executives, movies, stars
 from backlot.rules.casting import admit_casting
@@ -61,8 +62,20 @@ def _replay_stars(cat: Catalogue, seed: int, run_time: datetime) -> _Step:
 
 def _replay_movies(cat: Catalogue, seed: int) -> _Step:
     defaults = movies.MovieDefaults.of(cat)
-    checked = movies.check_new_movies(cat, movies.submitted_movies(cat, cat.movie_inserts), defaults)
-    filled = materialize(movies.fill_movies(fill_lengths_in_turn(accepted(checked), cat.movie), defaults, seed))
+    submitted = movies.submitted_movies(cat, cat.movie_inserts)
+    if not defaults.has_studio:
+        # There is no default studio until a movie that names one has been accepted.
+        naming = movies.check_new_movies(cat, submitted.dropna(subset="studioname"), defaults)
+        first_named = F.lit(accepted(naming).agg(F.min("seq")).first()[0])
+        is_too_early = F.isnull("studioname") & ~(F.col("seq") > first_named).eqNullSafe(True)
+        submitted = reject(submitted, is_too_early, NO_DATA_FOUND)
+    checked = movies.check_new_movies(cat, submitted, defaults)
+    timed, placed = in_parallel(
+        cat.spark,
+        lambda: fill_lengths_in_turn(accepted(checked).drop("studioname"), cat.movie),
+        lambda: assign_in_turn(accepted(checked).select("seq", "studioname"), defaults.loads, "studioname", seed),
+    )
+    filled = materialize(movies.fill_producer(movies.fill_color(timed), defaults.producers, seed).join(placed, "seq"))
     entries = [_log("movie_inserts", "movie", filled.unionByName(rejected(checked)))]
     return _Step({"movie": append_rows(cat.movie, filled)}, entries)
 
@@ -110,10 +123,9 @@ def replay_changes_row_by_row(
     """Replay new stars, new movies, casting requests and executive updates, each row seeing every earlier change.
 
     The batch jobs take the average length, the majority gender, the highest and average net worth and the roles from
-    before the batch. Here they move with every row, so the result can be reconciled with a database that took the
-    rows singly, feed after feed. A drawn value cannot be reconciled and follows the batch rule; so does the default
-    studio, which also allows for the later movies of its feed that name theirs. Raises and hires fire no rule and
-    are not replayed.
+    before the batch, and count all its named studios first. Here they move with every row, so the result can be
+    reconciled with a database that took the rows singly, feed after feed. Only a drawn value or a tie cannot be
+    reconciled. Raises and hires fire no rule and are not replayed.
 
     Publishes the five tables and the ``change_log``, and returns the log: per request and table that it wrote to or
     was refused by, the ``status`` and the ``record`` as JSON.

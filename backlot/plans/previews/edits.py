@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.operators.changes import append_rows, delete_by_key, update_by_key
+from backlot.operators.changes import append_rows, delete_by_key, increment_by_key, update_by_key
 from backlot.operators.constraints import accepted
 from backlot.operators.nesting import append_nested
 from backlot.plans.listings.summaries import producer_catalogues
 from backlot.plans.previews.defaults import insertable_movies
 from backlot.rules.casting import casting_requests
-from backlot.rules.executives import EXEC_VALUES, UPDATE, add_later_raises, calls, new_hires
+from backlot.rules.executives import EXEC_VALUES, UPDATE, calls, later_raises, new_hires
 from backlot.rules.forms import review_deletes
 from backlot.settings import DEFAULT_RUN_TIME
 from backlot.sources.catalogue import Catalogue, Source
@@ -38,10 +38,10 @@ def movies_after_deletes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def execs_after_raises(spark: SparkSession, source: Source) -> DataFrame:
-    """The executives overwritten with their last update, plus the raises sent after it."""
+    """The executives as last updated, plus every raise sent after it, in a type that holds any sum."""
     cat = Catalogue.open(spark, source)
-    raised, _ = add_later_raises(execs_as_submitted(spark, cat), cat.exec_changes)
-    return raised
+    updated = execs_as_submitted(spark, cat)
+    return increment_by_key(updated, later_raises(updated, cat.exec_changes), "certno", "networth").select(EXEC_COLUMNS)
 
 
 def execs_after_hires(spark: SparkSession, source: Source, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

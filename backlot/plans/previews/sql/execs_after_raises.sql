@@ -8,8 +8,7 @@ WITH images AS (
     SELECT DISTINCT seq, certno, amount FROM exec_changes WHERE op = 'raise'
 )
 SELECT e.certno, e.name, e.address,
-       CASE WHEN count(r.seq) = count(amount)
-            THEN coalesce(try_cast(e.networth + sum(amount) AS DECIMAL(18, 2)), e.networth) END AS networth
+       CASE WHEN count(r.seq) = count(amount) THEN e.networth + coalesce(sum(amount), 0) END AS networth
 FROM (SELECT DISTINCT ON (certno) * FROM images ORDER BY certno, seq DESC NULLS LAST) e
 LEFT JOIN raises r ON r.certno = e.certno AND (e.seq IS NULL OR r.seq > e.seq)
 GROUP BY e.certno, e.name, e.address, e.networth

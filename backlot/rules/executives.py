@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw
-from backlot.functions.numbers import sum_money
+from backlot.functions.numbers import WIDE_MONEY, sum_money
 from backlot.functions.text import concat_labels
 from backlot.operators.changes import increment_by_key, stamp_new_rows, update_by_key
 from backlot.operators.columns import blanks_to_null, project
-from backlot.operators.joins import flag_known, keep_known, lookup
+from backlot.operators.joins import flag_known, keep_unknown, lookup
 from backlot.operators.ranking import last_per_key
 from backlot.operators.sampling import Pool
-from backlot.operators.windows import OrderedGroups, previous
+from backlot.operators.settling import settle
+from backlot.operators.windows import OrderedGroups, previous, sum_before
 from backlot.sources.catalogue import Catalogue
-from backlot.sources.schemas import EXEC_COLUMNS, MONEY
-from backlot.sources.scratch import materialize
+from backlot.sources.schemas import EXEC_COLUMNS, LARGEST_MONEY, MONEY
+from backlot.sources.scratch import materialize_counted
 
 UPDATE, RAISE, HIRE = "update", "raise", "hire"
 EXEC_VALUES = ["name", "address", "networth"]
@@ -177,19 +178,37 @@ def install_presidents(studio: DataFrame, posts: DataFrame) -> DataFrame:
     return update_by_key(studio, project(posts, "seq", name="studioname", presno="certno"), "name", ["presno"])
 
 
-def add_later_raises(updated: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add to each executive the raises sent after the ``seq`` of their update, which overwrote the earlier ones.
-
-    Returns the executives, and the raises that were refused because the total would not fit its column.
-    """
+def later_raises(updated: DataFrame, changes: DataFrame) -> DataFrame:
+    """The raises sent after the ``seq`` of their executive's update, which overwrote the earlier ones."""
     raises = calls(changes, RAISE, "certno", "amount")
     raises = lookup(raises, project(updated, "certno", updated_at="seq"), "certno", "inner")
-    raises = raises.where(F.isnull("updated_at") | (F.col("seq") > F.col("updated_at")))
-    raised = materialize(increment_by_key(updated, raises, "certno", "networth"))
-    narrowed = F.col("networth").try_cast(MONEY)
-    is_too_large = F.isnotnull("networth") & narrowed.isNull()
-    table = raised.withColumn("networth", F.when(is_too_large, F.col("old_value")).otherwise(narrowed))
-    return table.select(EXEC_COLUMNS), keep_known(raises, raised.where(is_too_large), "certno")
+    return raises.where(F.isnull("updated_at") | (F.col("seq") > F.col("updated_at"))).drop("updated_at")
+
+
+def add_fitting_raises(movieexec: DataFrame, raises: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add raises in ``seq`` order, refusing just those that would take a net worth beyond its declared type.
+
+    Returns the executives and the refused raises. Order matters only for an executive whose amounts, without their
+    signs, add up to too much, so only these raises are sorted.
+    """
+
+    def recompute(final: DataFrame, rows: DataFrame) -> DataFrame:
+        added = F.when(~F.col("is_refused"), F.col("amount")).cast(WIDE_MONEY)
+        marked = final.withColumn("is_open", F.lit(False)).unionByName(rows.withColumn("is_open", F.lit(True)))
+        earlier = {"added": sum_before(added), "nulls": sum_before(F.isnull("amount").cast("int"))}
+        summed = OrderedGroups.of(marked, "certno", ["seq"]).add(**earlier).rows.where("is_open")
+        is_too_large = F.abs(F.col("networth") + F.col("added") + F.col("amount")) > LARGEST_MONEY
+        return summed.withColumn("recomputed", (F.col("nulls") == 0) & is_too_large.eqNullSafe(True))
+
+    reach = raises.groupBy("certno").agg(F.sum(F.abs("amount").cast(WIDE_MONEY)).alias("reach"))
+    at_risk = movieexec.join(reach, "certno").where(F.abs("networth") + F.col("reach") > LARGEST_MONEY)
+    at_risk, risk_count = materialize_counted(at_risk.select("certno", "networth"))
+    refused = raises.where(F.lit(False))
+    if risk_count:
+        guess = lookup(raises, at_risk, "certno", "inner").withColumn("is_refused", F.lit(False))
+        refused = settle(guess, "is_refused", "seq", recompute).where("is_refused").select(raises.columns)
+    raised = increment_by_key(movieexec, keep_unknown(raises, refused, "seq"), "certno", "networth")
+    return raised.withColumn("networth", F.col("networth").cast(MONEY)).select(EXEC_COLUMNS), refused
 
 
 def new_hires(cat: Catalogue, changes: DataFrame, run_time: datetime) -> DataFrame:

@@ -4,10 +4,11 @@ The batch rules read each statistic once, before the batch. Here it is a running
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw
@@ -34,16 +35,20 @@ DAYS_PER_BLOCK = 256
 
 def fill_lengths_in_turn(movies: DataFrame, movie: DataFrame) -> DataFrame:
     """A missing running time becomes the average of the stored movies and the earlier new ones, filled or not."""
-    total, count = (F.lit(value or 0).cast("long") for value in movie.agg(F.sum("length"), F.count("length")).first())
 
-    def recompute(rows: DataFrame) -> DataFrame:
+    def totals(rows: DataFrame) -> list[Column]:
+        return [F.lit(value or 0).cast("long") for value in rows.agg(F.sum("length"), F.count("length")).first()]
+
+    def recompute(final: DataFrame, rows: DataFrame) -> DataFrame:
+        final_total, final_count = totals(final)
         sums = {"total": sum_before("length"), "count": sum_before(F.isnotnull("length").cast("int"))}
-        average = rounded_quotient(total + F.col("total"), count + F.col("count")).cast("int")
+        average = rounded_quotient(total + final_total + F.col("total"), count + final_count + F.col("count"))
         summed = OrderedGroups.of(rows, [], ["seq"]).add(**sums).rows
-        return summed.withColumn("recomputed", F.coalesce("sent", average))
+        return summed.withColumn("recomputed", F.coalesce("sent", average.cast("int")))
 
+    total, count = totals(movie)
     guess = {"sent": F.col("length"), "length": F.coalesce("length", rounded_quotient(total, count).cast("int"))}
-    return settle(movies.withColumns(guess), "length", recompute).select(movies.columns)
+    return settle(movies.withColumns(guess), "length", "seq", recompute).select(movies.columns)
 
 
 def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, follow_youngest: bool) -> DataFrame:
@@ -58,10 +63,11 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
     stored = project(moviestar.dropna(subset="birthdate"), "gender", day=day, stretch=F.lit(0).cast("long"))
     stored = materialize(stored.groupBy("day", "gender", "stretch").count())
 
-    def recompute(rows: DataFrame) -> DataFrame:
+    def recompute(final: DataFrame, rows: DataFrame) -> DataFrame:
         # A cell's running count goes to every later stretch, up to the next one that adds to the cell.
         cell = Window.partitionBy("day", "gender").orderBy("stretch")
-        additions = rows.where(F.col("stretch") < stretch_count).groupBy("day", "gender", "stretch").count()
+        additions = final.unionByName(rows).where(F.col("stretch") < stretch_count)
+        additions = additions.groupBy("day", "gender", "stretch").count()
         histograms = (
             stored.unionByName(additions)
             .withColumns({"count": F.sum("count").over(cell), "until": F.lead("stretch", 1, stretch_count).over(cell)})
@@ -79,7 +85,7 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
         lot=draw(seed, "gender tie", "name"),
         stretch=F.ceil(F.col("turn") / length),
     )
-    settled = settle(guess, "gender", recompute).select("turn", "gender")
+    settled = settle(guess, "gender", "stretch", recompute).select("turn", "gender")
     return numbered.drop("gender").join(settled, "turn").select(stars.columns)
 
 
@@ -99,20 +105,22 @@ def _genders_by_stretch(rows: DataFrame, histograms: DataFrame, follow_youngest:
         by_day[old_days, [code[gender] for gender in before["gender"]]] = before["count"]
         by_block = by_day.reshape(-1, DAYS_PER_BLOCK, len(genders)).sum(axis=1)
 
-        latest_day, results = old_days.max(initial=0), []
-        for day, gender, coin, lot in zip(new_days, stars["sent"], stars["coin"], stars["lot"], strict=True):
-            block = day // DAYS_PER_BLOCK
-            if gender is None and follow_youngest and (youngest := np.flatnonzero(by_day[latest_day])).size:
-                gender = genders[youngest[lot % youngest.size]]
-            if gender is None:
+        codes, coins = (np.array([code[gender] for gender in stars[name]], np.int64) for name in ("sent", "coin"))
+        latest_before = np.maximum.accumulate([old_days.max(initial=0), *new_days])
+        lots, counted = stars["lot"].to_numpy(), 0
+        # Only the stars without a gender take a step each; all since the last step are counted together.
+        for gap in np.flatnonzero(codes == code[None]):
+            since, counted = slice(counted, gap), gap
+            np.add.at(by_day, (new_days[since], codes[since]), 1)
+            np.add.at(by_block, (new_days[since] // DAYS_PER_BLOCK, codes[since]), 1)
+            if follow_youngest and (youngest := np.flatnonzero(by_day[latest_before[gap]])).size:
+                codes[gap] = youngest[lots[gap] % youngest.size]
+            if codes[gap] == code[None]:
+                day, block = new_days[gap], new_days[gap] // DAYS_PER_BLOCK
                 younger = by_day[day + 1 : (block + 1) * DAYS_PER_BLOCK].sum(axis=0) + by_block[block + 1 :].sum(axis=0)
                 tied = np.flatnonzero(younger == younger.max())
-                gender = genders[tied[lot % tied.size]] if younger.any() else coin
-            by_day[day, code[gender]] += 1
-            by_block[block, code[gender]] += 1
-            latest_day = max(latest_day, day)
-            results.append(gender)
-        return pd.DataFrame({"turn": stars["turn"], "recomputed": pd.Series(results, stars.index, dtype=object)})
+                codes[gap] = tied[lots[gap] % tied.size] if younger.any() else coins[gap]
+        return pd.DataFrame({"turn": stars["turn"], "recomputed": np.array(genders, dtype=object)[codes]})
 
     stretches = rows.groupBy("stretch").cogroup(histograms.groupBy("stretch"))
     return stretches.applyInPandas(go_through, "turn bigint, recomputed string")
@@ -122,10 +130,10 @@ def _fill_networths_in_turn(values: DataFrame) -> DataFrame:
     """Give each ``is_gap`` row the highest net worth of its moment; a value holds from its ``seq`` to its ``until``.
 
     The highest value seen so far is right as long as somebody still holds it. Where that first fails, the values
-    that have ended by then are set aside and the later gaps are filled again.
+    that have ended by then are final and set aside, and the later gaps are filled again.
     """
-    restart, networth = BEGINNING, F.col("networth")
-    while restart is not None:
+    restart, networth, ended = BEGINNING, F.col("networth"), []
+    while True:
         is_open, counts = F.col("is_gap") & (F.col("seq") >= restart), F.col("until") >= F.col("next_gap")
         rows = (
             OrderedGroups.of(values, [], ["seq"])
@@ -138,7 +146,10 @@ def _fill_networths_in_turn(values: DataFrame) -> DataFrame:
         is_unfounded = is_open & (F.col("holder.until") < F.col("seq"))
         filled, measured = write_measured(rows, restart=F.min(F.when(is_unfounded, F.col("seq"))))
         values, restart = filled.select(values.columns), measured["restart"]
-    return values
+        if restart is None:
+            return reduce(DataFrame.unionByName, ended, values)
+        ended.append(values.where(F.col("until") < restart))
+        values = values.where(F.col("until") >= restart)
 
 
 def _rises_in_turn(cat: Catalogue, updates: DataFrame) -> DataFrame:
@@ -170,9 +181,9 @@ def review_updates_in_turn(cat: Catalogue, updates: DataFrame, seed: int) -> Dat
     rises = materialize(executives.studio_pool(cat).pick(rises, executives.post_draw(seed)))
     is_promoted = F.col("is_rich") & ~F.col("has_role")
 
-    def recompute(rows: DataFrame) -> DataFrame:
+    def recompute(final: DataFrame, rows: DataFrame) -> DataFrame:
         # The promotions guessed so far give every president's term of office, and the terms tell who had a role when.
-        takeovers = rows.where(is_promoted).select("studioname", "certno", "seq").dropna()
+        takeovers = final.unionByName(rows).where(is_promoted).select("studioname", "certno", "seq").dropna()
         posts = takeovers.unionByName(project(cat.studio, studioname="name", certno="presno"), allowMissingColumns=True)
         terms = OrderedGroups.of(posts, "studioname", ["seq"]).add(until=following("seq")).rows
         terms = project(terms, "certno", "seq", until=F.coalesce("until", F.lit(FOREVER)))
@@ -182,7 +193,7 @@ def review_updates_in_turn(cat: Catalogue, updates: DataFrame, seed: int) -> Dat
         return moments.withColumn("recomputed", F.col("produces") | presides)
 
     first_guess = flag_known(rises, executives.role_holders(cat), "certno", "has_role")
-    settled = settle(first_guess, "has_role", recompute).withColumn("promoted", is_promoted)
+    settled = settle(first_guess, "has_role", "seq", recompute).withColumn("promoted", is_promoted)
     start = project(cat.movieexec, "certno", start=executives.as_old_image())
     careers = executives.with_previous_images(OrderedGroups.of(lookup(settled, start, "certno"), "certno", ["seq"]))
     reviewed = executives.tag_actor_address(executives.guard_every_rename(careers), executives.actor_names(cat))

@@ -1,5 +1,7 @@
 """Declared schemas of the catalogue and of the feeds that change it."""
 
+from decimal import Decimal
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -7,10 +9,20 @@ INT = T.IntegerType()
 LONG = T.LongType()
 FLAG = T.BooleanType()
 MONEY = T.DecimalType(18, 2)
+LARGEST_MONEY = Decimal(10**MONEY.precision - 1).scaleb(-MONEY.scale)
 
 MOVIE_KEY = ["title", "year"]
 CATALOGUE_TABLES = ("movie", "movieexec", "studio", "moviestar", "starsin")
 
+# What identifies a record. A credit has no key, so it is the whole row, which may repeat.
+RECORD_KEYS = {
+    "movie": MOVIE_KEY,
+    "movieexec": ["certno"],
+    "studio": ["name"],
+    "moviestar": ["name"],
+    "starsin": ["movietitle", "movieyear", "starname"],
+}
+
 
 def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
@@ -60,6 +72,10 @@ SCHEMAS = {
     ),
 }
 
+# A second copy of the catalogue, in which studios and stars share one table.
+SCHEMAS |= {f"mirror_{name}": SCHEMAS[name] for name in ("movie", "movieexec", "starsin")}
+SCHEMAS["mirror_studio_star"] = _table(**_STAR, is_studio=FLAG, presno=LONG)
+
 MOVIE_COLUMNS = SCHEMAS["movie"].names
 STAR_COLUMNS = SCHEMAS["moviestar"].names
 EXEC_COLUMNS = SCHEMAS["movieexec"].names

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
-from backlot.sources.schemas import SCHEMAS
+from backlot.sources.schemas import RECORD_KEYS, SCHEMAS
 
 TITLES = [
     "Star to star", "STAR TO STAR", " Star to star", "100%_test", "100 test", "O'Brien", "a|b", "a|1990", "back\\slash",
@@ -43,6 +43,12 @@ class _Maker(random.Random):
     def spoil(self, value: object, *others: object) -> object:
         return self.choice([None, *others]) if self.random() < 0.12 else value
 
+    def stale_copy(self, rows: list[tuple], key_length: int) -> list[tuple]:
+        def edited(row: tuple) -> tuple:
+            return *row[:key_length], *map(self.spoil, row[key_length:], self.choice(rows)[key_length:])
+
+        return [edited(row) for row in rows if self.random() > 0.2]
+
     def feed(self, rows: list[tuple], is_redelivered: bool = False) -> list[tuple]:
         def clock() -> datetime | None:
             offset = timedelta(hours=self.choice([0, 1, 84, 168, 400]), microseconds=self.randint(-1, 1))
@@ -139,4 +145,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "load_requests": [load_request(2**33 + index) for index in range(200)],
         "saved_searches": [saved_search(search_id) for search_id in range(96)],
     }
+    stale = {name: make.stale_copy(tables[name], len(key)) for name, key in RECORD_KEYS.items()}
+    stale["movieexec"] += [(999, "Own", None, None), (998, "Own", "", None)]
+    stale["movie"] += [("Own", 1990, None, None, "Nowhere", 998)]
+    stale["starsin"] += stale["starsin"][:20] + [("Own", 1990, "Nobody"), (None, None, "Own")]
+    tables |= {f"mirror_{name}": stale[name] for name in ("movie", "movieexec", "starsin")}
+    tables["mirror_studio_star"] = [
+        *[(*star, False, 7) for star in [*stale["moviestar"], ("Own", None, None, None)]],
+        *[(name, address, "F", None, True, presno) for name, address, presno in [*stale["studio"], ("Nowhere", "", 7)]],
+    ]
     return {name: [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows] for name, rows in tables.items()}

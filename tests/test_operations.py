@@ -11,14 +11,14 @@ from backlot import Catalogue
 from backlot.cli import build_parser, main
 from backlot.equivalents import equivalent_sql
 from backlot.plans.operations import loads
-from backlot.plans.operations.transfer import catalogue_differences, import_table, publish_catalogue_snapshot
+from backlot.plans.operations.transfer import import_table, publish_catalogue_snapshot
 from backlot.sources.catalogue import SchemaMismatch
 from backlot.sources.jdbc import scan_jdbc, write_jdbc
 from backlot.sources.schemas import CATALOGUE_TABLES
 from backlot.sources.scratch import shared_folder
 from backlot.sources.snapshots import latest_version, publish, publish_version
 from tests.row_by_row import Model, feed
-from tests.support import bag_of, changed, differences, published, rows_of, run_sql, stored, write_catalogue
+from tests.support import bag_of, differences, published, rows_of, run_sql, stored, write_catalogue
 
 
 def test_a_failed_publication_shows_nothing_and_a_rerun_finishes(spark, tmp_path):
@@ -52,14 +52,6 @@ def test_missing_and_mistyped_columns_stop_a_publication(spark, tiny, tmp_path):
         main(["backfill_movies", broken])
 
 
-def test_differences_count_copies_and_take_nulls_as_equal(spark, awkward):
-    studios = [row for row in stored(awkward, "studio") if row["name"] != "Alpha"]
-    other = changed(spark, awkward, studio=studios, starsin=stored(awkward, "starsin") + [(None, 1, "Ada")] * 2)
-    credit, studio = sorted(rows_of(catalogue_differences(spark, awkward, other=other)))
-    assert credit == ("starsin", '{"movietitle":null,"movieyear":1,"starname":"Ada"}', -2)
-    assert studio[0] == "studio" and studio[1].startswith('{"name":"Alpha",') and studio[2] == 1
-
-
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -116,6 +108,7 @@ def test_the_nightly_refresh_resumes_and_publishes_a_consistent_catalogue(spark,
             terms = networths[certno], change["amount"]
             networths[certno] = None if None in terms else sum(terms)
     assert {certno: after.execs[certno]["networth"] for certno in networths} == networths
+    assert all((row["created_date"] is None) == (certno in before.execs) for certno, row in after.execs.items())
 
     refreshed = write_catalogue(tmp_path / "refreshed", **tables)
     for report in loads.REPORTS:

@@ -6,10 +6,14 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from backlot import Catalogue
+from backlot.operators import balancing
 from backlot.plans.operations.replay import replay_changes_row_by_row
 from backlot.rules.executives import calls
 from backlot.rules.sequential import review_updates_in_turn
+from backlot.sources.literals import literal_table
 from tests.row_by_row import Model, feed, movie_key
 from tests.support import bag_of, by_seq, published, records_of, write_catalogue
 
@@ -30,12 +34,8 @@ def test_each_row_sees_every_earlier_change(spark, awkward, tmp_path):
     for sent in feed(awkward, "star_inserts"):
         model.insert_stars([sent], log["star_inserts", "moviestar"])
 
-    running, batch = Model(awkward), feed(awkward, "movie_inserts")
-    for sent in batch:
-        if log["movie_inserts", "movie"][sent["seq"]]["status"] == "OK":
-            sent["length"] = running.average_length() if sent["length"] is None else sent["length"]
-            running.movies[movie_key(sent)] = sent
-    model.insert_movies(batch, log["movie_inserts", "movie"])
+    for sent in feed(awkward, "movie_inserts"):
+        model.insert_movies([sent], log["movie_inserts", "movie"])
 
     for sent in feed(awkward, "starplays_inserts"):
         key, name = movie_key(sent), sent["name"]
@@ -88,3 +88,37 @@ def test_the_highest_net_worth_can_fall_and_a_replaced_president_can_be_promoted
             model.studios[result["studioname"]]["presno"] = certno
             promotions[certno] += 1
     assert [results[seq]["networth"] for seq in (1, 3, 6)] == [500, 500, 4] and max(promotions.values()) > 1
+
+
+@pytest.mark.parametrize(
+    ("stored_studios", "expected"),
+    [("ABB", [("OK", "A")] * 3 + [("OK", "B")]), ("", [("NO_DATA_FOUND", None)] + [("OK", "A")] * 3)],
+)
+def test_the_default_studio_does_not_see_later_rows(spark, tmp_path, stored_studios, expected):
+    folder = write_catalogue(
+        tmp_path,
+        movieexec=[{"certno": 1}],
+        studio=[{"name": "A"}, {"name": "B"}],
+        movie=[{"title": "Old", "year": year, "studioname": name} for year, name in enumerate(stored_studios)],
+        movie_inserts=[
+            {"seq": seq, "title": "New", "year": seq, "studioname": name}
+            for seq, name in enumerate([None, "A", "A", None])
+        ],
+    )
+    log = records_of(replay_changes_row_by_row(spark, folder).orderBy("seq"))
+    assert [(entry["status"], json.loads(entry["record"])["studioname"]) for entry in log] == expected
+
+
+@pytest.mark.parametrize("stretch_rows", [45, 1000])
+def test_gaps_between_named_rows_each_take_a_lowest_holder(spark, monkeypatch, stretch_rows):
+    monkeypatch.setattr(balancing, "STRETCH_ROWS", stretch_rows)
+    make = random.Random(stretch_rows)
+    loads = Counter({holder: make.choice([1, 2, 2, 3, 4, 50]) for holder in range(70)})
+    sent = [{"seq": seq, "holder": make.choice([None, None, 0, make.randrange(90)])} for seq in range(200)]
+    start = literal_table(spark, [{"holder": key, "load": n} for key, n in loads.items()], "holder int, load bigint")
+    rows = literal_table(spark, sent, "seq bigint, holder int")
+    assigned = by_seq(balancing.assign_in_turn(rows, start, "holder", 1))
+    for row in sent:
+        holder = assigned[row["seq"]]["holder"]
+        assert loads[holder] == min(loads.values()) if row["holder"] is None else holder == row["holder"]
+        loads[holder] += 1
