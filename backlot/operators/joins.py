@@ -38,16 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: Names, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """Inner equi-join in which a key may be frequent on both sides.
 
     Adaptive execution judges a key by its input and would miss that the output is the product. So the right rows
-    of a frequent key are dealt into blocks of about ``block_rows``, and its left rows visit each block.
+    of a frequent key are dealt into blocks of about `BLOCK_ROWS`, and its left rows visit each block.
     """
-    crowded, crowded_count = write_counted(count_by(right, on, "_rows").where(F.col("_rows") > block_rows))
+    crowded, crowded_count = write_counted(count_by(right, on, "_rows").where(F.col("_rows") > BLOCK_ROWS))
     if not crowded_count:
         return lookup(left, right, on, "inner")
-    blocks = F.coalesce(F.ceil(F.col("_rows") / block_rows), F.lit(1))
+    blocks = F.coalesce(F.ceil(F.col("_rows") / BLOCK_ROWS), F.lit(1))
     visitors = lookup(left, crowded, on).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = lookup(right, crowded, on).withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks))
     met = lookup(visitors.drop("_rows").hint("merge"), dealt.drop("_rows"), [*as_list(on), "_block"], "inner")

@@ -81,7 +81,7 @@ def similar_sets(sets: DataFrame, owner: str, item: str, threshold: Fraction, sm
         .distinct()
     )
     # The entries are as many as the input rows, however well their numbers compress, so they are not broadcast.
-    items_of_a = lookup(candidates, project(entries, item, a=owner).hint("merge"), "a", "inner")
+    items_of_a = join_many_to_many(candidates, project(entries, item, a=owner).hint("merge"), "a")
     items_of_both = keep_known(items_of_a, project(entries, item, b=owner).hint("merge"), ["b", item])
     shared = count_by(items_of_both, candidates.columns, "shared_cnt")
     shared_cnt = F.col("shared_cnt")

@@ -1,25 +1,36 @@
 """The public search: by literal title term, running time, and the age and gender of a cast member."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.functions.patterns import MARKERS, highlight_all, highlight_first, matches_term
 from backlot.operators.columns import project
 from backlot.operators.joins import keep_known, lookup
 from backlot.operators.matching import join_containing
+from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.literals import literal_table
-from backlot.sources.schemas import MOVIE_KEY, SCHEMAS
+from backlot.sources.schemas import MOVIE_KEY
 from backlot.views import cast_links, presided_studios
 
 ANY_GENDER = ""
 
 
 def movie_search(spark: SparkSession, source: Source, *, markers: tuple[str, str] = MARKERS) -> DataFrame:
-    """Answer every saved search in one pass over the movies, by search, title and year."""
+    """Answer every saved search, by search, title and year.
+
+    Titles and running times are tested first. Only what the searches with a ``birth_year`` find is joined to the cast.
+    """
     cat = Catalogue.open(spark, source)
     searches = _criteria(cat.saved_searches.where(F.col("page") == "search"))
-    return _answer(cat, searches, markers).orderBy("search_id", *MOVIE_KEY)
+    cast_searches = searches.where(F.isnotnull("birth_year"))
+    plain_hits, candidates, latest_births = in_parallel(
+        spark,
+        lambda: _title_and_length_hits(cat.movie, searches.where(F.isnull("birth_year"))),
+        lambda: _title_and_length_hits(cat.movie, cast_searches),
+        lambda: _latest_births(cat, cast_searches),
+    )
+    cast_hits = lookup(candidates, latest_births, [*MOVIE_KEY, "gender"], "inner").where("born > birth_year")
+    return _listing(cat, plain_hits.unionByName(cast_hits.drop("born")), ["search_id", *MOVIE_KEY], markers)
 
 
 def search_movies(
@@ -40,19 +51,17 @@ def search_movies(
     ``title`` is trimmed and taken literally, as a part of the title with ``use_like`` and else as all of it; a
     part is marked in ``title_marked``. The length limits are inclusive. ``birth_year`` asks for a cast member
     born after that year, and ``gender``, which counts only together with it, applies to that same person. The
-    column ``producer`` shows the studio's president.
+    column ``producer`` shows the studio's president. The criteria reach the scan, which can then skip files.
     """
-    record = dict(
-        title=title,
-        use_like=use_like,
-        case_sensitive=case_sensitive,
-        length_min=length_min,
-        length_max=length_max,
-        birth_year=birth_year,
-        gender=gender,
-    )
-    search = _criteria(literal_table(spark, [record], SCHEMAS["saved_searches"]))
-    return _answer(Catalogue.open(spark, source), search, markers).drop("search_id").orderBy(MOVIE_KEY)
+    cat, term = Catalogue.open(spark, source), (title or "").strip(" ")
+    hits = cat.movie.withColumns(
+        {"term": F.lit(term), "use_like": F.lit(bool(use_like)), "case_sensitive": F.lit(bool(case_sensitive))}
+    ).where(_fits_title_and_length(F.lit(length_min), F.lit(length_max)))
+    if birth_year is not None:
+        stars = cat.moviestar.where(F.year("birthdate") > birth_year)
+        stars = stars.where(F.trim("gender") == gender) if gender else stars
+        hits = keep_known(hits, keep_known(cast_links(cat), stars, "name").select(MOVIE_KEY).distinct(), MOVIE_KEY)
+    return _listing(cat, hits, MOVIE_KEY, markers)
 
 
 def _criteria(searches: DataFrame) -> DataFrame:
@@ -61,43 +70,37 @@ def _criteria(searches: DataFrame) -> DataFrame:
     return project(complete, *kept, term=F.trim("title"))
 
 
+def _fits_title_and_length(length_min: Column, length_max: Column) -> Column:
+    term, length = F.col("term"), F.col("length")
+    fits_title = matches_term(F.col("title"), term, substring=F.col("use_like"), case_sensitive=F.col("case_sensitive"))
+    fits_length = (length_min.isNull() | (length >= length_min)) & (length_max.isNull() | (length <= length_max))
+    return ((term == "") | fits_title) & fits_length
+
+
+def _title_and_length_hits(movie: DataFrame, searches: DataFrame) -> DataFrame:
+    """In all four modes a matching title contains the term when both are in capitals."""
+    candidates = join_containing(movie, F.upper("title"), searches, F.upper("term"))
+    return candidates.where(_fits_title_and_length(F.col("length_min"), F.col("length_max")))
+
+
 def _latest_births(cat: Catalogue, searches: DataFrame) -> DataFrame:
-    """Per movie, a map from each gender that a search asks for to the latest birth year in the cast."""
-    cast_searches = searches.dropna(subset="birth_year")
-    earliest = cast_searches.agg(F.min("birth_year")).first()[0]
-    stars = project(
-        cat.moviestar.where(F.year("birthdate") > F.lit(earliest)),
-        "name",
-        born=F.year("birthdate"),
-        gender=F.explode(F.array(F.lit(ANY_GENDER), F.trim("gender"))),
-    )
-    wanted = keep_known(stars, cast_searches.select("gender").distinct(), "gender")
-    return (
-        lookup(cast_links(cat), wanted, "name", "inner")
-        .groupBy(*MOVIE_KEY, "gender")
-        .agg(F.max("born").alias("born"))
-        .groupBy(MOVIE_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("gender", "born"))).alias("latest_births"))
-    )
+    """Per movie and ``gender`` that a search asks for, the latest year in which a member of the cast was ``born``."""
+    earliest = searches.groupBy("gender").agg(F.min("birth_year").alias("earliest"))
+    genders = F.explode(F.array(F.lit(ANY_GENDER), F.trim("gender")))
+    stars = project(cat.moviestar, "name", born=F.year("birthdate"), gender=genders)
+    wanted = lookup(stars, earliest, "gender", "inner").where("born > earliest")
+    credited = lookup(cast_links(cat), wanted, "name", "inner")
+    return credited.groupBy(*MOVIE_KEY, "gender").agg(F.max("born").alias("born"))
 
 
-def _answer(cat: Catalogue, searches: DataFrame, markers: tuple[str, str]) -> DataFrame:
-    studios = project(presided_studios(cat), "studioname", "address", producer="boss")
-    movies = lookup(cat.movie.join(_latest_births(cat, searches), MOVIE_KEY, "left"), studios, "studioname", "inner")
-
-    title, length, term = F.col("title"), F.col("length"), F.col("term")
-    use_like, case_sensitive = F.col("use_like"), F.col("case_sensitive")
-    # In all four modes a matching title contains the term when both are in capitals.
-    hits = (
-        join_containing(movies, F.upper(title), searches, F.upper(term))
-        .where((term == "") | matches_term(title, term, substring=use_like, case_sensitive=case_sensitive))
-        .where(F.isnull("length_min") | (length >= F.col("length_min")))
-        .where(F.isnull("length_max") | (length <= F.col("length_max")))
-        .where(F.isnull("birth_year") | (F.try_element_at("latest_births", "gender") > F.col("birth_year")))
-    )
+def _listing(cat: Catalogue, hits: DataFrame, key: list[str], markers: tuple[str, str]) -> DataFrame:
+    """Titles are marked after the sort, where each term's pattern is compiled once for a whole run of rows."""
+    title, term = F.col("title"), F.col("term")
     marked = (
-        F.when((term == "") | ~use_like, title)
-        .when(case_sensitive, highlight_first(title, term, markers))
+        F.when((term == "") | ~F.col("use_like"), title)
+        .when(F.col("case_sensitive"), highlight_first(title, term, markers))
         .otherwise(highlight_all(title, term, markers))
     )
-    return project(hits, "search_id", *MOVIE_KEY, "length", "producer", "studioname", "address", title_marked=marked)
+    studios = project(presided_studios(cat), "studioname", "address", producer="boss")
+    ordered = lookup(hits, studios, "studioname", "inner").orderBy(key)
+    return project(ordered, *key, "length", "producer", "studioname", "address", title_marked=marked)

@@ -119,6 +119,14 @@ def test_one_lookup(spark, tiny, criteria, expected):
     assert [(row.title, row.name) for row in look_up_movies(spark, tiny, **criteria).collect()] == expected
 
 
+def test_the_length_range_and_an_exact_title_of_a_search_reach_the_scan(spark, tiny, capsys):
+    found = search_movies(spark, tiny, title=" O'Brien ", case_sensitive=True, length_min=90, length_max=95)
+    found.explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line and "length" in line]
+    wanted = "EqualTo(title,O'Brien)", "GreaterThanOrEqual(length,90)", "LessThanOrEqual(length,95)"
+    assert all(condition in pushed for condition in wanted)
+
+
 def test_exact_criteria_of_a_lookup_reach_the_scan(spark, tiny, capsys):
     look_up_movies(spark, tiny, year=2000).explain("formatted")
     assert "EqualTo(year,2000)" in capsys.readouterr().out
