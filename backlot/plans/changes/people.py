@@ -1,22 +1,36 @@
 """The constrained load of people and links."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlot.functions.text import blank_to_null
 from backlot.operators.columns import project
-from backlot.operators.constraints import rejected
+from backlot.operators.constraints import OK, rejected
+from backlot.operators.joins import lookup
+from backlot.operators.numbering import number_rows
+from backlot.plans.operations.staged_run import REJECTS, StagedRun
 from backlot.rules.people import TABLE_SCHEMAS, loaded_tables, review_load
 from backlot.settings import DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
+from backlot.sources.literals import literal_table
 from backlot.sources.scratch import materialize
-from backlot.sources.snapshots import Snapshot, output_folder, publish_version, recreate_tables
+from backlot.sources.snapshots import Snapshot, Tables, output_folder, publish_version, recreate_tables
+
+# The made-up person and link that newly set up tables hold.
+STARTING_ROWS = {"parent": [{"name": "H0", "age": 23, "address": "부산시 남구"}], "child": [{"num": 0, "name": "H0"}]}
+
+
+def _load_onto(stored: Snapshot, requests: DataFrame, seed: int) -> tuple[DataFrame, Tables]:
+    parent, child = stored.read("parent"), stored.read("child")
+    outcomes = materialize(review_load(requests, parent, child))
+    return outcomes, {**loaded_tables(outcomes, parent, child, seed), REJECTS: rejected(outcomes)}
 
 
 def _load(cat: Catalogue, output_dir: str | None, seed: int) -> tuple[DataFrame, Snapshot]:
     root = output_folder(cat.spark, output_dir)
-    emptied = recreate_tables(cat.spark, TABLE_SCHEMAS, root)
-    outcomes = materialize(review_load(cat.load_requests, emptied.read("parent")))
-    tables = {**loaded_tables(outcomes, seed), "rejects": rejected(outcomes)}
+    outcomes, tables = _load_onto(recreate_tables(cat.spark, TABLE_SCHEMAS, root), cat.load_requests, seed)
     return outcomes, publish_version(cat.spark, tables, root)
 
 
@@ -35,9 +49,9 @@ def constrained_load_tables(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Run the constrained load and read back each parent beside the child that was loaded with it."""
-    _, snapshot = _load(Catalogue.open(spark, source), output_dir, seed)
-    parents = snapshot.read("parent").withColumnRenamed("loaded_by", "num")
-    is_made = F.col("address_is_made")
+    outcomes, snapshot = _load(Catalogue.open(spark, source), output_dir, seed)
+    loaded = project(outcomes.where("loaded"), "name", num="seq", address_is_made=F.isnull("address"))
+    parents, is_made = snapshot.read("parent").join(loaded, "name"), F.col("address_is_made")
     return project(
         parents.join(project(snapshot.read("child"), "num", child_name="name"), "num"),
         "num",
@@ -47,3 +61,42 @@ def constrained_load_tables(
         made_address=F.when(is_made, F.col("address")),
         child_name="child_name",
     )
+
+
+def load_onto_stored_tables(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    stored: str | None = None,
+    deliveries: int = 2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Load the requests into ``parent`` and ``child`` tables that hold rows, checking them against all that is stored.
+
+    The tables are those in the folder ``stored``, or else new ones with the `STARTING_ROWS`. The requests are dealt in
+    ``seq`` order into ``deliveries`` runs. Each publishes both tables and its ``rejects`` as ``run-N``, and is skipped
+    if started again with the same ``output_dir``. Returns each request's run and status, and from the final tables the
+    age under its name and the child's name under its ``seq``.
+    """
+
+    def starting_tables(_: Catalogue) -> Tables:
+        return {name: literal_table(spark, rows, TABLE_SCHEMAS[name]) for name, rows in STARTING_ROWS.items()}
+
+    def delivery(number: int, onto: Snapshot, _: Catalogue) -> Tables:
+        return _load_onto(onto, requests.where(F.col("run") == number), seed)[1]
+
+    cat = Catalogue.open(spark, source)
+    runs = StagedRun(cat, output_dir, job="load onto stored tables", stored=stored, deliveries=deliveries, seed=seed)
+    requests = number_rows(cat.load_requests, ["seq"], "run").rows
+    requests = requests.withColumn("run", ((F.col("run") - 1) % deliveries + 1).cast("int"))
+    tables, rejects = Snapshot(spark, stored) if stored else runs.publish("start", starting_tables), []
+    for number in range(1, deliveries + 1):
+        tables = runs.publish(f"run-{number}", partial(delivery, number, tables))
+        rejects.append(tables.read(REJECTS).select("seq", "status"))
+
+    ages = project(tables.read("parent"), "name", stored_age="age")
+    found = lookup(project(requests, "seq", "run", name=blank_to_null("name")), ages, "name")
+    found = found.join(reduce(DataFrame.unionByName, rejects), "seq", "left").fillna({"status": OK})
+    found = found.join(project(tables.read("child"), seq="num", child_name="name"), "seq", "left")
+    return found.select("seq", "run", "status", "stored_age", "child_name")

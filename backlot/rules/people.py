@@ -8,6 +8,7 @@ from backlot.operators.columns import blanks_to_null, project
 from backlot.operators.constraints import (
     FK_CHILD,
     FK_PARENT,
+    UNIQUE,
     accepted,
     check_not_null,
     check_predicate,
@@ -16,12 +17,9 @@ from backlot.operators.constraints import (
     is_ok,
     reject,
 )
-from backlot.operators.joins import lookup
+from backlot.operators.joins import flag_known, lookup
 
-TABLE_SCHEMAS = {
-    "parent": "name string, age int, address string, address_is_made boolean, loaded_by bigint",
-    "child": "num bigint, name string",
-}
+TABLE_SCHEMAS = {"parent": "name string, age int, address string", "child": "num bigint, name string"}
 
 # The declared limits of the parent table. An age must lie strictly between its two bounds.
 CHARACTERS = {"name": 100, "address": 200}
@@ -38,15 +36,17 @@ def check_people(requests: DataFrame) -> DataFrame:
     return check_predicate(rows, (F.col("age") > AGE_BOUNDS[0]) & (F.col("age") < AGE_BOUNDS[1]))
 
 
-def review_load(requests: DataFrame, parent: DataFrame) -> DataFrame:
-    """Label each request with its first violation, whether it was ``loaded``, and its final ``child_name``.
+def review_load(requests: DataFrame, parent: DataFrame, child: DataFrame) -> DataFrame:
+    """Label each request with its first violation, and with what it leaves behind in tables that may hold rows.
 
-    A loaded request has inserted both of its rows, and they stay even if its follow-up step is refused. Deleting
-    the parent always is, since the child exists by then. The child can be pointed at nobody, or at a parent
-    that is already there.
+    A ``loaded`` request has inserted its parent. It has ``linked`` a child, named ``child_name`` in the end, unless its
+    ``seq`` is already a child's number. Both rows stay even if the follow-up step is refused. Deleting the parent
+    always is, since the child exists by then. The child can be pointed at nobody, or at a parent that is already there.
     """
     valid = check_people(requests)
     inserted = check_unique(valid, parent, "name").withColumn("loaded", is_ok())
+    inserted = flag_known(inserted, project(child, seq="num"), "seq", "is_taken")
+    inserted = reject(inserted, F.col("is_taken"), UNIQUE).withColumn("linked", is_ok())
     arrivals = accepted(valid).select("name", "seq").unionByName(parent.select("name"), allowMissingColumns=True)
     # A parent from before the batch has no seq, which inside a struct sorts before every request.
     targets = arrivals.groupBy(F.col("name").alias("new_name")).agg(F.min(F.struct("seq")).alias("arrival"))
@@ -56,15 +56,12 @@ def review_load(requests: DataFrame, parent: DataFrame) -> DataFrame:
     followed = reject(lookup(inserted, targets, "new_name"), F.col("extra") == DELETE_PARENT, FK_CHILD)
     followed = reject(followed, is_repointed & ~has_target, FK_PARENT)
     child_name = F.when(is_repointed & has_target, F.col("new_name")).otherwise(F.col("name"))
-    return project(followed, *requests.columns, "status", "loaded", child_name=child_name)
+    return project(followed, *requests.columns, "status", "loaded", "linked", child_name=child_name)
 
 
-def loaded_tables(outcomes: DataFrame, seed: int) -> dict[str, DataFrame]:
-    """The parent and child rows of the loaded requests. A parent without an address gets a synthetic one."""
-    loaded = outcomes.where("loaded")
+def loaded_tables(outcomes: DataFrame, parent: DataFrame, child: DataFrame, seed: int) -> dict[str, DataFrame]:
+    """Both tables with the rows of a load added. A new parent without an address gets a synthetic one."""
     address = F.coalesce("address", random_address(seed, "seq"))
-    is_made = F.col("address").isNull()
-    return {
-        "parent": project(loaded, "name", "age", address=address, address_is_made=is_made, loaded_by="seq"),
-        "child": project(loaded, num="seq", name="child_name"),
-    }
+    parents = project(outcomes.where("loaded"), "name", "age", address=address)
+    children = project(outcomes.where("linked"), num="seq", name="child_name")
+    return {"parent": parent.unionByName(parents), "child": child.unionByName(children)}

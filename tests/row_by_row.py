@@ -168,6 +168,16 @@ class Model:
         self.movies[movie_key(movie)] |= only(movie, ("length", "studioname", "producerno")) | {"last_action": "update"}
         return movie_key(movie)
 
+    def adopt_form_defaults(self, inserted: list[tuple], table: list[dict], length: int | None) -> None:
+        """The gaps of one batch of inserts hold this length, an executive, and in turn a least-used studio."""
+        results = {movie_key(row): row for row in table}
+        for key in inserted:
+            movie, got, loads = self.movies[key], results[key], self.loads()
+            assert movie["studioname"] is not None or loads[got["studioname"]] == min(loads.values())
+            assert got["producerno"] in self.execs
+            defaults = {"length": length} | only(got, ("studioname", "producerno"))
+            movie |= {field: value for field, value in defaults.items() if movie[field] is None}
+
     def check_edited_movies(self, table: list[dict]) -> None:
         """The table holds the model's movies, with the gaps of the inserted ones filled."""
         assert sorted(map(movie_key, table)) == sorted(self.movies)

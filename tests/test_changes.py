@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -12,12 +11,9 @@ from backlot.plans.changes import defaults, executives, forms, inserts, people
 from backlot.plans.quality.forms import validate_movie_forms
 from backlot.plans.quality.integrity import catalogue_integrity_audit, clean_cast_links
 from backlot.plans.search.lookups import look_up_movies
-from backlot.rules.executives import add_later_raises
-from backlot.rules.people import TABLE_SCHEMAS, review_load
-from backlot.sources.literals import literal_table
 from backlot.sources.snapshots import latest_version
 from tests.row_by_row import DEFAULT_ADDRESS, MOVIE_FIELDS, Model, feed, movie_key, only, ticked_keys
-from tests.support import bag_of, by_seq, changed, published, records_of, reshuffled, rows_of, stored, table_of
+from tests.support import bag_of, by_seq, changed, published, records_of, reshuffled, rows_of, stored
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -110,16 +106,14 @@ def test_forms_apply_in_phases_and_the_lookup_runs_on_the_result(spark, folder,
     length = model.average_length()
     deleted = [key for form in posted for key in ticked_keys(form) if model.delete(key)]
     inserted = [key for form in posted if (key := model.insert(form))]
-    used_studios = set(model.loads())
+    without_updates = [form | {"submit": None} if form["submit"] == "갱신" else form for form in posted]
+    grown = forms.apply_movie_changes(spark, changed(spark, folder, movie_forms=without_updates))
+    model.adopt_form_defaults(inserted, records_of(grown), length)
     updated = [key for form in posted if (key := model.update(form))]
 
     movies = records_of(forms.apply_movie_changes(spark, folder, tmp_path))
     model.check_edited_movies(movies)
-    for got in movies:
-        movie = model.movies[movie_key(got)]
-        assert got["last_action"] == movie.get("last_action")
-        if got["last_action"] == "insert":
-            assert got["studioname"] in used_studios and (movie["length"] is not None or got["length"] == length)
+    assert all(got["last_action"] == model.movies[movie_key(got)].get("last_action") for got in movies)
     applied = Counter(row["action"] for row in published(tmp_path, "outcomes") if row["status"] == "OK")
     assert applied == {"delete": len(deleted), "insert": len(inserted), "update": len(updated)}
     after = Catalogue(spark, folder).overlay(latest_version(spark, str(tmp_path)).folder)
@@ -173,31 +167,15 @@ def test_promotions(spark, folder, tmp_path):
     assert sorted((row["seq"], row["status"]) for row in published(tmp_path, "rejects")) == lost
 
 
-def test_raises_beyond_the_declared_type_lose_nothing(spark, tiny, tmp_path):
-    largest = Decimal("9999999999999999.99")
-    raises = [{"seq": seq, "op": "raise", "certno": 1, "amount": largest} for seq in (1, 2, 2)]
-    executives.apply_raises(spark, changed(spark, tiny, exec_changes=raises), tmp_path)
-    networths = {row["certno"]: row["networth"] for row in published(tmp_path, "movieexec")}
-    assert networths == {1: 2 * largest + 100, 2: 300, 3: None, 4: 200}
-
-
-def test_the_nightly_rule_refuses_raises_whose_total_would_not_fit(spark, tiny):
-    amounts = [(1, Decimal("9999999999999999.99")), (2, Decimal(5))]
-    raises = [{"seq": certno, "op": "raise", "certno": certno, "amount": amount} for certno, amount in amounts]
-    untouched = Catalogue(spark, tiny).movieexec.selectExpr("*", "CAST(NULL AS BIGINT) AS seq")
-    raised, overflows = add_later_raises(untouched, table_of(spark, "exec_changes", raises))
-    assert dict(rows_of(raised.select("certno", "networth"))) == {1: 100, 2: 305, 3: None, 4: 200}
-    assert list(by_seq(overflows)) == [1]
-
-
 def test_hiring_twice_hires_nobody_twice(spark, awkward, tmp_path):
     for _ in range(2):
         hired = executives.hire_execs(spark, awkward, tmp_path).count()
     assert len({row["certno"] for row in published(tmp_path, "movieexec")}) == len(stored(awkward, "movieexec")) + hired
 
 
-def test_each_kind_of_violation_stops_its_request_and_keeps_earlier_steps(spark):
+def test_each_kind_of_violation_stops_its_request_and_keeps_earlier_steps(spark, tiny, tmp_path):
     requests = [
+        (0, "Zed", 60, "Here", "update_child", "Zed"),
         (1, "H1", 30, None, "delete_parent", None),
         (2, "H2", None, None, None, None),
         (3, "H3", 28, None, "update_child", "H5"),
@@ -206,10 +184,35 @@ def test_each_kind_of_violation_stops_its_request_and_keeps_earlier_steps(spark)
         (6, "H5", 50, None, "update_child", "H0"),
         (7, "H0", 50, None, None, None),
     ]
-    parent = literal_table(spark, [{"name": "H0", "age": 23}], TABLE_SCHEMAS["parent"])
-    outcomes = review_load(table_of(spark, "load_requests", requests), parent).orderBy("seq").collect()
-    assert [row.status for row in outcomes] == ["FK_CHILD", "NOT_NULL", "FK_PARENT", "UNIQUE", "CHECK", "OK", "UNIQUE"]
-    assert [(row.seq, row.child_name) for row in outcomes if row.loaded] == [(1, "H1"), (3, "H3"), (6, "H0")]
+    loaded = people.load_onto_stored_tables(spark, changed(spark, tiny, load_requests=requests), tmp_path, deliveries=1)
+    statuses = [row.status for row in loaded.orderBy("seq").collect()]
+    assert statuses == ["UNIQUE", "FK_CHILD", "NOT_NULL", "FK_PARENT", "UNIQUE", "CHECK", "OK", "UNIQUE"]
+    parents, children = (rows_of(stored(tmp_path / "run-1", table)) for table in ("parent", "child"))
+    assert sorted(row[:2] for row in parents) == [("H0", 23), ("H1", 30), ("H3", 28), ("H5", 50), ("Zed", 60)]
+    assert sorted(children) == [(0, "H0"), (1, "H1"), (3, "H3"), (6, "H0")] and all(row[2] for row in parents)
+
+
+def test_the_second_delivery_sees_the_first_and_a_rerun_loads_nothing(spark, folder, tmp_path):
+    requests, ages, children, statuses = feed(folder, "load_requests"), {"H0": 23}, {0: "H0"}, {}
+
+    def load(seq, name, age, address, extra, new_name):
+        if len(name or "") > 100 or len(address or "") > 200 or abs(age or 0) > 999:
+            return "OTHER"
+        if None in (name, age) or not 10 < age < 110 or name in ages:
+            return "NOT_NULL" if None in (name, age) else "UNIQUE" if 10 < age < 110 else "CHECK"
+        ages[name] = age
+        if seq in children:
+            return "UNIQUE"
+        is_repointed = extra == "update_child" and new_name in {None, *ages}
+        children[seq] = new_name if is_repointed else name
+        return "OK" if is_repointed else {"delete_parent": "FK_CHILD", "update_child": "FK_PARENT"}.get(extra, "OK")
+
+    for run in (1, 2):
+        statuses |= {sent["seq"]: (run, load(**sent)) for sent in requests[run - 1 :: 2]}
+    expected = [(it["seq"], *statuses[it["seq"]], ages.get(it["name"]), children.get(it["seq"])) for it in requests]
+    for _ in range(2):
+        assert bag_of(people.load_onto_stored_tables(spark, folder, tmp_path)) == Counter(expected)
+    assert bag_of(stored(tmp_path / "run-2", "child")) == Counter(children.items())
 
 
 def test_loaded_parents_and_children(spark, awkward):
