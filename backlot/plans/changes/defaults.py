@@ -22,7 +22,7 @@ from backlot.rules.movies import (
     studio_loads,
     studio_tie_breaker,
 )
-from backlot.rules.stars import fill_stars
+from backlot.rules.stars import birth_tallies, fill_stars
 from backlot.session import in_parallel
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
@@ -39,10 +39,7 @@ def backfill_movies(
     length, producers = in_parallel(spark, lambda: average_length(cat.movie), lambda: producer_pool(cat))
     flags = {"length_filled": "length", "incolor_filled": "incolor", "producer_filled": "producerno"}
     movies = cat.movie.withColumns({flag: F.isnull(column) for flag, column in flags.items()})
-    movies = fill_color(fill_length(movies, length))
-    # Only the few movies without a producer go through the join with the pool.
-    drawn = fill_producer(movies.where(F.isnull("producerno")), producers, seed)
-    movies = movies.dropna(subset="producerno").unionByName(drawn)
+    movies = fill_producer(fill_color(fill_length(movies, length)), producers, seed)
     movies = movies.withColumns({flag: F.col(flag) & F.isnotnull(column) for flag, column in flags.items()})
     return publish_version(spark, {"movie": movies}, output_dir).read("movie")
 
@@ -58,7 +55,7 @@ def backfill_stars(
     """Fill the missing addresses, birthdates and genders; publish and return ``moviestar``, gaps counted."""
     stored = Catalogue.open(spark, source).moviestar
     missing_cnt = sum(F.isnull(column).cast("int") for column in ("address", "gender", "birthdate"))
-    filled = fill_stars(stored.withColumn("missing_cnt", missing_cnt), stored, seed, run_time)
+    filled = fill_stars(stored.withColumn("missing_cnt", missing_cnt), birth_tallies(stored), seed, run_time)
     return publish_version(spark, {"moviestar": filled}, output_dir).read("moviestar")
 
 
@@ -74,7 +71,7 @@ def balance_studio_assignment(spark: SparkSession, source: Source, *, seed: int
 def younger_star_majority(spark: SparkSession, source: Source) -> DataFrame:
     """For every star, the number of strictly younger stars and their commonest gender; ties each have a row."""
     stars = Catalogue.open(spark, source).moviestar
-    majorities = majority_of_later(stars, "birthdate", "gender")
+    majorities = majority_of_later(birth_tallies(stars), "birthdate", "gender")
     return project(
         lookup(stars.select("name", "birthdate"), majorities, "birthdate").fillna(0),
         "name",

@@ -9,7 +9,7 @@ from backlot.operators.changes import append_rows, upsert_by_key
 from backlot.operators.columns import project
 from backlot.operators.constraints import accepted, is_ok, rejected
 from backlot.operators.joins import count_by, flag_known, lookup
-from backlot.rules.casting import MovieMaker, admit_casting, casting_requests, missing_stars
+from backlot.rules.casting import MovieMaker, StarMaker, admit_casting, casting_requests
 from backlot.rules.movies import MovieDefaults, admit_movies, submitted_movies
 from backlot.rules.stars import admit_stars
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
@@ -98,7 +98,7 @@ def insert_starplays(
 def create_missing_movies(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """The movie records that the casting requests would create."""
     cat = Catalogue.open(spark, source)
-    return MovieMaker(cat, seed).missing_movies(accepted(casting_requests(cat.starplays_inserts)))
+    return MovieMaker.of(cat, seed).missing_movies(accepted(casting_requests(cat.starplays_inserts)), cat.movie)
 
 
 def create_missing_stars(
@@ -106,4 +106,5 @@ def create_missing_stars(
 ) -> DataFrame:
     """The star records that the casting requests would create."""
     cat = Catalogue.open(spark, source)
-    return missing_stars(cat, accepted(casting_requests(cat.starplays_inserts)), seed, run_time)
+    requests = accepted(casting_requests(cat.starplays_inserts))
+    return StarMaker.of(cat, seed, run_time).missing_stars(requests, cat.moviestar)

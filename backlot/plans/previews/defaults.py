@@ -40,13 +40,13 @@ def new_star_genders(spark: SparkSession, source: Source, *, seed: int = DEFAULT
     """The gender that each new star gets, beside the birthdate it rests on."""
     cat = Catalogue.open(spark, source)
     dated = materialize(stars.fill_birthdate(_new_stars(cat, "birthdate", "gender"), seed))
-    return stars.fill_gender(dated, cat.moviestar, seed)
+    return stars.fill_gender(dated, stars.birth_tallies(cat.moviestar), seed)
 
 
 def submitted_star_majorities(spark: SparkSession, source: Source) -> DataFrame:
     """For each submitted star, the commonest gender of the stored stars who are younger; ties each have a row."""
     cat = Catalogue.open(spark, source)
-    majorities = majority_of_later(cat.moviestar, "birthdate", "gender", probes=cat.star_inserts)
+    majorities = majority_of_later(stars.birth_tallies(cat.moviestar), "birthdate", "gender", probes=cat.star_inserts)
     found = lookup(cat.star_inserts.select("seq", "birthdate"), majorities, "birthdate").fillna(0)
     return project(found, "seq", majority_gender="gender", majority_cnt="majority_cnt")
 
@@ -54,7 +54,7 @@ def submitted_star_majorities(spark: SparkSession, source: Source) -> DataFrame:
 def submitted_star_juniors(spark: SparkSession, source: Source) -> DataFrame:
     """For each submitted star, how many stored stars are strictly younger."""
     cat = Catalogue.open(spark, source)
-    majorities = majority_of_later(cat.moviestar, "birthdate", "gender", probes=cat.star_inserts)
+    majorities = majority_of_later(stars.birth_tallies(cat.moviestar), "birthdate", "gender", probes=cat.star_inserts)
     counts = project(majorities, "birthdate", younger_cnt="later_cnt").distinct()
     return lookup(cat.star_inserts, counts, "birthdate").select("seq", "birthdate", "younger_cnt").fillna(0)
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw
-from backlot.functions.numbers import average_int
+from backlot.functions.numbers import average_int, rounded_quotient
 from backlot.operators.balancing import assign_least_loaded
-from backlot.operators.columns import blanks_to_null
+from backlot.operators.columns import blanks_to_null, named
 from backlot.operators.constraints import (
     NO_DATA_FOUND,
     accepted,
@@ -21,12 +21,13 @@ from backlot.operators.constraints import (
     reject,
     rejected,
 )
-from backlot.operators.joins import count_by, keep_known
+from backlot.operators.joins import count_by, flag_known, keep_known
+from backlot.operators.keys import KeySet
 from backlot.operators.sampling import Pool
 from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import MOVIE_COLUMNS, MOVIE_KEY
-from backlot.sources.scratch import materialize, materialize_counted, materialize_measured
+from backlot.sources.scratch import materialize, materialize_measured
 from backlot.views import producer_keys, studio_keys
 
 IN_COLOR = "t"
@@ -52,14 +53,47 @@ def average_length(movie: DataFrame) -> int | None:
     return movie.agg(average_int("length")).first()[0]
 
 
+def studio_tallies(cat: Catalogue, movies: DataFrame) -> DataFrame:
+    """Per known studio its ``load`` of these movies, ``length_sum`` and ``length_cnt``; other movies go under null.
+
+    The defaults rest on nothing else about the movies, and the tallies of several sets of movies can be added up.
+    """
+    sums = named(load=F.count("*"), length_sum=F.zeroifnull(F.sum("length")), length_cnt=F.count("length"))
+    tallies = flag_known(movies.groupBy("studioname").agg(*sums), studio_keys(cat), "studioname", "is_known")
+    return tallies.withColumn("studioname", F.when(F.col("is_known"), F.col("studioname"))).drop("is_known")
+
+
+def named_producers(cat: Catalogue, numbers: DataFrame) -> DataFrame:
+    """The executives whose numbers are in a one-column table: all that checking those references has to read."""
+    return KeySet.of(numbers.toDF("certno"), "certno").found_in(cat.movieexec)
+
+
 def producer_pool(cat: Catalogue) -> Pool:
     """All executives, to draw producers from."""
     return Pool.of(producer_keys(cat), "producerno")
 
 
+@dataclass(frozen=True)
+class MovieStatistics:
+    """The average running time of one state of the movies, and the ``load`` of each known studio that has any."""
+
+    length: int | None
+    loads: DataFrame
+    has_studio: bool
+
+    @staticmethod
+    def of(tallies: DataFrame) -> MovieStatistics:
+        """Read them off `studio_tallies`."""
+        is_used = F.isnotnull("studioname") & (F.col("load") > 0)
+        length = rounded_quotient(F.sum("length_sum"), F.sum("length_cnt"))
+        tallies, measured = materialize_measured(tallies, length=length, used=F.count_if(is_used))
+        loads = tallies.where(is_used).select("studioname", "load")
+        return MovieStatistics(measured["length"], loads, measured["used"] > 0)
+
+
 @dataclass(frozen=True)
 class MovieDefaults:
-    """What new movies fall back on, measured on one state of the catalogue."""
+    """What new movies fall back on: the `MovieStatistics` of one state of the catalogue, and its executives."""
 
     length: int | None
     producers: Pool
@@ -67,15 +101,14 @@ class MovieDefaults:
     has_studio: bool
 
     @classmethod
-    def of(cls, cat: Catalogue, producers: Pool | None = None) -> MovieDefaults:
-        """Measure the defaults. Pass ``producers`` to reuse a pool while the executives are unchanged."""
-        length, pool, (loads, studio_count) = in_parallel(
+    def of(cls, cat: Catalogue, producers: Pool | None = None, tallies: DataFrame | None = None) -> MovieDefaults:
+        """Measure the defaults. Pass ``producers`` or ``tallies`` that are at hand to spare a pass over their table."""
+        statistics, pool = in_parallel(
             cat.spark,
-            lambda: average_length(cat.movie),
+            lambda: MovieStatistics.of(studio_tallies(cat, cat.movie) if tallies is None else tallies),
             lambda: producers or producer_pool(cat),
-            lambda: materialize_counted(studio_loads(cat)),
         )
-        return cls(length, pool, loads, studio_count > 0)
+        return cls(statistics.length, pool, statistics.loads, statistics.has_studio)
 
 
 def fill_length(movies: DataFrame, length: int | None) -> DataFrame:
@@ -89,9 +122,9 @@ def fill_color(movies: DataFrame) -> DataFrame:
 
 
 def fill_producer(movies: DataFrame, producers: Pool, seed: int) -> DataFrame:
-    """A missing producer becomes a uniformly drawn executive."""
-    drawn = producers.pick(movies.withColumnRenamed("producerno", "_given"), draw(seed, "producer", *MOVIE_KEY))
-    return drawn.withColumn("producerno", F.coalesce("_given", "producerno")).select(movies.columns)
+    """A missing producer becomes a uniformly drawn executive. Only those movies are joined to the pool."""
+    gaps = movies.where(F.isnull("producerno")).drop("producerno")
+    return movies.where(F.isnotnull("producerno")).unionByName(producers.pick(gaps, draw(seed, "producer", *MOVIE_KEY)))
 
 
 def fill_studio(movies: DataFrame, loads: DataFrame, seed: int) -> DataFrame:

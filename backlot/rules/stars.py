@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backlot.functions.draws import draw, random_date, random_int
 from backlot.operators.columns import blanks_to_null
 from backlot.operators.constraints import accepted, check_not_null, check_unique, rejected
-from backlot.operators.joins import lookup
+from backlot.operators.joins import count_by, lookup
 from backlot.operators.later import majority_of_later
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import STAR_COLUMNS
@@ -37,13 +37,18 @@ def gender_coin(seed: int) -> Column:
     return F.get(F.lit(list(GENDERS)), random_int(draw(seed, "gender coin", "name"), 0, 1).cast("int"))
 
 
-def fill_gender(stars: DataFrame, moviestar: DataFrame, seed: int) -> DataFrame:
-    """A missing gender becomes the commonest among the strictly younger stars of ``moviestar``.
+def birth_tallies(stars: DataFrame) -> DataFrame:
+    """``(birthdate, gender, cnt)``: all that the default gender rests on. Those of several sets of stars add up."""
+    return count_by(stars.where(F.isnotnull("birthdate")), ["birthdate", "gender"], "cnt")
+
+
+def fill_gender(stars: DataFrame, births: DataFrame, seed: int) -> DataFrame:
+    """A missing gender becomes the commonest among the strictly younger stars in these `birth_tallies`.
 
     Null counts as a gender and can win. Only if nobody is younger does a coin decide.
     """
     gaps = stars.where(F.isnull("gender"))
-    majorities = majority_of_later(moviestar, "birthdate", "gender", probes=gaps)
+    majorities = majority_of_later(births, "birthdate", "gender", probes=gaps)
     winner = F.min_by(F.struct("gender"), draw(seed, "gender tie", "birthdate", "gender"))
     verdicts = majorities.where(F.col("later_cnt") > 0).groupBy("birthdate").agg(winner.alias("majority"))
     guess = F.when(F.isnull("majority"), gender_coin(seed)).otherwise(F.col("majority.gender"))
@@ -51,9 +56,9 @@ def fill_gender(stars: DataFrame, moviestar: DataFrame, seed: int) -> DataFrame:
     return stars.dropna(subset="gender").unionByName(filled)
 
 
-def fill_stars(stars: DataFrame, moviestar: DataFrame, seed: int, run_time: datetime) -> DataFrame:
+def fill_stars(stars: DataFrame, births: DataFrame, seed: int, run_time: datetime) -> DataFrame:
     """Fill address, birthdate and then gender, which sees the filled birthdate."""
-    return fill_gender(fill_birthdate(fill_address(stars, run_time), seed), moviestar, seed)
+    return fill_gender(fill_birthdate(fill_address(stars, run_time), seed), births, seed)
 
 
 def check_stars(cat: Catalogue, batch: DataFrame) -> DataFrame:
@@ -62,8 +67,13 @@ def check_stars(cat: Catalogue, batch: DataFrame) -> DataFrame:
     return check_unique(rows, cat.moviestar, "name").select("seq", "status", *STAR_COLUMNS)
 
 
-def admit_stars(cat: Catalogue, batch: DataFrame, seed: int, run_time: datetime) -> DataFrame:
-    """The outcome of each submitted star: accepted rows complete, rejected rows as they were sent."""
+def admit_stars(
+    cat: Catalogue, batch: DataFrame, seed: int, run_time: datetime, births: DataFrame | None = None
+) -> DataFrame:
+    """The outcome of each submitted star: accepted rows complete, rejected rows as they were sent.
+
+    With the `birth_tallies` of all stored stars as ``births``, the catalogue needs only those that the batch names.
+    """
     checked = materialize(check_stars(cat, batch))
-    filled = fill_stars(accepted(checked), cat.moviestar, seed, run_time)
+    filled = fill_stars(accepted(checked), birth_tallies(cat.moviestar) if births is None else births, seed, run_time)
     return materialize(filled.unionByName(rejected(checked)))

@@ -7,14 +7,16 @@ from backlot.functions.numbers import WIDE_MONEY
 from backlot.operators.changes import increment_by_key
 from backlot.operators.columns import named, project
 from backlot.operators.joins import keep_known, lookup
+from backlot.operators.keys import KeySet
 from backlot.operators.ranking import last_per_key
+from backlot.operators.sampling import Pool
 from backlot.rules import executives as rules
 from backlot.session import in_parallel
 from backlot.settings import DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.literals import empty_table
 from backlot.sources.schemas import EXEC_COLUMNS
-from backlot.sources.scratch import materialize
+from backlot.sources.scratch import materialize, write_counted
 from backlot.sources.snapshots import Tables, output_folder
 from backlot.streaming.feeds import STORED_FEED, Feed, logged_since
 from backlot.streaming.live_tables import LiveTables
@@ -39,25 +41,30 @@ def stream_exec_updates(
     Returns each updated executive with the number of updates and the ``seq`` of their promotion.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    start = {"movieexec": cat.movieexec, "studio": cat.studio, "applied": empty_table(spark, _APPLIED_UPDATES)}
-    live, wealth, studios, first_holders, actors = in_parallel(
+    start = cat.tables(["movieexec", "studio"])
+    start |= {"role_holders": rules.role_holders(cat), "applied": empty_table(spark, _APPLIED_UPDATES)}
+    live, wealth, studios, (actors, _) = in_parallel(
         spark,
         lambda: LiveTables.start(spark, root, start, keys={"movieexec": ["certno"], "studio": ["name"]}),
         lambda: rules.Wealth.of(cat.movieexec),
-        lambda: rules.studio_pool(cat),
-        lambda: materialize(rules.role_holders(cat)),
-        lambda: materialize(rules.actor_names(cat)),
+        lambda: Pool.of(project(cat.studio, studioname="name", studio_address="address"), "studioname"),
+        lambda: write_counted(rules.actor_names(cat)),
     )
 
     def changes_of(batch: DataFrame) -> Tables:
-        applied = live.read("applied")
-        updates = rules.calls(batch, rules.UPDATE, *EXEC_COLUMNS).join(logged_since(applied, batch), "seq", "left_anti")
-        holders = first_holders.unionByName(applied.where("promoted").select("certno"))
-        stored = rules.old_images(live.read("movieexec"), holders)
-        results = materialize(rules.review_every_update(updates, stored, wealth, actors))
-        presided = rules.install_presidents(cat.studio, rules.draw_posts(results, studios, seed))
-        taken_over = presided.dropna(subset="seq")
-        return {"movieexec": last_per_key(results, "certno"), "studio": taken_over, "applied": results}
+        sent = rules.calls(batch, rules.UPDATE, *EXEC_COLUMNS)
+        updates = sent.join(logged_since(live.read("applied"), batch), "seq", "left_anti")
+        numbers = KeySet.of(sent, "certno")
+        stored = materialize(rules.old_images(live.read("movieexec", numbers), live.read("role_holders", numbers)))
+        names = KeySet.of(stored.select("old_name").union(sent.select("name")), "old_name")
+        results = materialize(rules.review_every_update(updates, stored, wealth, names.found_in(actors)))
+        posts = last_per_key(rules.draw_posts(results, studios, seed), "studioname").dropna(subset="studioname")
+        return {
+            "movieexec": last_per_key(results, "certno"),
+            "studio": project(posts, name="studioname", address="studio_address", presno="certno"),
+            "role_holders": results.where("promoted"),
+            "applied": results,
+        }
 
     live.follow(feed.read(cat, "exec_changes", root), feed, changes_of)
     progress = live.read("applied").groupBy("certno").agg(

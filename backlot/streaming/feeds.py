@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from backlot.session import shuffle_partitions
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.files import exists, list_names, set_modified
 from backlot.sources.schemas import SCHEMAS
@@ -64,11 +65,13 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
 def _land_in_order(rows: DataFrame, folder: str, batches: int) -> None:
     """Write the rows as files that hold ascending ranges of ``seq`` and are dated in the same order.
 
-    Each batch gets as many files as the whole feed has splits, so it is read with the same parallelism.
+    Each batch gets as many files as the whole feed has splits, but no more than there are shuffle partitions, because
+    every file has to be dated by a call of its own.
     """
     spark = rows.sparkSession
     with staged(spark, folder) as staging:
-        rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), "seq").write.parquet(staging)
+        files_per_batch = min(max(rows.rdd.getNumPartitions(), 1), shuffle_partitions(spark))
+        rows.repartitionByRange(batches * files_per_batch, "seq").write.parquet(staging)
         names = _data_files(spark, staging)
         for second, name in enumerate(names, start=int(time.time()) - len(names)):
             set_modified(spark, f"{staging}/{name}", second * 1000)

@@ -5,8 +5,20 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
 from backlot.operators.constraints import accepted
-from backlot.rules.forms import DELETE, EDITABLE, INSERT, UPDATE, form_action, has_malformed_number, review_in_order
-from backlot.rules.movies import IN_COLOR, MovieDefaults, fill_movies, producer_pool
+from backlot.operators.joins import keep_known
+from backlot.operators.keys import KeySet
+from backlot.rules.forms import (
+    DELETE,
+    EDITABLE,
+    INSERT,
+    UPDATE,
+    delete_requests,
+    form_action,
+    has_malformed_number,
+    review_in_order,
+    typed_forms,
+)
+from backlot.rules.movies import IN_COLOR, MovieDefaults, fill_movies, named_producers, producer_pool, studio_tallies
 from backlot.session import in_parallel, with_settings
 from backlot.settings import DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
@@ -15,6 +27,7 @@ from backlot.sources.schemas import MOVIE_KEY
 from backlot.sources.scratch import materialize, write_counted
 from backlot.sources.snapshots import Tables, output_folder
 from backlot.streaming.feeds import STORED_FEED, Feed
+from backlot.streaming.inserts import STUDIO_SUMS
 from backlot.streaming.live_tables import DELETED, LiveTables
 from backlot.views import cast_links
 
@@ -45,6 +58,13 @@ def _final_images(applied: DataFrame, movie: DataFrame) -> DataFrame:
     )
 
 
+def _tally_changes(cat: Catalogue, images: DataFrame) -> DataFrame:
+    """The tallies of the changed movies as they are now, and negated as they were."""
+    before = studio_tallies(cat, keep_known(cat.movie, images, MOVIE_KEY))
+    negated = before.withColumns({name: -F.col(name) for name in before.columns if name != "studioname"})
+    return studio_tallies(cat, images.where(~F.col(DELETED))).unionByName(negated)
+
+
 def stream_movie_forms(
     spark: SparkSession,
     source: Source,
@@ -59,24 +79,29 @@ def stream_movie_forms(
     is present now, how often it was inserted, updated and deleted, and the ``seq`` of its last change.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    start = {"movie": cat.movie, "outcomes": empty_table(spark, _OUTCOMES)}
+    tallies = studio_tallies(cat, cat.movie)
+    start = {"movie": cat.movie, "studio_tallies": tallies, "outcomes": empty_table(spark, _OUTCOMES)}
     live, producers, (credited, _) = in_parallel(
         spark,
-        lambda: LiveTables.start(spark, root, start, keys={"movie": MOVIE_KEY}),
+        lambda: LiveTables.start(spark, root, start, keys={"movie": MOVIE_KEY}, sums=STUDIO_SUMS),
         lambda: producer_pool(cat),
         lambda: write_counted(cast_links(cat).select(MOVIE_KEY).distinct()),
     )
 
     def changes_of(batch: DataFrame) -> Tables:
-        current = cat.replace(movie=live.read("movie"))
-        outcomes, defaults = in_parallel(
+        named_movies = typed_forms(batch, INSERT, UPDATE).unionByName(delete_requests(batch), allowMissingColumns=True)
+        titles, movieexec, defaults = in_parallel(
             spark,
-            lambda: materialize(review_in_order(current, batch, credited)),
-            lambda: MovieDefaults.of(current, producers),
+            lambda: KeySet.of(named_movies, MOVIE_KEY),
+            lambda: named_producers(cat, batch.select("pno")),
+            lambda: MovieDefaults.of(cat, producers, live.read("studio_tallies")),
         )
+        current = cat.replace(movie=materialize(live.read("movie", titles)), movieexec=movieexec)
+        outcomes = materialize(review_in_order(current, batch, titles.found_in(credited)))
         applied, is_insert = accepted(outcomes), F.col("action") == INSERT
         applied = fill_movies(applied.where(is_insert), defaults, seed).unionByName(applied.where(~is_insert))
-        return {"movie": _final_images(applied, current.movie), "outcomes": outcomes}
+        images = materialize(_final_images(applied, current.movie))
+        return {"movie": images, "studio_tallies": _tally_changes(current, images), "outcomes": outcomes}
 
     live.follow(feed.read(cat, "movie_forms", root), feed, changes_of)
     last = F.max(_change_order())

@@ -1,6 +1,10 @@
-"""Inserting stars, movies and casting requests as they arrive. Each batch sees the tables the last one left."""
+"""Inserting stars, movies and casting requests as they arrive. Each batch sees the tables the last one left.
+
+A batch reads only the stored rows that have its keys. The defaults come from tallies to which each batch adds its own.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +12,31 @@ from pyspark.sql import functions as F
 from backlot.operators.columns import named, project
 from backlot.operators.constraints import accepted
 from backlot.operators.joins import count_by, flag_known, keep_unknown
-from backlot.rules.casting import CASTING_TABLES, admit_casting
-from backlot.rules.movies import MovieDefaults, admit_movies, producer_pool, submitted_movies
-from backlot.rules.stars import admit_stars
+from backlot.operators.keys import KeySet
+from backlot.rules.casting import CASTING_TABLES, MovieMaker, StarMaker, busiest_producer, review_casting, youngest_star
+from backlot.rules.movies import (
+    MovieDefaults,
+    MovieStatistics,
+    admit_movies,
+    named_producers,
+    producer_pool,
+    studio_tallies,
+    submitted_movies,
+)
+from backlot.rules.stars import admit_stars, birth_tallies
+from backlot.session import in_parallel
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
+from backlot.sources.scratch import materialize
 from backlot.sources.snapshots import Tables, output_folder
 from backlot.streaming.feeds import STORED_FEED, Feed, logged_since
 from backlot.streaming.live_tables import LiveTables
 from backlot.views import cast_links
 
+BIRTH_SUMS = {"birth_tallies": ["birthdate", "gender"]}
+STUDIO_SUMS = {"studio_tallies": ["studioname"]}
+
 
 def _no_outcomes(rows: DataFrame) -> DataFrame:
     """An empty log for requests with the columns of these rows."""
@@ -39,11 +57,15 @@ def stream_star_inserts(
     Keeps a copy of ``moviestar`` and the ``outcomes`` of all submissions. Batches must follow ``seq`` order.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables.start(spark, root, {"moviestar": cat.moviestar, "outcomes": _no_outcomes(cat.moviestar)})
+    stars = cat.moviestar
+    start = {"moviestar": stars, "birth_tallies": birth_tallies(stars), "outcomes": _no_outcomes(stars)}
+    live = LiveTables.start(spark, root, start, sums=BIRTH_SUMS)
 
     def changes_of(batch: DataFrame) -> Tables:
-        outcomes = admit_stars(cat.replace(moviestar=live.read("moviestar")), batch, seed, run_time)
-        return {"moviestar": accepted(outcomes), "outcomes": outcomes}
+        current = cat.replace(moviestar=live.read("moviestar", KeySet.of(batch, "name")))
+        outcomes = admit_stars(current, batch, seed, run_time, live.read("birth_tallies"))
+        added = accepted(outcomes)
+        return {"moviestar": added, "birth_tallies": birth_tallies(added), "outcomes": outcomes}
 
     live.follow(feed.read(cat, "star_inserts", root), feed, changes_of)
     return accepted(live.read("outcomes")).select("name", "seq", "address", "gender", "birthdate")
@@ -62,13 +84,20 @@ def stream_movie_inserts(
     Keeps a copy of ``movie`` and the ``outcomes`` of all submissions. Batches must follow ``seq`` order.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables.start(spark, root, {"movie": cat.movie, "outcomes": _no_outcomes(cat.movie)})
-    producers = producer_pool(cat)
+    start = {"movie": cat.movie, "studio_tallies": studio_tallies(cat, cat.movie), "outcomes": _no_outcomes(cat.movie)}
+    live, producers = LiveTables.start(spark, root, start, sums=STUDIO_SUMS), producer_pool(cat)
 
     def changes_of(batch: DataFrame) -> Tables:
-        current = cat.replace(movie=live.read("movie"))
-        outcomes = admit_movies(current, submitted_movies(current, batch), MovieDefaults.of(current, producers), seed)
-        return {"movie": accepted(outcomes), "outcomes": outcomes}
+        movie, movieexec, defaults = in_parallel(
+            spark,
+            lambda: live.read("movie", KeySet.of(batch, MOVIE_KEY)),
+            lambda: named_producers(cat, batch.select("producerno")),
+            lambda: MovieDefaults.of(cat, producers, live.read("studio_tallies")),
+        )
+        current = cat.replace(movie=movie, movieexec=movieexec)
+        outcomes = admit_movies(current, submitted_movies(current, batch), defaults, seed)
+        added = accepted(outcomes)
+        return {"movie": added, "studio_tallies": studio_tallies(cat, added), "outcomes": outcomes}
 
     live.follow(feed.read(cat, "movie_inserts", root), feed, changes_of)
     return accepted(live.read("outcomes")).select(*MOVIE_KEY, "seq", "length", "incolor", "studioname", "producerno")
@@ -90,13 +119,32 @@ def stream_starplays(
     added, its cast size now, and how many of the added stars are new.
     """
     cat, root = Catalogue.open(spark, source), output_folder(spark, output_dir)
-    live = LiveTables.start(spark, root, cat.tables(CASTING_TABLES) | {"outcomes": _no_outcomes(cast_links(cat))})
+
+    def with_tallies(tables: Tables, outcomes: DataFrame) -> Tables:
+        return {
+            **tables,
+            "studio_tallies": studio_tallies(cat, tables["movie"]),
+            "birth_tallies": birth_tallies(tables["moviestar"]),
+            "youngest_stars": youngest_star(tables["moviestar"], seed),
+            "outcomes": outcomes,
+        }
+
+    start = with_tallies(cat.tables(CASTING_TABLES), _no_outcomes(cast_links(cat)))
+    live = LiveTables.start(spark, root, start, sums=BIRTH_SUMS | STUDIO_SUMS)
+    # The busiest producer gets every new movie and so stays the busiest.
+    producer = busiest_producer(cat, seed).first()
 
     def changes_of(batch: DataFrame) -> Tables:
-        unseen = keep_unknown(batch, logged_since(live.read("outcomes"), batch), "seq")
-        current = cat.replace(**{name: live.read(name) for name in CASTING_TABLES})
-        casting = admit_casting(current, unseen, seed, run_time)
-        return {**casting.additions(), "outcomes": casting.outcomes}
+        unseen = materialize(keep_unknown(batch, logged_since(live.read("outcomes"), batch), "seq"))
+        titles, names, statistics = in_parallel(
+            spark,
+            *[partial(KeySet.of, unseen, key) for key in (MOVIE_KEY, "name")],
+            lambda: MovieStatistics.of(live.read("studio_tallies")),
+        )
+        current = cat.replace(movie=live.read("movie", titles), moviestar=live.read("moviestar", names))
+        stars = StarMaker(youngest_star(live.read("youngest_stars"), seed), live.read("birth_tallies"), seed, run_time)
+        casting = review_casting(current, unseen, MovieMaker(statistics, producer, seed), stars)
+        return with_tallies(casting.additions(), casting.outcomes)
 
     live.follow(feed.read(cat, "starplays_inserts", root), feed, changes_of)
     added = flag_known(accepted(live.read("outcomes")), cat.moviestar, "name", "was_star")

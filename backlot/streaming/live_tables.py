@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from backlot.operators.changes import delete_by_key
+from backlot.operators.keys import KeySet
 from backlot.operators.ranking import last_per_key
-from backlot.sources.files import table_path
-from backlot.sources.literals import literal_table
-from backlot.sources.snapshots import Snapshot, Tables, latest_version_number, publish, publish_once, version_folder
+from backlot.sources.files import exists, table_path
+from backlot.sources.literals import empty_table, literal_table
+from backlot.sources.snapshots import Snapshot, Tables, publish, publish_once, version_folder
 from backlot.streaming.feeds import Feed
 
 Keys = Mapping[str, Sequence[str]]
@@ -24,41 +26,67 @@ _LAYOUT = "layout"
 COMPACT_EVERY = 16
 
 
+def versions_holding(batches: int) -> list[int]:
+    """The versions that together hold the changes of the first so many micro-batches, latest first."""
+    versions, span = [], 1
+    while batches:
+        while batches % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        versions.append(batches + 1)
+        batches -= span
+    return versions
+
+
 class LiveTables:
     """A set of tables that change together, exactly once per micro-batch.
 
     Version 1 is a copy of the starting tables, and micro-batch ``n`` publishes version ``n + 2``. A batch that Spark
     delivers again after a failure finds its version published and is skipped. A version holds only what changed:
-    new rows for a table without ``keys``, and for one with keys the new images of rows, flagged `DELETED` if they
-    are gone. Every `COMPACT_EVERY` versions the keyed tables are written whole, so reading them stays cheap.
+
+    - for a table with ``keys``, the new images of rows, flagged `DELETED` if they are gone;
+    - for a table of ``sums``, what to add under each key to all its other columns;
+    - for any other table, new rows.
+
+    Every `COMPACT_EVERY`-th batch merges that many batches' changes into its own, every 256th that many, and so on. So
+    a read lists at most 15 folders per power of 16, under a hundred in ten million batches, and the starting tables
+    are never written again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType], keys: Keys):
-        self.spark, self.root, self.keys = spark, root, keys
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType], keys: Keys, sums: Keys):
+        self.spark, self.root, self.keys, self.sums = spark, root, keys, sums
         self._folder, self._schemas = f"{root}/tables", schemas
-        self._version = latest_version_number(spark, self._folder)
+        # Versions have no gaps, so the latest is found without listing them all.
+        self._version = bisect_left(range(1, 1 << 32), True, key=self._is_unpublished)
 
     @classmethod
-    def start(cls, spark: SparkSession, root: str, tables: Tables, keys: Keys | None = None) -> LiveTables:
+    def start(
+        cls, spark: SparkSession, root: str, tables: Tables, keys: Keys | None = None, sums: Keys | None = None
+    ) -> LiveTables:
         """Copy the starting tables to a stream's folder, or take up those that an earlier run left there."""
-        layout = [{"name": name, "keys": (keys or {}).get(name)} for name in tables]
-        first = {**tables, _LAYOUT: literal_table(spark, layout, "name string, keys array<string>")}
+        keys, sums = keys or {}, sums or {}
+        layout = [{"name": name, "keys": keys.get(name), "sums": sums.get(name)} for name in tables]
+        first = {**tables, _LAYOUT: literal_table(spark, layout, "name string, keys array<string>, sums array<string>")}
         publish_once(spark, lambda: first, version_folder(f"{root}/tables", 1))
-        return cls(spark, root, {name: rows.schema for name, rows in tables.items()}, keys or {})
+        return cls(spark, root, {name: rows.schema for name, rows in tables.items()}, keys, sums)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> LiveTables:
         """The tables in a streaming job's ``output_dir``, all as of its last finished micro-batch."""
         first = Snapshot(spark, version_folder(f"{root}/tables", 1))
-        layout = dict(first.read(_LAYOUT).collect())
-        schemas = {name: first.read(name).schema for name in layout}
-        return cls(spark, root, schemas, {name: keys for name, keys in layout.items() if keys})
-
-    def read(self, name: str) -> DataFrame:
-        """A table as of the last finished micro-batch."""
+        layout = first.read(_LAYOUT).collect()
+        keys, sums = ({table.name: table[kind] for table in layout if table[kind]} for kind in ("keys", "sums"))
+        return cls(spark, root, {table.name: first.read(table.name).schema for table in layout}, keys, sums)
+
+    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """A table as of the last finished micro-batch, or ``only`` its rows with certain keys."""
+        start = self._scan(name, [1], self._schemas[name])
+        changes = self._changes(name, versions_holding(self._version - 1))
+        if only is not None:
+            start, changes = only.found_in(start), only.found_in(changes)
         if name not in self.keys:
-            return self._scan(name, range(1, self._version + 1), self._schemas[name])
-        return self._merge(name, self._stored_changes(name))
+            return self._merged(name, start.unionByName(changes))
+        current = self._merged(name, changes).where(~F.col(DELETED))
+        return delete_by_key(start, changes, self.keys[name]).unionByName(current.select(start.columns))
 
     def follow(
         self, stream: DataFrame, feed: Feed, changes_of: Callable[[DataFrame], Tables], mode: str = "append"
@@ -78,32 +106,28 @@ class LiveTables:
 
         feed.run(stream.writeStream.outputMode(mode).foreachBatch(commit), self.root)
 
-    def _last_whole_version(self) -> int:
-        return self._version - (self._version - 1) % COMPACT_EVERY
+    def _is_unpublished(self, version: int) -> bool:
+        return not exists(self.spark, version_folder(self._folder, version))
 
     def _scan(self, name: str, versions: Sequence[int], schema: StructType) -> DataFrame:
         paths = [table_path(version_folder(self._folder, version), name) for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema).limit(0)
 
-    def _stored_changes(self, name: str) -> DataFrame | None:
-        versions = range(self._last_whole_version() + 1, self._version + 1)
-        marks = [StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())]
-        return self._scan(name, versions, StructType([*self._schemas[name], *marks])) if versions else None
+    def _changes(self, name: str, versions: Sequence[int]) -> DataFrame:
+        marks = [StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())] if name in self.keys else []
+        return self._scan(name, versions, StructType([*self._schemas[name], *marks]))
 
-    def _merge(self, name: str, changes: DataFrame | None) -> DataFrame:
-        whole = self._scan(name, [self._last_whole_version()], self._schemas[name])
-        if changes is None:
-            return whole
-        current = last_per_key(changes, self.keys[name], _VERSION).where(~F.col(DELETED))
-        return delete_by_key(whole, changes, self.keys[name]).unionByName(current.select(whole.columns))
+    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in self.sums:
+            totals = [F.sum(column).alias(column) for column in rows.columns if column not in self.sums[name]]
+            return rows.groupBy(*self.sums[name]).agg(*totals)
+        return last_per_key(rows, self.keys[name], _VERSION) if name in self.keys else rows
 
     def _to_store(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schemas[name]]
-        if name not in self.keys:
-            return rows.select(columns)
-        is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = rows.select(*columns, is_deleted.alias(DELETED), F.lit(version).cast("long").alias(_VERSION))
-        if version - self._last_whole_version() < COMPACT_EVERY:
-            return changes
-        earlier = self._stored_changes(name)
-        return self._merge(name, changes if earlier is None else earlier.unionByName(changes))
+        if name in self.keys:
+            is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+            columns += [is_deleted.alias(DELETED), F.lit(version).cast("long").alias(_VERSION)]
+        changes = rows.select(columns)
+        absorbed = sorted({*versions_holding(version - 2)} - {*versions_holding(version - 1)})
+        return self._merged(name, changes.unionByName(self._changes(name, absorbed))) if absorbed else changes

@@ -10,17 +10,32 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from backlot import Catalogue
 from backlot.equivalents import equivalent_sql
+from backlot.rules.movies import studio_tallies
+from backlot.sources.schemas import CATALOGUE_TABLES
 from backlot.streaming import Feed, live_tables
 from backlot.streaming.alerts import stream_new_movie_casting, stream_search_alerts
 from backlot.streaming.executives import stream_exec_networth, stream_exec_updates
 from backlot.streaming.forms import stream_form_activity, stream_movie_forms
 from backlot.streaming.inserts import stream_movie_inserts, stream_star_inserts, stream_starplays
-from backlot.streaming.live_tables import LiveTables
+from backlot.streaming.live_tables import LiveTables, versions_holding
 from tests.row_by_row import Model, feed, movie_key, ticked_keys
 from tests.support import bag_of, by_seq, changed, differences, records_of, rows_of, run_sql, stored, write_rows
 
 
+@pytest.fixture(autouse=True)
+def no_whole_tables_in_a_batch(spark, monkeypatch):
+    """Fail a stream that reads a catalogue table without restricting it to the keys of its batch."""
+    read = LiveTables.read
+
+    def checked_read(live, name, only=None):
+        assert only is not None or name not in CATALOGUE_TABLES or not spark.streams.active
+        return read(live, name, only)
+
+    monkeypatch.setattr(LiveTables, "read", checked_read)
+
+
 def thirds(rows):
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
@@ -41,8 +56,8 @@ def appended(folder, table):
     return [row for version in sorted((folder / "tables").glob("v*")) for row in stored(version, table)]
 
 
-def stop_after_next_publication(monkeypatch):
-    """Make a run fail between publishing a batch's tables and Spark recording the batch as done."""
+def stop_and_resume(monkeypatch, run):
+    """Make a run fail between publishing a batch's tables and Spark recording the batch as done; then run again."""
     publish = live_tables.publish
 
     def publish_and_stop(*arguments):
@@ -51,6 +66,9 @@ def stop_after_next_publication(monkeypatch):
         raise OSError("stopped by the test")
 
     monkeypatch.setattr(live_tables, "publish", publish_and_stop)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run()
+    return run()
 
 
 @pytest.mark.parametrize(
@@ -68,10 +86,7 @@ def test_shuffled_input_and_a_stop_change_nothing(spark, awkward, tmp_path, monk
         random.Random(8).shuffle(rows)
         for number, part in enumerate(thirds(rows)):
             land(tmp_path, name, number, part)
-    stop_after_next_publication(monkeypatch)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, awkward, tmp_path, feed=landed(tmp_path))
-    resumed = job(spark, awkward, tmp_path, feed=landed(tmp_path))
+    resumed = stop_and_resume(monkeypatch, lambda: job(spark, awkward, tmp_path, feed=landed(tmp_path)))
     assert differences(resumed, run_sql(awkward, equivalent_sql(job))) == ""
 
     if job is stream_starplays:
@@ -116,11 +131,13 @@ def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, awkward,
         (stream_movie_inserts, "movie_inserts", "movie", Model.insert_movies, "movies"),
     ],
 )
-def test_each_batch_of_inserts_sees_the_ones_before(spark, awkward, tmp_path, job, name, table, check, contents):
+def test_each_batch_of_inserts_sees_the_ones_before(
+    spark, awkward, tmp_path, monkeypatch, job, name, table, check, contents
+):
     batches = thirds(feed(awkward, name))
     for number, batch in enumerate(thirds(sorted(stored(awkward, name), key=lambda row: row["seq"]))):
         land(tmp_path, name, number, batch)
-    result = by_seq(job(spark, awkward, tmp_path, feed=landed(tmp_path)))
+    result = by_seq(stop_and_resume(monkeypatch, lambda: job(spark, awkward, tmp_path, feed=landed(tmp_path))))
 
     model, outcomes = Model(awkward), by_seq(appended(tmp_path, "outcomes"))
     for batch in batches:
@@ -130,7 +147,7 @@ def test_each_batch_of_inserts_sees_the_ones_before(spark, awkward, tmp_path, jo
     assert {seq: row | {"status": "OK"} for seq, row in result.items()} == accepted
 
 
-def test_every_update_sees_the_previous_result(spark, awkward, tmp_path):
+def test_every_update_sees_the_previous_result(spark, awkward, tmp_path, monkeypatch):
     model, counts, promotions = Model(awkward), Counter(), {}
     holders, wealth = model.role_holders(), model.wealth()
     for change in feed(awkward, "exec_changes"):
@@ -143,7 +160,7 @@ def test_every_update_sees_the_previous_result(spark, awkward, tmp_path):
     batches = thirds(sorted(stored(awkward, "exec_changes"), key=lambda row: row["seq"]))
     for number, batch in enumerate([batches[0], batches[1], batches[2] + batches[0]]):
         land(tmp_path, "exec_changes", number, batch)
-    result = stream_exec_updates(spark, awkward, tmp_path, feed=landed(tmp_path))
+    result = stop_and_resume(monkeypatch, lambda: stream_exec_updates(spark, awkward, tmp_path, feed=landed(tmp_path)))
     assert bag_of(result) == Counter((*model.execs[key].values(), counts[key], promotions.get(key)) for key in counts)
 
     live = LiveTables.open(spark, str(tmp_path))
@@ -165,8 +182,38 @@ def test_forms_apply_in_the_order_sent_across_a_compaction(spark, awkward, tmp_p
         expected[*key, key in model.movies, counts["insert"], counts["update"], counts["delete"], log[-1][1]] = 1
 
     monkeypatch.setattr(live_tables, "COMPACT_EVERY", 2)
-    assert bag_of(stream_movie_forms(spark, awkward, tmp_path)) == expected
+    assert bag_of(stop_and_resume(monkeypatch, lambda: stream_movie_forms(spark, awkward, tmp_path))) == expected
     assert len(list((tmp_path / "tables").glob("v*"))) == 4
     live = LiveTables.open(spark, str(tmp_path))
     model.check_edited_movies(records_of(live.read("movie")))
+    recounted = studio_tallies(Catalogue(spark, awkward), live.read("movie")).groupBy("studioname").sum()
+    assert bag_of(live.read("studio_tallies").where("load != 0")) == bag_of(recounted)
     assert bag_of(stream_movie_forms(spark, awkward, tmp_path)) == expected
+
+
+def test_the_defaults_of_a_form_see_the_deletes_and_updates_of_earlier_batches(spark, tiny, tmp_path):
+    edits = [
+        (1, None, "갱신", "Star to star", "1990", "400", None, "Idle", ["100%_test|2000", "바다|2005"]),
+        (2, None, "삽입", "Short", "2020", "10", 1, "Alpha", None),
+    ]
+    bare_inserts = [(seq, None, "삽입", "New", str(seq), None, None, None, None) for seq in range(3, 8)]
+    land(tmp_path, "movie_forms", 0, edits)
+    land(tmp_path, "movie_forms", 1, bare_inserts)
+    stream_movie_forms(spark, tiny, tmp_path, feed=landed(tmp_path))
+
+    model, landing = Model(tiny), tmp_path / "landing" / "movie_forms"
+    update, insert = feed(landing, "0")
+    assert all(map(model.delete, ticked_keys(update))) and model.update(update) and model.insert(insert)
+    assert (model.average_length(), model.loads()) == (155, {"Alpha": 3, "Idle": 1})
+    movies = records_of(LiveTables.open(spark, str(tmp_path)).read("movie"))
+    model.adopt_form_defaults([model.insert(form) for form in feed(landing, "1")], movies, length=155)
+    model.check_edited_movies(movies)
+
+
+def test_a_read_finds_every_batch_once_in_few_versions():
+    held = {}
+    for batch in range(1, 600):
+        absorbed = {*versions_holding(batch - 1)} - {*versions_holding(batch)}
+        held[batch + 1] = [batch, *[each for version in absorbed for each in held[version]]]
+        assert sorted(each for version in versions_holding(batch) for each in held[version]) == [*range(1, batch + 1)]
+    assert len(versions_holding(16**6 - 1)) == 90
