@@ -4,12 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from backlot import build_session
 from backlot.operators import windows
 from backlot.rules import sequential
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, write_catalogue
+from tests.support import plan_of, sample_folder, write_catalogue
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,23 @@ def small_slices(monkeypatch):
     monkeypatch.setattr(sequential, "SHORTEST_STRETCH", 1)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plan of every checkpoint and write from now on, which the plan of a job's result does not show."""
+    recorded, frame = [], type(spark.range(0))
+
+    def recording(method, rows_of):
+        def record(self, *arguments, **options):
+            recorded.append(plan_of(rows_of(self)))
+            return method(self, *arguments, **options)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return recorded
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest sample catalogue."""

@@ -5,7 +5,7 @@ import pytest
 from backlot.equivalents import equivalent_sql
 from backlot.jobs import all_jobs
 from backlot.operators import nesting
-from tests.support import differences, run_sql, write_catalogue
+from tests.support import differences, plan_of, run_sql, write_catalogue
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 REPORTS = [name for name, job in JOBS.items() if ".reports." in job.__module__ or ".search." in job.__module__]
@@ -20,9 +20,8 @@ def compare(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_values(spark, awkward, name, capsys):
-    compare(spark, name, awkward).explain()
-    plan = capsys.readouterr().out
+def test_on_awkward_values(spark, awkward, name, plans):
+    plan = plan_of(compare(spark, name, awkward)) + "".join(plans)
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if step in plan]
 
 
@@ -31,9 +30,9 @@ def test_on_the_sample_catalogue(spark, sample, name):
     compare(spark, name, sample)
 
 
-@pytest.mark.parametrize("name", ["cast_lists", "build_movie_info"])
-def test_a_long_cast_gathered_in_parts_is_the_same(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(nesting, "LONGEST_LIST", 6)
+@pytest.mark.parametrize("name", ["cast_lists", "build_movie_info", "catalogues_after_inserts"])
+def test_a_long_list_gathered_in_parts_is_the_same(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(nesting, "PART_ELEMENTS", 6)
     compare(spark, name, awkward)
 
 
