@@ -12,8 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backlot.llm.expressions import excerpts, let, or_empty
+from backlot.llm.expressions import excerpts, or_empty
 from backlot.operators.columns import named, project
+from backlot.operators.joins import count_by, keep_known, keep_unknown
+from backlot.operators.nesting import sorted_list
+from backlot.operators.windows import OrderedGroups, nulls_last, position
+from backlot.sources.scratch import write_counted
+
+SAMPLE_TURNS = 1000
 
 PART_FIELDS = {
     "type": "string",
@@ -26,6 +32,8 @@ PART_FIELDS = {
 }
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
+_SAMPLE = ["conv_id", "sample", "is_whole"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -122,16 +130,30 @@ def content_part(kind: str, **fields: Column) -> Column:
     return F.struct(*[given.get(name, F.lit(None)).cast(held).alias(name) for name, held in PART_FIELDS.items()])
 
 
-def _flattened_parts(turns: DataFrame, parts: Column, visitor: PartVisitor) -> DataFrame:
-    """One row per part with its ``place``, its ``piece`` of text between its markers, and the piece's position."""
-    template = visitor.template
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
+def _samples(turns: DataFrame, parts: Column, sample_turns: int) -> DataFrame:
+    """The turns with the number of their ``sample``. Only longer conversations are sorted for it, in slices."""
     filled = F.when(F.size(parts) > 0, parts).otherwise(F.array(content_part("text")))
-    numbered = project(turns, "conv_id", "turn", role=or_empty("role"), parts=filled)
-    numbered = numbered.withColumns({"turn": F.row_number().over(in_order) - 1, "last": F.size("parts") - 1})
-    exploded = numbered.select("conv_id", "turn", "role", "last", F.posexplode("parts").alias("index", "part"))
+    turns = project(turns, "conv_id", "turn", key=F.struct("conv_id"), role=or_empty("role"), parts=filled)
+    long, long_count = write_counted(count_by(turns, "key", "turns").where(F.col("turns") > sample_turns))
+    whole = turns.withColumns({"sample": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    if not long_count:
+        return whole
+    numbered = OrderedGroups.of(keep_known(turns, long, "key"), "conv_id", _turn_order()).add(sample=position()).rows
+    cut = numbered.withColumns({"sample": F.expr(f"(sample - 1) div {sample_turns}"), "is_whole": F.lit(False)})
+    return keep_unknown(whole, long, "key").unionByName(cut)
+
+
+def _turn_order() -> list[Column | str]:
+    return [*nulls_last("turn"), "role", "parts"]
+
+
+def _flattened_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """One row per part with its ``piece`` of text between its markers, and the piece's position in its sample."""
+    template, sample = visitor.template, Window.partitionBy(_SAMPLE)
+    turns = turns.withColumns({"turn": F.row_number().over(sample.orderBy(_turn_order())), "last": F.size("parts") - 1})
+    exploded = turns.select(*_SAMPLE, "turn", "role", "last", F.posexplode("parts").alias("index", "part"))
 
-    so_far = Window.partitionBy("conv_id").orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = sample.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
     exploded = exploded.withColumn("number", F.count_if(F.col("part.type").isin(*ATTACHMENT_TYPES)).over(so_far))
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     flattened = exploded.withColumns(
@@ -147,9 +169,15 @@ def _flattened_parts(turns: DataFrame, parts: Column, visitor: PartVisitor) -> D
 
 
 def format_conversations(
-    turns: DataFrame, parts: Column | None = None, visitor: PartVisitor = PartVisitor()
+    turns: DataFrame,
+    parts: Column | None = None,
+    visitor: PartVisitor = PartVisitor(),
+    sample_turns: int = SAMPLE_TURNS,
 ) -> DataFrame:
-    """One row per conversation of ``(conv_id, turn, role)``: ``formatted`` text, ``loss_spans`` and ``attachments``.
+    """The turns ``(conv_id, turn, role)`` as samples with ``formatted`` text, ``loss_spans`` and ``attachments``.
+
+    A conversation is one row, its ``sample`` 0, which ``is_whole``. One of more than ``sample_turns`` turns, which no
+    model could read at once, goes on in further samples that separate tasks make. No turn or text is ever cut.
 
     ``parts`` is each turn's array of `content_part`; by default its ``text`` is its only part. The parts of a turn
     stand on separate lines. ``loss_spans`` are the ``(start, end)``, in code points, of the text parts in turns of the
@@ -158,7 +186,7 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls last, then by role and content. Every row is a turn, also a repeated one.
     A null role or text is empty, a turn without parts has an empty text, and the rows with a null ``conv_id`` are one
-    conversation. Other columns are ignored. A conversation is one value, so it must stay below Spark's 2 GB.
+    conversation. Other columns are ignored, and an empty table gives no samples.
     """
 
     def listed(condition: Column, *fields: Column | str) -> Column:
@@ -173,7 +201,7 @@ def format_conversations(
         attachments=listed(~is_text, "number", "part.type", "part.uri", "start", "end", "tokens"),
         attachment_tokens=F.coalesce(F.sum("tokens"), F.lit(0)),
     )
-    return _flattened_parts(turns, parts, visitor).groupBy("conv_id").agg(*summary)
+    return _flattened_parts(_samples(turns, parts, sample_turns), visitor).groupBy(_SAMPLE).agg(*summary)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -187,23 +215,36 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     return F.transform(F.filter(F.split(formatted, re.escape(template.turn_end)), lambda turn: turn != ""), parse)
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(samples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Checksums read back from the result of `format_conversations`, to hold against the turns that went in.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask.
+    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be put together from parts, so what
+    is read back from the samples of one conversation is joined into one value, which must stay below Spark's 2 GB.
     """
 
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def summary(text: Column, size: Column) -> Column:
-        return F.struct(size.cast("long").alias("size"), F.sha2(text, 256).alias("sha256"))
-
     text = F.col("formatted")
-    turns = let(parse_turns(text, template), lambda all_: summary(F.concat_ws("", F.transform(all_, lines)), F.size(all_)))
-    masked = F.concat_ws("", F.transform(excerpts(text, F.col("loss_spans")), lambda each: template.unescape(each)))
-    loss = let(masked, lambda bound: summary(bound, F.length(bound)))
-    read = project(formatted, "conv_id", turns=turns, loss=loss, formatted_chars=F.length(text).cast("long"))
-    digests = named(n_turns="turns.size", turns_sha256="turns.sha256", loss_chars="loss.size", loss_sha256="loss.sha256")
-    return read.select("conv_id", *digests, "formatted_chars")
+    read = project(
+        samples.withColumn("turns", parse_turns(text, template)),
+        *_SAMPLE,
+        n_turns=F.size("turns").cast("long"),
+        formatted_chars=F.length(text).cast("long"),
+        lines=F.array_join(F.transform("turns", lines), ""),
+        loss=F.array_join(F.transform(excerpts(text, F.col("loss_spans")), template.unescape), ""),
+    )
+    joined = read.where("NOT is_whole").groupBy("conv_id").agg(
+        *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
+        *[F.array_join(sorted_list(F.col(name), ["sample"]), "").alias(name) for name in ("lines", "loss")],
+    )
+    return project(
+        read.where("is_whole").select(joined.columns).union(joined),
+        "conv_id",
+        "n_turns",
+        turns_sha256=F.sha2("lines", 256),
+        loss_chars=F.length("loss").cast("long"),
+        loss_sha256=F.sha2("loss", 256),
+        formatted_chars="formatted_chars",
+    )

@@ -1,6 +1,7 @@
 """Formatted conversations can be read back exactly. All turns here are made up for the test."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -14,6 +15,10 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>>"
 
 
+def checksum(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def test_escaping_removes_every_control_string_and_is_reversible(spark):
     template, chance = ChatTemplate(), random.Random(0)
     bits = ["<", "|", "\\", "/", "s>", "[", "INST]", "<|end|>", "</s>", "$1", "\n", "😀"]
@@ -36,15 +41,16 @@ def test_turns_and_loss_are_read_back_from_odd_conversations(spark):
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     given = frame(spark, TURNS, rows[::-1]).withColumns({name: F.lit("mine") for name in ("parts", "start", "piece")})
     formatted = format_conversations(given)
-    read = dict(rows_of(formatted.select("conv_id", parse_turns(F.col("formatted")))))
+    samples = rows_of(formatted.orderBy("sample").select("conv_id", parse_turns(F.col("formatted"))))
+    assert Counter(conv_id for conv_id, _ in samples) == {1: 1, 2: 1, 3: 1, 4: 20, None: 1}
     digests = {conv_id: rest for conv_id, *rest, _ in rows_of(digest_conversations(formatted))}
     for conv_id, turns in conversations.items():
         expected = tuple((role or "", text or "") for _, role, text in turns)
         lines = "".join(f"{role}\n{text}\n" for role, text in expected)
         loss = "".join(text for role, text in expected if role == "assistant")
-        assert read[conv_id] == expected
-        assert digests[conv_id] == [len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()]
-    assert plan_of(format_conversations(given)).count("Exchange") == 1
+        assert sum((read for sample_of, read in samples if sample_of == conv_id), ()) == expected
+        assert digests[conv_id] == [len(turns), checksum(lines), len(loss), checksum(loss)]
+    assert plan_of(format_conversations(given.where("conv_id < 4"))).count("Exchange") == 1
 
 
 def test_attachments_become_numbered_placeholders_outside_the_loss(spark):
@@ -53,7 +59,12 @@ def test_attachments_become_numbered_placeholders_outside_the_loss(spark):
         {"type": "image", "uri": "a.png", "width": 1024, "height": 513},
         {"type": "audio", "uri": "b.wav", "seconds": 2.5},
     ]
-    answer = [{"type": "text", "text": "<"}, {"text": "s>"}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "image"}]
+    answer = [
+        {"type": "text", "text": "<"},
+        {"text": "s>"},
+        {"type": "document", "uri": "c.pdf", "pages": 2},
+        {"type": "image"},
+    ]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None), (1, 3, "user", [None])]
     given = frame(spark, f"conv_id bigint, turn int, role string, content {PARTS}", rows)
     (result,) = records_of(format_conversations(given, F.col("content")))
