@@ -40,11 +40,11 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser, with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="backlot", description="Run a job over a film catalogue.")
+def build_parser(jobs: Mapping[str, Job] | None = None, program: str = "backlot") -> argparse.ArgumentParser:
+    """The parser, with one subcommand per job; by default those of the film catalogue."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted({**all_jobs(), "import_table": import_table}.items()):
+    for name, job in sorted((jobs or {**all_jobs(), "import_table": import_table}).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job named on the command line."""
-    given = vars(build_parser().parse_args(arguments))
+    given = vars((parser or build_parser()).parse_args(arguments))
     job = given["job"]
     if "landing_dir" in given:
         given["feed"] = Feed(**{field.name: given[field.name] for field in fields(Feed)})
@@ -71,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     options = {parameter.name: given[parameter.name] for parameter in _parameters(job) if parameter.name in given}
-    source = given["source"] if job is import_table else Catalogue(spark, given["source"], strict=True)
+    reads_catalogue = list(inspect.signature(job).parameters.values())[1].annotation is not str
+    source = Catalogue(spark, given["source"], strict=True) if reads_catalogue else given["source"]
     result = job(spark, source, **options)
     if given["save"]:
         publish(spark, {job.__name__: result}, given["save"])
