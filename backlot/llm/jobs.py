@@ -98,3 +98,17 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """The license notices in each document, and the license and terms of the best match."""
     return scan_licenses(read_table(spark, source, "documents"))
+
+
+JOBS = (
+    simhash_duplicates,
+    packed_pieces,
+    mixed_documents,
+    embedding_duplicates,
+    formatted_conversations,
+    document_quality,
+    document_shards,
+    personal_data,
+    url_verdicts,
+    document_licenses,
+)

@@ -151,10 +151,11 @@ def scan_licenses(
     ``matches`` are the ``(license, terms, coverage, start, end)`` of every notice found, best first, and the other
     columns repeat the best. ``coverage`` is the share of the template's words that align, at least ``min_coverage``;
     case, punctuation and line breaks do not count. Positions are code points from 0, the end excluded. Where several
-    templates fit one passage, that with the most words aligned less those missing and inserted takes it.
+    templates fit one passage, that with the most words aligned less those missing and inserted takes it, the one
+    listed first if they tie. A text is scanned whole however long it is.
 
     A text that is null or holds no notice has no matches and a null license. Repeated rows are all returned, and a null
-    ``doc_id`` is passed on. Other columns are ignored.
+    ``doc_id`` is passed on. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

@@ -8,7 +8,7 @@ the order varies from character to character.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlot.operators.columns import project
+from backlot.operators.columns import named, project
 from backlot.operators.joins import lookup
 from backlot.sources.scratch import write_counted
 
@@ -34,10 +34,13 @@ def _context() -> Column:
     return F.left("suffix", F.length("suffix") - 1)
 
 
+def _class_counts() -> list[Column]:
+    return named(accepted=F.count_if(~F.col("is_rejected")), rejected=F.count_if("is_rejected"))
+
+
 def count_grams(examples: DataFrame, order: int) -> DataFrame:
-    """Fit both models to all of ``(text, is_rejected)``: how often each ``suffix`` ends at a character of each class."""
-    grams = project(examples, "is_rejected", gram=_grams(order)).groupBy("gram")
-    longest = grams.agg(F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if("is_rejected").alias("rejected"))
+    """Fit both models to all of ``(text, is_rejected)``: how often each ``suffix`` occurs in each class."""
+    longest = project(examples, "is_rejected", gram=_grams(order)).groupBy("gram").agg(*_class_counts())
     suffixes = longest.withColumn("suffix", _suffixes(order)).groupBy("suffix")
     return write_counted(suffixes.agg(*[F.sum(name).alias(name) for name in CLASSES]))[0]
 
@@ -61,7 +64,8 @@ def _log_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
     levels = lookup(lookup(levels, counts, "suffix"), contexts, "context")
     shortest_first = F.sort_array(F.collect_list(F.struct(F.length("suffix"), *CLASSES, *contexts.columns[1:])))
     gathered = levels.groupBy("gram").agg(shortest_first.alias("levels"))
-    return write_counted(project(gathered, "gram", log_ratio=F.log(probability("rejected") / probability("accepted"))))[0]
+    log_ratio = F.log(probability("rejected") / probability("accepted"))
+    return write_counted(project(gathered, "gram", log_ratio=log_ratio))[0]
 
 
 def score_texts(texts: DataFrame, counts: DataFrame, order: int) -> DataFrame:
@@ -82,8 +86,7 @@ def calibrate(held_out: DataFrame, false_rejection_cost: float) -> float | None:
     as much as wrongly accepting. Of equally good thresholds the highest is taken. Only a histogram of the scores in
     steps of 0.01 is collected, and a score is at most a few hundred.
     """
-    counts = [F.count_if(~F.col("is_rejected")), F.count_if("is_rejected")]
-    histogram = sorted(held_out.groupBy(F.floor(F.col("score") * 100)).agg(*counts).collect(), reverse=True)
+    histogram = sorted(held_out.groupBy(F.floor(F.col("score") * 100)).agg(*_class_counts()).collect(), reverse=True)
     all_accepted, all_rejected = (sum(row[index] for row in histogram) for index in (1, 2))
     if not all_accepted or not all_rejected:
         return None

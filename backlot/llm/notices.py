@@ -45,7 +45,10 @@ _NAMES = {
     ),
     "CC-BY-NC-ND-4.0": (
         "non_commercial",
-        ["{CC BY-NC-ND 4.0}", "a {Creative Commons} Attribution-{NonCommercial-NoDerivatives 4.0} International License"],
+        [
+            "{CC BY-NC-ND 4.0}",
+            "a {Creative Commons} Attribution-{NonCommercial-NoDerivatives 4.0} International License",
+        ],
     ),
 }
 

@@ -88,7 +88,7 @@ def pack_documents(
     ``end_id``, so a null or empty text is one token. Only a document longer than a sequence is cut, into full pieces
     and a rest. ``ids`` are little-endian unsigned 32-bit numbers, ``start`` counts the document's ids before the piece,
     and ``offset`` those of the sequence. Each repeat of a row is packed anew, and a null ``doc_id`` is passed on. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no pieces.
 
     The bins get the pieces of each batch longest first, which leaves the short ones to fill gaps. A partition's rows
     are put into a fixed order beforehand, so a task that runs again makes the same sequences.
@@ -114,7 +114,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: each sequence whole, with the boundaries that attention must respect."""
+    """``(sequence_id, ids, doc_ids, offsets)``: each sequence whole, with the boundaries of its documents."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return gathered.select(

@@ -46,7 +46,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         if start == end or first == last:
             continue
         in_text, in_template = _unique_positions(text, start, end), _unique_positions(template, first, last)
-        if anchors := longest_increasing([(at, in_template[word]) for word, at in in_text.items() if word in in_template]):
+        unique = [(at, in_template[word]) for word, at in in_text.items() if word in in_template]
+        if anchors := longest_increasing(unique):
             aligned += anchors
             edges = pairwise([(start - 1, first - 1), *anchors, (end, last)])
             gaps += [(before[0] + 1, after[0], before[1] + 1, after[1]) for before, after in edges]

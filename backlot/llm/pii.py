@@ -211,7 +211,7 @@ def personal_data_spans(
 
     Positions are code points from 0, the end excluded. The matches of one kind are leftmost and do not overlap, and
     one that fails its validator is dropped without trying a part of it. Spans of different kinds may overlap. A null
-    or empty text has no spans.
+    or empty text has no spans, and a very long one is searched whole.
     """
     by_kind = [_spans_of(or_empty(text), recognizer, rank, min_score) for rank, recognizer in enumerate(recognizers)]
     fields = ("kind", "start", "end", "score")
@@ -243,7 +243,10 @@ def redacted(text: Column, spans: Column) -> Column:
 def find_personal_data(
     documents: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Every row, repeats included, with the `personal_data_spans` of its ``text`` as the column ``spans``."""
+    """Every row, repeats included, with the `personal_data_spans` of its ``text`` as the column ``spans``.
+
+    That replaces a column of the same name. All others are kept with their nulls, and an empty table stays empty.
+    """
     return documents.withColumn("spans", personal_data_spans(F.col("text"), recognizers, min_score))
 
 

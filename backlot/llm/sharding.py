@@ -81,7 +81,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Column, gro
     A group stays in one shard, unless it is larger than the largest row and a cut falls inside it.
 
     A null or smaller size counts as 1. Repeated rows take consecutive slots. All columns are kept, except those named
-    like the added ones. The input is read twice and must give the same rows both times.
+    like the added ones. An empty table stays empty. The input is read twice and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

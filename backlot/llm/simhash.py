@@ -67,7 +67,8 @@ def simhash_groups(
     shingle; a null text or one without words has the fingerprint 0. Documents are linked if their 64-bit fingerprints
     differ in at most ``max_distance`` bits, and ``component_id`` is the smallest ``doc_id`` that links lead to; it is
     null only if the whole group has no id. A repeated row is returned as often as it came. Equal fingerprints are
-    merged before the search, so copies cost nothing there. Other columns are ignored.
+    merged before the search, so copies cost nothing there. A text counts whole however long it is. Other columns are
+    ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return project(grouped, doc_id="key.doc_id", fingerprint="node", component_id="first.doc_id")

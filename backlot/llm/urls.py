@@ -80,7 +80,7 @@ def judge_urls(
     from ``examples``, further ``(url, verdict)``. Without enough of both verdicts they block nothing.
 
     A URL that is null or lacks ``://`` has an empty host and path. Every row is returned, repeats included, with all
-    its columns except those named like the added ones.
+    its columns except those named like the added ones. A very long URL is scored whole; an empty table stays empty.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators use for their own columns, or that need quoting.
 CLASHING_NAMES = ("row", "key", "node", "first", "rank", "size", "tokens", "partition", "wanted", "best", "a.b")
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "no\xa0break É 😀 e\u0301 \ufeff", "nul\x00 in <|endoftext|>"]
+# Made-up texts, some of them deliberately corrupted.
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "no\xa0gap É 😀 e\u0301 \ufeff", "\x00 in <|endoftext|>"]
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -52,8 +53,3 @@ def smallest_reachable(ids: Sequence[int], neighbours: Sequence[Iterable[int]])
                 found[at] = ids[start]
                 waiting += list(neighbours[at])
     return [found[at] for at in range(len(ids))]
-
-
-def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()

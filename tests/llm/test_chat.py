@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlot.llm.chat import PART_FIELDS, ChatTemplate, digest_conversations, format_conversations, parse_turns
-from tests.llm.support import ODD_TEXTS, frame, plan_of
-from tests.support import records_of, rows_of
+from tests.llm.support import ODD_TEXTS, frame
+from tests.support import plan_of, records_of, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>>"

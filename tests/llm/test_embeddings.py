@@ -52,7 +52,8 @@ def test_against_all_pairs_with_a_crowd_a_chain_and_odd_rows(spark, monkeypatch,
     monkeypatch.setattr(embeddings, "TILE_ROWS", tile_rows)
     normal = np.random.default_rng(1).standard_normal
     centre = normal(20)
-    vectors = [*normal((200, 20)), *(centre + 0.17 * normal((250, 20))), *(normal(20) + np.cumsum(0.15 * normal((80, 20)), 0))]
+    vectors = [*normal((200, 20)), *(centre + 0.17 * normal((250, 20)))]
+    vectors += list(normal(20) + np.cumsum(0.15 * normal((80, 20)), axis=0))
     vectors = [vector.tolist() for vector in [*vectors, *[centre] * 30, 1e30 * centre, 1e-30 * centre, -centre]]
     odd = [None, [], [0.0] * 20, [None, *vectors[0][1:]], [math.nan] * 20, [math.inf] * 20, [1.0], [2.0], [1.0, 0.0]]
     labelled = [(vector, 1) for vector in vectors + odd * 2] + [(vectors[300], label) for label in (2, 2, None, None)]

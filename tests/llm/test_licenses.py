@@ -7,8 +7,8 @@ from backlot.llm.jobs import document_licenses
 from backlot.llm.licenses import scan_licenses
 from backlot.llm.notices import NOTICES
 from backlot.llm.patience import align, longest_increasing
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
-from tests.support import records_of, sample_folder, stored
+from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import plan_of, records_of, sample_folder, stored
 
 
 def scan(spark, texts):
@@ -55,13 +55,13 @@ def test_every_notice_is_found_as_itself_among_other_words(spark):
 def test_edited_repeated_and_misleading_notices(spark):
     grant = " ".join(wording(max((n for n in NOTICES if n.license == "MIT"), key=lambda n: len(n.wording))).split())
     edited = grant.upper().replace("MERGE, ", "").replace("ANY PERSON", "EVERY\n * SINGLE PERSON")
-    line = "Licensed under the MIT License"
+    line, reserved = "Licensed under the MIT License", "All rights reserved"
     cases = {
         **{text: [] for text in ODD_TEXTS},
         edited: [("MIT", 0.97, edited)],
         f"{line}. " * 3: [("MIT", 1.0, line)] * 3,
         f"{prose(1, 100_000)} {line}": [("MIT", 1.0, line)],
-        f"All rights reserved. {line}": [("MIT", 1.0, line), ("LicenseRef-All-Rights-Reserved", 1.0, "All rights reserved")],
+        f"{reserved}. {line}": [("MIT", 1.0, line), ("LicenseRef-All-Rights-Reserved", 1.0, reserved)],
         "Licensed under the Acme License": [],
         "Licensed under CC BY 3.0": [],
         " ".join(random.Random(0).sample(grant.split(), len(grant.split()))): [],
@@ -79,7 +79,8 @@ def test_the_job_finds_exactly_the_license_lines_of_the_sample(spark):
     }
     folder = sample_folder("sf0.01")
     result = document_licenses(spark, folder)
-    expected = {row["doc_id"]: {lines[line] for line in lines if line in row["text"]} for row in stored(folder, "documents")}
+    texts = {row["doc_id"]: row["text"] for row in stored(folder, "documents")}
+    expected = {doc_id: {lines[line] for line in lines if line in text} for doc_id, text in texts.items()}
     assert {row["doc_id"]: {match["license"] for match in row["matches"]} for row in records_of(result)} == expected
     assert set().union(*expected.values()) == set(lines.values())
     assert "Exchange" not in plan_of(result)

@@ -26,9 +26,9 @@ LEAVES = "domain string, lang string, source string, tokens bigint"
     ids=["plenty", "short source", "short language", "short domain", "short corpus"],
 )
 def test_a_shortage_goes_to_the_nearest_relatives(spark, sizes, total, expected):
-    names = [("web", "en", "a"), ("web", "en", "b"), ("web", "de", "c"), ("books", "en", "d"), ("web", "de", "left out")]
+    names = [("web", "en", "a"), ("web", "en", "b"), ("web", "de", "c"), ("books", "en", "d"), ("web", "de", "zero")]
     leaves = frame(spark, LEAVES, [(*name, size) for name, size in zip(names, [*sizes, 900], strict=True)])
-    mixture = Mixture(domain_weights={"web": 3}, source_weights={"b": 2, "left out": 0}, max_epochs=2)
+    mixture = Mixture(domain_weights={"web": 3}, source_weights={"b": 2, "zero": 0}, max_epochs=2)
     budgets = dict(rows_of(leaf_budgets(leaves, mixture, total).select("source", "budget")))
     assert budgets == dict(zip("abcd", expected, strict=True))
 
@@ -49,7 +49,7 @@ def test_each_leaf_reads_its_seeded_epochs_until_its_budget_is_spent(spark):
     budgets = leaf_budgets(frame(spark, LEAVES, sizes), mixture, sum(size[-1] for size in sizes))
 
     given = documents(spark, rows).withColumn("Epoch", F.lit("mine"))
-    ranks = dict(rows_of(given.select("doc_id", F.array(*[F.xxhash64(F.lit(5), F.lit(n).cast("long"), "doc_id") for n in range(3)]))))
+    ranks = dict(rows_of(given.selectExpr("doc_id", "transform(array(0L, 1L, 2L), n -> xxhash64(5, n, doc_id))")))
     expected = Counter()
     for *leaf, budget in rows_of(budgets.select("domain", "lang", "source", "budget")):
         by_id = leaves[tuple(leaf)]
@@ -66,9 +66,10 @@ def test_each_leaf_reads_its_seeded_epochs_until_its_budget_is_spent(spark):
 
 
 def test_the_shares_are_met_and_the_seed_decides_the_documents(spark):
-    given = documents(spark, [(doc_id, "a b c", "en", "rare" if doc_id % 4 == 0 else "common") for doc_id in range(800)])
+    given = documents(spark, [(doc_id, "a b c", "en", "common" if doc_id % 4 else "rare") for doc_id in range(800)])
     mixture = Mixture(source_weights={"rare": 3}, total_tokens=800)
-    first, second = (rows_of(mix_sources(given, replace(mixture, seed=seed)).select("source", "doc_id")) for seed in (1, 2))
+    mixes = [mix_sources(given, replace(mixture, seed=seed)) for seed in (1, 2)]
+    first, second = (rows_of(mixed.select("source", "doc_id")) for mixed in mixes)
     assert Counter(source for source, _ in first) == {"rare": 150, "common": 50}
     assert set(first) != set(second)
 

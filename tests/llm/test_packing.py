@@ -12,8 +12,8 @@ from backlot.llm import words
 from backlot.llm.jobs import packed_pieces
 from backlot.llm.packing import OpenBins, assemble_sequences, pack_documents
 from backlot.llm.vocabularies import vocabulary_path
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
-from tests.support import records_of, sample_folder, stored
+from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import plan_of, records_of, sample_folder, stored
 
 
 def plain_best_fit(lengths, capacity, limit):

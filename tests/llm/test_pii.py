@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from backlot.llm.jobs import personal_data
 from backlot.llm.pii import find_personal_data, redact_personal_data
-from tests.llm.support import ODD_TEXTS, documents, plan_of
-from tests.support import records_of, rows_of, stored
+from tests.llm.support import ODD_TEXTS, documents
+from tests.support import plan_of, records_of, rows_of, stored
 
 
 def digits_of(match):
@@ -76,7 +76,7 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
         "version 1.2.3.4": [("ip", 0.55)],
     }
     found = find_personal_data(documents(spark, enumerate(cases)).withColumn("spans", F.lit("mine")))
-    assert {text: [(span[0], span[3]) for span in spans] for text, spans in rows_of(found.select("text", "spans"))} == cases
+    assert {row.text: [(span.kind, span.score) for span in row.spans] for row in found.collect()} == cases
 
 
 def test_redaction_covers_overlaps_and_very_long_texts_and_leaves_the_rest(spark):

@@ -13,8 +13,8 @@ def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_p
     original = max((row for row in rows if row[0] in good_ids), key=lambda row: len(set(row[1].split())))
     backwards = " ".join(original[1].split()[::-1])
     # The address is made up for the test.
-    planted = [(9001, *original[1:]), (9002, original[1] + " more", *original[2:]), (9003, f"{backwards} ada@example.org")]
-    rows += [*planted, original, *enumerate(ODD_TEXTS, 9100), (None,)]
+    rows += [(9001, *original[1:]), (9002, original[1] + " more", *original[2:])]
+    rows += [(9003, f"{backwards} ada@example.org"), original, *enumerate(ODD_TEXTS, 9100), (None,)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     def fail(*_):
@@ -34,7 +34,8 @@ def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_p
     assert distinct.keys() <= good.keys() - {9001, 9002} and len(distinct) == len(written[1])
     assert redacted.keys() == distinct.keys() and redacted[9003]["text"].endswith(" [EMAIL]")
     assert all("@" not in row["text"] and row["n_chars"] == len(row["text"]) for row in redacted.values())
-    assert all(row == redacted[doc_id] for doc_id, row in mixed.items()) and len(written[3]) == len(mixed) < len(redacted)
+    assert all(row == redacted[doc_id] for doc_id, row in mixed.items())
+    assert len(written[3]) == len(mixed) < len(redacted)
     assert sorted(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == sorted(mixed)
 
 

@@ -70,10 +70,13 @@ def test_each_band_rejects_its_junk_and_a_flood_of_copies_moves_none(spark, voca
     }
     rows = [(seed, prose(seed, 120), "en") for seed in range(40)]
     rows += [(100 + seed, prose(seed, 120).translate(cyrillic), "ru") for seed in range(40)]
-    rows += [(200, prose(200, 120), None), (201, prose(201, 120).translate(cyrillic), "en"), (202, junk["short_tokens"], "xx")]
+    rows += [(200, prose(200, 120), None), (201, prose(201, 120).translate(cyrillic), "en")]
+    rows += [(202, junk["short_tokens"], "xx")]
     rows += [(203, " ".join(chr(0xAC00 + 37 * at) + chr(0xAC00 + 91 * at) for at in range(90)), "ko")]
-    rows += [(300 + at, text, "en") for at, text in enumerate(junk.values())] + [(300, junk["short_tokens"], "en")] * 200
-    reasons = dict(rows_of(judge_quality(documents(spark, rows), *vocabularies).where("NOT kept").select("doc_id", "reason")))
+    rows += [(300 + at, text, "en") for at, text in enumerate(junk.values())]
+    rows += [(300, junk["short_tokens"], "en")] * 200
+    judged = judge_quality(documents(spark, rows), *vocabularies)
+    reasons = dict(rows_of(judged.where("NOT kept").select("doc_id", "reason")))
     assert reasons == {202: "short_tokens", **dict(enumerate(junk, 300))}
 
 

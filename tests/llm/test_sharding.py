@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from backlot.llm.jobs import document_shards
 from backlot.llm.sharding import assign_shards, text_bytes, write_shards
-from tests.llm.support import ODD_TEXTS, documents, frame, plan_of
-from tests.support import bag_of, records_of, stored
+from tests.llm.support import ODD_TEXTS, documents, frame
+from tests.support import bag_of, plan_of, records_of, stored
 
 
 def plain_shards(rows, shards):

@@ -55,7 +55,8 @@ def test_an_index_of_many_levels_loses_and_invents_no_link(spark, monkeypatch, d
 def test_the_job_on_the_sample_with_odd_rows_and_near_copies(spark, sample, tmp_path):
     long = prose(1, 40_000)
     texts = [*ODD_TEXTS, "two words", long, long + " more", long.upper(), *[prose(2, 60)] * 100]
-    rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")] + [*enumerate(texts, 5000), (5003, "one")]
+    rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
+    rows += [*enumerate(texts, 5000), (5003, "one")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     ids, fingerprints = [doc_id for doc_id, _ in rows], [plain_fingerprint(text) for _, text in rows]
     expected = list(zip(ids, map("{:016x}".format, fingerprints), all_pairs(ids, fingerprints), strict=True))
@@ -65,7 +66,8 @@ def test_the_job_on_the_sample_with_odd_rows_and_near_copies(spark, sample, tmp_
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 80) for seed in range(4))
-    given = documents(spark, [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, d), (9, None), (8, "")])
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, d), (9, None), (8, "")]
+    given = documents(spark, rows)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert bag_of(kept.select("doc_id", "text", "key")) == Counter(

@@ -84,7 +84,8 @@ def test_urls_on_unseen_hosts_are_judged_by_their_spelling(spark):
     examples = [made_up(verdict) for verdict in ["allow"] * 150 + ["block"] * 80]
     hosts = {url.split("/")[2] for url, _ in examples}
     unseen = [page for page in map(made_up, ["allow", "block"] * 500) if page[0].split("/")[2] not in hosts]
-    judged = judge_urls(frame(spark, "url string, truth string", unseen), {}, frame(spark, "url string, verdict string", examples))
+    pages = frame(spark, "url string, truth string", unseen)
+    judged = judge_urls(pages, {}, frame(spark, "url string, verdict string", examples))
     outcomes = bag_of(judged.select("truth", "verdict"))
     assert outcomes["allow", "block"] == 0 and outcomes["allow", "allow"] > 50
     assert outcomes["block", "block"] > 9 * outcomes["block", "allow"]
