@@ -9,7 +9,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from operator import add
 
@@ -124,8 +124,8 @@ def _entropy(tokens: Ragged) -> np.ndarray:
 
 def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str) -> DataFrame:
     """Each document's key, language and main script with all ``COUNTS`` and ``MEASURES``."""
-    byte_ranks = SharedVocabulary(documents.sparkSession, byte_ranks_path, load_byte_ranks)
-    pieces = SharedVocabulary(documents.sparkSession, pieces_path, load_pieces)
+    byte_ranks = SharedVocabulary(documents.sparkSession, byte_ranks_path, partial(load_byte_ranks, cache_share=0.5))
+    pieces = SharedVocabulary(documents.sparkSession, pieces_path, partial(load_pieces, cache_share=0.5))
     scripts, run_scripts, run_lengths = _script_runs()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,12 +53,14 @@ def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
 
     A tokenizer that drops white space encodes each word on its own, so its words are cached.
     """
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
     def encode_texts(words: Words) -> Ragged:
         encoded = [encode(text) for text in words.texts.to_pylist()]
@@ -66,9 +68,9 @@ def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
-            ids = encode("\n".join(words[first : first + _WORDS_PER_CALL]))
-            breaks = [-1, *np.flatnonzero(ids == line_break).tolist(), len(ids)]
-            yield from (ids[before + 1 : after].tobytes() for before, after in pairwise(breaks))
+            ids = encode("\n".join(words[first : first + _WORDS_PER_CALL]) + "\n")
+            ends, packed = (np.flatnonzero(ids == line_break) + 1) * TOKEN_ID.itemsize, ids.tobytes()
+            yield from [packed[start : end - TOKEN_ID.itemsize] for start, end in pairwise([0, *ends.tolist()])]
 
     probe = " It's  one\ttest,\r\n\n12 . 5\x0b\x0cof spacing "
     if not np.array_equal(encode(probe), np.concatenate([encode(word) for word in probe.split()])):
@@ -78,7 +80,7 @@ def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
     return WordEncoder(encode_words)
 
 
-def load_byte_ranks(file: bytes) -> WordEncoder:
+def load_byte_ranks(file: bytes, cache_share: float) -> WordEncoder:
     """Encodes each word, as if it followed a space, by a byte-level rank file.
 
     Merging is quadratic in the length of a word, so a very long one is encoded in runs.
@@ -91,11 +93,12 @@ def load_byte_ranks(file: bytes) -> WordEncoder:
             return id_bytes(encode(word))
         return b"".join(encode_word(word[at : at + _LONGEST_RUN]) for at in range(0, len(word), _LONGEST_RUN))
 
-    return WordEncoder(lambda words: (encode_word(" " + word) for word in words))
+    return WordEncoder(lambda words: (encode_word(" " + word) for word in words), cache_share)
 
 
-def load_pieces(file: bytes) -> tuple[WordEncoder, np.ndarray]:
+def load_pieces(file: bytes, cache_share: float) -> tuple[WordEncoder, np.ndarray]:
     """Encodes each word by a SentencePiece model; with it, a flag per id that marks the byte fallbacks."""
     model = sentencepiece.SentencePieceProcessor(model_proto=file)
     is_fallback = np.array([model.is_byte(piece) for piece in range(model.vocab_size())])
-    return WordEncoder(lambda words: map(id_bytes, model.encode(words, num_threads=1) if words else [])), is_fallback
+    encoder = WordEncoder(lambda words: map(id_bytes, model.encode(words, num_threads=1) if words else []), cache_share)
+    return encoder, is_fallback

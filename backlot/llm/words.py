@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 # A task works on this much text at a time, and needs about twenty times as much memory for it.
 BATCH_BYTES = 3 << 20
 
-# A cache of this many words, each at most this long, takes about 70 MB.
-CACHED_WORDS = 500_000
+# The encoders of a task share a cache of this many words, each at most this long, which takes about 90 MB.
+CACHED_WORDS = 680_000
 LONGEST_CACHED_WORD = 32
 
 TOKEN_ID = np.dtype("<u4")
@@ -84,9 +84,9 @@ def split_words(texts: pa.Array) -> Words:
 class WordEncoder:
     """Encodes texts word by word, and remembers a bounded number of words from batch to batch."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], cache_share: float = 1.0) -> None:
         """``encode_words`` gives the ids of each word as the bytes of a ``TOKEN_ID`` array."""
-        self._encode_words = encode_words
+        self._encode_words, self._capacity = encode_words, int(CACHED_WORDS * cache_share)
         self._known: dict[str, bytes] = {}
 
     def __call__(self, words: Words) -> Ragged:
@@ -101,9 +101,9 @@ class WordEncoder:
         known = self._known
         encoded = list(map(known.get, words))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
-        # Frequent words arrive early, so the older half is the one to keep.
-        if len(known) + len(missing) > CACHED_WORDS:
-            for _ in range(len(known) - CACHED_WORDS // 2):
+        # Frequent words arrive early, so the newest make room.
+        if len(known) + len(missing) > self._capacity:
+            for _ in range(len(known) - self._capacity * 7 // 8):
                 known.popitem()
         new_words = [words[index] for index in missing]
         for index, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
