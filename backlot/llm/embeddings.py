@@ -2,7 +2,7 @@
 
 1. Equal vectors become one node that stands for all its copies.
 2. Each block is range-joined on a grid, which is the finer the more nodes a label has. Only the block's own few
-   coordinates travel. A crowded cell is dealt into tiles, and each pair of its tiles is a separate piece of work.
+   coordinates travel. A crowded cell is dealt into tiles, and each pair of its tiles is swept separately.
 3. Only the nodes with a candidate there fetch their vectors. A pair is verified once: in the first block that
    proposes it, by the cell that holds its middle. Links are counted and reduced to a forest on the spot, never stored.
 """
@@ -25,7 +25,7 @@ from backlot.sources.scratch import write_counted
 
 MIN_COSINE = 0.98
 BLOCK_SIZE = 8
-TILE_ROWS = 1024
+TILE_ROWS = 2048
 
 # One more split of the grid halves a cell but copies the points near the cut, which leaves this factor.
 _THINNING_PER_SPLIT = 1.5
@@ -81,8 +81,8 @@ def _tile_pairs(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
             for number, block in enumerate(subspaces.blocks(size)):
                 owner, cell = block.cells_near(points[:, block.coordinates], splits)
                 own = {name: batch[name].take(owner) for name in ("node", "space", "size", "splits")}
-                part = _as_bytes(points[owner, block.coordinates])
-                yield pa.record_batch({**own, "block": np.full(len(cell), number, np.int32), "cell": cell, "part": part})
+                own |= {"block": np.full(len(cell), number, np.int32), "cell": cell}
+                yield pa.record_batch(own | {"part": _as_bytes(points[owner, block.coordinates])})
 
     schema = "node bigint, space bigint, size int, splits int, block int, cell bigint, part binary"
     scattered = nodes.select("node", "space", "size", "splits", "point").mapInArrow(scatter, schema)
@@ -101,11 +101,14 @@ class _TilePair:
         key = rows.select(_TILE_PAIR).slice(0, 1).to_pylist()[0]
         *self.earlier_blocks, block = subspaces.blocks(key["size"])[: key["block"] + 1]
         parts, tiles = _matrix(rows["part"]), rows["tile"].to_numpy()
-        self.left, self.right = np.flatnonzero(tiles == key["left_tile"]), np.flatnonzero(tiles == key["right_tile"])
-        within = block.within(parts[self.left], parts[self.right])
-        a, b = np.nonzero(np.triu(within, 1) if key["left_tile"] == key["right_tile"] else within)
-        owned = block.middle_cells(parts[self.left[a]], parts[self.right[b]], key["splits"]) == key["cell"]
-        self.a, self.b = a[owned], b[owned]
+        in_order = np.argsort(parts[:, -1], kind="stable").astype(np.int32)
+        self.left, self.right = (in_order[tiles[in_order] == key[side]] for side in ("left_tile", "right_tile"))
+        left, right = parts[self.left], parts[self.right]
+        owned = [np.empty((2, 0), np.int32)]
+        for a, b in block.sweep(left, None if key["left_tile"] == key["right_tile"] else right):
+            is_owned = block.middle_cells(left[a], right[b], key["splits"]) == key["cell"]
+            owned.append(np.array([a[is_owned], b[is_owned]], np.int32))
+        self.a, self.b = np.concatenate(owned, axis=1)
 
     def with_candidates(self) -> np.ndarray:
         """The positions of the rows that are part of a candidate pair."""
@@ -125,7 +128,7 @@ class _TilePair:
 
 
 def _linked_nodes(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
-    """``(node, root, links)`` for each pair of tiles: how many vectors the node links to there, and a node it reaches."""
+    """``(node, root, links)`` per pair of tiles: how many vectors the node links to there, and a node it reaches."""
 
     def propose(rows: pa.Table) -> pa.Table:
         return rows.take(_TilePair(rows, subspaces).with_candidates())

@@ -14,7 +14,7 @@ from backlot.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from backlot.llm.quality import judge_quality
 from backlot.llm.sharding import assign_shards, text_bytes, write_shards
 from backlot.llm.simhash import simhash_groups
-from backlot.llm.urls import judge_urls
+from backlot.llm.urls import examples_by_words, judge_urls
 from backlot.llm.vocabularies import vocabulary_path
 from backlot.operators.columns import named, project
 from backlot.sources.files import table_path
@@ -92,7 +92,8 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether to allow or block each page, by the rule that fits its URL or else by the character models."""
-    return judge_urls(read_table(spark, source, "pages").select("page_id", "url"), settings.URL_RULES).drop("url")
+    pages = read_table(spark, source, "pages").select("page_id", "url")
+    return judge_urls(pages, settings.URL_RULES, examples_by_words(pages, settings.UNWANTED_HOST_WORDS)).drop("url")
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:

@@ -93,7 +93,8 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture, total_tokens: float) -> Da
     """
     wanted = (F.least(*map(mixture.weight, LEVELS)) > 0) & (F.col("tokens") > 0)
     leaves = leaves.where(wanted).withColumns({"root": F.lit(""), "capacity": F.col("tokens") * mixture.max_epochs})
-    nodes = project(leaves.sparkSession.range(1), root=F.lit(""), budget=F.lit(float(total_tokens)))
+    leaves, _ = write_counted(leaves)
+    nodes = leaves.select("root").distinct().withColumn("budget", F.lit(float(total_tokens)))
     for depth, level in enumerate(LEVELS):
         parent = ["root", *LEVELS[:depth]]
         is_last = level == LEVELS[-1]
@@ -140,7 +141,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     sizes, corpus = write_measured(sizes, tokens=F.sum("tokens"))
     total = mixture.corpus_share * (corpus["tokens"] or 0) if mixture.total_tokens is None else mixture.total_tokens
 
-    leaves, _ = write_counted(sizes.groupBy(LEVELS).agg(*named(tokens=F.sum("tokens"), documents=F.count("*"))))
+    leaves = sizes.groupBy(LEVELS).agg(*named(tokens=F.sum("tokens"), documents=F.count("*")))
     epochs = {"full_epochs": F.expr("budget div tokens"), "wanted": F.expr("budget % tokens")}
     leaves, _ = write_counted(project(leaf_budgets(leaves, mixture, total), *LEVELS, "documents", **epochs))
     rank = F.xxhash64(F.lit(mixture.seed), "full_epochs", "doc_id")

@@ -11,6 +11,9 @@ SHARDS = 8
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
+# Words that mark a host as an example of what to block.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam", "xxx")
+
 _SOURCE_NUMBERS = {"web": range(8), "news": range(8, 12), "books": range(12, 16), "science": range(16, 20)}
 
 MIXTURE = Mixture(

@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, 2002)."""
 
+import re
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,17 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
+# A long text is split into words a stretch at a time, and its hashes are counted in portions.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 _SHINGLES_AT_ONCE = 1 << 15
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in the XXH64 of more than half the shingles, as a signed number."""
-    words = text.lower().split()
-    windows = zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False)
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    first_shingle = list(islice(words, shingle_words))
+    streams = tee(chain(first_shingle, words), len(first_shingle))
+    windows = zip(*(islice(stream, start, None) for start, stream in enumerate(streams)), strict=False)
     hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):

@@ -6,6 +6,7 @@ whole numbers, with the budget widened to allow for it, so that all tasks agree
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ UNIT_LENGTH = 1 << 14
 # A coordinate's cells are 4, 2 and then 1 radius wide; narrower ones would only multiply the copies.
 SPLITS_PER_COORDINATE = 3
 
+STRIP_ROWS = 128
+
 _CELL_HASH_BASE = np.int64(-0x61C8864680B583EB)
 
 
@@ -35,8 +38,23 @@ class Block(NamedTuple):
         left, right = left.astype(np.float64), right.astype(np.float64)
         return left @ (2 * right.T) - (right**2).sum(axis=1) >= (left**2).sum(axis=1, keepdims=True) - self.budget
 
+    def sweep(self, left: np.ndarray, right: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of all candidates, strip by strip, for points sorted by their last coordinate.
+
+        A strip of left points meets only the right points within a radius of it in that coordinate, which the grid
+        splits last. Without right points the left ones are paired with each other, once.
+        """
+        others, radius = left if right is None else right, math.isqrt(self.budget)
+        for first in range(0, len(left), STRIP_ROWS):
+            strip = left[first : first + STRIP_ROWS]
+            low, high = np.searchsorted(others[:, -1], [int(strip[0, -1]) - radius, int(strip[-1, -1]) + radius + 1])
+            low = first if right is None else low
+            a, b = np.divmod(np.flatnonzero(self.within(strip, others[low:high])), max(high - low, 1))
+            is_new = a < b if right is None else slice(None)
+            yield first + a[is_new], low + b[is_new]
+
     def _grid(self, splits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cell width of each leading coordinate, which take turns at being split, and its factor in a cell's key."""
+        """The cell widths of the leading coordinates, which are split in turn, and their factors in a cell's key."""
         size = self.coordinates.stop - self.coordinates.start
         turns = np.minimum((splits - np.arange(min(size, splits)) - 1) // size + 1, SPLITS_PER_COORDINATE)
         widths = (math.isqrt(self.budget) + 1) << (SPLITS_PER_COORDINATE - turns)
@@ -48,7 +66,7 @@ class Block(NamedTuple):
         return ((left[:, : len(widths)].astype(np.int64) + right[:, : len(widths)]) // (2 * widths)) @ factors
 
     def cells_near(self, points: np.ndarray, splits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the points, each with the key of every cell within half a radius: all that may own a pair."""
+        """The positions of the points, each with the key of every cell within half a radius."""
         owner = np.arange(len(points))
         key, spent = np.zeros((2, len(points)), np.int64)
         for coordinate, (width, factor) in enumerate(zip(*self._grid(splits), strict=True)):

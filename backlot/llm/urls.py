@@ -4,7 +4,7 @@ Rules decide where they fit. The URLs that they decide also teach two character
 """
 
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,15 @@ def _model_verdicts(examples: DataFrame, order: int, false_block_cost: float) ->
     return project(scored, "text", "score", is_blocked=F.col("score") >= F.lit(threshold).cast("double"))
 
 
+def examples_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """``(url, verdict)`` to learn from where nobody has labelled pages: block if the host has one of the words.
+
+    All other pages count as allowed. Rules alone would teach the models to block whatever they happen not to allow.
+    """
+    host_words = F.split(F.lower(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)), "[^a-z]+")
+    return project(pages, "url", verdict=F.when(F.arrays_overlap(host_words, F.lit([*words])), BLOCK).otherwise(ALLOW))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str],

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 # A task works on this much text at a time, and needs about twenty times as much memory for it.
 BATCH_BYTES = 3 << 20
 
-# The encoders of a task share a cache of this many words, each at most this long, which takes about 90 MB.
-CACHED_WORDS = 680_000
-LONGEST_CACHED_WORD = 32
+# The encoders of a task share a cache of this size, which holds over a million words.
+CACHE_BYTES = 64 << 20
+_MOST_CHUNKS = 64
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -82,32 +82,36 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordEncoder:
-    """Encodes texts word by word, and remembers a bounded number of words from batch to batch."""
+    """Encodes texts word by word, and remembers words from batch to batch in an Arrow table of bounded size."""
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], cache_share: float = 1.0) -> None:
         """``encode_words`` gives the ids of each word as the bytes of a ``TOKEN_ID`` array."""
-        self._encode_words, self._capacity = encode_words, int(CACHED_WORDS * cache_share)
-        self._known: dict[str, bytes] = {}
+        self._encode_words, self._capacity = encode_words, CACHE_BYTES * cache_share
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, words: Words) -> Ragged:
         """The ids of each text."""
-        encoded = self._look_up(words.distinct.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        by_word = pa.LargeListArray.from_arrays(bounds_of(sizes), np.frombuffer(b"".join(encoded), TOKEN_ID))
-        in_order = by_word.take(words.codes.values)
-        return Ragged(in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.codes.bounds])
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
+        in_order = self._look_up(words.distinct.cast(pa.string())).cast(pa.large_binary()).take(words.codes.values)
+        _, offsets, ids = in_order.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.codes.bounds] // TOKEN_ID.itemsize
+        return Ragged(np.frombuffer(ids, TOKEN_ID, bounds[-1]), bounds)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The batch's words are hashed and the many known ones streamed past them, which keeps the hash table small."""
+        places = pc.index_in(self._known["word"], words)
+        found, found_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        new_words = words.take(missing)
+        new_ids = pa.array(list(self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())), pa.binary())
+        self._remember(pa.table({"word": new_words, "ids": new_ids}))
+        origin = np.empty(len(words), np.int64)
+        origin[np.concatenate([found, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(origin)
+
+    def _remember(self, new: pa.Table) -> None:
         # Frequent words arrive early, so the newest make room.
-        if len(known) + len(missing) > self._capacity:
-            for _ in range(len(known) - self._capacity * 7 // 8):
-                known.popitem()
-        new_words = [words[index] for index in missing]
-        for index, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            encoded[index] = ids
-            if len(word) <= LONGEST_CACHED_WORD:
-                known[word] = ids
-        return encoded
+        while len(self._known) and self._known.nbytes + new.nbytes > self._capacity:
+            self._known = self._known.slice(0, len(self._known) * 7 // 8)
+        self._known = pa.concat_tables([self._known, new])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()

@@ -58,7 +58,7 @@ def test_the_bitset_chooses_as_a_search_of_all_open_bins_does(limit):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_whole_from_the_sequences(spark, monkeypatch, name):
     monkeypatch.setattr(words, "BATCH_BYTES", 500)
-    monkeypatch.setattr(words, "CACHED_WORDS", 50)
+    monkeypatch.setattr(words, "CACHE_BYTES", 2000)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "it 's ΟΔΟΣ \u0301x\u2003y \u2003", prose(0, 20_000), "x" * 5000]
     rows = [*enumerate(texts + [prose(seed, seed) for seed in range(60)]), (3, "one"), (None, "no id")]
     packed = pack_documents(documents(spark, rows), vocabulary_path(name), capacity=64, open_bins=4)

@@ -8,11 +8,12 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from backlot.llm.jobs import url_verdicts
 from backlot.llm.markov import calibrate, count_grams, score_texts
 from backlot.llm.settings import URL_RULES
 from backlot.llm.urls import judge_urls
 from tests.llm.support import frame
-from tests.support import bag_of, rows_of
+from tests.support import bag_of, rows_of, sample_folder
 
 
 def plain_log_likelihood(training, text, order):
@@ -91,5 +92,13 @@ def test_urls_on_unseen_hosts_are_judged_by_their_spelling(spark):
     assert outcomes["block", "block"] > 9 * outcomes["block", "allow"]
 
 
+def test_the_job_blocks_spam_hosts_that_no_rule_fits_and_leaves_the_others_alone(spark):
+    unruled = url_verdicts(spark, sample_folder("sf0.1")).where("rule IS NULL")
+    is_spam = F.col("host").rlike("ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm")
+    outcomes = bag_of(unruled.select(is_spam, "verdict"))
+    assert outcomes[True, "block"] > 9 * outcomes[True, "allow"]
+    assert outcomes[False, "allow"] > 99 * outcomes[False, "block"]
+
+
 def test_an_empty_table(spark):
     assert judge_urls(frame(spark, "url string", []), URL_RULES).isEmpty()
