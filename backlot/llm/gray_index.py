@@ -7,13 +7,15 @@ two patterns conflict, every member of one differs from every member of the othe
 down, and a pair of nodes with too many is dropped with all that lies below it.
 
 Pruning by the count alone would leave each node thousands of partners in a large table. But fingerprints at most
-``d`` bits apart agree on one of ``d + 1`` bands. So there is one tree per band, with that band rotated to the front,
-and a conflict inside it also prunes. No link is lost.
+``d`` bits apart agree on ``k`` of ``d + k`` bands. So there is one tree per choice of ``k`` bands, sorted with those in
+front, and a conflict inside them also prunes. A larger table gets a larger ``k``, which changes the cost but no link.
 
 Spark builds and descends the levels above the pages; a task does the same for the levels inside two pages.
 """
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from backlot.sources.scratch import write_counted
 PAGE_ROWS = 1024
 FANOUT_ABOVE_PAGES = 32
 FANOUT_IN_PAGE = 4
+MOST_LEADING_BANDS = 4
 
 
 def gray_rank(code: Column) -> Column:
@@ -37,42 +40,63 @@ def gray_rank(code: Column) -> Column:
     return F.aggregate(shifts, code, lambda rank, by: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, by)))
 
 
-def _pages(fingerprints: DataFrame, rotations: range) -> tuple[DataFrame, int]:
-    """``(rotation, node, ones, zeros, codes)`` for each run of ``PAGE_ROWS``, and the number of pages in one tree."""
-    rotated = [
-        F.struct(*named(rotation=F.lit(by), code=F.shiftleft("node", by).bitwiseOR(F.shiftrightunsigned("node", -by))))
-        for by in rotations
-    ]
-    ranked = fingerprints.select(F.inline(F.array(*rotated))).withColumn("rank", gray_rank(F.col("code")))
-    numbered, size = number_rows(ranked, ["rotation", "rank"], "position")
-    tree_size = max(size // len(rotations), 1)
-    page = F.expr(f"(position - 1) % {tree_size} div {PAGE_ROWS}").alias("node")
-    pages = numbered.groupBy("rotation", page).agg(
+def leading_bands(size: int, max_distance: int) -> int:
+    """The ``k`` that makes the fewest pairs of pages: more trees, but fewer pages that agree on their leading bands."""
+
+    def page_pairs(leading: int) -> float:
+        bands = max_distance + leading
+        return comb(bands, leading) * (1 + size / PAGE_ROWS / 2 ** (64 * leading / bands))
+
+    return min(range(1, min(MOST_LEADING_BANDS, 64 - max_distance) + 1), key=page_pairs)
+
+
+def _trees(code: Column, max_distance: int, leading: int) -> list[Column]:
+    """Per tree, the mask of its leading bands as its name ``tree``, and the code ``arranged`` with those in front."""
+    count = max_distance + leading
+    bands = list(pairwise(64 * number // count for number in range(count + 1)))
+    trees = []
+    for chosen in combinations(bands, leading):
+        arranged = F.lit(0).cast("long")
+        for low, high in [*chosen, *[band for band in bands if band not in chosen]]:
+            bits = F.shiftrightunsigned(F.shiftleft(code, 64 - high), 64 - high + low)
+            arranged = F.shiftleft(arranged, high - low).bitwiseOR(bits)
+        mask = np.uint64(sum((1 << high) - (1 << low) for low, high in chosen)).view(np.int64)
+        trees.append(F.struct(*named(tree=F.lit(int(mask)).cast("long"), arranged=arranged)))
+    return trees
+
+
+def _pages(fingerprints: DataFrame, max_distance: int) -> tuple[DataFrame, int]:
+    """``(tree, node, ones, zeros, codes)`` for each run of ``PAGE_ROWS``, and the number of pages in one tree."""
+    size = max(fingerprints.count(), 1)
+    trees = _trees(F.col("node"), max_distance, leading_bands(size, max_distance))
+    arranged = project(fingerprints, F.inline(F.array(*trees)), code="node")
+    ranked = project(arranged, "tree", "code", rank=gray_rank(F.col("arranged")))
+    page = F.expr(f"(position - 1) % {size} div {PAGE_ROWS}").alias("node")
+    pages = number_rows(ranked, ["tree", "rank"], "position").rows.groupBy("tree", page).agg(
         F.bit_and("code").alias("ones"),
         F.bit_and(F.bitwise_not("code")).alias("zeros"),
         F.sort_array(F.collect_list(F.struct("rank", "code")))["code"].alias("codes"),
     )
-    pages, page_count = write_counted(pages)
-    return pages, page_count // len(rotations)
+    return write_counted(pages)[0], -(-size // PAGE_ROWS)
 
 
-def _close_nodes(nodes: DataFrame, per_tree: int, max_distance: int, band_bits: int) -> DataFrame:
-    """``(rotation, a, b)`` with ``a <= b``: the pairs on one level of the trees that no pattern above rules out."""
+def _close_nodes(nodes: DataFrame, per_tree: int, max_distance: int) -> DataFrame:
+    """``(tree, a, b)`` with ``a <= b``: the pairs on one level of the trees that no pattern above rules out."""
     if per_tree <= 1:
-        return project(nodes, "rotation", a="node", b="node")
-    parents = nodes.groupBy("rotation", F.expr(f"node div {FANOUT_ABOVE_PAGES}").alias("parent")).agg(
+        return project(nodes, "tree", a="node", b="node")
+    parents = nodes.groupBy("tree", F.expr(f"node div {FANOUT_ABOVE_PAGES}").alias("parent")).agg(
         F.bit_and("ones").alias("ones"),
         F.bit_and("zeros").alias("zeros"),
         F.collect_list(F.struct("node", "ones", "zeros")).alias("children"),
     )
     above = parents.withColumnRenamed("parent", "node")
-    pairs = _close_nodes(above, -(-per_tree // FANOUT_ABOVE_PAGES), max_distance, band_bits)
+    pairs = _close_nodes(above, -(-per_tree // FANOUT_ABOVE_PAGES), max_distance)
     for side in ("a", "b"):
-        with_children = lookup(pairs, project(above, "rotation", "children", **{side: "node"}), ["rotation", side])
+        with_children = lookup(pairs, project(above, "tree", "children", **{side: "node"}), ["tree", side])
         pairs = with_children.withColumn(side, F.explode("children")).drop("children")
     conflicts = F.expr("(a.ones & b.zeros) | (a.zeros & b.ones)")
-    close = (F.bit_count(conflicts) <= max_distance) & (F.shiftrightunsigned(conflicts, 64 - band_bits) == 0)
-    return project(pairs.where(close & (F.col("a.node") <= F.col("b.node"))), "rotation", a="a.node", b="b.node")
+    close = (F.bit_count(conflicts) <= max_distance) & (conflicts.bitwiseAND(F.col("tree")) == 0)
+    return project(pairs.where(close & (F.col("a.node") <= F.col("b.node"))), "tree", a="a.node", b="b.node")
 
 
 def _levels(codes: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -84,7 +108,7 @@ def _levels(codes: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]
     return levels[::-1]
 
 
-def _close_codes(left: np.ndarray, right: np.ndarray, max_distance: int, band_bits: int) -> tuple[np.ndarray, ...]:
+def _close_codes(left: np.ndarray, right: np.ndarray, max_distance: int, tree: np.uint64) -> tuple[np.ndarray, ...]:
     """The positions of the linked codes in two pages, by descending both at once."""
     depth = len(np.base_repr(max(len(left), len(right)) - 1, FANOUT_IN_PAGE))
     left_child, right_child = np.divmod(np.arange(FANOUT_IN_PAGE**2), FANOUT_IN_PAGE)
@@ -94,7 +118,7 @@ def _close_codes(left: np.ndarray, right: np.ndarray, max_distance: int, band_bi
         exists = (a < len(a_ones)) & (b < len(b_ones))
         a, b = a[exists], b[exists]
         conflicts = (a_ones[a] & b_zeros[b]) | (a_zeros[a] & b_ones[b])
-        close = (np.bitwise_count(conflicts) <= max_distance) & (conflicts >> (64 - band_bits) == 0)
+        close = (np.bitwise_count(conflicts) <= max_distance) & (conflicts & tree == 0)
         a, b = a[close], b[close]
     return a, b
 
@@ -107,22 +131,20 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
-    band_bits = 64 // (max_distance + 1)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rotation, *two_pages in zip(batch["rotation"].to_pylist(), batch["a"], batch["b"], strict=True):
+            for tree, *two_pages in zip(batch["tree"].to_numpy().view(np.uint64), batch["a"], batch["b"], strict=True):
                 left, right = (page.values.to_numpy().view(np.uint64) for page in two_pages)
-                a, b = _close_codes(left, right, max_distance, band_bits)
-                codes = np.concatenate([left, right])
-                nodes = ((codes >> rotation) | (codes << (-rotation % 64))).view(np.int64)
-                roots = nodes[local_roots(len(codes), a, b + len(left))]
+                a, b = _close_codes(left, right, max_distance, tree)
+                nodes = np.concatenate([left, right]).view(np.int64)
+                roots = nodes[local_roots(len(nodes), a, b + len(left))]
                 if (moved := nodes != roots).any():
                     yield pa.record_batch([nodes[moved], roots[moved]], names=["a", "b"])
 
-    pages, per_tree = _pages(fingerprints, range(0, band_bits * (max_distance + 1), band_bits))
-    pairs = _close_nodes(pages, per_tree, max_distance, band_bits)
+    pages, per_tree = _pages(fingerprints, max_distance)
+    pairs = _close_nodes(pages, per_tree, max_distance)
     for side in ("a", "b"):
-        with_codes = lookup(pairs, project(pages, "rotation", "codes", **{side: "node"}), ["rotation", side])
+        with_codes = lookup(pairs, project(pages, "tree", "codes", **{side: "node"}), ["tree", side])
         pairs = with_codes.drop(side).withColumnRenamed("codes", side)
     return write_counted(pairs.mapInArrow(link, "a bigint, b bigint").distinct())[0]

@@ -34,8 +34,14 @@ def test_gray_rank_inverts_the_gray_code(spark):
     assert ranks.where(gray_index.gray_rank(code) != F.col("rank")).isEmpty()
 
 
-@pytest.mark.parametrize("distance", [3, 4])
-def test_an_index_of_many_levels_loses_and_invents_no_link(spark, monkeypatch, distance):
+def test_a_larger_table_is_sorted_by_more_leading_bands():
+    assert [gray_index.leading_bands(size, 3) for size in (1, 10**7, 10**9, 10**12)] == [1, 1, 2, 3]
+    assert gray_index.leading_bands(10**12, 0) == gray_index.leading_bands(10**12, 63) == 1
+
+
+@pytest.mark.parametrize(("distance", "leading"), [(0, 1), (3, 1), (4, 1), (3, 2), (3, 3)])
+def test_an_index_of_many_levels_loses_and_invents_no_link(spark, monkeypatch, distance, leading):
+    monkeypatch.setattr(gray_index, "leading_bands", lambda *_: leading)
     monkeypatch.setattr(gray_index, "PAGE_ROWS", 37)
     monkeypatch.setattr(gray_index, "FANOUT_ABOVE_PAGES", 4)
     chance = random.Random(distance)
