@@ -19,13 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backlot.llm.expressions import or_empty
-from backlot.llm.rows import document_key, unwrap, wrap
 from backlot.llm.vocabularies import SharedVocabulary, load_byte_ranks, load_pieces
 from backlot.llm.words import Ragged, Words, bounds_of, small_batches, split_words
 from backlot.operators.columns import project
-from backlot.operators.joins import keep_unknown, lookup
+from backlot.operators.joins import lookup
 from backlot.sources.scratch import write_counted
 
 SYMBOLS = "#*$%&|<>"
@@ -122,11 +122,12 @@ def _entropy(tokens: Ragged) -> np.ndarray:
     return np.bincount(owner, entropy, len(sizes)) / np.maximum(window_counts, 1)
 
 
-def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str) -> DataFrame:
-    """Each document's key, language and main script with all ``COUNTS`` and ``MEASURES``."""
+def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_text: bool) -> DataFrame:
+    """Each text's ``digest``, language, main script, ``COUNTS`` and ``MEASURES``, beside the ``rest`` of its row."""
     byte_ranks = SharedVocabulary(documents.sparkSession, byte_ranks_path, partial(load_byte_ranks, cache_share=0.5))
     pieces = SharedVocabulary(documents.sparkSession, pieces_path, partial(load_pieces, cache_share=0.5))
     scripts, run_scripts, run_lengths = _script_runs()
+    passed_on = ["rest", "digest", "lang", "text"] if with_text else ["rest", "digest", "lang"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         script_of = np.repeat(run_scripts, run_lengths)
@@ -136,8 +137,7 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str) -> Da
             encode_pieces, is_fallback = pieces.get()
             tokens, parts = byte_ranks.get()(words), encode_pieces(words)
             columns = {
-                "key": batch["key"],
-                "lang": batch["lang"],
+                **{name: batch[name] for name in passed_on},
                 "script": scripts[[_main_script(text, script_of) for text in words.texts.to_pylist()]],
                 **counts,
                 "chars_per_token": (counts["word_chars"] + counts["n_words"]) / np.maximum(tokens.sizes(), 1),
@@ -146,10 +146,11 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str) -> Da
             }
             yield pa.record_batch(columns)
 
-    texts = project(documents, "text", key=document_key("text", "lang"), lang=or_empty("lang"))
-    fields = [f"key {texts.schema['key'].dataType.simpleString()}", "lang string", "script string"]
-    fields += [f"{name} bigint" for name in COUNTS] + [f"{name} double" for name in MEASURES]
-    return texts.mapInArrow(measure, ", ".join(fields))
+    rest = F.struct("*").dropFields("text")
+    texts = project(documents, "text", rest=rest, digest=F.xxhash64("text"), lang=or_empty("lang"))
+    added = ["script string", *[f"{name} bigint" for name in COUNTS], *[f"{name} double" for name in MEASURES]]
+    schema = StructType([*texts.select(passed_on).schema, *StructType.fromDDL(", ".join(added))])
+    return texts.mapInArrow(measure, schema)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -164,7 +165,7 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         reach = F.greatest(rules.deviations * (upper - lower) / _QUARTILE_DEVIATIONS, F.lit(margin))
         return F.struct((median - reach).alias("low"), (median + reach).alias("high")).alias(measure)
 
-    texts = measured.where("NOT base_failed").select("key.digest", "script", "lang", *MEASURES).distinct()
+    texts = measured.where("NOT base_failed").select("digest", "script", "lang", *MEASURES).distinct()
     quartiles = [F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75]).alias(measure) for measure in MEASURES]
     groups = texts.groupingSets([["script", "lang"], ["script"]], "script", "lang")
     known = groups.agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= rules.min_band_documents)
@@ -176,11 +177,10 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return write_counted(project(known, "script", "lang", bands=bands))[0]
 
 
-def _judged(documents: DataFrame, byte_ranks_path: str, pieces_path: str, rules: QualityRules) -> DataFrame:
+def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    measured = _measure(documents, byte_ranks_path, pieces_path).withColumn("base_failed", base_failed)
-    measured, _ = write_counted(measured)
+    measured, _ = write_counted(measured.withColumn("base_failed", base_failed))
     bands = _bands(measured, rules)
     by_script = project(bands.where("lang IS NULL"), "script", script_bands="bands")
     banded = lookup(lookup(measured, bands, ["script", "lang"]), by_script, "script")
@@ -212,13 +212,16 @@ def judge_quality(
     A null text has no words and fails. A null language is a language of its own. Repeated rows are all returned, with
     the same verdict, and a null ``doc_id`` is passed on. Other columns are ignored.
     """
-    judged = _judged(documents, byte_ranks_path, pieces_path, rules)
-    return judged.select("key.doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
+    measured = _measure(documents.select("doc_id", "text", "lang"), byte_ranks_path, pieces_path, with_text=False)
+    return _judged(measured, rules).select("rest.doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
 
 
 def keep_quality(
     documents: DataFrame, byte_ranks_path: str, pieces_path: str, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows, with all their columns, that `judge_quality` keeps."""
-    rejected = _judged(documents, byte_ranks_path, pieces_path, rules).where("NOT kept").select("key").distinct()
-    return unwrap(keep_unknown(wrap(documents, key=document_key("text", "lang")), write_counted(rejected)[0], "key"))
+    """The rows, with all their columns, that `judge_quality` keeps.
+
+    The rows wait for the bands beside their measures, in the shared folder, so no text is joined back or shuffled.
+    """
+    kept = _judged(_measure(documents, byte_ranks_path, pieces_path, with_text=True), rules).where("kept")
+    return kept.select([name if name == "text" else F.col("rest")[name].alias(name) for name in documents.columns])

@@ -52,15 +52,14 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(compute, StructType([texts.schema["key"]]).add("node", LongType()))
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``(key, node, first)``: each document with its fingerprint and the key of the first document of its group."""
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``key`` with its fingerprint ``node``; each ``node`` with its ``first`` and ``group_first`` key."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprinted, _ = write_counted(_fingerprints(documents, shingle_words))
     distinct, _ = write_counted(fingerprinted.groupBy("node").agg(F.min("key").alias("first")))
     minima = group_minima(distinct, hamming_links(distinct, max_distance))
-    firsts = project(lookup(distinct, minima, "node"), "node", first=F.coalesce("group_first", "first"))
-    return lookup(fingerprinted, firsts, "node")
+    return fingerprinted, lookup(distinct, minima, "node").withColumn("group_first", F.coalesce("group_first", "first"))
 
 
 def simhash_groups(
@@ -75,8 +74,8 @@ def simhash_groups(
     merged before the search, so copies cost nothing there. A text counts whole however long it is. Other columns are
     ignored, and an empty table gives no rows.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    return project(grouped, doc_id="key.doc_id", fingerprint="node", component_id="first.doc_id")
+    grouped = lookup(*_grouped(documents, shingle_words, max_distance), "node")
+    return project(grouped, doc_id="key.doc_id", fingerprint="node", component_id="group_first.doc_id")
 
 
 def drop_near_duplicates(
@@ -84,8 +83,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `simhash_groups`: that with the smallest ``doc_id``.
 
-    This also holds for repeated rows and for null or shared ids, among which a hash of the text decides.
+    This also holds for repeated rows and for null or shared ids, among which a hash of the text decides. The texts are
+    shuffled once.
     """
-    firsts = _grouped(documents, shingle_words, max_distance).where("key = first").select("key").distinct()
-    once = wrap(documents, key=document_key("text")).dropDuplicates(["key"])
+    _, groups = _grouped(documents, shingle_words, max_distance)
+    firsts = project(groups.where("first = group_first"), key="first")
+    # With keys of one type, nullability included, the join needs no shuffle beyond the one that merges repeated rows.
+    once = wrap(documents, key=document_key("text").cast(firsts.schema["key"].dataType)).dropDuplicates(["key"])
     return unwrap(once.join(firsts, "key", "left_semi"))
