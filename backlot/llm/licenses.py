@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from backlot.llm.notices import NOTICES, Notice
 from backlot.llm.patience import align
+from backlot.llm.tasks import Batches, map_batches
 from backlot.llm.words import Ragged, WordEncoder, id_bytes, small_batches, split_words
 
 MIN_COVERAGE = 0.8
@@ -163,7 +164,7 @@ def scan_licenses(
     matches = ArrayType(StructType.fromDDL("license string, terms string, coverage double, start int, end int"))
     arrow_matches = to_arrow_type(matches)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         encode = WordEncoder(scanner.encode)
         for batch in small_batches(batches):
             words = split_words(batch["text"])
@@ -171,6 +172,6 @@ def scan_licenses(
             yield pa.record_batch({"doc_id": batch["doc_id"], "matches": found})
 
     texts = documents.select("doc_id", "text")
-    scanned = texts.mapInArrow(scan, StructType([texts.schema["doc_id"]]).add("matches", matches))
+    scanned = map_batches(texts, scan, StructType([texts.schema["doc_id"]]).add("matches", matches))
     best = [F.get("matches", 0)[name].alias(name) for name in ("license", "terms", "coverage")]
     return scanned.select("doc_id", *best, "matches")

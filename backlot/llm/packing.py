@@ -4,13 +4,13 @@ Each partition is tokenized and packed in one pass, so nothing is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backlot.llm.tasks import Batches, map_batches
 from backlot.llm.vocabularies import SharedVocabulary, load_tokenizer
 from backlot.llm.words import TOKEN_ID, Ragged, bounds_of, small_batches, split_words
 
@@ -97,7 +97,7 @@ def pack_documents(
         raise ValueError("capacity and open_bins must be positive")
     tokenizer = SharedVocabulary(documents.sparkSession, tokenizer_path, load_tokenizer)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         bins = OpenBins(capacity, open_bins)
         for batch in small_batches(batches):
             pieces = _cut(batch["doc_id"], tokenizer.get()(split_words(batch["text"])), end_id, capacity)
@@ -110,7 +110,7 @@ def pack_documents(
     ordered = documents.select("doc_id", "text").sortWithinPartitions(F.xxhash64("doc_id"), "text")
     columns = "piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
     schema = f"doc_id {ordered.schema['doc_id'].dataType.simpleString()}, {columns}"
-    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
+    return map_batches(ordered.withColumn("partition", F.spark_partition_id()), pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ What is usual depends on the language, so the limits are bands around the corpus
 
 import sys
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import groupby
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backlot.llm.expressions import or_empty
+from backlot.llm.tasks import Batches, map_batches
 from backlot.llm.vocabularies import SharedVocabulary, load_byte_ranks, load_pieces
 from backlot.llm.words import Ragged, Words, bounds_of, small_batches, split_words
 from backlot.operators.columns import project
@@ -129,7 +129,7 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_
     scripts, run_scripts, run_lengths = _script_runs()
     passed_on = ["rest", "digest", "lang", "text"] if with_text else ["rest", "digest", "lang"]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Batches) -> Batches:
         script_of = np.repeat(run_scripts, run_lengths)
         for batch in small_batches(batches):
             words = split_words(batch["text"])
@@ -150,7 +150,7 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_
     texts = project(documents, "text", rest=rest, digest=F.xxhash64("text"), lang=or_empty("lang"))
     added = ["script string", *[f"{name} bigint" for name in COUNTS], *[f"{name} double" for name in MEASURES]]
     schema = StructType([*texts.select(passed_on).schema, *StructType.fromDDL(", ".join(added))])
-    return texts.mapInArrow(measure, schema)
+    return map_batches(texts, measure, schema)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:

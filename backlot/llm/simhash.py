@@ -1,7 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002)."""
 
 import re
-from collections.abc import Iterator
 from itertools import chain, islice, repeat, tee
 
 import numpy as np
@@ -15,6 +14,7 @@ from backlot.llm.expressions import or_empty
 from backlot.llm.gray_index import hamming_links
 from backlot.llm.links import group_minima
 from backlot.llm.rows import document_key, unwrap, wrap
+from backlot.llm.tasks import Batches, map_batches
 from backlot.operators.columns import project
 from backlot.operators.joins import lookup
 from backlot.sources.scratch import write_counted
@@ -43,13 +43,13 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Batches) -> Batches:
         for batch in batches:
             nodes = pa.array([_fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())
             yield pa.record_batch([batch["key"], nodes], names=["key", "node"])
 
     texts = project(documents, key=document_key("text"), text=or_empty("text").cast("binary"))
-    return texts.mapInArrow(compute, StructType([texts.schema["key"]]).add("node", LongType()))
+    return map_batches(texts, compute, StructType([texts.schema["key"]]).add("node", LongType()))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
