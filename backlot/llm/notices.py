@@ -1,4 +1,4 @@
-"""The wording by which texts declare common licenses: one-line declarations and the licenses' own standard notices."""
+"""The wording by which texts declare common licenses: one-line declarations, SPDX tags and standard notices."""
 
 from typing import NamedTuple
 
@@ -88,6 +88,7 @@ _STANDARD_NOTICES = {
 
 NOTICES = (
     *[Notice(spdx, terms, f"Licensed under {name}") for spdx, (terms, names) in _NAMES.items() for name in names],
+    *[Notice(spdx, terms, f"{{SPDX-License-Identifier: {spdx}}}") for spdx, (terms, _) in _NAMES.items()],
     *[Notice(spdx, _NAMES[spdx][0], wording) for spdx, wording in _STANDARD_NOTICES.items()],
     Notice("Unlicense", "public_domain", "This is free and {unencumbered} software released into the {public domain}."),
     Notice("LicenseRef-All-Rights-Reserved", "proprietary", "{All rights reserved}"),

@@ -62,6 +62,8 @@ def test_edited_repeated_and_misleading_notices(spark):
         f"{line}. " * 3: [("MIT", 1.0, line)] * 3,
         f"{prose(1, 100_000)} {line}": [("MIT", 1.0, line)],
         f"{reserved}. {line}": [("MIT", 1.0, line), ("LicenseRef-All-Rights-Reserved", 1.0, reserved)],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": [("GPL-2.0", 1.0, "SPDX-License-Identifier: GPL-2.0")],
+        "// SPDX-License-Identifier: Acme-2.0": [],
         "Licensed under the Acme License": [],
         "Licensed under CC BY 3.0": [],
         " ".join(random.Random(0).sample(grant.split(), len(grant.split()))): [],
