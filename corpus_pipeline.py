@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each read what the one before wrote.
 
-Every stage but the last returns the columns of ``documents``. What a stage makes of nulls, repeated rows and further
-columns is stated by the operator that it calls; an empty table passes through all of them.
+Every stage but the last returns just the columns of ``documents``, whatever others it is given. All of them take texts
+whole however long they are, pass a null ``doc_id`` on, and give an empty table for an empty one.
 """
 
 from collections.abc import Callable
@@ -27,27 +27,42 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or outside the fertility bands of their language."""
+    """Drop the documents that are too short, repetitive, or outside the fertility bands of their language.
+
+    A null or empty text is too short, and a null language is one of its own. Repeated rows stay or go together.
+    """
     return keep_quality(docs.select(DOCUMENT_COLUMNS), *map(vocabulary_path, settings.FERTILITY_VOCABULARIES))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHash links."""
+    """Keep one row of each group that SimHash links: that with the smallest ``doc_id``, nulls coming last.
+
+    Repeated rows become one, and all texts without a word, null included, are one group.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and count the characters anew. No document is dropped."""
+    """Replace personal data with tags, and count the characters anew.
+
+    No row is dropped, not even a repeated one. A null text stays null, with a null ``n_chars``.
+    """
     return redact_personal_data(docs.select(DOCUMENT_COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select the target mixture from a single epoch, so that ``doc_id`` stays a key of what was just deduplicated."""
+    """Select the target mixture from a single epoch, so that ``doc_id`` stays a key of what was just deduplicated.
+
+    A null language or source counts as ``unknown``, and a null text as one token. Repeated rows stay or go together.
+    """
     return mix_sources(docs, replace(settings.MIXTURE, max_epochs=1)).select(DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its token ids, their checksum and its place in a sequence."""
+    """Tokenize and pack: one row per piece, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is just the end token, and each repeat of a row is packed anew.
+    """
     return pack_documents(docs, vocabulary_path(settings.TRAINING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
