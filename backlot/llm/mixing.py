@@ -125,7 +125,7 @@ def _last_epoch_ends(sizes: DataFrame, leaves: DataFrame, rank: Column) -> DataF
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """The rows of ``(doc_id, text, lang, source, ...)`` in the mixture, once per reading, with ``domain`` and ``epoch``.
+    """The rows of ``(doc_id, text, lang, source)`` in the mixture, once per reading, with ``domain`` and ``epoch``.
 
     ``tokens`` is the size of a document, by default `word_tokens`; null counts as 0. Each leaf gets a budget from
     `leaf_budgets` and reads its documents epoch after epoch, from 0, each epoch in the order of a hash of the seed,

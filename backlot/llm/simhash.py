@@ -53,7 +53,7 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``key`` with its fingerprint ``node``; each ``node`` with its ``first`` and ``group_first`` key."""
+    """``(key, node)`` per document, and per fingerprint ``node`` its own ``first`` key and the ``group_first``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprinted, _ = write_counted(_fingerprints(documents, shingle_words))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for their own columns, or that need quoting.
-CLASHING_NAMES = ("row", "key", "node", "first", "rank", "size", "tokens", "partition", "wanted", "best", "a.b")
+CLASHING_NAMES = "row rest key digest node first rank size tokens partition wanted best a.b".split()
 
 # Made-up texts, some of them deliberately corrupted.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "no\xa0gap É 😀 e\u0301 \ufeff", "\x00 in <|endoftext|>"]

@@ -1,10 +1,55 @@
 """Each stage of the corpus pipeline acts on all that the one before kept, and a stopped run goes on."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, documents
-from tests.support import records_of, stored
+from backlot.session import with_settings
+from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import bag_of, plan_of, records_of, stored
+
+SHORT = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)]
+REPEATED = (10, prose(1, 90), "en", "src0", 0)
+COPY, LONG, NAMELESS = (11, *REPEATED[1:]), (12, prose(2, 60_000), "de", None, 0), (None, prose(3, 90), None, "new", 0)
+ODD_ROWS = [*SHORT, REPEATED, REPEATED, COPY, LONG, NAMELESS]
+
+
+def on_odd_rows(spark, stage):
+    return stage(spark, documents(spark, ODD_ROWS), "")
+
+
+def test_the_quality_stage_on_odd_rows(spark):
+    assert bag_of(on_odd_rows(spark, corpus_pipeline.filter_quality)) == Counter(ODD_ROWS) - Counter(SHORT)
+
+
+def test_the_near_duplicate_stage_on_odd_rows(spark):
+    without_words, with_words = SHORT[:3], SHORT[3:]
+    expected = [without_words[0], *with_words, REPEATED, LONG, NAMELESS]
+    assert bag_of(on_odd_rows(spark, corpus_pipeline.remove_near_duplicates)) == Counter(expected)
+
+
+def test_the_redaction_stage_on_odd_rows(spark):
+    recounted = [(*row[:-1], None if row[1] is None else len(row[1])) for row in ODD_ROWS]
+    assert bag_of(on_odd_rows(spark, corpus_pipeline.redact)) == Counter(recounted)
+
+
+def test_the_mixing_stage_on_odd_rows(spark):
+    # The small leaves run short, which leaves the long text a budget of over half its size.
+    assert bag_of(on_odd_rows(spark, corpus_pipeline.mix)) == Counter(ODD_ROWS)
+
+
+def test_the_packing_stage_on_odd_rows(spark):
+    pieces = records_of(on_odd_rows(spark, corpus_pipeline.pack))
+    assert Counter(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == Counter(row[0] for row in ODD_ROWS)
+    assert {piece["length"] for piece in pieces if piece["doc_id"] in (0, 1, 2)} == {1}
+
+
+def test_removing_near_duplicates_shuffles_the_texts_once_without_any_broadcast(spark, sample):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = corpus_pipeline.remove_near_duplicates(session, session.read.parquet(f"{sample}/documents.parquet"), sample)
+    above_the_texts, _, scan = plan_of(kept).partition("FileScan")
+    assert "text#" in scan.splitlines()[0] and above_the_texts.count("Exchange") == 1
 
 
 def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_path, monkeypatch):
