@@ -134,8 +134,10 @@ def stream_exec_networth(
     def changes_of(batch: DataFrame) -> Tables:
         overlap = logged_since(live.read("ledger"), batch)
         sent = project(batch.where(F.col("op").isin(rules.UPDATE, rules.RAISE)), "seq", "certno", "op", amount=amount)
-        entries = materialize(keep_known(sent.distinct().join(overlap, "seq", "left_anti"), cat.movieexec, "certno"))
-        return {"ledger": entries, "balances": _new_balances(cat.movieexec, live.read("balances"), entries, overlap)}
+        numbers = KeySet.of(sent, "certno")
+        known = materialize(numbers.found_in(cat.movieexec.select("certno", "networth")))
+        entries = materialize(keep_known(sent.distinct().join(overlap, "seq", "left_anti"), known, "certno"))
+        return {"ledger": entries, "balances": _new_balances(known, live.read("balances", numbers), entries, overlap)}
 
     live.follow(feed.read(cat, "exec_changes", root), feed, changes_of)
     return live.read("balances").drop("set_at")
