@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -20,6 +21,7 @@ LARGEST_FILE_BYTES = 64 << 20
 # How a text is cut before the merges of a byte-level rank file apply.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PLAIN_WORD = re.compile("([A-Za-z]*)([.,]?)")
 _WORDS_PER_CALL = 200
 _LONGEST_RUN = 1000
 
@@ -48,6 +50,24 @@ class SharedVocabulary(Generic[Loaded]):
         return state["loaded"]
 
 
+def _plain_word_shortcut(tokenizer: tokenizers.Tokenizer) -> Callable[[str], bytes | None]:
+    """Encodes ASCII letters and a closing mark by the model alone, in a third of the time; None for any other word.
+
+    That is right for a tokenizer that only lower-cases such a word and splits the mark off. Others get no shortcut.
+    """
+    tokenize = tokenizer.model.tokenize
+    marks = {mark: id_bytes(tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", ".", ",")}
+
+    def shortcut(word: str) -> bytes | None:
+        parts = _PLAIN_WORD.fullmatch(word)
+        return parts and id_bytes([token.id for token in tokenize(parts[1].lower())]) + marks[parts[2]]
+
+    probes = [".", "a", "The", "CAPITALS,", "mixedCase.", "longer" * 50]
+    agrees = all(shortcut(word) == id_bytes(tokenizer.encode(word, add_special_tokens=False).ids) for word in probes)
+    adds_plain = any(_PLAIN_WORD.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    return shortcut if agrees and not adds_plain else lambda _: None
+
+
 def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
     """The exact ids of whole texts by a JSON file of the ``tokenizers`` library, without added special tokens.
 
@@ -66,17 +86,22 @@ def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
         encoded = [encode(text) for text in words.texts.to_pylist()]
         return Ragged(np.concatenate(encoded), bounds_of(np.array([len(ids) for ids in encoded])))
 
-    def encode_words(words: list[str]) -> Iterator[bytes]:
+    def encode_as_lines(words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             ids = encode("\n".join(words[first : first + _WORDS_PER_CALL]) + "\n")
             ends, packed = (np.flatnonzero(ids == line_break) + 1) * TOKEN_ID.itemsize, ids.tobytes()
             yield from [packed[start : end - TOKEN_ID.itemsize] for start, end in pairwise([0, *ends.tolist()])]
 
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        known = [shortcut(word) for word in words]
+        others = encode_as_lines([word for word, ids in zip(words, known, strict=True) if ids is None])
+        return (next(others) if ids is None else ids for ids in known)
+
     probe = " It's  one\ttest,\r\n\n12 . 5\x0b\x0cof spacing "
     if not np.array_equal(encode(probe), np.concatenate([encode(word) for word in probe.split()])):
         return encode_texts
     tokenizer.add_tokens([tokenizers.AddedToken("\n", normalized=False)])
-    line_break = tokenizer.token_to_id("\n")
+    line_break, shortcut = tokenizer.token_to_id("\n"), _plain_word_shortcut(tokenizer)
     return WordEncoder(encode_words)
 
 
