@@ -25,7 +25,7 @@ from backlot.sources.scratch import write_counted
 
 MIN_COSINE = 0.98
 BLOCK_SIZE = 8
-TILE_ROWS = 2048
+TILE_ROWS = 8192
 
 # One more split of the grid halves a cell but copies the points near the cut, which leaves this factor.
 _THINNING_PER_SPLIT = 1.5
@@ -94,51 +94,56 @@ def _tile_pairs(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
     return met.select(*_CELL, *pair, "tile", "node", "part")
 
 
-class _TilePair:
-    """The rows of two tiles of one cell, or of a single tile, and the candidate pairs that the cell owns among them."""
-
-    def __init__(self, rows: pa.Table, subspaces: Subspaces) -> None:
-        key = rows.select(_TILE_PAIR).slice(0, 1).to_pylist()[0]
-        *self.earlier_blocks, block = subspaces.blocks(key["size"])[: key["block"] + 1]
-        parts, tiles = _matrix(rows["part"]), rows["tile"].to_numpy()
-        in_order = np.argsort(parts[:, -1], kind="stable").astype(np.int32)
-        self.left, self.right = (in_order[tiles[in_order] == key[side]] for side in ("left_tile", "right_tile"))
-        left, right = parts[self.left], parts[self.right]
-        owned = [np.empty((2, 0), np.int32)]
-        for a, b in block.sweep(left, None if key["left_tile"] == key["right_tile"] else right):
-            is_owned = block.middle_cells(left[a], right[b], key["splits"]) == key["cell"]
-            owned.append(np.array([a[is_owned], b[is_owned]], np.int32))
-        self.a, self.b = np.concatenate(owned, axis=1)
-
-    def with_candidates(self) -> np.ndarray:
-        """The positions of the rows that are part of a candidate pair."""
-        return np.flatnonzero(np.bincount(np.concatenate([self.left[self.a], self.right[self.b]])))
-
-    def links(self, points: np.ndarray, vectors: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of both ends of the candidates that reach the cosine and that no earlier block proposed."""
-        vectors = scaled(vectors)
-        norms = np.linalg.norm(vectors, axis=1)
-        ends = self.left[self.a], self.right[self.b]
-        products = (vectors[self.left] @ vectors[self.right].T)[self.a, self.b]
-        linked = products / (norms[ends[0]] * norms[ends[1]]) >= min_cosine
-        for block in self.earlier_blocks:
-            parts = points[:, block.coordinates]
-            linked &= ~block.within(parts[self.left], parts[self.right])[self.a, self.b]
-        return ends[0][linked], ends[1][linked]
+def _candidates(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the positions of the candidate pairs that a cell owns among two of its tiles, or within one."""
+    key = rows.select(_TILE_PAIR).slice(0, 1).to_pylist()[0]
+    block, parts, tiles = subspaces.blocks(key["size"])[key["block"]], _matrix(rows["part"]), rows["tile"].to_numpy()
+    in_order = np.argsort(parts[:, -1], kind="stable")
+    left, right = (in_order[tiles[in_order] == key[side]] for side in ("left_tile", "right_tile"))
+    for a, b in block.sweep(parts[left], None if key["left_tile"] == key["right_tile"] else parts[right]):
+        a, b = left[a], right[b]
+        is_owned = block.middle_cells(parts[a], parts[b], key["splits"]) == key["cell"]
+        if is_owned.any():
+            yield a[is_owned], b[is_owned]
+
+
+def _distinct(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct positions, and where each given one is among them."""
+    occurs = np.bincount(positions) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[positions]
+
+
+def _links(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those `_candidates` that reach the cosine and that no earlier block proposed."""
+    points, vectors = _matrix(rows["point"]), scaled(_matrix(rows["embedding"]))
+    norms = np.linalg.norm(vectors, axis=1)
+    earlier_blocks = subspaces.blocks(rows["size"][0].as_py())[: rows["block"][0].as_py()]
+    for a, b in _candidates(rows, subspaces):
+        (left, in_left), (right, in_right) = _distinct(a), _distinct(b)
+        products = (vectors[left] @ vectors[right].T)[in_left, in_right]
+        proposed = np.zeros((len(left), len(right)), bool)
+        for block in earlier_blocks:
+            proposed |= block.within(points[left, block.coordinates], points[right, block.coordinates])
+        is_link = (products / (norms[a] * norms[b]) >= subspaces.min_cosine) & ~proposed[in_left, in_right]
+        yield a[is_link], b[is_link]
 
 
 def _linked_nodes(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
     """``(node, root, links)`` per pair of tiles: how many vectors the node links to there, and a node it reaches."""
 
     def propose(rows: pa.Table) -> pa.Table:
-        return rows.take(_TilePair(rows, subspaces).with_candidates())
+        has_candidate = np.zeros(len(rows), bool)
+        for a, b in _candidates(rows, subspaces):
+            has_candidate[a] = has_candidate[b] = True
+        return rows.filter(has_candidate)
 
     def verify(rows: pa.Table) -> pa.Table:
-        pair = _TilePair(rows, subspaces)
-        a, b = pair.links(_matrix(rows["point"]), _matrix(rows["embedding"]), subspaces.min_cosine)
         node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        links = (np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))).astype(np.int64)
-        return pa.table({"node": node, "root": node[local_roots(len(node), a, b)], "links": links}).filter(links > 0)
+        roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        for a, b in _links(rows, subspaces):
+            links += (np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))).astype(np.int64)
+            roots = local_roots(len(rows), roots[a], roots[b])[roots]
+        return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
 
     tile_pairs = _tile_pairs(nodes, subspaces)
     candidates = tile_pairs.groupBy(_TILE_PAIR).applyInArrow(propose, tile_pairs.schema)

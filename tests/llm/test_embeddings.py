@@ -50,6 +50,7 @@ def test_every_close_pair_meets_in_the_cell_that_owns_it(splits):
 @pytest.mark.parametrize(("min_cosine", "tile_rows"), [(0.98, 60), (0.9, 1024)])
 def test_against_all_pairs_with_a_crowd_a_chain_and_odd_rows(spark, monkeypatch, min_cosine, tile_rows):
     monkeypatch.setattr(embeddings, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr("backlot.llm.subspaces.STRIP_ROWS", 16)
     normal = np.random.default_rng(1).standard_normal
     centre = normal(20)
     vectors = [*normal((200, 20)), *(centre + 0.17 * normal((250, 20)))]
