@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw, random_int
 from backlot.operators.columns import named, project
-from backlot.operators.joins import count_by, lookup
+from backlot.operators.joins import count_by, join_many_to_many, keep_known, lookup
 from backlot.operators.nesting import bounded_lists
 from backlot.session import in_parallel
 from backlot.sources.scratch import materialize, materialize_counted, write_counted, write_measured
@@ -82,21 +82,69 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return project(joined, "node", component=F.coalesce("final", "component"))
 
 
-def find_communities(edges: DataFrame, most_iterations: int) -> DataFrame:
+class NodeClasses(NamedTuple):
+    """Edges in bulk. ``members`` holds ``(node, class)``, with at most one class per node.
+
+    A row ``(a, b, weight)`` of ``edges`` joins every member of class ``a`` to every other node in class ``b``, which
+    may be the same class.
+    """
+
+    members: DataFrame
+    edges: DataFrame
+
+
+def _add_class_votes(
+    votes: DataFrame, labels: DataFrame, members: DataFrame, class_links: DataFrame, contenders: int
+) -> DataFrame:
+    """Add what the edges of a node's class weigh to its votes ``(a, community, is_own, against)``.
+
+    All members of a class get the same from these edges, so they are summed once per class. Of the communities that
+    a node has no vote for yet, only the class's first ``contenders`` can win.
+    """
+    present = count_by(lookup(members.toDF("b", "other"), labels, "b", "inner"), ["other", "community"], "nodes")
+    reached = join_many_to_many(present, class_links, "other").groupBy("class", "community")
+    pulls, _ = write_counted(reached.agg(F.sum(F.col("weight") * F.col("nodes")).alias("pull")))
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("pull"), "community"))
+    leading = lookup(members, pulls.withColumn("place", place).where(F.col("place") <= contenders), "class", "inner")
+    voted = lookup(lookup(votes, members, "a"), pulls, ["class", "community"])
+    both = voted.unionByName(leading.drop("place"), allowMissingColumns=True).fillna({"is_own": False})
+    against = F.zeroifnull(F.max("against")) - F.zeroifnull(F.max("pull"))
+    return both.groupBy("a", "community").agg(*named(is_own=F.max("is_own"), against=against))
+
+
+def find_communities(edges: DataFrame, most_iterations: int, classes: NodeClasses | None = None) -> DataFrame:
     """``(node, community)`` by label propagation over the edges ``(a, b, weight)``, run until no node would move.
 
     In each iteration a node joins the community that its edges weigh most for, ties going to the lowest. A changing
     quarter of the nodes stays put, so that neighbours do not swap labels for ever. Raises ``RuntimeError`` rather than
     return labels that still move after ``most_iterations``.
+
+    The edges of ``classes`` count exactly as if they were listed pair by pair beside the others.
     """
     edges = materialize(edges)
-    links = edges.unionByName(project(edges, "weight", a="b", b="a"))
-    links, _ = write_counted(links.unionByName(project(links, "a", b="a", weight=F.lit(0)).distinct()))
-    labels = project(links.where("a = b"), "b", community="b")
+    links, class_link_count = edges.unionByName(project(edges, "weight", a="b", b="a")), 0
+    if classes:
+        forth = materialize(classes.edges.select("a", "b", "weight"))
+        both_ways = forth.unionByName(project(forth.where("a != b"), "weight", a="b", b="a"))
+        class_links, class_link_count = write_counted(both_ways.toDF("class", "other", "weight"))
+    if class_link_count:
+        linked = keep_known(classes.members, class_links.select("class").distinct(), "class")
+        members, _ = write_counted(linked.select("node", "class").toDF("a", "class"))
+        # A node is counted among its class, so a link to itself takes that vote back.
+        within = lookup(members, class_links.where("class = other"), "class")
+        links = links.unionByName(project(within, "a", b="a", weight=-F.zeroifnull("weight")))
+    links = links.unionByName(project(links, "a", b="a", weight=F.lit(0)).distinct())
+    links, measured = write_measured(links, negative=F.count_if(F.expr("a != b AND weight < 0")))
+    # A community weighs less for a node than for its class only if it is the node's own or across a negative edge.
+    contenders = 2 + measured["negative"]
+    labels = project(links.where("a = b"), "b", community="b").distinct()
     tallies = named(is_own=F.max(F.col("a") == F.col("b")), against=-F.sum("weight"))
     choices = named(own=F.max_by("community", "is_own"), best=F.min(F.struct("against", "community"))["community"])
     for iteration in range(most_iterations):
-        votes = lookup(links, labels.select("b", "community"), "b").groupBy("a", "community").agg(*tallies)
+        labels = labels.select("b", "community")
+        votes = lookup(links, labels, "b").groupBy("a", "community").agg(*tallies)
+        if class_link_count:
+            votes = _add_class_votes(votes, labels, members, class_links, contenders)
         rests = random_int(draw(iteration, "resting node", "b"), 1, 4) == 1
         nodes = votes.groupBy(F.col("a").alias("b")).agg(*choices)
         moved = nodes.withColumn("community", F.when(rests, F.col("own")).otherwise(F.col("best")))

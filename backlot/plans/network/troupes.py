@@ -4,63 +4,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
-from backlot.operators.graphs import find_communities
+from backlot.operators.graphs import NodeClasses, find_communities
 from backlot.operators.joins import count_by, flag_known, join_many_to_many, keep_known, lookup
 from backlot.plans.network.cast_graph import CastGraph
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.scratch import write_counted
 
-# The stars of a larger cast, a crowd, are not paired one by one.
+# The stars of a larger cast, a crowd, are tied class by class. This decides the cost, never the troupes.
 LARGEST_PAIRED_CAST = 50
 
 
-def _stand_ins(crowd_roles: DataFrame) -> DataFrame:
-    """``(star, stands_in)`` for the stars of several crowds; only they can share several movies through crowds alone.
+def _classes(crowd_roles: DataFrame) -> DataFrame:
+    """``(star, class)`` for the stars of several crowds; only they can share several movies through crowds alone.
 
-    Stars with the same crowds and equally long careers get the same ties from them, so the first stands in for all.
+    Stars with the same crowds and equally long careers get the same ties from them. They form a class, which is named
+    after the first.
     """
     crowds = F.sum(F.xxhash64("movie").cast("decimal(38, 0)"))
     stars = crowd_roles.groupBy("star", "career").agg(*named(crowds=crowds, crowd_cnt=F.count("*")))
     stars = stars.where(F.col("crowd_cnt") > 1)
-    firsts = stars.groupBy("crowds", "career").agg(F.min("star").alias("star"))
-    return flag_known(stars.select("star"), firsts, "star", "stands_in")
+    firsts = stars.groupBy("crowds", "career").agg(F.min("star").alias("class"))
+    return write_counted(lookup(stars, firsts, ["crowds", "career"], "inner").select("star", "class"))[0]
 
 
-def _ties(graph: CastGraph, least_affinity: float) -> DataFrame:
-    """The pairs of stars with enough affinity, which in thousandths is the ``weight`` of their tie.
+def _ties(graph: CastGraph, least_affinity: float) -> tuple[DataFrame, NodeClasses]:
+    """The ties of stars with enough affinity, which in thousandths is their ``weight``, in two parts that add up.
 
-    Where stars meet only in crowds, each is tied to the other's stand-in instead. That connects the same stars with
-    far fewer ties. Every movie of a pair counts for its weight, whatever the size of the cast.
+    What crowds alone give is listed once per pair of classes. Stars who meet in a smaller cast are listed as a pair,
+    with what their tie weighs beyond that.
     """
 
     def affinity(shared: Column) -> Column:
         by_chance = F.col("a.career") / graph.movie_count * F.col("b.career")
         return 2 * (shared - by_chance) / (F.col("a.career") + F.col("b.career"))
 
-    def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Stars ``a`` and ``b`` of one movie, where ``a`` has the shorter career and could share enough of it."""
+    def weight(shared: Column) -> Column:
+        """Null if so many shared movies make no tie."""
+        return F.when((shared > 1) & (affinity(shared) >= least_affinity), F.ceil(affinity(shared) * 1000))
+
+    def meetings(roles: DataFrame) -> DataFrame:
+        """Stars ``a <= b`` of one movie, where ``a`` has the shorter career and could share enough of it."""
         star = F.struct("career", "star")
-        met = join_many_to_many(project(left, "movie", one=star), project(right, "movie", other=star), "movie")
-        met = met.withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
-        return met.where((F.col("one") != F.col("other")) & (affinity(F.col("a.career")) >= least_affinity))
+        met = join_many_to_many(project(roles, "movie", a=star), project(roles, "movie", b=star), "movie")
+        return met.where((F.col("a") <= F.col("b")) & (affinity(F.col("a.career")) >= least_affinity))
+
+    def edges(pairs: DataFrame, weighing: Column) -> DataFrame:
+        return project(pairs, a="a.star", b="b.star", weight=weighing).where(F.isnotnull("weight"))
 
     crowds = count_by(graph.roles, "movie", "cast").where(F.col("cast") > LARGEST_PAIRED_CAST)
     roles = lookup(graph.roles.drop("year"), count_by(graph.roles, "star", "career"), "star").where("career > 1")
     roles, _ = write_counted(flag_known(roles, crowds, "movie", "in_crowd"))
     cast_roles, crowd_roles = roles.where("NOT in_crowd"), roles.where("in_crowd")
+    in_casts, in_crowds = F.col("in_casts"), F.col("in_crowds")
 
-    regulars = lookup(crowd_roles, _stand_ins(crowd_roles), "star", "inner")
-    in_casts = project(meetings(cast_roles, cast_roles).where("one < other"), "a", "b", shared=F.lit(1))
-    in_crowds = project(meetings(regulars.where("stands_in"), regulars), "a", "b", shared=F.lit(0))
-    pairs, _ = write_counted(in_casts.unionByName(in_crowds).groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+    classes = _classes(crowd_roles)
+    first_roles = keep_known(crowd_roles, classes.where("star = class"), "star")
+    class_ties = edges(count_by(meetings(first_roles), ["a", "b"], "in_crowds"), weight(in_crowds))
 
+    pairs, _ = write_counted(count_by(meetings(cast_roles).where("a != b"), ["a", "b"], "in_casts"))
     crowds_of_a = join_many_to_many(pairs.withColumn("star", F.col("a.star")), crowd_roles, "star")
     crowds_of_both = keep_known(crowds_of_a.withColumn("star", F.col("b.star")), crowd_roles, ["star", "movie"])
-    counted = pairs.unionByName(project(crowds_of_both, "a", "b", shared=F.lit(1)))
-    shared = F.col("shared")
-    tied = counted.groupBy("a", "b").agg(F.sum(shared).alias("shared"))
-    tied = tied.where((shared > 1) & (affinity(shared) >= least_affinity))
-    return project(tied, a="a.star", b="b.star", weight=F.ceil(affinity(shared) * 1000))
+    counted = pairs.unionByName(crowds_of_both.select("a", "b", "movie"), allowMissingColumns=True)
+    shared = counted.groupBy("a", "b").agg(*named(in_casts=F.sum("in_casts"), in_crowds=F.count("movie")))
+    pair_ties = edges(shared, weight(in_casts + in_crowds) - F.zeroifnull(weight(in_crowds)))
+    return pair_ties, NodeClasses(classes.toDF("node", "class"), class_ties)
 
 
 def _repertoires(graph: CastGraph, members: DataFrame) -> DataFrame:
@@ -94,7 +101,8 @@ def discover_star_troupes(
     runs until no star would change troupe, and fails if that takes more than ``most_iterations``.
     """
     graph = CastGraph.of(Catalogue.open(spark, source))
-    members = find_communities(_ties(graph, least_affinity), most_iterations).toDF("star", "community")
+    ties, classes = _ties(graph, least_affinity)
+    members = find_communities(ties, most_iterations, classes).toDF("star", "community")
     troupes = members.groupBy("community").agg(*named(first_star=F.min("star"), star_cnt=F.count("*")))
     members, _ = write_counted(lookup(members, troupes.where(F.col("star_cnt") >= smallest), "community", "inner"))
     described = lookup(members, _repertoires(graph, members).where(F.col("movie_cnt") > 1), "community", "inner")

@@ -118,3 +118,22 @@ def test_two_movies_with_one_huge_cast_make_a_troupe_without_pairing_it(spark, t
     found = discover_star_troupes(spark, cast_catalogue(tmp_path, [crowd, crowd, *zip(crowd[::2])]))
     assert bag_of(found.select("troupe", "star_cnt", "movie_cnt")) == {(crowd[0], 3000, 2): 3000}
     assert max(sizes) <= 4 * len(crowd)
+
+
+def test_a_clique_within_a_crowd_does_not_split_its_troupe(spark, tmp_path):
+    crowd = [f"Extra {number:02}" for number in range(51)]
+    found = discover_star_troupes(spark, cast_catalogue(tmp_path, [crowd, crowd, crowd[:5], crowd[:5], *[[]] * 1000]))
+    assert bag_of(found.select("troupe", "star_cnt")) == {(crowd[0], 51): 51}
+
+
+def test_troupes_are_the_same_whichever_casts_count_as_crowds(spark, tmp_path, monkeypatch):
+    make, names = random.Random(3), [f"Player {number:02}" for number in range(48)]
+    make.shuffle(names)
+    casts = [names[start:end] for start, end in [(0, 14), (10, 22), (20, 27), (26, 42), (40, 48)]] * 2
+    casts += [make.sample(names, 3) for _ in range(5)] * 2 + [make.sample(names, size) for size in (2, 4, 5, 11)]
+    folder, found = cast_catalogue(tmp_path, [*casts, *[[]] * 200]), []
+    for largest in (len(names), 8, 0):
+        monkeypatch.setattr(troupe_search, "LARGEST_PAIRED_CAST", largest)
+        found.append(bag_of(discover_star_troupes(spark, folder)))
+    assert len({troupe for troupe, *_ in found[0]}) > 1
+    assert found[0] == found[1] == found[2]
