@@ -38,6 +38,14 @@ MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 1.349
 
+# A text with a smaller share of letters is not written in their script; the script's rarity does not excuse it.
+LEAST_LETTER_SHARE = 0.25
+
+# The ``(low, high)`` of each measure where the corpus gives no band. Every vocabulary knows Latin letters, but sound
+# prose in another script may be cut into nothing but raw bytes.
+LATIN_BANDS = ((1.6, 8.0), (0.0, 0.25), (0.65, 1.0))
+ANY_SCRIPT_BANDS = ((0.25, 8.0), (0.0, 1.0), (0.4, 1.0))
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -66,10 +74,11 @@ def _script_runs() -> tuple[np.ndarray, np.ndarray, list[int]]:
     return names, codes.astype(np.uint16), [length for _, length in runs]
 
 
-def _main_script(text: str, script_of: np.ndarray) -> int:
+def _main_script(text: str, script_of: np.ndarray) -> tuple[int, int]:
+    """The script with the most letters, and the number of all letters."""
     letters = np.bincount(script_of[np.frombuffer(text.encode("utf-32-le"), "<u4")], minlength=1)
     letters[0] = 0
-    return letters.argmax()
+    return letters.argmax(), letters.sum()
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -136,9 +145,12 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_
             counts = dict(zip(COUNTS, _counts(words), strict=True))
             encode_pieces, is_fallback = pieces.get()
             tokens, parts = byte_ranks.get()(words), encode_pieces(words)
+            written_in = [_main_script(text, script_of) for text in words.texts.to_pylist()]
+            main, letters = np.array(written_in, np.int64).reshape(-1, 2).T
             columns = {
                 **{name: batch[name] for name in passed_on},
-                "script": scripts[[_main_script(text, script_of) for text in words.texts.to_pylist()]],
+                "script": scripts[main],
+                "n_letters": letters,
                 **counts,
                 "chars_per_token": (counts["word_chars"] + counts["n_words"]) / np.maximum(tokens.sizes(), 1),
                 "fallback_share": parts.totals(is_fallback[parts.values]) / np.maximum(parts.sizes(), 1),
@@ -148,16 +160,17 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_
 
     rest = F.struct("*").dropFields("text")
     texts = project(documents, "text", rest=rest, digest=F.xxhash64("text"), lang=or_empty("lang"))
-    added = ["script string", *[f"{name} bigint" for name in COUNTS], *[f"{name} double" for name in MEASURES]]
+    counted = [f"{name} bigint" for name in ("n_letters", *COUNTS)]
+    added = ["script string", *counted, *[f"{name} double" for name in MEASURES]]
     schema = StructType([*texts.select(passed_on).schema, *StructType.fromDDL(", ".join(added))])
     return map_batches(texts, measure, schema)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """``(script, lang, bands)`` with a ``(low, high)`` per measure; a null ``lang`` stands for the whole script.
+    """``(script, lang, bands)`` with a ``(low, high)`` per measure; a null ``script`` or ``lang`` stands for all.
 
-    Every different text that passes the base rules counts once, so a flood of copies moves no band. The quartiles
-    are exact for the rounded values, of which each task sends on only a histogram.
+    Every different text that has letters and passes the base rules counts once, so a flood of copies moves no band.
+    The quartiles are exact for the rounded values, of which each task sends on only a histogram.
     """
 
     def band(measure: str, margin: Column | float) -> Column:
@@ -165,9 +178,9 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         reach = F.greatest(rules.deviations * (upper - lower) / _QUARTILE_DEVIATIONS, F.lit(margin))
         return F.struct((median - reach).alias("low"), (median + reach).alias("high")).alias(measure)
 
-    texts = measured.where("NOT base_failed").select("digest", "script", "lang", *MEASURES).distinct()
+    texts = measured.where("NOT base_failed AND script != ''").select("digest", "script", "lang", *MEASURES).distinct()
     quartiles = [F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75]).alias(measure) for measure in MEASURES]
-    groups = texts.groupingSets([["script", "lang"], ["script"]], "script", "lang")
+    groups = texts.groupingSets([["script", "lang"], ["script"], ["lang"], []], "script", "lang")
     known = groups.agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= rules.min_band_documents)
     bands = F.struct(
         band("chars_per_token", rules.chars_per_token_margin * F.col("chars_per_token")[1]),
@@ -177,14 +190,31 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return write_counted(project(known, "script", "lang", bands=bands))[0]
 
 
+def _with_band(measured: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add to each text the most specific ``band`` that there is for it; never null."""
+
+    def fixed(limits: tuple[tuple[float, float], ...]) -> Column:
+        ends = [F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in limits]
+        return F.struct([band.alias(measure) for measure, band in zip(MEASURES, ends, strict=True)])
+
+    by_script = project(bands.where("lang IS NULL"), "script", script_bands="bands")
+    by_lang = project(bands.where("script IS NULL"), "lang", lang_bands="bands")
+    corpus_bands = bands.where("script IS NULL AND lang IS NULL").select("bands").scalar()
+    is_written = (F.col("script") != "") & (F.col("n_letters") >= LEAST_LETTER_SHARE * F.col("word_chars"))
+    last_resort = (
+        F.when(~is_written, F.coalesce("lang_bands", corpus_bands, fixed(LATIN_BANDS)))
+        .when(F.col("script") == "latin", fixed(LATIN_BANDS))
+        .otherwise(fixed(ANY_SCRIPT_BANDS))
+    )
+    banded = lookup(lookup(lookup(measured, bands, ["script", "lang"]), by_script, "script"), by_lang, "lang")
+    return banded.withColumn("band", F.coalesce("bands", "script_bands", last_resort))
+
+
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     measured, _ = write_counted(measured.withColumn("base_failed", base_failed))
-    bands = _bands(measured, rules)
-    by_script = project(bands.where("lang IS NULL"), "script", script_bands="bands")
-    banded = lookup(lookup(measured, bands, ["script", "lang"]), by_script, "script")
-    band = F.coalesce("bands", "script_bands")
+    banded, band = _with_band(measured, _bands(measured, rules)), F.col("band")
     reason = (
         F.when(words < rules.min_words, "too_short")
         .when(F.col("base_failed"), "repetitive")
@@ -207,7 +237,9 @@ def judge_quality(
 
     The byte-level rank file gives ``chars_per_token`` and ``token_entropy``, and the SentencePiece model the
     ``fallback_share`` of tokens that are raw bytes. They must lie in the bands of the document's language and main
-    script. If too few texts have those, the bands of the script apply; failing these too, only the base rules do.
+    script. If too few texts have those, the bands of the script apply; failing these too, fixed bands that prose in
+    that script meets. A text without letters, or with only a few of a rare script, must lie in the bands of its
+    language, or else in those of the whole corpus, or else in the fixed ones for Latin prose.
 
     A null text has no words and fails. A null language is a language of its own. Repeated rows are all returned, with
     the same verdict, and a null ``doc_id`` is passed on. Other columns are ignored.

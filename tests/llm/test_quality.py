@@ -80,6 +80,29 @@ def test_each_band_rejects_its_junk_and_a_flood_of_copies_moves_none(spark, voca
     assert reasons == {202: "short_tokens", **dict(enumerate(junk, 300))}
 
 
+@pytest.mark.parametrize("dump_count", [3, 45])
+def test_texts_without_letters_and_rare_scripts_are_judged_too(spark, vocabularies, dump_count):
+    chance = random.Random(0)
+    # Dumps of digits and runs of one letter, made up for the test.
+    dumps = [" ".join(str(chance.randrange(10**6)) for _ in range(90)) for _ in range(dump_count)]
+    junk = [(text, "en", "short_tokens") for text in [*dumps, f"λ {dumps[0]}"]]
+    junk += [(dumps[0], "xx", "short_tokens"), (" ".join("λ" * size for size in range(5, 95)), "el", "low_entropy")]
+    georgian = str.maketrans("abcdefghijklmnopqrstuvwxyz", "აბცდეფგჰიჯკლმნოპქრსტუვწხყზ")
+    rows = [(seed, prose(seed, 120), "en") for seed in range(40)]
+    rows += [(40, prose(40, 120).lower().translate(georgian), "ka")]
+    rows += [(at, text, lang) for at, (text, lang, _) in enumerate(junk, 100)]
+    judged = judge_quality(documents(spark, rows), *vocabularies)
+    reasons = dict(rows_of(judged.where("NOT kept").select("doc_id", "reason")))
+    assert reasons == {at: reason for at, (*_, reason) in enumerate(junk, 100)}
+
+
+def test_a_corpus_too_small_for_bands_is_judged_by_fixed_ones(spark, vocabularies):
+    # Deliberately corrupted text, made up for the test.
+    garbled = " ".join(word + chr(0x1F700 + at) for at, word in enumerate(prose(1, 90).split()))
+    judged = judge_quality(documents(spark, [(0, prose(0, 120)), (1, garbled)]), *vocabularies)
+    assert dict(rows_of(judged.select("doc_id", "reason"))) == {0: None, 1: "byte_fallback"}
+
+
 def test_the_verdicts_agree_with_the_labels(spark):
     folder = sample_folder("sf0.01")
     judged = {row["doc_id"]: row for row in records_of(document_quality(spark, folder))}
