@@ -1,8 +1,8 @@
 """Finding license notices in whole texts by patience alignment, in one pass without a shuffle.
 
-In a long text hardly any word is unique, so a template is aligned with windows half as long again as itself. The words
-that a window shares with the template, in any order, bound what an alignment can cover. That rules out nearly all
-texts and windows without losing a match.
+In a long text hardly any word is unique, so a template is aligned with windows half as long again as itself, and a
+short one with up to ten words more than it has. The words that a window shares with the template, in any order, bound
+what an alignment can cover. That rules out nearly all texts and windows without losing a match.
 """
 
 import heapq
@@ -25,6 +25,7 @@ from backlot.llm.words import Ragged, WordEncoder, id_bytes, small_batches, spli
 
 MIN_COVERAGE = 0.8
 WINDOW_STRETCH = 1.5
+LEAST_SLACK_WORDS = 10
 
 # Letters and digits; a version number is one word.
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
@@ -42,6 +43,7 @@ class _Template(NamedTuple):
     counts: np.ndarray
     required: frozenset[int]
     fewest_words: int
+    narrowest_window: int
     window: int
 
     def promising_windows(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -58,8 +60,17 @@ class _Template(NamedTuple):
         return zip(hits[enough].tolist(), shared[enough].tolist(), strict=True)
 
     def match(self, codes: np.ndarray, start: int) -> list[int]:
-        """The positions of the words that align in one window; none if too few do or a required one does not."""
+        """The positions of the words that align best in one window; none if too few do or a required one does not.
+
+        A wide window may reach into the next notice and leave no word unique, so its narrower forms are tried too.
+        """
         window = codes[start : start + self.window]
+        further_hits = np.flatnonzero(self.counts[window[self.narrowest_window :]])
+        widths = [self.narrowest_window, *(self.narrowest_window + 1 + further_hits)]
+        matches = filter(None, (self._aligned(window[:width], start) for width in widths))
+        return max(matches, key=self.score_of, default=[])
+
+    def _aligned(self, window: np.ndarray, start: int) -> list[int]:
         if np.count_nonzero(self.counts[window]) < self.fewest_words:
             return []
         aligned = align(window.tolist(), self.codes)
@@ -70,6 +81,10 @@ class _Template(NamedTuple):
         """The words aligned, less those missing and those inserted."""
         return aligned - (len(self.codes) - aligned) - inserted
 
+    def score_of(self, positions: list[int]) -> int:
+        """The score of a match."""
+        return self.score(len(positions), positions[-1] - positions[0] + 1 - len(positions))
+
 
 class _Scanner:
     """The templates, with a code for each of their words."""
@@ -86,8 +101,11 @@ class _Scanner:
             raise ValueError(f"the notice of {notice.license} has no words")
         codes = [self._code_of[word] for word, _ in words]
         required = frozenset(place for place, (_, in_braces) in enumerate(words) if in_braces)
-        fewest, window = math.ceil(round(min_coverage * len(codes), 9)), math.ceil(WINDOW_STRETCH * len(codes))
-        return _Template(notice, codes, np.bincount(codes, minlength=len(self._code_of) + 1), required, fewest, window)
+        fewest, narrowest = math.ceil(round(min_coverage * len(codes), 9)), math.ceil(WINDOW_STRETCH * len(codes))
+        # A tag or set phrase, of which every word is required, declares nothing when scattered over a sentence.
+        window = narrowest if len(required) == len(codes) else max(narrowest, len(codes) + LEAST_SLACK_WORDS)
+        counts = np.bincount(codes, minlength=len(self._code_of) + 1)
+        return _Template(notice, codes, counts, required, fewest, narrowest, window)
 
     def encode(self, chunks: list[str]) -> Iterator[bytes]:
         """The codes of the words in each run of characters between white space."""
@@ -129,8 +147,7 @@ def _matches(text: str, codes: np.ndarray, templates: list[_Template]) -> list[d
             codes[positions] = _OTHER_WORD
             taken.append((template, positions))
         elif positions := template.match(codes, start):
-            score = template.score(len(positions), positions[-1] - positions[0] + 1 - len(positions))
-            heapq.heappush(queue, (-score, False, number, start, positions))
+            heapq.heappush(queue, (-template.score_of(positions), False, number, start, positions))
     spans = [word.span() for word in _WORD.finditer(text)] if taken else []
     return [
         {

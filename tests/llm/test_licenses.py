@@ -71,6 +71,19 @@ def test_edited_repeated_and_misleading_notices(spark):
     assert scan(spark, list(cases)) == list(cases.values())
 
 
+def test_wordy_one_line_declarations(spark):
+    mit, isc = (f"Licensed under the terms and conditions of the {name} License" for name in ("MIT", "ISC"))
+    line = "Licensed under the MIT License"
+    cases = {
+        mit: [("MIT", 1.0, mit)],
+        f"{prose(1, 200)} {isc}. {prose(2, 200)}": [("ISC", 1.0, isc)],
+        f"{mit}. " * 3: [("MIT", 1.0, mit)] * 3,
+        f"{isc}. {line}": [("MIT", 1.0, line), ("ISC", 1.0, isc)],
+        "All powers and rights not named here are reserved to the members": [],
+    }
+    assert scan(spark, list(cases)) == list(cases.values())
+
+
 def test_the_job_finds_exactly_the_license_lines_of_the_sample(spark):
     lines = {
         "GNU General Public License, version 3": "GPL-3.0",
