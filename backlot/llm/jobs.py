@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from backlot.llm import settings
 from backlot.llm.chat import format_conversations
+from backlot.llm.decontamination import benchmark_matches, contamination
 from backlot.llm.embeddings import embedding_groups
 from backlot.llm.expressions import or_empty
+from backlot.llm.infilling import fill_in_middle, restored
 from backlot.llm.licenses import scan_licenses
 from backlot.llm.mixing import mix_sources, word_tokens
 from backlot.llm.packing import pack_documents
 from backlot.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from backlot.llm.postings import PositionalIndex
+from backlot.llm.provenance import claim_folder
 from backlot.llm.quality import judge_quality
 from backlot.llm.sharding import assign_shards, text_bytes, write_shards
 from backlot.llm.simhash import simhash_groups
 from backlot.llm.urls import examples_by_words, judge_urls
 from backlot.llm.vocabularies import vocabulary_path
+from backlot.llm.whitening import COMPONENTS, fit_whitening, whiten
 from backlot.operators.columns import named, project
-from backlot.sources.files import table_path
+from backlot.sources.files import exists, table_path
 from backlot.sources.scratch import new_folder
 
 
@@ -101,6 +106,65 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     return scan_licenses(read_table(spark, source, "documents"))
 
 
+def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents with their texts rearranged for fill-in-the-middle training."""
+    return fill_in_middle(read_table(spark, source, "documents"))
+
+
+def infilling_digests(spark: SparkSession, source: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with checksums of the result and of the restored text."""
+    return project(
+        infilled_documents(spark, source),
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        output_sha256=F.sha2("text", 256),
+        restored_sha256=F.sha2(restored(F.col("text"), F.col("form")), 256),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source: str, components: int = COMPONENTS) -> DataFrame:
+    """Each embedding with its whitened vector: uncorrelated principal components of mean 0 and variance 1."""
+    embeddings = read_table(spark, source, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components))
+
+
+def _corpus_index(spark: SparkSession, source: str, index_dir: str | None) -> PositionalIndex:
+    """The index of the documents in ``index_dir``, which is built unless an earlier job has done so."""
+    documents = read_table(spark, source, "documents")
+    if index_dir is None:
+        return PositionalIndex.build(documents)
+    claim_folder(index_dir, documents)
+    folder = f"{index_dir}/postings"
+    return PositionalIndex.open(spark, folder) if exists(spark, folder) else PositionalIndex.build(documents, folder)
+
+
+def document_contamination(spark: SparkSession, source: str, index_dir: str | None = None) -> DataFrame:
+    """How many words of each document repeat ten in a row of a benchmark item, with a checksum of those items.
+
+    ``n_near_items`` counts further items that it repeats only with a word or two put in. With ``index_dir``, the index
+    of the documents is kept there for the next benchmark.
+    """
+    found = contamination(_corpus_index(spark, source, index_dir), read_table(spark, source, "benchmark"))
+    return project(
+        found,
+        "doc_id",
+        "n_words",
+        "n_hit",
+        n_items=F.size("items").cast("long"),
+        items_sha256=F.sha2(F.array_join("items", ","), 256),
+        contaminated="contaminated",
+        n_near_items=F.size("near_items").cast("long"),
+    )
+
+
+def leaked_passages(spark: SparkSession, source: str, index_dir: str | None = None) -> DataFrame:
+    """Where each document repeats ten words in a row of a benchmark item, exactly or with a word or two put in."""
+    return benchmark_matches(_corpus_index(spark, source, index_dir), read_table(spark, source, "benchmark"))
+
+
 JOBS = (
     simhash_duplicates,
     packed_pieces,
@@ -112,4 +176,9 @@ JOBS = (
     personal_data,
     url_verdicts,
     document_licenses,
+    infilled_documents,
+    infilling_digests,
+    whitened_embeddings,
+    document_contamination,
+    leaked_passages,
 )

@@ -2,14 +2,19 @@
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from backlot.equivalents import equivalent_sql
+from tests.support import differences
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for their own columns, or that need quoting.
@@ -31,6 +36,14 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, DOCUMENTS, rows).withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
+def differences_from_sql(spark: SparkSession, job: Callable, folder: str | Path) -> str:
+    """What sets a job's result apart from that of its SQL in DuckDB; empty if nothing does."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return differences(job(spark, str(folder)), pa.table(connection.sql(equivalent_sql(job))))
+
+
 def prose(seed: int, length: int) -> str:
     """Made-up words of a few syllables."""
     chance = random.Random(seed)

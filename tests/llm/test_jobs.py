@@ -8,7 +8,15 @@ from backlot.cli import build_parser, main
 from backlot.llm.jobs import JOBS
 from tests.support import stored
 
-WITHOUT_PYTHON = {"mixed_documents", "formatted_conversations", "document_shards", "personal_data", "url_verdicts"}
+WITHOUT_PYTHON = {
+    "document_contamination",
+    "document_shards",
+    "formatted_conversations",
+    "leaked_passages",
+    "mixed_documents",
+    "personal_data",
+    "url_verdicts",
+}
 
 
 @pytest.mark.parametrize("job", JOBS)
