@@ -2,15 +2,18 @@
 
 Public vocabularies were fitted to ordinary prose, so they cut junk differently: symbol runs and random strings into
 short tokens, garbled encodings into raw bytes, and menus or keyword lists into the same few tokens over and over.
-What is usual depends on the language, so the limits are bands around the corpus's own medians.
+Fixed limits per script hold for every text. What is usual within them depends on the language, so bands around the
+corpus's own medians narrow them, the more the more texts there are to learn from.
 """
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cache, partial, reduce
 from itertools import groupby
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from backlot.llm.expressions import or_empty
 from backlot.llm.tasks import Batches, map_batches
 from backlot.llm.vocabularies import SharedVocabulary, load_byte_ranks, load_pieces
 from backlot.llm.words import Ragged, Words, bounds_of, small_batches, split_words
-from backlot.operators.columns import project
+from backlot.operators.columns import named, project
 from backlot.operators.joins import lookup
 from backlot.sources.scratch import write_counted
 
@@ -38,37 +41,56 @@ MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 1.349
 
-# A text with a smaller share of letters is not written in their script; the script's rarity does not excuse it.
-LEAST_LETTER_SHARE = 0.25
 
-# The ``(low, high)`` of each measure where the corpus gives no band. Every vocabulary knows Latin letters, but sound
-# prose in another script may be cut into nothing but raw bytes.
-LATIN_BANDS = ((1.6, 8.0), (0.0, 0.25), (0.65, 1.0))
-ANY_SCRIPT_BANDS = ((0.25, 8.0), (0.0, 1.0), (0.4, 1.0))
+class Band(NamedTuple):
+    """The ends within which a text's measures must lie."""
+
+    least_chars_per_token: float
+    most_chars_per_token: float
+    most_fallback_share: float
+    least_token_entropy: float
+
+    def literal(self) -> Column:
+        """The band as a struct."""
+        return F.struct(*named(**{end: F.lit(float(value)) for end, value in self._asdict().items()}))
+
+
+# Every vocabulary knows Latin letters, but sound prose in another script may be cut into nothing but raw bytes.
+LATIN_LIMITS = Band(2.0, 8.0, 0.25, 0.75)
+ANY_SCRIPT_LIMITS = Band(0.25, 8.0, 1.0, 0.4)
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the base rules, and the widths of the bands.
+    """The limits of the base rules and of each script, and how bands are learned inside them.
 
-    A band reaches ``deviations`` robust standard deviations from the median, but at least its margin, so that a very
-    even corpus does not reject harmless variety. The margin of characters per token is a share of the median.
+    A group's own band reaches ``deviations`` robust standard deviations from its median, but at least the margin, so
+    that a very even corpus does not reject harmless variety. The margin of characters per token is a share of the
+    median. That band is blended with the one of the wider group, which weighs as much as ``prior_texts`` texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    min_letter_share: float = 0.5
+    script_limits: Mapping[str, Band] = field(default_factory=lambda: {"latin": LATIN_LIMITS})
+    other_limits: Band = ANY_SCRIPT_LIMITS
     deviations: float = 4.0
     chars_per_token_margin: float = 0.2
     fallback_share_margin: float = 0.1
     token_entropy_margin: float = 0.06
-    min_band_documents: int = 30
+    prior_texts: float = 5.0
+
+
+def _script_of(character: str) -> str:
+    """The first word in the name of a letter, or of a mark such as a vowel sign; empty for any other character."""
+    is_letter = unicodedata.category(character)[0] in "LM"
+    return unicodedata.name(character, "").partition(" ")[0].lower() if is_letter else ""
 
 
 @cache
 def _script_runs() -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The scripts, and all code points as runs of one of them. A letter's script is the first word of its name."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    scripts = (unicodedata.name(each, "").partition(" ")[0].lower() if each.isalpha() else "" for each in characters)
+    """The scripts, and all code points as runs of one of them."""
+    scripts = map(_script_of, map(chr, range(sys.maxunicode + 1)))
     runs = [(script, sum(1 for _ in run)) for script, run in groupby(scripts)]
     names, codes = np.unique([script for script, _ in runs], return_inverse=True)
     return names, codes.astype(np.uint16), [length for _, length in runs]
@@ -166,64 +188,79 @@ def _measure(documents: DataFrame, byte_ranks_path: str, pieces_path: str, with_
     return map_batches(texts, measure, schema)
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """``(script, lang, bands)`` with a ``(low, high)`` per measure; a null ``script`` or ``lang`` stands for all.
+def _limits(rules: QualityRules) -> Column:
+    """The fixed `Band` of a text's script."""
+    listed = [F.when(F.col("script") == script, limits.literal()) for script, limits in rules.script_limits.items()]
+    return F.coalesce(*listed, rules.other_limits.literal())
+
+
+def _fault(band: Column, rules: QualityRules) -> Column:
+    """The first rule that a text breaks, given its band; null if it breaks none."""
+    return (
+        F.when(F.col("n_words") < rules.min_words, "too_short")
+        .when(F.col("base_failed"), "repetitive")
+        .when(F.col("fallback_share") > band["most_fallback_share"], "byte_fallback")
+        .when(F.col("chars_per_token") < band["least_chars_per_token"], "short_tokens")
+        .when(F.col("chars_per_token") > band["most_chars_per_token"], "long_tokens")
+        .when(F.col("token_entropy") < band["least_token_entropy"], "low_entropy")
+        .when(F.col("n_letters") < rules.min_letter_share * F.col("word_chars"), "few_letters")
+    )
+
+
+def _own_bands(measured: DataFrame, rules: QualityRules) -> list[DataFrame]:
+    """Tables of each group's number of ``texts`` and ``own`` band, from the widest groups to the narrowest.
 
-    Every different text that has letters and passes the base rules counts once, so a flood of copies moves no band.
-    The quartiles are exact for the rounded values, of which each task sends on only a histogram.
+    The groups are a script, its texts that name a language, and those of one language. Only texts within the fixed
+    limits count, and each different one once, so neither a flood of junk nor one of copies moves a band. The quartiles
+    are exact for the rounded values, of which each task sends on only a histogram.
     """
 
-    def band(measure: str, margin: Column | float) -> Column:
+    def end(measure: str, side: int, margin: Column | float) -> Column:
         lower, median, upper = (F.col(measure)[index] for index in range(3))
-        reach = F.greatest(rules.deviations * (upper - lower) / _QUARTILE_DEVIATIONS, F.lit(margin))
-        return F.struct((median - reach).alias("low"), (median + reach).alias("high")).alias(measure)
+        return median + side * F.greatest(rules.deviations * (upper - lower) / _QUARTILE_DEVIATIONS, F.lit(margin))
 
-    texts = measured.where("NOT base_failed AND script != ''").select("digest", "script", "lang", *MEASURES).distinct()
+    sound = measured.where(F.isnull(_fault(_limits(rules), rules)))
+    texts = project(sound, "digest", "script", "lang", *MEASURES, has_lang=F.col("lang") != "").distinct()
+    keys = ["script", "has_lang", "lang"]
     quartiles = [F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75]).alias(measure) for measure in MEASURES]
-    groups = texts.groupingSets([["script", "lang"], ["script"], ["lang"], []], "script", "lang")
-    known = groups.agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= rules.min_band_documents)
-    bands = F.struct(
-        band("chars_per_token", rules.chars_per_token_margin * F.col("chars_per_token")[1]),
-        band("fallback_share", rules.fallback_share_margin),
-        band("token_entropy", rules.token_entropy_margin),
+    groups = texts.groupingSets([keys[:1], keys[:2], keys], *keys).agg(F.count("*").alias("texts"), *quartiles)
+    length_margin = rules.chars_per_token_margin * F.col("chars_per_token")[1]
+    own = named(
+        least_chars_per_token=end("chars_per_token", -1, length_margin),
+        most_chars_per_token=end("chars_per_token", 1, length_margin),
+        most_fallback_share=end("fallback_share", 1, rules.fallback_share_margin),
+        least_token_entropy=end("token_entropy", -1, rules.token_entropy_margin),
     )
-    return write_counted(project(known, "script", "lang", bands=bands))[0]
+    bands, _ = write_counted(project(groups, *keys, "texts", own=F.struct(*own)))
+    return [
+        bands.where("has_lang IS NULL").drop("has_lang", "lang"),
+        bands.where("has_lang AND lang IS NULL").drop("has_lang", "lang"),
+        bands.where("has_lang AND lang IS NOT NULL").drop("has_lang"),
+    ]
 
 
-def _with_band(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add to each text the most specific ``band`` that there is for it; never null."""
+def _with_band(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add each text's ``band``: its script's limits, drawn towards the own band of each of its groups in turn."""
+    limits, weight = _limits(rules), F.col("texts") / (F.col("texts") + rules.prior_texts)
 
-    def fixed(limits: tuple[tuple[float, float], ...]) -> Column:
-        ends = [F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in limits]
-        return F.struct([band.alias(measure) for measure, band in zip(MEASURES, ends, strict=True)])
+    def blended(end: str) -> Column:
+        within_limits = (F.greatest if end.startswith("least") else F.least)(F.col("own")[end], limits[end])
+        wider = F.col("band")[end]
+        return F.coalesce(wider + weight * (within_limits - wider), wider).alias(end)
 
-    by_script = project(bands.where("lang IS NULL"), "script", script_bands="bands")
-    by_lang = project(bands.where("script IS NULL"), "lang", lang_bands="bands")
-    corpus_bands = bands.where("script IS NULL AND lang IS NULL").select("bands").scalar()
-    is_written = (F.col("script") != "") & (F.col("n_letters") >= LEAST_LETTER_SHARE * F.col("word_chars"))
-    last_resort = (
-        F.when(~is_written, F.coalesce("lang_bands", corpus_bands, fixed(LATIN_BANDS)))
-        .when(F.col("script") == "latin", fixed(LATIN_BANDS))
-        .otherwise(fixed(ANY_SCRIPT_BANDS))
-    )
-    banded = lookup(lookup(lookup(measured, bands, ["script", "lang"]), by_script, "script"), by_lang, "lang")
-    return banded.withColumn("band", F.coalesce("bands", "script_bands", last_resort))
+    banded = measured.withColumn("band", limits)
+    for groups in _own_bands(measured, rules):
+        joined = lookup(banded, groups, groups.drop("texts", "own").columns)
+        banded = joined.withColumn("band", F.struct(*map(blended, Band._fields))).drop("texts", "own")
+    return banded
 
 
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     measured, _ = write_counted(measured.withColumn("base_failed", base_failed))
-    banded, band = _with_band(measured, _bands(measured, rules)), F.col("band")
-    reason = (
-        F.when(words < rules.min_words, "too_short")
-        .when(F.col("base_failed"), "repetitive")
-        .when(F.col("fallback_share") > band["fallback_share"]["high"], "byte_fallback")
-        .when(F.col("chars_per_token") < band["chars_per_token"]["low"], "short_tokens")
-        .when(F.col("chars_per_token") > band["chars_per_token"]["high"], "long_tokens")
-        .when(F.col("token_entropy") < band["token_entropy"]["low"], "low_entropy")
-    )
-    return banded.withColumn("reason", reason).withColumn("kept", F.isnull("reason"))
+    judged = _with_band(measured, rules).withColumn("reason", _fault(F.col("band"), rules))
+    return judged.withColumn("kept", F.isnull("reason"))
 
 
 def judge_quality(
@@ -236,16 +273,19 @@ def judge_quality(
     three-word windows that occur more than once. ``base_failed`` marks a text that is too short or too repetitive.
 
     The byte-level rank file gives ``chars_per_token`` and ``token_entropy``, and the SentencePiece model the
-    ``fallback_share`` of tokens that are raw bytes. They must lie in the bands of the document's language and main
-    script. If too few texts have those, the bands of the script apply; failing these too, fixed bands that prose in
-    that script meets. A text without letters, or with only a few of a rare script, must lie in the bands of its
-    language, or else in those of the whole corpus, or else in the fixed ones for Latin prose.
-
-    A null text has no words and fails. A null language is a language of its own. Repeated rows are all returned, with
-    the same verdict, and a null ``doc_id`` is passed on. Other columns are ignored.
+    ``fallback_share`` of tokens that are raw bytes. They must lie in the text's `Band`, whose ends are returned too and
+    never lie outside the fixed limits of its main ``script``. Most of its characters must also be letters. One formula
+    gives the band for groups of every size: a rare language gets nearly that of its script, and a rare script nearly
+    its limits.
+
+    A null text has no words and fails. Very long texts and words are measured whole. A null or empty language, under
+    which junk tends to gather, has no band of its own but takes that of the script's texts with a language. Repeated
+    rows are all returned, with the same verdict, and a null ``doc_id`` is passed on. Other columns are ignored, and an
+    empty table gives no rows.
     """
     measured = _measure(documents.select("doc_id", "text", "lang"), byte_ranks_path, pieces_path, with_text=False)
-    return _judged(measured, rules).select("rest.doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
+    verdict = ["base_failed", "kept", "reason"]
+    return _judged(measured, rules).select("rest.doc_id", *COUNTS, *verdict, "script", *MEASURES, "band.*")
 
 
 def keep_quality(
@@ -254,6 +294,7 @@ def keep_quality(
     """The rows, with all their columns, that `judge_quality` keeps.
 
     The rows wait for the bands beside their measures, in the shared folder, so no text is joined back or shuffled.
+    Each row is judged by its own whole text, however long, and an empty table stays empty.
     """
     kept = _judged(_measure(documents, byte_ranks_path, pieces_path, with_text=True), rules).where("kept")
     return kept.select([name if name == "text" else F.col("rest")[name].alias(name) for name in documents.columns])

@@ -23,7 +23,10 @@ RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 _PLAIN_WORD = re.compile("([A-Za-z]*)([.,]?)")
 _WORDS_PER_CALL = 200
-_LONGEST_RUN = 1000
+
+# The pattern's look-ahead only splits the last character off a run of white space, but a long run overflows its stack.
+_WITHOUT_LOOK_AHEAD = RANK_FILE_PATTERN.replace(r"\s+(?!\S)|", "")
+_BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 Loaded = TypeVar("Loaded")
 
@@ -106,17 +109,14 @@ def load_tokenizer(file: bytes) -> Callable[[Words], Ragged]:
 
 
 def load_byte_ranks(file: bytes, cache_share: float) -> WordEncoder:
-    """Encodes each word, as if it followed a space, by a byte-level rank file.
-
-    Merging is quadratic in the length of a word, so a very long one is encoded in runs.
-    """
+    """Encodes each word whole, as if it followed a space, by a byte-level rank file."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
-    encode = tiktoken.Encoding("", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("", pat_str=_WITHOUT_LOOK_AHEAD, mergeable_ranks=ranks, special_tokens={})
 
     def encode_word(word: str) -> bytes:
-        if len(word) <= _LONGEST_RUN:
-            return id_bytes(encode(word))
-        return b"".join(encode_word(word[at : at + _LONGEST_RUN]) for at in range(0, len(word), _LONGEST_RUN))
+        if word.isprintable():
+            return id_bytes(encoding.encode_ordinary(word))
+        return b"".join(id_bytes(encoding.encode_ordinary(part)) for part in _BEFORE_LAST_SPACE.split(word))
 
     return WordEncoder(lambda words: (encode_word(" " + word) for word in words), cache_share)
 

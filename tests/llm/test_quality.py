@@ -3,9 +3,10 @@
 import base64
 import math
 import random
+import string
 from collections import Counter
 from pathlib import Path
-from statistics import mean
+from statistics import mean, quantiles
 
 import pytest
 import sentencepiece
@@ -13,7 +14,7 @@ import tiktoken
 
 from backlot.llm import settings, words
 from backlot.llm.jobs import document_quality
-from backlot.llm.quality import COUNTS, MEASURES, judge_quality, keep_quality
+from backlot.llm.quality import ANY_SCRIPT_LIMITS, COUNTS, LATIN_LIMITS, MEASURES, Band, judge_quality, keep_quality
 from backlot.llm.vocabularies import RANK_FILE_PATTERN, vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import bag_of, records_of, rows_of, sample_folder, stored
@@ -39,9 +40,38 @@ def plain_entropy(ids):
     return mean(bits) / math.log2(len(windows[0])) if len(ids) > 1 else len(ids)
 
 
+def plain_passes(row, band):
+    chars, fallback, entropy = (row[name] for name in MEASURES)
+    is_inside = band[0] <= chars <= band[1] and fallback <= band[2] and entropy >= band[3]
+    return is_inside and not row["base_failed"] and 2 * sum(map(str.isalpha, row["text"])) >= row["word_chars"]
+
+
+def plain_own_band(group, limits):
+    ends = []
+    for name, margin in zip(MEASURES, [None, 0.1, 0.06], strict=True):
+        values = [math.floor(row[name] * 1000 + 0.5 + 1e-9) / 1000 for row in group]
+        lower, median, upper = quantiles(values, method="inclusive") if values[1:] else values * 3
+        reach = max(4 * (upper - lower) / 1.349, margin or 0.2 * median)
+        ends += [median - reach, median + reach]
+    return max(ends[0], limits[0]), min(ends[1], limits[1]), min(ends[3], limits[2]), max(ends[4], limits[3])
+
+
+def plain_band(script, lang, rows):
+    band = limits = LATIN_LIMITS if script == "latin" else ANY_SCRIPT_LIMITS
+    distinct = {(row["text"], row["lang"] or ""): row for row in rows if row["script"] == script}.values()
+    sound = [row for row in distinct if plain_passes(row, limits)]
+    named = [row for row in sound if row["lang"]]
+    for group in filter(None, [sound, named, [row for row in named if row["lang"] == lang]]):
+        pairs = zip(plain_own_band(group, limits), band, strict=True)
+        band = [(len(group) * own + 5 * wider) / (len(group) + 5) for own, wider in pairs]
+    return band
+
+
 def test_counts_and_measures_on_odd_rows(spark, sample, vocabularies, monkeypatch):
     monkeypatch.setattr(words, "BATCH_BYTES", 20_000)
     texts = [*ODD_TEXTS, "a b c\na b c\n\n\n \n \na b c\r", "a a a a", "x y", "z x y", "z <#*$%&|>", prose(0, 50_000)]
+    texts += [prose(1, 3000).replace(" ", ""), "é😀" * 2000]
+    texts += ["".join(random.Random(seed).choices("a1.\xa0\xa0\u3000\x1c\x85", k=12)) for seed in range(100)]
     texts += [row["text"] for row in stored(sample, "documents")]
     lines = map(bytes.split, Path(vocabularies[0]).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -85,8 +115,8 @@ def test_texts_without_letters_and_rare_scripts_are_judged_too(spark, vocabulari
     chance = random.Random(0)
     # Dumps of digits and runs of one letter, made up for the test.
     dumps = [" ".join(str(chance.randrange(10**6)) for _ in range(90)) for _ in range(dump_count)]
-    junk = [(text, "en", "short_tokens") for text in [*dumps, f"λ {dumps[0]}"]]
-    junk += [(dumps[0], "xx", "short_tokens"), (" ".join("λ" * size for size in range(5, 95)), "el", "low_entropy")]
+    junk = [(text, "en", "few_letters") for text in [*dumps, f"λ {dumps[0]}"]]
+    junk += [(dumps[0], "xx", "few_letters"), (" ".join("λ" * size for size in range(5, 95)), "el", "low_entropy")]
     georgian = str.maketrans("abcdefghijklmnopqrstuvwxyz", "აბცდეფგჰიჯკლმნოპქრსტუვწხყზ")
     rows = [(seed, prose(seed, 120), "en") for seed in range(40)]
     rows += [(40, prose(40, 120).lower().translate(georgian), "ka")]
@@ -96,6 +126,41 @@ def test_texts_without_letters_and_rare_scripts_are_judged_too(spark, vocabulari
     assert reasons == {at: reason for at, (*_, reason) in enumerate(junk, 100)}
 
 
+def test_bands_and_verdicts_equal_a_plain_version(spark, sample, vocabularies):
+    greek = str.maketrans("abcdefghilmnoprstuvw", "αβκδεφγηιλμνοπρστυψω")
+    given = [(row["text"], row["lang"]) for row in stored(sample, "documents")]
+    given += [(prose(seed, 100), lang) for seed, lang in enumerate([None] * 9 + ["", "one", "two", "two"])]
+    given += [(prose(seed, 100).translate(greek), lang) for seed, lang in enumerate(["el"] * 7 + [None, "en"])]
+    judged = judge_quality(documents(spark, [(at, *row) for at, row in enumerate(given * 2)]), *vocabularies)
+    rows = [row | dict(zip(("text", "lang"), (given * 2)[row["doc_id"]], strict=True)) for row in records_of(judged)]
+    bands = {group: plain_band(*group, rows) for group in {(row["script"], row["lang"]) for row in rows}}
+    for row in rows:
+        band = bands[row["script"], row["lang"]]
+        assert [row[end] for end in Band._fields] == pytest.approx(band)
+        assert row["kept"] == plain_passes(row, band)
+    assert any(plain_passes(row, LATIN_LIMITS) and not row["kept"] for row in rows)
+
+
+@pytest.mark.parametrize("count", [1, 29, 30, 3000])
+def test_junk_is_rejected_however_much_of_it_shares_a_language(spark, vocabularies, count):
+    chance = random.Random(count)
+    # Deliberately worthless texts, made up for the test.
+    makers = {
+        "hex": lambda: " ".join(chance.randbytes(6).hex() for _ in range(60)),
+        "bytes": lambda: chance.randbytes(60).hex(" "),
+        "numbers": lambda: " ".join(str(chance.randrange(100)) for _ in range(60)),
+        "letters": lambda: " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(60)),
+        "menu": lambda: " | ".join(prose(chance.random(), 90).split()),
+    }
+    junk = [(make(), lang) for kind, make in makers.items() for lang in (kind, None) for _ in range(count)]
+    # Loose syllables lie within the fixed limits, so only what the texts with a language teach can reject them.
+    stumps = ([word[:2] for word in prose(seed, 30).split()] for seed in range(count))
+    junk += [(" ".join([*each, *string.ascii_letters]), None) for each in stumps]
+    rows = [(seed, prose(seed, 120), "en") for seed in range(300)] + [(-1, *row) for row in junk]
+    kept = judge_quality(documents(spark, rows), *vocabularies).where("kept").select("doc_id")
+    assert sorted(rows_of(kept)) == [(doc_id,) for doc_id in range(300)]
+
+
 def test_a_corpus_too_small_for_bands_is_judged_by_fixed_ones(spark, vocabularies):
     # Deliberately corrupted text, made up for the test.
     garbled = " ".join(word + chr(0x1F700 + at) for at, word in enumerate(prose(1, 90).split()))
@@ -112,8 +177,8 @@ def test_the_verdicts_agree_with_the_labels(spark):
 
 
 def test_filtering_judges_each_row_by_its_own_text(spark, vocabularies):
-    good = prose(1, 80)
-    given = documents(spark, [(1, good), (1, good), (1, "short"), (None, good), (None, None), (2, "x" * 2_000_000)])
+    good, endless = prose(1, 80), [(2, "x" * 2_000_000), (3, "\xa0" * 2_000_000)]
+    given = documents(spark, [(1, good), (1, good), (1, "short"), (None, good), (None, None), *endless])
     kept = keep_quality(given, *vocabularies)
     assert kept.columns == given.columns
     assert bag_of(kept.select("doc_id", "text", "row")) == {(1, good, "mine"): 2, (None, good, "mine"): 1}
