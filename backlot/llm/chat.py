@@ -16,10 +16,11 @@ from backlot.llm.expressions import excerpts, or_empty
 from backlot.operators.columns import named, project
 from backlot.operators.joins import count_by, keep_known, keep_unknown
 from backlot.operators.nesting import sorted_list
-from backlot.operators.windows import OrderedGroups, nulls_last, position
+from backlot.operators.windows import OrderedGroups, nulls_last, position, sum_before
 from backlot.sources.scratch import write_counted
 
-SAMPLE_TURNS = 1000
+# A longer conversation is formatted by several tasks, which changes the cost but not the result.
+SLICE_TURNS = 1000
 
 PART_FIELDS = {
     "type": "string",
@@ -32,7 +33,7 @@ PART_FIELDS = {
 }
 ATTACHMENT_TYPES = ("image", "audio", "document")
 
-_SAMPLE = ["conv_id", "sample", "is_whole"]
+_SLICE = ["conv_id", "slice"]
 
 
 @dataclass(frozen=True)
@@ -130,33 +131,44 @@ def content_part(kind: str, **fields: Column) -> Column:
     return F.struct(*[given.get(name, F.lit(None)).cast(held).alias(name) for name, held in PART_FIELDS.items()])
 
 
-def _samples(turns: DataFrame, parts: Column, sample_turns: int) -> DataFrame:
-    """The turns with the number of their ``sample``. Only longer conversations are sorted for it, in slices."""
-    filled = F.when(F.size(parts) > 0, parts).otherwise(F.array(content_part("text")))
-    turns = project(turns, "conv_id", "turn", key=F.struct("conv_id"), role=or_empty("role"), parts=filled)
-    long, long_count = write_counted(count_by(turns, "key", "turns").where(F.col("turns") > sample_turns))
-    whole = turns.withColumns({"sample": F.lit(0).cast("long"), "is_whole": F.lit(True)})
-    if not long_count:
-        return whole
-    numbered = OrderedGroups.of(keep_known(turns, long, "key"), "conv_id", _turn_order()).add(sample=position()).rows
-    cut = numbered.withColumns({"sample": F.expr(f"(sample - 1) div {sample_turns}"), "is_whole": F.lit(False)})
-    return keep_unknown(whole, long, "key").unionByName(cut)
+def _is_attachment(part: Column) -> Column:
+    return part["type"].isin(*ATTACHMENT_TYPES)
 
 
 def _turn_order() -> list[Column | str]:
     return [*nulls_last("turn"), "role", "parts"]
 
 
+def _short_and_long(turns: DataFrame, parts: Column | None, slice_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that are one ``slice``, and of the longer ones if there are any.
+
+    A turn of a longer one knows how many ``earlier_attachments`` its conversation has.
+    """
+    if slice_turns < 1:
+        raise ValueError("a slice needs at least one turn")
+    parts = F.array(content_part("text", text=or_empty("text"))) if parts is None else parts
+    filled = F.when(F.size(parts) > 0, parts).otherwise(F.array(content_part("text")))
+    turns = project(turns, "conv_id", "turn", key=F.struct("conv_id"), role=or_empty("role"), parts=filled)
+    long, long_count = write_counted(count_by(turns, "key", "turns").where(F.col("turns") > slice_turns))
+    uncut = turns.withColumns(dict.fromkeys(["slice", "earlier_attachments"], F.lit(0).cast("long")))
+    if not long_count:
+        return uncut, None
+    numbered = OrderedGroups.of(keep_known(turns, long, "key"), "conv_id", _turn_order()).add(
+        slice=position(), earlier_attachments=sum_before(F.size(F.filter("parts", _is_attachment)))
+    )
+    return keep_unknown(uncut, long, "key"), numbered.rows.withColumn("slice", F.expr(f"(slice - 1) div {slice_turns}"))
+
+
 def _flattened_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
-    """One row per part with its ``piece`` of text between its markers, and the piece's position in its sample."""
-    template, sample = visitor.template, Window.partitionBy(_SAMPLE)
-    turns = turns.withColumns({"turn": F.row_number().over(sample.orderBy(_turn_order())), "last": F.size("parts") - 1})
-    exploded = turns.select(*_SAMPLE, "turn", "role", "last", F.posexplode("parts").alias("index", "part"))
+    """One row per part with its ``piece`` of text between its markers, and the piece's position in its slice."""
+    template, within = visitor.template, Window.partitionBy(_SLICE)
+    turns = turns.withColumns({"turn": F.row_number().over(within.orderBy(_turn_order())), "last": F.size("parts") - 1})
+    exploded = turns.select(*turns.drop("parts").columns, F.posexplode("parts").alias("index", "part"))
 
-    so_far = sample.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
-    exploded = exploded.withColumn("number", F.count_if(F.col("part.type").isin(*ATTACHMENT_TYPES)).over(so_far))
+    so_far = within.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
+    number = F.min("earlier_attachments").over(so_far) + F.count_if(_is_attachment(F.col("part"))).over(so_far)
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    flattened = exploded.withColumns(
+    flattened = exploded.withColumn("number", number).withColumns(
         {
             **visitor.visit(F.col("part"), F.col("number"))._asdict(),
             # The line break also keeps two texts from forming a control string together.
@@ -168,16 +180,44 @@ def _flattened_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     return flattened.withColumn("end", end).withColumn("start", F.col("end") - F.length("piece"))
 
 
+def _formatted_slices(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    def listed(condition: Column, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
+
+    is_text = F.isnull("tokens")
+    segments = listed(F.lit(True), "start", F.concat("opening", "piece", "closing").alias("text"))
+    summary = named(
+        formatted=F.array_join(segments["text"], ""),
+        loss_spans=listed(is_text & F.col("role").isin(*visitor.template.loss_roles), "start", "end"),
+        attachments=listed(~is_text, "number", "part.type", "part.uri", "start", "end", "tokens"),
+        attachment_tokens=F.coalesce(F.sum("tokens"), F.lit(0)),
+    )
+    return _flattened_parts(turns, visitor).groupBy(_SLICE).agg(*summary)
+
+
+def _end_to_end(slices: DataFrame) -> DataFrame:
+    """One row for the slices of each conversation, with every span shifted by the text before its slice."""
+
+    def shifted(span: Column) -> Column:
+        return span.withField("start", span["start"] + F.col("before")).withField("end", span["end"] + F.col("before"))
+
+    def in_order(value: Column) -> Column:
+        return sorted_list(value, ["slice"])
+
+    length = F.length("formatted")
+    placed = slices.withColumn("before", F.sum(length).over(Window.partitionBy("conv_id").orderBy("slice")) - length)
+    joined = named(
+        formatted=F.array_join(in_order(F.col("formatted")), ""),
+        **{name: F.flatten(in_order(F.transform(name, shifted))) for name in ("loss_spans", "attachments")},
+        attachment_tokens=F.sum("attachment_tokens"),
+    )
+    return placed.groupBy("conv_id").agg(*joined)
+
+
 def format_conversations(
-    turns: DataFrame,
-    parts: Column | None = None,
-    visitor: PartVisitor = PartVisitor(),
-    sample_turns: int = SAMPLE_TURNS,
+    turns: DataFrame, parts: Column | None = None, visitor: PartVisitor = PartVisitor(), slice_turns: int = SLICE_TURNS
 ) -> DataFrame:
-    """The turns ``(conv_id, turn, role)`` as samples with ``formatted`` text, ``loss_spans`` and ``attachments``.
-
-    A conversation is one row, its ``sample`` 0, which ``is_whole``. One of more than ``sample_turns`` turns, which no
-    model could read at once, goes on in further samples that separate tasks make. No turn or text is ever cut.
+    """One row per conversation of ``(conv_id, turn, role)``: ``formatted`` text, ``loss_spans`` and ``attachments``.
 
     ``parts`` is each turn's array of `content_part`; by default its ``text`` is its only part. The parts of a turn
     stand on separate lines. ``loss_spans`` are the ``(start, end)``, in code points, of the text parts in turns of the
@@ -186,22 +226,25 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls last, then by role and content. Every row is a turn, also a repeated one.
     A null role or text is empty, a turn without parts has an empty text, and the rows with a null ``conv_id`` are one
-    conversation. Other columns are ignored, and an empty table gives no samples.
+    conversation. Other columns are ignored, and an empty table gives no rows.
+
+    No turn or text is ever cut, and the result is the same for any ``slice_turns``. A longer conversation is formatted
+    in slices by many tasks, and one only puts them end to end. For one beyond Spark's 2 GB, use `format_in_slices`.
     """
+    short, long = _short_and_long(turns, parts, slice_turns)
+    formatted = _formatted_slices(short, visitor).drop("slice")
+    return formatted if long is None else formatted.unionByName(_end_to_end(_formatted_slices(long, visitor)))
 
-    def listed(condition: Column, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
-    parts = F.array(content_part("text", text=or_empty("text"))) if parts is None else parts
-    is_text = F.isnull("tokens")
-    segments = listed(F.lit(True), "start", F.concat("opening", "piece", "closing").alias("text"))
-    summary = named(
-        formatted=F.array_join(segments["text"], ""),
-        loss_spans=listed(is_text & F.col("role").isin(*visitor.template.loss_roles), "start", "end"),
-        attachments=listed(~is_text, "number", "part.type", "part.uri", "start", "end", "tokens"),
-        attachment_tokens=F.coalesce(F.sum("tokens"), F.lit(0)),
-    )
-    return _flattened_parts(_samples(turns, parts, sample_turns), visitor).groupBy(_SAMPLE).agg(*summary)
+def format_in_slices(
+    turns: DataFrame, parts: Column | None = None, visitor: PartVisitor = PartVisitor(), slice_turns: int = SLICE_TURNS
+) -> DataFrame:
+    """`format_conversations` with a row for each ``slice`` of ``slice_turns`` turns, so that no task holds more.
+
+    The texts of a conversation's slices, from 0, make up its whole text. Spans count from the start of their slice.
+    """
+    short, long = _short_and_long(turns, parts, slice_turns)
+    return _formatted_slices(short if long is None else short.unionByName(long), visitor)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -215,36 +258,24 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     return F.transform(F.filter(F.split(formatted, re.escape(template.turn_end)), lambda turn: turn != ""), parse)
 
 
-def digest_conversations(samples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Checksums read back from the result of `format_conversations`, to hold against the turns that went in.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be put together from parts, so what
-    is read back from the samples of one conversation is joined into one value, which must stay below Spark's 2 GB.
+    ``loss_sha256`` cover the unescaped text under the loss mask.
     """
 
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     text = F.col("formatted")
-    read = project(
-        samples.withColumn("turns", parse_turns(text, template)),
-        *_SAMPLE,
-        n_turns=F.size("turns").cast("long"),
-        formatted_chars=F.length(text).cast("long"),
-        lines=F.array_join(F.transform("turns", lines), ""),
-        loss=F.array_join(F.transform(excerpts(text, F.col("loss_spans")), template.unescape), ""),
-    )
-    joined = read.where("NOT is_whole").groupBy("conv_id").agg(
-        *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
-        *[F.array_join(sorted_list(F.col(name), ["sample"]), "").alias(name) for name in ("lines", "loss")],
-    )
+    loss = F.array_join(F.transform(excerpts(text, F.col("loss_spans")), template.unescape), "")
     return project(
-        read.where("is_whole").select(joined.columns).union(joined),
+        conversations.withColumns({"turns": parse_turns(text, template), "loss": loss}),
         "conv_id",
-        "n_turns",
-        turns_sha256=F.sha2("lines", 256),
+        n_turns=F.size("turns").cast("long"),
+        turns_sha256=F.sha2(F.array_join(F.transform("turns", lines), ""), 256),
         loss_chars=F.length("loss").cast("long"),
         loss_sha256=F.sha2("loss", 256),
-        formatted_chars="formatted_chars",
+        formatted_chars=F.length(text).cast("long"),
     )
