@@ -71,7 +71,7 @@ def document_shards(
 ) -> DataFrame:
     """Write the documents as shards of equal bytes, and return a manifest read back from the files.
 
-    The order is that of a hash of the text, which shuffles the corpus and puts equal texts side by side.
+    The order is that of a hash of the text, which shuffles the corpus and puts equal texts side by side in one shard.
     """
     documents = read_table(spark, source, "documents")
     sharded = assign_shards(documents, shards, text_bytes("text"), F.col("doc_id"), F.xxhash64(or_empty("text")))

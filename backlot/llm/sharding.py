@@ -16,6 +16,7 @@ from backlot.llm.rows import unwrap, wrap
 from backlot.operators.columns import named, project
 from backlot.session import shuffle_partitions
 from backlot.sources.scratch import write_counted
+from backlot.sources.snapshots import staged
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -32,11 +33,10 @@ class _Partitions:
 
     def __init__(self, keys: DataFrame) -> None:
         ranges = keys.repartitionByRange(shuffle_partitions(keys.sparkSession), "key")
-        totals = named(first=F.min("key"), rows=F.count("*"), bytes=F.sum("key.size"), largest=F.max("key.size"))
+        totals = named(first=F.min("key"), rows=F.count("*"), bytes=F.sum("key.size"))
         self._totals = sorted(ranges.groupBy(F.spark_partition_id()).agg(*totals).collect())
         self.rows = sum(each.rows for each in self._totals)
         self.bytes = sum(each.bytes for each in self._totals)
-        self.largest_row = max((each.largest for each in self._totals), default=0)
 
     def with_prefix_sums(self, keyed: DataFrame) -> DataFrame:
         """Add how many ``rows_before`` and ``bytes_before`` each row has in the whole table."""
@@ -53,22 +53,11 @@ class _Partitions:
 
 
 def _first_rows(keys: DataFrame, partitions: _Partitions, shards: int) -> list[int]:
-    """How many rows come before each shard.
-
-    A row goes to the shard that holds its middle byte. So does a whole group, unless it is larger than the largest row.
-    """
-    summed = partitions.with_prefix_sums(keys).select("key.group", "key.size", "rows_before", "bytes_before")
-    groups = summed.groupBy("group").agg(F.min("bytes_before").alias("start"), F.sum("size").alias("bytes"))
-
-    def shard_at(half_bytes: Column) -> Column:
-        return F.call_function("div", half_bytes.cast("decimal(38, 0)") * shards, F.lit(2 * partitions.bytes))
-
-    start, end = F.col("start"), F.col("start") + F.col("bytes")
-    on_a_cut = groups.where((shard_at(2 * start) != shard_at(2 * end - 1)) & (F.col("bytes") <= partitions.largest_row))
-    # Each cut passes through at most one group.
-    moved = F.broadcast(project(on_a_cut, "group", group_shard=shard_at(start + end)))
-    shard = F.coalesce("group_shard", shard_at(2 * F.col("bytes_before") + F.col("size")))
-    found = dict(summed.join(moved, "group", "left").groupBy(shard).agg(F.min("rows_before")).collect())
+    """How many rows come before each shard, if every group goes to the shard that holds its middle byte."""
+    totals = named(first_row=F.min("rows_before"), middle=2 * F.min("bytes_before") + F.sum("key.size"))
+    groups = partitions.with_prefix_sums(keys).groupBy("key.group").agg(*totals)
+    shard = F.call_function("div", F.col("middle").cast("decimal(38, 0)") * shards, F.lit(2 * partitions.bytes))
+    found = dict(groups.groupBy(shard).agg(F.min("first_row")).collect())
     firsts = [found.get(number, partitions.rows) for number in range(shards)]
     return list(accumulate(reversed(firsts), min))[::-1]
 
@@ -77,8 +66,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Column, gro
     """The rows with a ``shard`` from 0 and a gapless ``slot`` from 0 in it.
 
     Shards are runs of the table in the order of the whole numbers ``group``, if given, and ``order``; nulls come
-    first. Each cut lies within half the largest ``size`` of its equal target, so with few rows a shard may be empty.
-    A group stays in one shard, unless it is larger than the largest row and a cut falls inside it.
+    first. No group is ever split: each cut lies at the end of a group that is nearest to its equal target, so within
+    half that group's ``size``. A group or a single row that outweighs a shard's share may thus leave others empty.
 
     A null or smaller size counts as 1. Repeated rows take consecutive slots. All columns are kept, except those named
     like the added ones. An empty table stays empty. The input is read twice and must give the same rows both times.
@@ -100,7 +89,10 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     """Write the result of `assign_shards` to a new folder, and return it as read from there.
 
     Each shard is the subfolder ``shard=N``. Many tasks write it, and its files in the order of their names hold its
-    slots in order.
+    slots in order. The folder appears whole or not at all, so a write that stopped can simply be run again. A finished
+    one is never replaced: that raises ``FileExistsError``.
     """
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    spark = sharded.sparkSession
+    with staged(spark, folder) as staging:
+        sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(staging)
+    return spark.read.schema(sharded.schema).parquet(folder)

@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from backlot.llm.jobs import document_shards
 from backlot.llm.sharding import assign_shards, text_bytes, write_shards
-from tests.llm.support import ODD_TEXTS, documents, frame
+from tests.llm.support import ODD_TEXTS, documents, frame, prose
 from tests.support import bag_of, plan_of, records_of, stored
 
 
 def plain_shards(rows, shards):
-    total, largest = sum(size for *_, size in rows), max(size for *_, size in rows)
+    total = sum(size for *_, size in rows)
     placed, slots, start = Counter(), Counter(), 0
     for _, members in groupby(sorted(rows), key=lambda row: row[0]):
         members = list(members)
-        group_start, group_size = start, sum(size for *_, size in members)
+        end = start + sum(size for *_, size in members)
+        shard, start = (start + end) * shards // (2 * total), end
         for row in members:
-            middle = 2 * group_start + group_size if group_size <= largest else 2 * start + row[-1]
-            shard, start = middle * shards // (2 * total), start + row[-1]
             placed[*row, shard, slots[shard]] += 1
             slots[shard] += 1
     return placed
@@ -40,9 +39,17 @@ def test_against_one_running_sum_with_a_hot_group(spark, count, shards):
     assert bag_of(sharded) == plain_shards(rows, shards)
 
 
-def test_the_files_hold_every_text_in_slot_order(spark, sample, tmp_path):
+def test_equal_texts_share_a_shard_whatever_else_the_table_holds(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id % 200, 30)) for doc_id in range(600)] + [(600, None), (601, "")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = bag_of(document_shards(spark, str(tmp_path), shards=50).select("text_crc32", "shard"))
+    assert len(placed) == 201 and len({shard for _, shard in placed}) == 50
+
+
+@pytest.mark.parametrize("longest", ["short", "larger than a share " * 20_000], ids=["even", "one giant text"])
+def test_the_files_hold_every_text_in_slot_order(spark, sample, tmp_path, longest):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
-    rows += [*enumerate(ODD_TEXTS, 9000), (None, "no id"), rows[0]]
+    rows += [*enumerate(ODD_TEXTS, 9000), (None, "no id"), (9100, longest), rows[0]]
     documents(spark, rows).withColumn("Shard", F.lit("mine")).write.parquet(f"{tmp_path}/documents.parquet")
     manifest = records_of(document_shards(spark, str(tmp_path), f"{tmp_path}/shards"))
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -57,6 +64,16 @@ def test_the_files_hold_every_text_in_slot_order(spark, sample, tmp_path):
         assert abs(sum(row["size"] for row in manifest if row["shard"] == shard) - sum(sizes) / 8) <= max(sizes)
 
 
+def test_a_write_that_stopped_shows_nothing_and_can_be_run_again(spark, tmp_path):
+    sharded = assign_shards(documents(spark, enumerate(ODD_TEXTS)), 2, text_bytes("text"), F.col("doc_id"))
+    with pytest.raises(Exception, match="lost"):
+        write_shards(sharded.withColumn("lang", F.raise_error("lost").cast("string")), f"{tmp_path}/shards")
+    assert not (tmp_path / "shards").exists()
+    assert bag_of(write_shards(sharded, f"{tmp_path}/shards").select("doc_id", "text")) == Counter(enumerate(ODD_TEXTS))
+    with pytest.raises(FileExistsError):
+        write_shards(sharded, f"{tmp_path}/shards")
+
+
 def test_an_empty_table(spark, tmp_path):
     sharded = assign_shards(documents(spark, []), 8, text_bytes("text"), F.col("doc_id"))
     assert write_shards(sharded, f"{tmp_path}/shards").isEmpty()
