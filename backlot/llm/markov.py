@@ -3,8 +3,13 @@
 Each model is interpolated over all orders by Witten-Bell smoothing: a context is trusted the more, the more often it
 was seen and the fewer different characters followed it. An unseen context leaves the estimate to the shorter ones, so
 the order varies from character to character.
+
+The models are cross-fitted. Strings come in folds, and each fold is scored by a pair fitted to all the other folds.
 """
 
+from collections import Counter
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,9 @@ CLASSES = ("accepted", "rejected")
 # Below the shortest context, all of this many characters are equally likely.
 ALPHABET_SIZE = 256
 
+# Thresholds are chosen on a histogram with this many bars to a unit of the score.
+STEPS_PER_UNIT = 100
+
 _START, _END = "\x02", "\x03"
 
 
@@ -38,15 +46,21 @@ def _class_counts() -> list[Column]:
     return named(accepted=F.count_if(~F.col("is_rejected")), rejected=F.count_if("is_rejected"))
 
 
-def count_grams(examples: DataFrame, order: int) -> DataFrame:
-    """Fit both models to all of ``(text, is_rejected)``: how often each ``suffix`` occurs in each class."""
-    longest = project(examples, "is_rejected", gram=_grams(order)).groupBy("gram").agg(*_class_counts())
-    suffixes = longest.withColumn("suffix", _suffixes(order)).groupBy("suffix")
-    return write_counted(suffixes.agg(*[F.sum(name).alias(name) for name in CLASSES]))[0]
+def count_grams(examples: DataFrame, order: int, folds: int) -> DataFrame:
+    """Fit the models to ``(site, fold, text, is_rejected)``: how often each ``suffix`` occurs outside each ``fold``.
+
+    A gram counts once for each site and class, or the name of one large site would pass for the rule.
+    """
+    once = project(examples, "site", "fold", "is_rejected", gram=_grams(order)).distinct()
+    longest = once.groupBy("fold", "gram").agg(*_class_counts())
+    sums = [F.sum(name).alias(name) for name in CLASSES]
+    inside = longest.withColumn("suffix", _suffixes(order)).groupBy("fold", "suffix").agg(*sums)
+    outside = inside.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
+    return write_counted(outside.groupBy("fold", "suffix").agg(*sums))[0]
 
 
 def _log_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
-    """``(gram, log_ratio)``: how much likelier each gram's last character is among rejected strings."""
+    """``(fold, gram, log_ratio)``: how much likelier each gram's last character is among rejected strings."""
 
     def probability(name: str) -> Column:
         def interpolate(shorter: Column, level: Column) -> Column:
@@ -56,43 +70,53 @@ def _log_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
 
         return F.aggregate("levels", F.lit(1 / ALPHABET_SIZE), interpolate)
 
-    contexts = counts.groupBy(_context().alias("context")).agg(
+    contexts = counts.groupBy("fold", _context().alias("context")).agg(
         *[F.sum(name).alias(f"{name}_seen") for name in CLASSES],
         *[F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES],
     )
     levels = grams.withColumn("suffix", _suffixes(order)).withColumn("context", _context())
-    levels = lookup(lookup(levels, counts, "suffix"), contexts, "context")
+    levels = lookup(lookup(levels, counts, ["fold", "suffix"]), contexts, ["fold", "context"])
     shortest_first = F.sort_array(F.collect_list(F.struct(F.length("suffix"), *CLASSES, *contexts.columns[1:])))
-    gathered = levels.groupBy("gram").agg(shortest_first.alias("levels"))
+    gathered = levels.groupBy("fold", "gram").agg(shortest_first.alias("levels"))
     log_ratio = F.log(probability("rejected") / probability("accepted"))
-    return write_counted(project(gathered, "gram", log_ratio=log_ratio))[0]
+    return write_counted(project(gathered, "fold", "gram", log_ratio=log_ratio))[0]
 
 
 def score_texts(texts: DataFrame, counts: DataFrame, order: int) -> DataFrame:
-    """``(text_id, score)`` for ``(text_id, text)``: the mean log-likelihood per character, rejected less accepted.
+    """``(text_id, score)`` for ``(text_id, fold, text)``: the log-likelihood per character, rejected less accepted.
 
     The models are evaluated once per distinct gram. The mean is taken in decimals, so that no order of adding can tip
     a verdict.
     """
-    grams = project(texts, "text_id", gram=_grams(order))
-    weighed = lookup(grams, _log_ratios(grams.select("gram").distinct(), counts, order), "gram")
+    grams = project(texts, "text_id", "fold", gram=_grams(order))
+    weighed = lookup(grams, _log_ratios(grams.drop("text_id").distinct(), counts, order), ["fold", "gram"])
     return weighed.groupBy("text_id").agg(F.avg(F.col("log_ratio").cast("decimal(9, 6)")).cast("double").alias("score"))
 
 
-def calibrate(held_out: DataFrame, false_rejection_cost: float) -> float | None:
-    """The score from which to reject, by held-out ``(score, is_rejected)``; None unless it beats rejecting nothing.
-
-    Both classes weigh the same whatever their sizes, and then wrongly rejecting costs ``false_rejection_cost`` times
-    as much as wrongly accepting. Of equally good thresholds the highest is taken. Only a histogram of the scores in
-    steps of 0.01 is collected, and a score is at most a few hundred.
-    """
-    histogram = sorted(held_out.groupBy(F.floor(F.col("score") * 100)).agg(*_class_counts()).collect(), reverse=True)
-    all_accepted, all_rejected = (sum(row[index] for row in histogram) for index in (1, 2))
-    if not all_accepted or not all_rejected:
-        return None
+def _best_threshold(accepted: Counter[int], rejected: Counter[int], false_rejection_cost: float) -> float | None:
+    all_accepted, all_rejected = accepted.total(), rejected.total()
     threshold, gain, best_gain = None, 0.0, 0.0
-    for step, accepted, rejected in histogram:
-        gain += rejected / all_rejected - false_rejection_cost * accepted / all_accepted
+    for step, lower_step in pairwise(sorted(accepted | rejected, reverse=True)):
+        gain += rejected[step] * all_accepted - false_rejection_cost * accepted[step] * all_rejected
         if gain > best_gain:
-            threshold, best_gain = step / 100, gain
+            threshold, best_gain = (step + lower_step + 1) / (2 * STEPS_PER_UNIT), gain
     return threshold
+
+
+def calibrate(scored: DataFrame, folds: int, false_rejection_cost: float) -> list[float | None]:
+    """For each fold the score from which to reject, by the ``(fold, score, is_rejected)`` of all other folds.
+
+    Both classes weigh the same whatever their sizes, and then wrongly rejecting costs ``false_rejection_cost`` times
+    as much as wrongly accepting. The threshold lies in the middle of the best gap between scores, the highest of
+    equally good ones, and is None unless it beats rejecting nothing. Only a histogram of the scores is collected, and
+    a score is at most a few hundred.
+    """
+    step = F.floor(F.col("score") * STEPS_PER_UNIT).alias("step")
+    histogram, thresholds = scored.groupBy("fold", step).agg(*_class_counts()).collect(), []
+    for fold in range(folds):
+        accepted, rejected = Counter(), Counter()
+        for bar in (bar for bar in histogram if bar.fold != fold):
+            accepted[bar.step] += bar.accepted
+            rejected[bar.step] += bar.rejected
+        thresholds.append(_best_threshold(accepted, rejected, false_rejection_cost))
+    return thresholds

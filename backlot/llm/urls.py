@@ -1,6 +1,7 @@
 """Filtering pages by their URL, with DataFrame operations only.
 
-Rules decide where they fit. The URLs that they decide also teach two character models, which judge all the others.
+Rules decide where they fit, and two character models judge all other URLs. The models are cross-fitted by site: those
+that score a URL have seen no example from its host, so they judge its spelling and cannot just recall its label.
 """
 
 import string
@@ -8,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from backlot.functions.arrays import array_literal
 from backlot.llm.expressions import or_empty
@@ -22,11 +23,10 @@ ALLOW, BLOCK = "allow", "block"
 
 MODEL_ORDER = 5
 FALSE_BLOCK_COST = 4.0
-
-# One in this many labelled URLs is kept out of the models, to calibrate the threshold on.
-HOLD_OUT_EVERY = 5
+FOLDS = 5
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_SITE = r"^(?:(?:www|m)\.)?([^/?#:]*)"
 _RULE = StructType([StructField(name, StringType()) for name in ("rule", "host", "path", "verdict")])
 
 
@@ -48,21 +48,23 @@ def _best_rule(rules: Mapping[str, str]) -> Column:
 
 def _model_text(url: Column | str) -> Column:
     """What the models read: the URL in lower case, without its scheme, and with 0 for every digit."""
-    return F.translate(F.lower(F.regexp_replace(or_empty(url), "^[A-Za-z]*://", "")), "123456789", "0" * 9)
+    return F.translate(F.lower(F.regexp_replace(or_empty(url), "(?s)^.*?://", "")), "123456789", "0" * 9)
 
 
-def _model_verdicts(examples: DataFrame, order: int, false_block_cost: float) -> DataFrame:
+def _model_verdicts(urls: DataFrame, order: int, false_block_cost: float) -> DataFrame:
     """``(text, score, is_blocked)`` for each distinct text of ``(text, is_rejected)``, labelled or not.
 
-    A text counts once however often it occurs, and as rejected if any of its rows is.
+    A text counts once however often it occurs, and as rejected if any of its rows is. A site is a host with its
+    ``www`` and mobile forms and all its ports, and lies in one fold.
     """
-    texts = examples.groupBy("text").agg(F.max("is_rejected").alias("is_rejected"))
-    texts, _ = write_counted(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    is_labelled, is_held_out = F.isnotnull("is_rejected"), F.pmod(F.xxhash64("text"), HOLD_OUT_EVERY) == 0
-    counts = count_grams(texts.where(is_labelled & ~is_held_out), order)
+    texts = urls.groupBy("text").agg(F.max("is_rejected").alias("is_rejected"))
+    site = F.xxhash64(F.regexp_extract("text", _SITE, 1))
+    placed = {"text_id": F.monotonically_increasing_id(), "site": site, "fold": F.pmod(site, FOLDS).cast("int")}
+    texts, _ = write_counted(texts.withColumns(placed))
+    counts = count_grams(texts.dropna(subset="is_rejected"), order, FOLDS)
     scored, _ = write_counted(texts.join(score_texts(texts, counts, order), "text_id"))
-    threshold = calibrate(scored.where(is_labelled & is_held_out), false_block_cost)
-    return project(scored, "text", "score", is_blocked=F.col("score") >= F.lit(threshold).cast("double"))
+    thresholds = array_literal(calibrate(scored.dropna(subset="is_rejected"), FOLDS, false_block_cost), DoubleType())
+    return project(scored, "text", "score", is_blocked=F.col("score") >= thresholds[F.col("fold")])
 
 
 def examples_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -85,8 +87,9 @@ def judge_urls(
 
     ``rules`` maps a host with a path, such as ``example.org/en/``, to allow or block. A rule fits that host and its
     subdomains if the path starts with the rule's, and the longest wins. Any other URL is blocked if its ``score``
-    reaches a calibrated threshold; see `backlot.llm.markov`. The models learn from all URLs that a rule decides and
-    from ``examples``, further ``(url, verdict)``. Without enough of both verdicts they block nothing.
+    reaches a calibrated threshold; see `backlot.llm.markov`. Models and threshold are learned from the other hosts
+    among the ``examples``, a table of ``(url, verdict)``, or if that is not given, among the URLs that a rule decides.
+    Unless those have both verdicts, nothing more is blocked. To block a known host for certain, give it a rule.
 
     A URL that is null or lacks ``://`` has an empty host and path. Every row is returned, repeats included, with all
     its columns except those named like the added ones. A very long URL is scored whole; an empty table stays empty.
@@ -95,10 +98,10 @@ def judge_urls(
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     ruled = wrap(pages, host=host, path=path, text=_model_text("url")).withColumn("best", _best_rule(rules))
 
-    labelled = project(ruled, "text", is_rejected=F.col("best.verdict") == BLOCK)
-    if examples is not None:
-        labelled = labelled.union(project(examples, text=_model_text("url"), is_rejected=F.col("verdict") == BLOCK))
-    judged = lookup(ruled, _model_verdicts(labelled, order, false_block_cost), "text")
+    examples = ruled.select("row.url", "best.verdict") if examples is None else examples
+    labelled = project(examples, text=_model_text("url"), is_rejected=F.col("verdict") == BLOCK)
+    urls = labelled.unionByName(ruled.select("text"), allowMissingColumns=True)
+    judged = lookup(ruled, _model_verdicts(urls, order, false_block_cost), "text")
     verdict = F.coalesce("best.verdict", F.when(F.col("is_blocked"), BLOCK), F.lit(ALLOW))
     judged = judged.withColumns({"rule": F.col("best.rule"), "verdict": verdict})
     return unwrap(judged, ["host", "path", "rule", "verdict", "score"])

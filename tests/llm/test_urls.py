@@ -2,36 +2,71 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
-from statistics import mean
+from fractions import Fraction
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from backlot.llm.jobs import url_verdicts
 from backlot.llm.markov import calibrate, count_grams, score_texts
-from backlot.llm.settings import URL_RULES
+from backlot.llm.settings import UNWANTED_HOST_WORDS, URL_RULES
 from backlot.llm.urls import judge_urls
 from tests.llm.support import frame
-from tests.support import bag_of, rows_of, sample_folder
+from tests.support import bag_of, records_of, rows_of, sample_folder, stored
 
 
-def plain_log_likelihood(training, text, order):
-    def steps(string):
-        padded = "\x02" * order + string + "\x03"
-        return [([padded[at - n : at] for n in range(order + 1)], padded[at]) for at in range(order, len(padded))]
+def grams_of(text, order):
+    padded = "\x02" * order + text + "\x03"
+    return [padded[at : at + order + 1] for at in range(len(text) + 1)]
 
+
+def plain_model(training, order):
+    """The mean log-likelihood of a text, as a function, by a Witten-Bell model of ``(site, text)`` pairs."""
     followers = defaultdict(Counter)
-    for contexts, character in (step for string in training for step in steps(string)):
-        for context in contexts:
-            followers[context][character] += 1
-    logs = []
-    for contexts, character in steps(text):
-        probability = 1 / 256
-        for seen in filter(None, map(followers.get, contexts)):
-            probability = (seen[character] + len(seen) * probability) / (seen.total() + len(seen))
-        logs.append(math.log(probability))
-    return mean(logs)
+    for _, gram in {(site, gram) for site, text in training for gram in grams_of(text, order)}:
+        for start in range(order + 1):
+            followers[gram[start:-1]][gram[-1]] += 1
+
+    def probability(gram):
+        estimate = 1 / 256
+        for seen in filter(None, (followers.get(gram[start:-1]) for start in range(order, -1, -1))):
+            estimate = (seen[gram[-1]] + len(seen) * estimate) / (seen.total() + len(seen))
+        return estimate
+
+    return lambda text: fmean(math.log(probability(gram)) for gram in grams_of(text, order))
+
+
+def plain_threshold(scored):
+    steps = sorted({math.floor(score * 100) for score, _ in scored})
+    by_class = [[score for score, is_rejected in scored if is_rejected == wanted] for wanted in (True, False)]
+
+    def gain(threshold):
+        caught, lost = (Fraction(sum(score >= threshold for score in scores), len(scores)) for scores in by_class)
+        return caught - 4 * lost
+
+    best = max(((low + high + 1) / 200 for low, high in pairwise(steps)), key=lambda middle: (gain(middle), middle))
+    return best if gain(best) > 0 else math.inf
+
+
+def plain_verdicts(labels):
+    """The score of each labelled URL, and whether the models block it."""
+    text_of = {url: re.sub("[0-9]", "0", url.partition("://")[2].lower()) for url in labels}
+    texts = {text_of[url]: is_rejected for url, is_rejected in labels.items()}
+    site = {text: re.sub(r"^(www|m)\.", "", re.split("[/?#:]", text)[0]) for text in texts}
+    fold = {text: int.from_bytes(xxhash.xxh64_digest(site[text].encode(), 42), signed=True) % 5 for text in texts}
+    score, threshold = {}, {}
+    for own in range(5):
+        others = [(site[text], text) for text in texts if fold[text] != own]
+        rejected, accepted = (plain_model([it for it in others if texts[it[1]] == side], 5) for side in (True, False))
+        score |= {text: rejected(text) - accepted(text) for text in texts if fold[text] == own}
+    for own in range(5):
+        threshold[own] = plain_threshold([(score[text], texts[text]) for text in texts if fold[text] != own])
+    return {url: (score[text], score[text] >= threshold[fold[text]]) for url, text in text_of.items()}
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -59,17 +94,19 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_scores_equal_a_plain_witten_bell_model(spark):
     accepted, rejected = ["news.org/a", "news.org/b😀", "wiki.org/"], ["win.biz/$$", "win.org/a", ""]
     texts = ["news.biz/a", "😀😀", "", "win.biz/$$"]
-    examples = [(text, text in rejected) for text in accepted + rejected]
-    counts = count_grams(frame(spark, "text string, is_rejected boolean", examples), 3)
-    scores = dict(rows_of(score_texts(frame(spark, "text_id bigint, text string", enumerate(texts)), counts, 3)))
-    expected = [plain_log_likelihood(rejected, text, 3) - plain_log_likelihood(accepted, text, 3) for text in texts]
-    assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-5)
+    examples = [(text[:4], 1, text, text in rejected) for text in accepted + rejected] + [("own", 0, "news.biz", True)]
+    counts = count_grams(frame(spark, "site string, fold int, text string, is_rejected boolean", examples), 3, 2)
+    to_score = frame(spark, "text_id bigint, text string", enumerate(texts)).withColumn("fold", F.lit(0))
+    of_rejected, of_accepted = (plain_model([(text[:4], text) for text in side], 3) for side in (rejected, accepted))
+    expected = [of_rejected(text) - of_accepted(text) for text in texts]
+    assert dict(rows_of(score_texts(to_score, counts, 3))) == pytest.approx(dict(enumerate(expected)), abs=1e-5)
 
 
-def test_the_threshold_weighs_the_two_errors(spark):
+def test_the_threshold_weighs_the_two_errors_in_the_other_folds(spark):
     rows = [(3.0, True), (2.0, False), (1.0, True), *[(-1.0, False)] * 3]
-    held_out = frame(spark, "score double, is_rejected boolean", rows)
-    assert [calibrate(held_out, 1), calibrate(held_out, 4), calibrate(held_out.where("is_rejected"), 1)] == [1, 3, None]
+    scored = frame(spark, "score double, is_rejected boolean", rows).withColumn("fold", F.lit(1))
+    assert [calibrate(scored, 2, 1), calibrate(scored, 2, 4)] == [[0.005, None], [2.505, None]]
+    assert calibrate(scored.where("is_rejected"), 2, 1) == [None, None]
 
 
 def test_urls_on_unseen_hosts_are_judged_by_their_spelling(spark):
@@ -92,13 +129,26 @@ def test_urls_on_unseen_hosts_are_judged_by_their_spelling(spark):
     assert outcomes["block", "block"] > 9 * outcomes["block", "allow"]
 
 
-def test_the_job_blocks_spam_hosts_that_no_rule_fits_and_leaves_the_others_alone(spark):
-    unruled = url_verdicts(spark, sample_folder("sf0.1")).where("rule IS NULL")
-    is_spam = F.col("host").rlike("ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm")
-    outcomes = bag_of(unruled.select(is_spam, "verdict"))
+def test_the_job_equals_a_plain_cross_fit_and_finds_spam_hosts_that_it_never_saw(spark):
+    folder = sample_folder("sf0.1")
+    urls = {page["page_id"]: page["url"] for page in stored(folder, "pages")}
+    labels = {url: bool({*re.split("[^a-z]+", url.split("/")[2])} & {*UNWANTED_HOST_WORDS}) for url in urls.values()}
+    expected, outcomes = plain_verdicts(labels), Counter()
+    for row in records_of(url_verdicts(spark, folder).where("rule IS NULL")):
+        score, is_blocked = expected[urls[row["page_id"]]]
+        assert row["score"] == pytest.approx(score, abs=1e-5) and (row["verdict"] == "block") == is_blocked
+        outcomes[labels[urls[row["page_id"]]], row["verdict"]] += 1
     assert outcomes[True, "block"] > 9 * outcomes[True, "allow"]
     assert outcomes[False, "allow"] > 99 * outcomes[False, "block"]
 
 
+def test_the_label_of_a_host_never_reaches_its_own_scores(spark):
+    known = [(f"https://site{word}.org/{word}", ["allow", "block"][at % 2]) for at, word in enumerate("abcdefghijkl")]
+    pages = frame(spark, "url string", [("https://odd.org/a",), ("http://www.ODD.org:80/b",)])
+    examples = [[*known, ("https://odd.org/a", verdict)] for verdict in ("allow", "block")]
+    judged = [judge_urls(pages, {}, frame(spark, "url string, verdict string", each)) for each in examples]
+    assert bag_of(judged[0].select("url", "score")) == bag_of(judged[1].select("url", "score"))
+
+
 def test_an_empty_table(spark):
     assert judge_urls(frame(spark, "url string", []), URL_RULES).isEmpty()
