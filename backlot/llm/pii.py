@@ -1,11 +1,12 @@
-"""Finding and redacting personal data, with Spark's own expressions and without a shuffle.
+"""Finding and redacting personal data and secrets, with Spark's own expressions and without a shuffle.
 
 A pattern proposes spans, a validator confirms them, and the words nearby raise or lower their score. The patterns
 use possessive repeats and look-behinds, which keep Java's matcher linear and off the stack on very long runs.
 """
 
+import string
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +80,12 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _looks_random(match: Column) -> Column:
+    """Whether a string has many different characters, and changes between digits and cases more often than words do."""
+    changes = F.regexp_count(match, F.lit("[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9])"))
+    return (F.size(F.array_distinct(F.split(match, ""))) >= 8) & (6 * changes >= F.length(match))
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -90,7 +97,7 @@ class Recognizer:
     kind: str
     needs: str
     pattern: str
-    confirm: Callable[[Column], Column]
+    confirm: Callable[[Column], Column] = field(repr=False)
     score: float
     context: Sequence[str]
 
@@ -126,6 +133,47 @@ BASE_RECOGNIZERS = (
     ),
 )
 
+_SECRET_WORDS = ("auth", "authorization", "bearer", "credentials?", "(?:access|api|auth|client)?(?:key|secret|token)")
+
+# Java matches a list of characters much faster than ranges, and this one is tried at every letter.
+_KEY_CHARACTER = f"[{string.ascii_letters}{string.digits}+/_-]"
+
+# Keys that announce themselves count anywhere. Any other random string may be a mere checksum, and needs support.
+SECRET_RECOGNIZERS = (
+    Recognizer(
+        "secret",
+        "[0-9]",
+        f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{20,}}+={{0,2}}",
+        _looks_random,
+        0.4,
+        (*_SECRET_WORDS, "password"),
+    ),
+    Recognizer(
+        "access_key",
+        "_|A[KS]IA|eyJ",
+        r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsru]|[rs]k_live)_\w{20,}+|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++)",
+        lambda match: ~match.rlike(r"(.)\1{11}"),
+        0.8,
+        _SECRET_WORDS,
+    ),
+    Recognizer(
+        "private_key",
+        "-----BEGIN ",
+        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----(?:[^-]++|-(?!----))++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+        lambda match: match.rlike("[A-Za-z0-9+/]{40}"),
+        1.0,
+        (),
+    ),
+    Recognizer(
+        "password",
+        "=",
+        r"""(?<=[="' ])(?<=(?i:password|passwd|pwd) {0,3}= {0,3}["']?)[^\s"'&;=][^\s"'&;]*+""",
+        lambda match: ~match.rlike(r"^(?:[$<{%*]|(?i:none|null)$)|[(\[]"),
+        0.8,
+        ("login", "user", "username"),
+    ),
+)
+
 # Account numbers have a strong checksum; the other forms are so common that they count only with a word in support.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
@@ -166,6 +214,7 @@ RECOGNIZERS = (
         0.3,
         _PHONE_WORDS,
     ),
+    *SECRET_RECOGNIZERS,
 )
 
 
@@ -216,7 +265,7 @@ def personal_data_spans(
     by_kind = [_spans_of(or_empty(text), recognizer, rank, min_score) for rank, recognizer in enumerate(recognizers)]
     fields = ("kind", "start", "end", "score")
     in_order = F.sort_array(F.concat(*by_kind))
-    return F.transform(in_order, lambda span: F.struct(*[span[field].alias(field) for field in fields]))
+    return F.transform(in_order, lambda span: F.struct(*[span[name].alias(name) for name in fields]))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -253,6 +302,9 @@ def find_personal_data(
 def redact_personal_data(
     documents: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Every row with its ``text`` `redacted`. A text without personal data, null included, stays as it is."""
+    """Every row, repeats included, with its ``text`` `redacted` whole, however long it is.
+
+    A text without personal data, null included, stays as it is. So do all other columns, and an empty table.
+    """
     text = F.col("text")
     return documents.withColumn("text", redacted(text, personal_data_spans(text, recognizers, min_score)))

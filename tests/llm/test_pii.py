@@ -1,5 +1,6 @@
 """Personal data is found where plain patterns find it. All addresses and numbers here are made up for the test."""
 
+import base64
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from backlot.llm.jobs import personal_data
 from backlot.llm.pii import find_personal_data, redact_personal_data
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support import plan_of, records_of, rows_of, stored
+from tests.support import bag_of, plan_of, records_of, rows_of, sample_folder, stored
 
 
 def digits_of(match):
@@ -79,6 +80,36 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     assert {row.text: [(span.kind, span.score) for span in row.spans] for row in found.collect()} == cases
 
 
+def test_secrets_are_redacted_but_checksums_and_placeholders_are_not(spark):
+    # Every key and password is made up for the test, and opens nothing.
+    digits = random.Random(0).randbytes(20).hex()
+    letters = base64.b64encode(random.Random(1).randbytes(46)).decode()
+    armoured = "\n".join(["-----BEGIN %s-----", letters, "-----END %s-----"])
+    harmless = [f"commit {digits}", "the key to internationalisation-in-2024", f"token: {'0' * 39}a", "AKIA" + "X" * 16]
+    harmless += ["password = read_password()", 'password = "${PASSWORD}"', "if password == given", "a = b"]
+    cases = {
+        **{text: text for text in [*harmless, armoured % (("CERTIFICATE",) * 2)]},
+        f'token = "{digits}" and so on': 'token = "[SECRET]" and so on',
+        f'ORDER TOKEN = "{digits.upper()}"!!': 'ORDER TOKEN = "[SECRET]"!!',
+        f"apiKey: {letters}": "apiKey: [SECRET]",
+        f"use AKIA{digits[:16].upper()}, or ghp_{digits[:36]}.": "use [ACCESS_KEY], or [ACCESS_KEY].",
+        f"?id=eyJhbGc.eyJzdWI.{digits}&x": "?id=[ACCESS_KEY]&x",
+        armoured % (("RSA PRIVATE KEY",) * 2): "[PRIVATE_KEY]",
+        "DB_PASSWORD = 'tulip7!' or ?user=a&pwd=tulip&b=1": "DB_PASSWORD = '[PASSWORD]' or ?user=a&pwd=[PASSWORD]&b=1",
+        "secret " + digits * 20_000: "secret [SECRET]",
+    }
+    result = redact_personal_data(documents(spark, enumerate(cases)))
+    assert dict(rows_of(result.select("doc_id", "text"))) == dict(enumerate(cases.values()))
+
+
+def test_every_token_in_the_sample_is_redacted_and_nothing_else_as_a_secret(spark):
+    given = spark.read.parquet(f"{sample_folder('sf0.1')}/documents.parquet")
+    tokens = F.regexp_count("text", F.lit("(?i)token = .[0-9a-f]{40}"))
+    tags = F.regexp_count("text", F.lit(r"\[(SECRET|\w+_KEY|PASSWORD)]"))
+    counts = bag_of(redact_personal_data(given.withColumn("planted", tokens)).select("planted", tags, tokens))
+    assert len(counts) > 1 and all(planted == tagged and not left for planted, tagged, left in counts)
+
+
 def test_redaction_covers_overlaps_and_very_long_texts_and_leaves_the_rest(spark):
     cases = {
         **{text: text for text in [*ODD_TEXTS, "a" * 500_000 + "@", "1 " * 300_000, "+1" + "(" * 300_000]},
