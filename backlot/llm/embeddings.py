@@ -168,7 +168,7 @@ def embedding_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     value. Repeats of a row are all returned and link with each other. A null ``vec_id`` names a group only if no row
-    in it has an id. Other columns are ignored.
+    in it has an id. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= min_cosine < 1 or block_size < 1:
         raise ValueError("min_cosine must be at least -1 and below 1, and block_size positive")

@@ -133,8 +133,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     depend on how the input is split, and a larger budget only adds rows to a leaf.
 
     A null language or source is the node ``unknown``. Rows that share a ``doc_id``, null included, all count, and
-    within a leaf they are read together. All columns are kept, except those named like the added ones. Only ids and
-    sizes are shuffled, unless there are too many leaves for Spark to broadcast.
+    within a leaf they are read together. All columns are kept, except those named like the added ones. A text is never
+    cut: a very long one is read whole if the budget reaches its middle, and else ends its leaf's reading. An empty
+    table stays empty. Only ids and sizes are shuffled, unless there are too many leaves for Spark to broadcast.
     """
     size = F.greatest((word_tokens("text") if tokens is None else tokens).cast("long"), F.lit(0))
     sizes = project(documents, "doc_id", tokens=size, **mixture.leaf())

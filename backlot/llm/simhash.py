@@ -84,7 +84,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of `simhash_groups`: that with the smallest ``doc_id``.
 
     This also holds for repeated rows and for null or shared ids, among which a hash of the text decides. The texts are
-    shuffled once.
+    shuffled once. An empty table stays empty.
     """
     _, groups = _grouped(documents, shingle_words, max_distance)
     firsts = project(groups.where("first = group_first"), key="first")

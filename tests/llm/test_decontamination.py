@@ -58,7 +58,7 @@ def assert_equals_plain_search(spark, rows, items, width, slop):
 def test_odd_rows_and_planted_passages(spark):
     passage = prose(1, 40).split()
     items = [(10, " ".join(passage)), (9, " ".join(passage[5:20])), (3, QUESTION), (3, "ÉCOLE d'été")]
-    items += [(None, "TWO words"), (4, None), (5, " ?! "), (6, "la " * 30), (7, "words that no document holds"), items[0]]
+    items += [(None, "TWO words"), (4, None), (5, " ?! "), (6, "la " * 30), (7, "words found nowhere"), items[0]]
     texts = [*ODD_TEXTS, "école d'été", "École_D été", "la " * 9, "la " * 3000, QUESTION.upper().replace(" ", "\n* ")]
     texts += [" ".join(passage[3:12]), " ".join(passage[7:17]), " ".join([*passage[:8], "put", "in", *passage[8:15]])]
     texts += [QUESTION.replace("five", word) for word in ("5", "five long")]

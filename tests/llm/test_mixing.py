@@ -1,8 +1,9 @@
 """Budgets follow hand-worked trees, and the selection equals reading each leaf in order."""
 
 import random
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,33 @@ from tests.support import bag_of, rows_of
 LEAVES = "domain string, lang string, source string, tokens bigint"
 
 
+def plain_budgets(sizes, mixture, budget, depth=0):
+    """Deal a budget out by weight, again and again, to the children that are not yet full."""
+    if depth == 3:
+        return dict.fromkeys(sizes, int(budget + Fraction(1, 2)))
+    weights = (mixture.domain_weights, mixture.lang_weights, mixture.source_weights)[depth]
+    children = defaultdict(dict)
+    for leaf, tokens in sizes.items():
+        children[leaf[depth]][leaf] = tokens
+    given = dict.fromkeys(children, Fraction(0))
+    room = {name: sum(below.values()) * mixture.max_epochs for name, below in children.items()}
+    while (left := budget - sum(given.values())) and (hungry := [name for name in given if given[name] < room[name]]):
+        rate = left / sum(weights.get(name, 1) for name in hungry)
+        given |= {name: min(given[name] + rate * weights.get(name, 1), Fraction(room[name])) for name in hungry}
+    return dict(ChainMap(*[plain_budgets(children[name], mixture, given[name], depth + 1) for name in children]))
+
+
+@pytest.mark.parametrize("share", [0.1, 0.9, 1.9])
+def test_budgets_of_a_random_tree_equal_dealing_them_out_plainly(spark, share):
+    chance = random.Random(share)
+    sizes = {tuple(chance.choices("abcde", k=3)): int(chance.paretovariate(0.7) * 50) for _ in range(70)}
+    mixture = Mixture({}, *({name: chance.randint(1, 9) for name in "abcd"} for _ in range(3)), max_epochs=2)
+    total = int(share * sum(sizes.values()))
+    budgets = leaf_budgets(frame(spark, LEAVES, [(*leaf, size) for leaf, size in sizes.items()]), mixture, total)
+    found = {row[:3]: row[3] for row in rows_of(budgets.select("domain", "lang", "source", "budget"))}
+    assert found == pytest.approx(plain_budgets(sizes, mixture, total), abs=1)
+
+
 @pytest.mark.parametrize(
     ("sizes", "total", "expected"),
     [
@@ -45,14 +73,13 @@ def test_each_leaf_reads_its_seeded_epochs_until_its_budget_is_spent(spark):
     for doc_id, text, lang, source in rows:
         leaf = mixture.domain_of.get(source, "unknown"), lang or "unknown", source or "unknown"
         leaves[leaf][doc_id].append(len(words_of(text)) + 1)
-    sizes = [(*leaf, sum(map(sum, by_id.values()))) for leaf, by_id in leaves.items()]
-    budgets = leaf_budgets(frame(spark, LEAVES, sizes), mixture, sum(size[-1] for size in sizes))
+    sizes = {leaf: sum(map(sum, by_id.values())) for leaf, by_id in leaves.items()}
 
     given = documents(spark, rows).withColumn("Epoch", F.lit("mine"))
     ranks = dict(rows_of(given.selectExpr("doc_id", "transform(array(0L, 1L, 2L), n -> xxhash64(5, n, doc_id))")))
     expected = Counter()
-    for *leaf, budget in rows_of(budgets.select("domain", "lang", "source", "budget")):
-        by_id = leaves[tuple(leaf)]
+    for leaf, budget in plain_budgets(sizes, mixture, sum(sizes.values())).items():
+        by_id = leaves[leaf]
         for epoch, _, doc_id in sorted((epoch, ranks[doc_id][epoch], doc_id) for doc_id in by_id for epoch in range(3)):
             if 2 * budget < sum(by_id[doc_id]):
                 break
