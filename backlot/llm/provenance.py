@@ -1,5 +1,8 @@
 """Tying a folder of reusable results to the input and the settings that they were made from."""
 
+import zlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ from backlot.sources.snapshots import publish_once
 RECORD = "provenance"
 
 
+def file_checksum(path: str) -> str:
+    """A checksum of a small local file, such as a vocabulary, to record among the settings."""
+    return f"{zlib.crc32(Path(path).read_bytes()):08x}"
+
+
 def _described_files(table: DataFrame) -> str:
     """The rows of a table, and a hash of the paths, sizes and times of their files. No column has to be read."""
     files = table.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()

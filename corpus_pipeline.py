@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlot.llm import settings
+from backlot.llm import packing, pii, settings, simhash
 from backlot.llm.jobs import read_table
 from backlot.llm.mixing import mix_sources
 from backlot.llm.packing import pack_documents
 from backlot.llm.pii import redact_personal_data
-from backlot.llm.quality import keep_quality
+from backlot.llm.provenance import claim_folder, file_checksum
+from backlot.llm.quality import QualityRules, keep_quality
 from backlot.llm.simhash import drop_near_duplicates
 from backlot.llm.vocabularies import vocabulary_path
 from backlot.sources.snapshots import output_folder, publish_once
@@ -75,16 +76,31 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
+def _settings() -> dict[str, object]:
+    """All that the results depend on beside the documents."""
+    vocabularies = [*settings.FERTILITY_VOCABULARIES, settings.TRAINING_TOKENIZER]
+    return {
+        "vocabularies": [file_checksum(vocabulary_path(name)) for name in vocabularies],
+        "quality_rules": QualityRules(),
+        "simhash_near_dedup": (simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE),
+        "pii": (pii.MIN_SCORE, pii.RECOGNIZERS),
+        "mixing": settings.MIXTURE,
+        "packing": (packing.SEQUENCE_TOKENS, packing.OPEN_BINS),
+    }
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a corpus folder, and return what the last one wrote.
 
     Each stage is published whole or not at all, as Parquet under its name in ``output_dir``. A run that is started
-    again with the same ``output_dir`` goes on after the last stage that finished.
+    again with the same ``output_dir`` goes on after the last stage that finished. It raises a ``ValueError`` instead
+    if the input files or the settings are no longer those that the folder was started with.
     """
-    root = output_folder(spark, output_dir)
+    root, documents = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
+    claim_folder(root, documents, **_settings())
 
     def advance(docs: DataFrame, named_stage: tuple[str, Stage]) -> DataFrame:
         name, stage = named_stage
         return publish_once(spark, lambda: {name: stage(spark, docs, sf_dir)}, f"{root}/{name}").read(name)
 
-    return reduce(advance, STAGES, read_table(spark, sf_dir, "documents"))
+    return reduce(advance, STAGES, documents)

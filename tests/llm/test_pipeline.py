@@ -1,10 +1,12 @@
 """Each stage of the corpus pipeline acts on all that the one before kept, and a stopped run goes on."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 import corpus_pipeline
+from backlot.llm import settings
 from backlot.session import with_settings
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import bag_of, plan_of, records_of, stored
@@ -57,9 +59,10 @@ def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_p
     good_ids = {label["doc_id"] for label in stored(sample, "labels") if label["quality"]}
     original = max((row for row in rows if row[0] in good_ids), key=lambda row: len(set(row[1].split())))
     backwards = " ".join(original[1].split()[::-1])
-    # The address is made up for the test.
+    # The address and the token are made up for the test.
     rows += [(9001, *original[1:]), (9002, original[1] + " more", *original[2:])]
-    rows += [(9003, f"{backwards} ada@example.org"), original, *enumerate(ODD_TEXTS, 9100), (None,)]
+    rows += [(9003, f"{backwards} token = {'0a1b2c3d4e' * 4} ada@example.org")]
+    rows += [original, *enumerate(ODD_TEXTS, 9100), (None,)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     def fail(*_):
@@ -77,13 +80,29 @@ def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_p
     good, distinct, redacted, mixed = ({row["doc_id"]: row for row in table} for table in written)
     assert {9001, 9002, 9003} <= good.keys() and not good.keys() & {None, *range(9100, 9200)}
     assert distinct.keys() <= good.keys() - {9001, 9002} and len(distinct) == len(written[1])
-    assert redacted.keys() == distinct.keys() and redacted[9003]["text"].endswith(" [EMAIL]")
+    assert redacted.keys() == distinct.keys() and redacted[9003]["text"].endswith(" token = [SECRET] [EMAIL]")
     assert all("@" not in row["text"] and row["n_chars"] == len(row["text"]) for row in redacted.values())
     assert all(row == redacted[doc_id] for doc_id, row in mixed.items())
     assert len(written[3]) == len(mixed) < len(redacted)
     assert sorted(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == sorted(mixed)
 
 
+def test_a_used_folder_refuses_another_corpus_or_other_settings(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _spark, docs, _folder: docs.select("text"))])
+    corpus, output = str(tmp_path), f"{tmp_path}/run"
+    documents(spark, [(1, "first")]).write.parquet(f"{corpus}/documents.parquet")
+    for same_corpus in (corpus, f"{corpus}/"):
+        assert bag_of(corpus_pipeline.run(spark, same_corpus, output)) == {("first",): 1}
+    with pytest.raises(ValueError, match="input was 1 rows"):
+        corpus_pipeline.run(spark, sample, output)
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="another run: mixing was"):
+        patch.setattr(settings, "MIXTURE", replace(settings.MIXTURE, seed=1))
+        corpus_pipeline.run(spark, corpus, output)
+    documents(spark, [(1, "other")]).write.mode("overwrite").parquet(f"{corpus}/documents.parquet")
+    with pytest.raises(ValueError, match="input was 1 rows"):
+        corpus_pipeline.run(spark, corpus, output)
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     documents(spark, enumerate(ODD_TEXTS)).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
