@@ -1,164 +1,108 @@
 """Finding license notices in whole texts by patience alignment, in one pass without a shuffle.
 
-In a long text hardly any word is unique, so a template is aligned with windows half as long again as itself, and a
-short one with up to ten words more than it has. The words that a window shares with the template, in any order, bound
-what an alignment can cover. That rules out nearly all texts and windows without losing a match.
+The words that a text shares with a template, in any order, bound what an alignment can cover. That rules out nearly
+all texts of a batch at once without losing a match. The others are aligned as `backlot.llm.templates` describes.
 """
 
 import heapq
 import math
-import re
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from backlot.llm.notices import NOTICES, Notice
-from backlot.llm.patience import align
+from backlot.llm.notices import NOTICES, PROPRIETARY, RESTRICTING_WORDS, SPDX_TAG, TERMS, Notice
+from backlot.llm.patience import Pair
+from backlot.llm.spdx import read_expression
 from backlot.llm.tasks import Batches, map_batches
+from backlot.llm.templates import OTHER_WORD, Template
+from backlot.llm.wording import NEGATIONS, Wording, words_of
 from backlot.llm.words import Ragged, WordEncoder, id_bytes, small_batches, split_words
 
 MIN_COVERAGE = 0.8
-WINDOW_STRETCH = 1.5
-LEAST_SLACK_WORDS = 10
-
-# Letters and digits; a version number is one word.
-_WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-_OTHER_WORD = 0
-
-
-def _words(text: str) -> list[str]:
-    return [_SPELLINGS.get(word, word).removesuffix(".0") for word in map(str.lower, _WORD.findall(text))]
-
-
-class _Template(NamedTuple):
-    notice: Notice
-    codes: list[int]
-    counts: np.ndarray
-    required: frozenset[int]
-    fewest_words: int
-    narrowest_window: int
-    window: int
-
-    def promising_windows(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The start of each window that shares enough words with the template, and how many it shares."""
-        hits = np.flatnonzero(self.counts[codes])
-        by_word = np.argsort(codes[hits], kind="stable")
-        at, word = hits[by_word], codes[hits[by_word]]
-        # A hit counts for a window unless as many of its word as the template has come before it there.
-        earlier = np.arange(len(at)) - self.counts[word]
-        surplus_from = np.where((earlier >= 0) & (word[earlier.clip(0)] == word), at[earlier.clip(0)], -1)
-        first_window = np.searchsorted(hits, np.maximum(at - self.window, surplus_from), side="right")
-        shared = np.cumsum(np.bincount(first_window, minlength=len(hits))) - np.arange(len(hits))
-        enough = shared >= self.fewest_words
-        return zip(hits[enough].tolist(), shared[enough].tolist(), strict=True)
-
-    def match(self, codes: np.ndarray, start: int) -> list[int]:
-        """The positions of the words that align best in one window; none if too few do or a required one does not.
-
-        A wide window may reach into the next notice and leave no word unique, so its narrower forms are tried too.
-        """
-        window = codes[start : start + self.window]
-        further_hits = np.flatnonzero(self.counts[window[self.narrowest_window :]])
-        widths = [self.narrowest_window, *(self.narrowest_window + 1 + further_hits)]
-        matches = filter(None, (self._aligned(window[:width], start) for width in widths))
-        return max(matches, key=self.score_of, default=[])
-
-    def _aligned(self, window: np.ndarray, start: int) -> list[int]:
-        if np.count_nonzero(self.counts[window]) < self.fewest_words:
-            return []
-        aligned = align(window.tolist(), self.codes)
-        is_match = len(aligned) >= self.fewest_words and self.required <= {place for _, place in aligned}
-        return [start + at for at, _ in aligned] if is_match else []
-
-    def score(self, aligned: int, inserted: int = 0) -> int:
-        """The words aligned, less those missing and those inserted."""
-        return aligned - (len(self.codes) - aligned) - inserted
-
-    def score_of(self, positions: list[int]) -> int:
-        """The score of a match."""
-        return self.score(len(positions), positions[-1] - positions[0] + 1 - len(positions))
 
 
 class _Scanner:
-    """The templates, with a code for each of their words."""
+    """The templates, with a code for each of their words and a matrix of which template has which."""
 
     def __init__(self, notices: Sequence[Notice], min_coverage: float) -> None:
-        vocabulary = sorted({word for notice in notices for word in _words(notice.wording)})
-        self._code_of = {word: code for code, word in enumerate(vocabulary, _OTHER_WORD + 1)}
-        self._templates = [self._compile(notice, min_coverage) for notice in notices]
-
-    def _compile(self, notice: Notice, min_coverage: float) -> _Template:
-        stretches = enumerate(re.split("[{}]", notice.wording))
-        words = [(word, number % 2) for number, stretch in stretches for word in _words(stretch)]
-        if not words:
-            raise ValueError(f"the notice of {notice.license} has no words")
-        codes = [self._code_of[word] for word, _ in words]
-        required = frozenset(place for place, (_, in_braces) in enumerate(words) if in_braces)
-        fewest, narrowest = math.ceil(round(min_coverage * len(codes), 9)), math.ceil(WINDOW_STRETCH * len(codes))
-        # A tag or set phrase, of which every word is required, declares nothing when scattered over a sentence.
-        window = narrowest if len(required) == len(codes) else max(narrowest, len(codes) + LEAST_SLACK_WORDS)
-        counts = np.bincount(codes, minlength=len(self._code_of) + 1)
-        return _Template(notice, codes, counts, required, fewest, narrowest, window)
+        vocabulary = NEGATIONS.union(RESTRICTING_WORDS, *(words_of(notice.wording) for notice in notices))
+        self._code_of = {word: code for code, word in enumerate(sorted(vocabulary), OTHER_WORD + 1)}
+        self._size = len(vocabulary) + 1
+        self._templates = [Template.of(notice, self._code_of, min_coverage) for notice in notices]
+        self._counts = np.array([np.bincount(each.codes, minlength=self._size) for each in self._templates])
+        self._is_key = np.zeros(self._counts.shape, np.float32)
+        for is_key, template in zip(self._is_key, self._templates, strict=True):
+            is_key[[template.codes[place] for key in template.keys for place in key]] = 1
 
     def encode(self, chunks: list[str]) -> Iterator[bytes]:
         """The codes of the words in each run of characters between white space."""
-        return (id_bytes([self._code_of.get(word, _OTHER_WORD) for word in _words(chunk)]) for chunk in chunks)
+        return (id_bytes([self._code_of.get(word, OTHER_WORD) for word in words_of(chunk)]) for chunk in chunks)
 
     def scan(self, texts: pa.Array, codes: Ragged) -> list[list[dict]]:
         """The matches of each text."""
         known = np.flatnonzero(codes.values)
-        size, owners = len(self._code_of) + 1, np.searchsorted(codes.bounds, known, side="right") - 1
-        bag, counts = np.unique(owners * size + codes.values[known], return_counts=True)
-        owner, word = np.divmod(bag, size)
-        possible: dict[int, list[_Template]] = {}
-        for template in self._templates:
-            shared = np.bincount(owner, np.minimum(counts, template.counts[word]))
-            for text in np.flatnonzero(shared >= template.fewest_words).tolist():
-                possible.setdefault(text, []).append(template)
+        cells = (np.searchsorted(codes.bounds, known, side="right") - 1) * self._size + codes.values[known]
+        bags = np.bincount(cells, minlength=len(texts) * self._size).reshape(len(texts), self._size)
+        possible: dict[int, list[Template]] = {}
+        for text, number in np.argwhere((bags == 0) @ self._is_key.T == 0).tolist():
+            if np.minimum(bags[text], self._counts[number]).sum() >= self._templates[number].fewest_words:
+                possible.setdefault(text, []).append(self._templates[number])
         return [
-            _matches(texts[text].as_py(), codes.of(text).copy(), possible[text]) if text in possible else []
+            _matches(Wording(texts[text].as_py()), codes.of(text).copy(), possible[text]) if text in possible else []
             for text in range(len(texts))
         ]
 
 
-def _matches(text: str, codes: np.ndarray, templates: list[_Template]) -> list[dict]:
+def _described(template: Template, pairs: list[Pair], wording: Wording) -> dict | None:
+    """A match as it is returned. An SPDX tag stands for the expression after it, and without one for nothing."""
+    notice, start, end = template.notice, wording.spans[pairs[0][0]][0], wording.spans[pairs[-1][0]][1]
+    place = {"coverage": len(pairs) / len(template.codes), "start": start, "end": end}
+    if notice != SPDX_TAG:
+        return place | {"license": notice.license, "terms": notice.terms}
+    expression = read_expression(wording.text, end)
+    return expression and place | expression._asdict()
+
+
+def _matches(wording: Wording, codes: np.ndarray, templates: list[Template]) -> list[dict]:
     """The best match, then the best among the words that it leaves, and so on. Words taken are erased in ``codes``.
 
-    A window waits in the queue with the bound of its score until it comes first, and only then is it aligned.
+    A template waits in the queue with the bound of its score, and is aligned only when it comes first. If a better
+    match takes words that it needed, it is aligned once more at the end. The lead-in of a declaration is not erased,
+    as it may introduce a second license.
     """
-    queue = [
-        (-template.score(shared), True, number, start, [])
-        for number, template in enumerate(templates)
-        for start, shared in template.promising_windows(codes)
-    ]
-    heapq.heapify(queue)
-    taken = []
+    queue = sorted((-len(template.codes), True, number, []) for number, template in enumerate(templates))
+    taken, displaced = [], set()
     while queue:
-        _, is_bound, number, start, positions = heapq.heappop(queue)
+        _, is_bound, number, pairs = heapq.heappop(queue)
         template = templates[number]
-        if not is_bound and codes[positions].all():
-            codes[positions] = _OTHER_WORD
-            taken.append((template, positions))
-        elif positions := template.match(codes, start):
-            heapq.heappush(queue, (-template.score_of(positions), False, number, start, positions))
-    spans = [word.span() for word in _WORD.finditer(text)] if taken else []
-    return [
-        {
-            "license": template.notice.license,
-            "terms": template.notice.terms,
-            "coverage": len(positions) / len(template.codes),
-            "start": spans[positions[0]][0],
-            "end": spans[positions[-1]][1],
-        }
-        for template, positions in taken
-    ]
+        if is_bound:
+            displaced.discard(number)
+            for found in template.matches(codes, wording):
+                heapq.heappush(queue, (-template.score(found), False, number, found))
+        elif codes[[at for at, _ in pairs]].all():
+            codes[[at for at, place in pairs if place >= template.notice.lead_in_words]] = OTHER_WORD
+            taken.append(_described(template, pairs, wording))
+        elif number not in displaced:
+            displaced.add(number)
+            heapq.heappush(queue, (math.inf, True, number, []))
+    return list(filter(None, taken))
+
+
+def _governing(matches: Column) -> Column:
+    """The first match with the strictest terms, which a caller's own terms are. Any grant overrides a reservation."""
+
+    def leniency(match: Column) -> Column:
+        return F.array_position(F.lit([*reversed(TERMS), PROPRIETARY]), match["terms"])
+
+    def stricter(kept: Column, match: Column) -> Column:
+        return F.when(leniency(match) < leniency(kept), match).otherwise(kept)
+
+    return F.aggregate(matches, F.get(matches, 0), stricter)
 
 
 def scan_licenses(
@@ -166,18 +110,22 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, license, terms, coverage, matches)`` for each row of ``(doc_id, text)``.
 
-    ``matches`` are the ``(license, terms, coverage, start, end)`` of every notice found, best first, and the other
-    columns repeat the best. ``coverage`` is the share of the template's words that align, at least ``min_coverage``;
-    case, punctuation and line breaks do not count. Positions are code points from 0, the end excluded. Where several
-    templates fit one passage, that with the most words aligned less those missing and inserted takes it, the one
-    listed first if they tie. A text is scanned whole however long it is.
+    ``matches`` are the ``(license, terms, coverage, start, end)`` of every notice and SPDX expression found. The other
+    columns repeat the one with the strictest terms; "All rights reserved" counts for that only if it stands alone.
+    ``coverage`` is the share of the template's words that align, at least ``min_coverage``; case, punctuation and line
+    breaks do not count. Positions are code points from 0, the end excluded.
+
+    A text is scanned whole however long it is. Any number of words may interrupt a standard notice, while a one-line
+    declaration must lie within a sentence. A notice does not count if it is negated, or if a word put into it restricts
+    its license, as "Non-Commercial" does. Where several templates fit one passage, the best `Template.score` takes it,
+    and the one listed first if they tie.
 
     A text that is null or holds no notice has no matches and a null license. Repeated rows are all returned, and a null
     ``doc_id`` is passed on. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    scanner = _Scanner(notices, min_coverage)
+    scanner = _Scanner([*notices, SPDX_TAG], min_coverage)
     matches = ArrayType(StructType.fromDDL("license string, terms string, coverage double, start int, end int"))
     arrow_matches = to_arrow_type(matches)
 
@@ -190,5 +138,5 @@ def scan_licenses(
 
     texts = documents.select("doc_id", "text")
     scanned = map_batches(texts, scan, StructType([texts.schema["doc_id"]]).add("matches", matches))
-    best = [F.get("matches", 0)[name].alias(name) for name in ("license", "terms", "coverage")]
-    return scanned.select("doc_id", *best, "matches")
+    governed = scanned.withColumn("governing", _governing(F.col("matches")))
+    return governed.select("doc_id", "governing.license", "governing.terms", "governing.coverage", "matches")

@@ -1,59 +1,81 @@
 """The wording by which texts declare common licenses: one-line declarations, SPDX tags and standard notices."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
+from backlot.llm.wording import words_of
+
 
 class Notice(NamedTuple):
-    """A template with its license's SPDX name. Words in braces tell licenses apart, so a match must have them all."""
+    """A template with its license's SPDX name. A match must have each key phrase, marked by braces, unbroken.
+
+    A one-line declaration starts with ``lead_in_words`` such as "Licensed under", which several names may share.
+    """
 
     license: str
     terms: str
     wording: str
+    lead_in_words: int = 0
+
+    @property
+    def is_declaration(self) -> bool:
+        """Whether this is a one-line declaration, which must lie within a sentence."""
+        return self.lead_in_words > 0
+
+
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
+# What a license allows, from the most to the least.
+TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", UNKNOWN)
 
-# The terms of each license, and the names under which it is declared.
+# Put into the name of a license, these words make it that of another.
+RESTRICTING_WORDS = frozenset("affero alike commercial derivatives lesser nc nd sa".split())
+
+_LEAD_INS = (
+    *[f"{{{verb}}} {{under}}" for verb in ("Licensed", "Available", "Distributed", "Published", "Released")],
+    "{Under the terms of}",
+    "{License:}",
+)
+
+# The terms of each license, and the names under which it is declared beside its SPDX name.
 _NAMES = {
-    "MIT": ("permissive", ["the {MIT} License"]),
-    "ISC": ("permissive", ["the {ISC} License"]),
-    "BSD-2-Clause": ("permissive", ["the {BSD 2}-Clause License"]),
-    "BSD-3-Clause": ("permissive", ["the {BSD 3}-Clause License"]),
-    "Apache-2.0": ("permissive", ["the {Apache} License, Version {2.0}"]),
-    "MPL-2.0": ("copyleft", ["the {Mozilla} Public License, version {2.0}"]),
-    "GPL-2.0": ("copyleft", ["the {GNU} General Public License, version {2}"]),
-    "GPL-3.0": ("copyleft", ["the {GNU} General Public License, version {3}"]),
-    "LGPL-2.1": ("copyleft", ["the {GNU Lesser} General Public License, version {2.1}"]),
-    "LGPL-3.0": ("copyleft", ["the {GNU Lesser} General Public License, version {3}"]),
-    "AGPL-3.0": ("copyleft", ["the {GNU Affero} General Public License, version {3}"]),
+    "MIT": ("permissive", ["the {MIT License}"]),
+    "ISC": ("permissive", ["the {ISC License}"]),
+    "BSD-2-Clause": ("permissive", ["the {BSD 2-Clause} License", "the {2-Clause BSD} License"]),
+    "BSD-3-Clause": ("permissive", ["the {BSD 3-Clause} License", "the {3-Clause BSD} License"]),
+    "Apache-2.0": ("permissive", ["the {Apache} License, {Version 2.0}", "the {Apache License 2.0}"]),
+    "MPL-2.0": ("copyleft", ["the {Mozilla} Public License, {version 2.0}", "the {Mozilla Public License 2.0}"]),
+    "GPL-2.0": ("copyleft", ["the {GNU} General Public License, {version 2}", "{GPL version 2}"]),
+    "GPL-3.0": ("copyleft", ["the {GNU} General Public License, {version 3}", "{GPL version 3}"]),
+    "LGPL-2.1": ("copyleft", ["the {GNU Lesser} General Public License, {version 2.1}", "{LGPL version 2.1}"]),
+    "LGPL-3.0": ("copyleft", ["the {GNU Lesser} General Public License, {version 3}", "{LGPL version 3}"]),
+    "AGPL-3.0": ("copyleft", ["the {GNU Affero} General Public License, {version 3}", "{AGPL version 3}"]),
     "GFDL-1.3": ("copyleft", ["the {GNU} Free {Documentation} License, version {1.3}"]),
     "CC0-1.0": ("public_domain", ["{CC0} 1.0 Universal"]),
-    "CC-BY-4.0": ("permissive", ["{CC BY 4.0}", "a {Creative Commons Attribution 4.0} International License"]),
-    "CC-BY-SA-4.0": (
-        "copyleft",
-        ["{CC BY-SA 4.0}", "a {Creative Commons} Attribution-{ShareAlike 4.0} International License"],
-    ),
-    "CC-BY-ND-4.0": (
-        "no_derivatives",
-        ["{CC BY-ND 4.0}", "a {Creative Commons} Attribution-{NoDerivatives 4.0} International License"],
-    ),
-    "CC-BY-NC-4.0": (
-        "non_commercial",
-        ["{CC BY-NC 4.0}", "a {Creative Commons} Attribution-{NonCommercial 4.0} International License"],
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "non_commercial",
-        ["{CC BY-NC-SA 4.0}", "a {Creative Commons} Attribution-{NonCommercial-ShareAlike 4.0} International License"],
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "non_commercial",
-        [
-            "{CC BY-NC-ND 4.0}",
-            "a {Creative Commons} Attribution-{NonCommercial-NoDerivatives 4.0} International License",
-        ],
-    ),
+    **{
+        f"CC-BY{letters}-4.0": (terms, [f"a {{Creative Commons}} {{Attribution}}{words} {{4.0}} International License"])
+        for letters, words, terms in [
+            ("", "", "permissive"),
+            ("-SA", "-{ShareAlike}", "copyleft"),
+            ("-ND", "-{NoDerivatives}", "no_derivatives"),
+            ("-NC", "-{NonCommercial}", "non_commercial"),
+            ("-NC-SA", "-{NonCommercial}-{ShareAlike}", "non_commercial"),
+            ("-NC-ND", "-{NonCommercial}-{NoDerivatives}", "non_commercial"),
+        ]
+    },
 }
 
+# The terms of each license that an SPDX expression may name.
+TERMS_OF = {spdx: terms for spdx, (terms, _) in _NAMES.items()} | {"Unlicense": "public_domain"}
+
+# These names also stand for other things, so they count only right after a lead-in that speaks of licensing.
+_AMBIGUOUS = ("MIT", "ISC")
+
+_NON_COMMERCIAL = "LicenseRef-Non-Commercial"
+
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {%s}
-    General Public License as published by the Free Software Foundation, either version {%s} of the License, or (at your
+    General Public License as published by the Free Software Foundation, either {version %s} of the License, or (at your
     option) any later version."""
 
 _BSD_NOTICE = """{Redistribution} and use in source and binary forms, with or without modification, are permitted
@@ -64,13 +86,13 @@ _BSD_NOTICE = """{Redistribution} and use in source and binary forms, with or wi
 
 # The granting paragraph of each license's standard notice.
 _STANDARD_NOTICES = {
-    "MIT": """Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and
+    "MIT": """Permission is hereby granted, {free} of {charge}, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or {without} {fee}
+        is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "BSD-2-Clause": _BSD_NOTICE,
     "BSD-3-Clause": _BSD_NOTICE
     + """ Neither the name of the copyright holder nor the names of its contributors may be used to {endorse} or promote
@@ -86,10 +108,27 @@ _STANDARD_NOTICES = {
     "AGPL-3.0": _GNU_NOTICE % ("GNU Affero", "3"),
 }
 
+
+def _declarations(spdx: str, terms: str, names: list[str]) -> list[Notice]:
+    return [Notice(spdx, terms, f"{lead} {name}", len(words_of(lead))) for lead in _LEAD_INS for name in names]
+
+
+def _one_line_notices() -> Iterator[Notice]:
+    for spdx, (terms, names) in _NAMES.items():
+        yield from _declarations(spdx, terms, names if spdx in _AMBIGUOUS else [*names, f"{{{spdx}}}"])
+    for spdx, lead in product(_AMBIGUOUS, ("Licensed under", "Licensed under the", "License:")):
+        yield Notice(spdx, TERMS_OF[spdx], f"{{{lead} {spdx}}}", lead_in_words=2)
+    yield from _declarations(_NON_COMMERCIAL, "non_commercial", ["{CC BY-NC}", "{Creative Commons} {NonCommercial}"])
+    for phrase in ("non-commercial use only", "non-commercial purposes only", "not for commercial use"):
+        yield Notice(_NON_COMMERCIAL, "non_commercial", f"{{{phrase}}}")
+
+
 NOTICES = (
-    *[Notice(spdx, terms, f"Licensed under {name}") for spdx, (terms, names) in _NAMES.items() for name in names],
-    *[Notice(spdx, terms, f"{{SPDX-License-Identifier: {spdx}}}") for spdx, (terms, _) in _NAMES.items()],
-    *[Notice(spdx, _NAMES[spdx][0], wording) for spdx, wording in _STANDARD_NOTICES.items()],
+    *_one_line_notices(),
+    *[Notice(spdx, TERMS_OF[spdx], wording) for spdx, wording in _STANDARD_NOTICES.items()],
     Notice("Unlicense", "public_domain", "This is free and {unencumbered} software released into the {public domain}."),
-    Notice("LicenseRef-All-Rights-Reserved", "proprietary", "{All rights reserved}"),
+    Notice("LicenseRef-All-Rights-Reserved", PROPRIETARY, "{All rights reserved}"),
 )
+
+# The expression that follows this tag names the license.
+SPDX_TAG = Notice("", UNKNOWN, "{SPDX-License-Identifier}")

@@ -1,8 +1,8 @@
 """Patience alignment of two sequences of words."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import pairwise
 
 Pair = tuple[int, int]
@@ -52,3 +52,39 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
             edges = pairwise([(start - 1, first - 1), *anchors, (end, last)])
             gaps += [(before[0] + 1, after[0], before[1] + 1, after[1]) for before, after in edges]
     return sorted(aligned)
+
+
+def _new_phrase_ends(text: Sequence[Hashable], template: Sequence[Hashable], fewest: int) -> Iterator[int]:
+    """The lengths at which the text ends in a phrase that it has not yet offered to some place of the template.
+
+    Those are left out at which it shares fewer than ``fewest`` words with the template, even in any order.
+    """
+    places, unmet = defaultdict(list), Counter(template)
+    for place, word in enumerate(template):
+        places[word].append(place)
+    longest, runs, shared = [0] * len(template), {}, 0
+    for end, word in enumerate(text, 1):
+        runs = {place: runs.get(place - 1, 0) + 1 for place in places.get(word, ())}
+        if runs and unmet[word]:
+            unmet[word], shared = unmet[word] - 1, shared + 1
+        if new := [place for place, run in runs.items() if run > longest[place]]:
+            place = max(new, key=runs.get)
+            longest[place] = runs[place]
+            if shared >= fewest and (end == len(text) or text[end : end + 1] != template[place + 1 : place + 2]):
+                yield end
+
+
+def extensions(text: Sequence[Hashable], template: Sequence[Hashable], fewest: int = 0) -> Iterator[list[Pair]]:
+    """The alignments of at least ``fewest`` words that go on from an anchor just before the text and the template.
+
+    Nobody knows where the template's wording ends in the text, and each word beyond that end could make an anchor
+    ambiguous. So every stretch is aligned that ends with something new of the template, however far off that is. Their
+    number is bounded by the template and not by the text.
+    """
+    anchor = object()
+    if fewest <= 0:
+        yield []
+    for end in _new_phrase_ends(text, template, fewest):
+        pairs = align([anchor, *text[:end]], [anchor, *template])[1:]
+        if len(pairs) >= fewest:
+            yield [(at - 1, place - 1) for at, place in pairs]

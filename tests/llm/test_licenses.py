@@ -1,18 +1,32 @@
 """Notices are found wherever they stand, under their own license, and nowhere else."""
 
+import math
 import random
-from itertools import pairwise
+import re
+from itertools import combinations, pairwise
+
+import pytest
 
 from backlot.llm.jobs import document_licenses
 from backlot.llm.licenses import scan_licenses
-from backlot.llm.notices import NOTICES
+from backlot.llm.notices import NOTICES, TERMS_OF, Notice
 from backlot.llm.patience import align, longest_increasing
+from backlot.llm.wording import words_of
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import plan_of, records_of, sample_folder, stored
 
+TAG = "SPDX-License-Identifier:"
+STANDARD_NOTICES = {notice.license: notice for notice in NOTICES if len(notice.wording.split()) > 20}
+
+
+def verdicts(spark, texts):
+    found = records_of(scan_licenses(documents(spark, enumerate(texts))))
+    return {list(texts)[row["doc_id"]]: row["license"] and (row["license"], row["terms"]) for row in found}
 
-def scan(spark, texts):
-    found = {row["doc_id"]: row["matches"] for row in records_of(scan_licenses(documents(spark, enumerate(texts))))}
+
+def scan(spark, texts, notices=NOTICES):
+    scanned = scan_licenses(documents(spark, enumerate(texts)), notices)
+    found = {row["doc_id"]: row["matches"] for row in records_of(scanned)}
     return [
         [(match["license"], round(match["coverage"], 2), text[match["start"] : match["end"]]) for match in found[at]]
         for at, text in enumerate(texts)
@@ -23,6 +37,28 @@ def wording(notice):
     return notice.wording.replace("{", "").replace("}", "").rstrip(".:")
 
 
+def filler(seed, length):
+    return [f"z{word}" for word in prose(seed, length).split()]
+
+
+def plain_scan(words):
+    """The best alignment of any standard notice with any passage between two filler words, however long."""
+    is_filler = [True, *[word.startswith("z") for word in words], True]
+    edges, found = [at for at, pair in enumerate(pairwise(is_filler)) if pair[0] != pair[1]], []
+    for notice in STANDARD_NOTICES.values():
+        template, in_braces = words_of(notice.wording), re.finditer("{(.*?)}", notice.wording)
+        keys = [(len(words_of(notice.wording[: key.start()])), key[1]) for key in in_braces]
+        for start, end in combinations(edges, 2) if 2 * len({*template} & {*words}) > len({*template}) else []:
+            at_of = {place: start + at for at, place in align(words[start:end], template)}
+            has_keys = all(words[at_of.get(place, -1) :][: len(words_of(key))] == words_of(key) for place, key in keys)
+            if has_keys and len(at_of) >= 0.8 * len(template):
+                gaps = sum(math.log10(min(after - before, 1000)) for before, after in pairwise(at_of.values()))
+                passage = " ".join(words[min(at_of.values()) : max(at_of.values()) + 1])
+                match = notice.license, round(len(at_of) / len(template), 2), passage
+                found.append((2 * len(at_of) - len(template) - gaps, match))
+    return max(found)[1] if found else None
+
+
 def test_the_longest_increasing_subsequence_is_as_long_as_a_plain_search_finds():
     for seed in range(200):
         values, longest = random.Random(seed).sample(range(40), seed % 30), []
@@ -62,7 +98,7 @@ def test_edited_repeated_and_misleading_notices(spark):
         f"{line}. " * 3: [("MIT", 1.0, line)] * 3,
         f"{prose(1, 100_000)} {line}": [("MIT", 1.0, line)],
         f"{reserved}. {line}": [("MIT", 1.0, line), ("LicenseRef-All-Rights-Reserved", 1.0, reserved)],
-        "// SPDX-License-Identifier: GPL-2.0-or-later": [("GPL-2.0", 1.0, "SPDX-License-Identifier: GPL-2.0")],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": [("GPL-2.0", 1.0, f"{TAG} GPL-2.0-or-later")],
         "// SPDX-License-Identifier: Acme-2.0": [],
         "Licensed under the Acme License": [],
         "Licensed under CC BY 3.0": [],
@@ -84,6 +120,90 @@ def test_wordy_one_line_declarations(spark):
     assert scan(spark, list(cases)) == list(cases.values())
 
 
+def test_a_standard_notice_is_found_whole_however_long_its_interruption(spark):
+    grant = wording(STANDARD_NOTICES["MIT"]).split()
+    asides = [prose(size, size) for size in (45, 60, 5000, 200_000)]
+    asides += ["a copy of the manual is sent to any person free of charge. " * 40, "the page is not free " * 900]
+    texts = [" ".join([*grant[:cut], aside, *grant[cut:]]) for aside in asides for cut in (3, 30, 60)]
+    texts.append(" ".join(f"{word} {' '.join(filler(at, 4))}" for at, word in enumerate(grant[:-1])) + " conditions")
+    assert scan(spark, texts) == [[("MIT", 1.0, text)] for text in texts]
+    assert scan(spark, [f"{texts[4]}. {texts[7]}"]) == [[("MIT", 1.0, texts[4]), ("MIT", 1.0, texts[7])]]
+
+
+def test_edited_notices_match_as_in_a_plain_scan_of_all_passages(spark):
+    texts = []
+    for seed in range(300):
+        chance = random.Random(seed)
+        words = words_of(chance.choice([*STANDARD_NOTICES.values()]).wording)
+        for at in sorted(chance.sample(range(len(words)), chance.randint(1, 4)), reverse=True):
+            words[at : at + chance.choice([0, 1, 4])] = filler(seed + at, chance.choice([1, 2, 70, 400]))
+        texts.append([*filler(seed, 50), *words, *filler(-seed, 50)])
+    expected = list(map(plain_scan, texts))
+    found = scan(spark, [" ".join(words) for words in texts], [*STANDARD_NOTICES.values()])
+    assert found == [[match] if match else [] for match in expected]
+    assert 30 < expected.count(None) < 150
+
+
+def test_restricted_negated_and_respelled_declarations(spark):
+    commons = "Licensed under a Creative Commons Attribution{} 4.0 International License"
+    mit, gpl, restricted = ("MIT", "permissive"), ("GPL-3.0", "copyleft"), ("CC-BY-NC-4.0", "non_commercial")
+    cases = {
+        commons.format(""): ("CC-BY-4.0", "permissive"),
+        commons.format("-Non-Commercial"): restricted,
+        commons.format("-NoDerivs"): ("CC-BY-ND-4.0", "no_derivatives"),
+        commons.format("-No Derivative Works"): ("CC-BY-ND-4.0", "no_derivatives"),
+        commons.format("-Share Alike"): ("CC-BY-SA-4.0", "copyleft"),
+        commons.format(" Non Commercial Share-Alike"): ("CC-BY-NC-SA-4.0", "non_commercial"),
+        commons.format("-ND"): None,
+        commons.format("-NonCommercial").replace("4.0", "3.0"): ("LicenseRef-Non-Commercial", "non_commercial"),
+        "Licensed under the MIT License for non-commercial use only": ("LicenseRef-Non-Commercial", "non_commercial"),
+        "This file is not licensed under the MIT License": None,
+        "This file isn't\nlicensed under the MIT License": None,
+        "None of this code is available under the terms of the MIT License": None,
+        "Licensed under our own terms and not the MIT License": None,
+        "Not all rights reserved": None,
+        "Like it or not, this is licensed under the MIT licence": mit,
+        "She studied under the famous MIT professor before getting her pilot license": None,
+        "They are licensed to fly. Under the bridge lay the MIT license": None,
+        "Released under MIT supervision, without a license, MIT says": None,
+        "Licensed under the Apache License, Version 1.1, see section 2": None,
+        "Licensed under the GNU General Public License v3.0": gpl,
+        "distributed under GPLv3": gpl,
+        "License: CC BY-NC 4.0": restricted,
+        '{"license": "MIT"}': mit,
+        "License: our own\nRequires: Apache 2.0": None,
+        "All rights reserved. Licensed under MIT.": mit,
+        "Licensed under the MIT License and the GNU General Public License, version 3": gpl,
+        "The code is licensed under the MIT License. The data is licensed under CC BY-NC 4.0.": restricted,
+        wording(STANDARD_NOTICES["MIT"]).replace("is hereby", "is NOT hereby"): None,
+    }
+    assert verdicts(spark, cases) == cases
+
+
+def test_an_spdx_expression_is_read_whole(spark):
+    cases = {
+        **{spdx: (spdx, terms) for spdx, terms in TERMS_OF.items()},
+        "MIT AND GPL-3.0": ("MIT AND GPL-3.0", "copyleft"),
+        "GPL-2.0+ or mit */": ("GPL-2.0 OR MIT", "permissive"),
+        "MIT OR ISC AND CC-BY-NC-4.0": ("MIT OR ISC AND CC-BY-NC-4.0", "permissive"),
+        "( MIT OR ISC ) AND CC-BY-NC-4.0)": ("(MIT OR ISC) AND CC-BY-NC-4.0", "non_commercial"),
+        "MIT AND (Acme-1.0 OR (GPL-3.0-only": ("MIT AND (Acme-1.0 OR (GPL-3.0))", "copyleft"),
+        "GPL-2.0 WITH Classpath-exception-2.0 -->": ("GPL-2.0 WITH Classpath-exception-2.0", "copyleft"),
+        "MIT AND LicenseRef-Acme": ("MIT AND LicenseRef-Acme", "unknown"),
+        "MIT and so on": ("MIT", "permissive"),
+        "MIT\nAND GPL-3.0": ("MIT", "permissive"),
+        "(" * 5000 + "MIT": ("(" * 5000 + "MIT" + ")" * 5000, "permissive"),
+        "": None,
+    }
+    cases = {f"# {TAG} {expression}": expected for expression, expected in cases.items()}
+    assert verdicts(spark, cases) == cases
+
+
+def test_a_notice_without_a_key_phrase_is_refused(spark):
+    with pytest.raises(ValueError, match="braces"):
+        scan_licenses(documents(spark, []), [Notice("Acme", "permissive", "do as you please")])
+
+
 def test_the_job_finds_exactly_the_license_lines_of_the_sample(spark):
     lines = {
         "GNU General Public License, version 3": "GPL-3.0",
