@@ -14,7 +14,7 @@ from backlot.rules import executives as rules
 from backlot.session import in_parallel
 from backlot.settings import DEFAULT_RUN_TIME, DEFAULT_SEED
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.schemas import EXEC_COLUMNS, LARGEST_MONEY, MONEY
+from backlot.sources.schemas import EXEC_COLUMNS
 from backlot.sources.scratch import materialize
 from backlot.sources.snapshots import publish_version
 
@@ -67,16 +67,13 @@ def promote_execs(
 def apply_raises(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Add every raise to its executive's net worth, and return the values before and after.
 
-    Publishes ``movieexec``, always with the same columns and types, and the ``rejects``. Its ``networth`` keeps the
-    declared type and holds as much of the total as fits; the rest, normally 0, is in ``networth_excess``.
+    Publishes ``movieexec`` and the ``rejects``. Its ``networth`` always has 38 digits, so that every total is exact for
+    any reader. A `Catalogue` reads it back with the declared 18 as long as all totals fit.
     """
     cat = Catalogue.open(spark, source)
     raises = rules.calls(cat.exec_changes, rules.RAISE, "certno", "amount")
     raised = materialize(increment_by_key(cat.movieexec, raises, "certno", "networth"))
-    total, largest = F.col("networth"), F.lit(LARGEST_MONEY)
-    held = F.when(total > largest, largest).when(total < -largest, -largest).otherwise(total).cast(MONEY)
-    table = project(raised, "certno", "name", "address", networth=held, networth_excess=total - held)
-    publish_version(spark, {"movieexec": table, "rejects": _not_found(cat, raises)}, output_dir)
+    publish_version(spark, {"movieexec": raised.select(EXEC_COLUMNS), "rejects": _not_found(cat, raises)}, output_dir)
     return project(raised, "certno", old_networth="old_value", raise_cnt="change_cnt", networth="networth")
 
 

@@ -51,7 +51,8 @@ class Wealth:
             F.max("networth"), sum_money("networth") * 100, F.count("networth")
         ).first()
         average = Decimal(int(cents) // count).scaleb(-2) if count else None
-        return cls(F.lit(highest).cast(MONEY), F.lit(average).cast(MONEY))
+        money = movieexec.schema["networth"].dataType
+        return cls(F.lit(highest).cast(money), F.lit(average).cast(money))
 
 
 def calls(changes: DataFrame, op: str, *columns: str) -> DataFrame:

@@ -6,22 +6,35 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from backlot.functions.numbers import WIDE_MONEY
 from backlot.session import in_parallel
 from backlot.sources.files import exists, table_path
-from backlot.sources.schemas import SCHEMAS
+from backlot.sources.schemas import LARGEST_MONEY, MONEY, RAISED_EXECUTIVES, SCHEMAS
 
 # A time that was written without a zone is read as UTC.
 _ALSO_READABLE = {"timestamp": "timestamp_ntz"}
 
+_WIDE_NETWORTH = ("networth", WIDE_MONEY)
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+def _read_wide_executives(spark: SparkSession, path: str) -> DataFrame:
+    exact, networth = spark.read.schema(RAISED_EXECUTIVES).parquet(path), F.col("networth")
+    all_fit = exact.where(~networth.between(-LARGEST_MONEY, LARGEST_MONEY)).isEmpty()
+    return exact.withColumn("networth", networth.cast(MONEY)) if all_fit else exact
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table of a folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Scan one table of a folder with its declared schema. Only net worths that exceed it stay as wide as stored."""
+    path = table_path(folder, name)
+    if name == "movieexec" and _WIDE_NETWORTH in spark.read.parquet(path).dtypes:
+        return _read_wide_executives(spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Catalogue:
@@ -95,6 +108,8 @@ class Catalogue:
         else:
             stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
+        if name == "movieexec" and _WIDE_NETWORTH in stored.items():
+            del declared["networth"]
         return [
             f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in declared.items()

@@ -1,6 +1,7 @@
 """Declared schemas of the catalogue and of the feeds that change it."""
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -24,6 +25,23 @@ RECORD_KEYS = {
 }
 
 
+class Reference(NamedTuple):
+    """Columns of a child table that hold a key of a parent table."""
+
+    child: str
+    columns: list[str]
+    parent: str
+
+
+REFERENCES = {
+    "studio_president": Reference("studio", ["presno"], "movieexec"),
+    "movie_producer": Reference("movie", ["producerno"], "movieexec"),
+    "movie_studio": Reference("movie", ["studioname"], "studio"),
+    "starsin_movie": Reference("starsin", ["movietitle", "movieyear"], "movie"),
+    "starsin_star": Reference("starsin", ["starname"], "moviestar"),
+}
+
+
 def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
@@ -76,6 +94,9 @@ SCHEMAS = {
 SCHEMAS |= {f"mirror_{name}": SCHEMAS[name] for name in ("movie", "movieexec", "starsin")}
 SCHEMAS["mirror_studio_star"] = _table(**_STAR, is_studio=FLAG, presno=LONG)
 
+# How the executives are stored after raises, whose totals may outgrow the declared type.
+RAISED_EXECUTIVES = _table(certno=LONG, name=TEXT, address=TEXT, networth=T.DecimalType(38, MONEY.scale))
+
 MOVIE_COLUMNS = SCHEMAS["movie"].names
 STAR_COLUMNS = SCHEMAS["moviestar"].names
 EXEC_COLUMNS = SCHEMAS["movieexec"].names

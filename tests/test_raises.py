@@ -3,8 +3,9 @@
 from decimal import Decimal
 
 from backlot import Catalogue
-from backlot.plans.changes.executives import apply_raises
+from backlot.plans.changes.executives import apply_raises, update_execs
 from backlot.plans.previews.edits import execs_after_raises
+from backlot.plans.reports.studios import studio_detail
 from backlot.rules.executives import add_fitting_raises, calls
 from backlot.sources.snapshots import latest_version
 from tests.support import by_seq, changed, published, rows_of
@@ -27,11 +28,25 @@ def test_every_raise_is_added_and_the_published_table_can_be_read(spark, tiny, t
     assert networths(execs_after_raises(spark, cat)) == networths(apply_raises(spark, cat, tmp_path)) == exact
 
     version = latest_version(spark, str(tmp_path))
-    assert networths(Catalogue(spark, tiny).overlay(version.folder).movieexec) == exact | {1: LARGEST, 2: -LARGEST}
-    excess = {row["certno"]: row["networth_excess"] for row in published(tmp_path, "movieexec")}
-    assert excess == {1: LARGEST + 100, 2: -700, 3: None, 4: 0}
-    apply_raises(spark, tiny, tmp_path)
-    assert latest_version(spark, str(tmp_path)).read("movieexec").schema == version.read("movieexec").schema
+    raised = Catalogue(spark, tiny).overlay(version.folder)
+    assert networths(raised.movieexec) == networths(Catalogue(spark, version.folder, strict=True).movieexec) == exact
+    assert {row["certno"]: row["networth"] for row in published(tmp_path, "movieexec")} == exact
+    assert ("Alpha", "20,000,000,000,000,100") in rows_of(studio_detail(spark, raised).select("name", "networth_text"))
+
+    lowered = with_raises(spark, tiny, [(1, -LARGEST), (1, -LARGEST), (2, LARGEST)]).overlay(version.folder)
+    apply_raises(spark, lowered, tmp_path)
+    later = latest_version(spark, str(tmp_path))
+    fitting = Catalogue(spark, later.folder).movieexec
+    assert networths(fitting) == {1: 100, 2: -700, 3: None, 4: 200} and fitting.schema == cat.movieexec.schema
+    assert later.read("movieexec").schema == version.read("movieexec").schema
+
+
+def test_a_wide_net_worth_stays_exact_through_updates(spark, tiny, tmp_path):
+    apply_raises(spark, with_raises(spark, tiny, [(1, LARGEST)]), tmp_path)
+    without_networth = changed(spark, tiny, exec_changes=[{"seq": 1, "op": "update", "certno": 4, "name": "Di"}])
+    update_execs(spark, without_networth.overlay(latest_version(spark, str(tmp_path)).folder), tmp_path)
+    updated = Catalogue(spark, latest_version(spark, str(tmp_path)).folder).movieexec
+    assert networths(updated) == {1: LARGEST + 100, 2: 300, 3: None, 4: LARGEST + 100}
 
 
 def test_only_the_raises_that_do_not_fit_in_their_turn_are_refused(spark, tiny):
