@@ -1,7 +1,6 @@
 """Comparing two copies of the catalogue, and bringing one in line with the other."""
 
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +10,10 @@ from backlot.operators.constraints import OK, accepted, check_no_children, check
 from backlot.operators.joins import keep_unknown
 from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue, Source
-from backlot.sources.schemas import CATALOGUE_TABLES, RECORD_KEYS, SCHEMAS
+from backlot.sources.schemas import CATALOGUE_TABLES, RECORD_KEYS, REFERENCES, SCHEMAS
 from backlot.sources.scratch import write_counted
 from backlot.sources.snapshots import publish_version
 
-
-class Reference(NamedTuple):
-    """Columns of a child table that hold a key of a parent table."""
-
-    child: str
-    columns: list[str]
-    parent: str
-
-
-REFERENCES = (
-    Reference("studio", ["presno"], "movieexec"),
-    Reference("movie", ["producerno"], "movieexec"),
-    Reference("movie", ["studioname"], "studio"),
-    Reference("starsin", ["movietitle", "movieyear"], "movie"),
-    Reference("starsin", ["starname"], "moviestar"),
-)
 PARENTS_FIRST = ("movieexec", "moviestar", "studio", "movie", "starsin")
 
 # The copies of a very frequent credit are made by several tasks, this many by each.
@@ -144,13 +127,13 @@ def sync_catalogue_mirror(
 
     for table in PARENTS_FIRST:
         writes = wanted[table].where("action != 'delete'")
-        for _, columns, parent in (each for each in REFERENCES if each.child == table):
+        for _, columns, parent in (each for each in REFERENCES.values() if each.child == table):
             writes = check_parent_exists(writes, tables[parent].select(RECORD_KEYS[parent]).toDF(*columns), columns)
         written = decided(table, writes)
         tables[table] = _without(table, tables[table], written).unionByName(_rows_of(table, written))
     for table in reversed(PARENTS_FIRST):
         deletes, key = wanted[table].where("action = 'delete'"), RECORD_KEYS[table]
-        for child, columns, _ in (each for each in REFERENCES if each.parent == table):
+        for child, columns, _ in (each for each in REFERENCES.values() if each.parent == table):
             deletes = check_no_children(deletes, tables[child].select(columns).toDF(*key), key)
         tables[table] = _without(table, tables[table], decided(table, deletes))
 
