@@ -150,7 +150,7 @@ SECRET_RECOGNIZERS = (
     ),
     Recognizer(
         "access_key",
-        "_|A[KS]IA|eyJ",
+        "[_IJ](?<=_|A[KS]I|eyJ)",
         r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsru]|[rs]k_live)_\w{20,}+|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++)",
         lambda match: ~match.rlike(r"(.)\1{11}"),
         0.8,
