@@ -19,7 +19,8 @@ def file_checksum(path: str) -> str:
 
 def _described_files(table: DataFrame) -> str:
     """The rows of a table, and a hash of the paths, sizes and times of their files. No column has to be read."""
-    files = table.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
+    origins = table.select(table.metadataColumn("_metadata").alias("file"))
+    files = origins.groupBy("file.file_path", "file.file_size", "file.file_modification_time").count()
     rows, digest = files.agg(F.zeroifnull(F.sum("count")), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
     return f"{rows} rows in the files {digest}"
 

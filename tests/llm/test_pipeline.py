@@ -90,7 +90,7 @@ def test_planted_cases_take_effect_and_a_failed_run_resumes(spark, sample, tmp_p
 def test_a_used_folder_refuses_another_corpus_or_other_settings(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _spark, docs, _folder: docs.select("text"))])
     corpus, output = str(tmp_path), f"{tmp_path}/run"
-    documents(spark, [(1, "first")]).write.parquet(f"{corpus}/documents.parquet")
+    documents(spark, [(1, "first")]).withColumnRenamed("row", "_metadata").write.parquet(f"{corpus}/documents.parquet")
     for same_corpus in (corpus, f"{corpus}/"):
         assert bag_of(corpus_pipeline.run(spark, same_corpus, output)) == {("first",): 1}
     with pytest.raises(ValueError, match="input was 1 rows"):
