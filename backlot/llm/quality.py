@@ -56,7 +56,7 @@ class Band(NamedTuple):
 
 
 # Every vocabulary knows Latin letters, but sound prose in another script may be cut into nothing but raw bytes.
-LATIN_LIMITS = Band(2.0, 8.0, 0.25, 0.75)
+LATIN_LIMITS = Band(2.0, 8.0, 0.25, 0.8)
 ANY_SCRIPT_LIMITS = Band(0.25, 8.0, 1.0, 0.4)
 
 

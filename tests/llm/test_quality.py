@@ -176,6 +176,14 @@ def test_the_verdicts_agree_with_the_labels(spark):
     assert mean(row["kept"] for is_good, row in outcomes if not is_good and not row["base_failed"]) <= 0.05
 
 
+def test_the_labelled_junk_does_not_excuse_itself_under_a_language_of_its_own(spark, vocabularies):
+    folder = sample_folder("sf0.1")
+    bad_ids = {label["doc_id"] for label in stored(folder, "labels") if not label["quality"]}
+    junk = [(row["doc_id"], row["text"], "xx") for row in stored(folder, "documents") if row["doc_id"] in bad_ids]
+    judged = records_of(judge_quality(documents(spark, junk), *vocabularies).where("NOT base_failed"))
+    assert mean(row["kept"] for row in judged) <= 0.05
+
+
 def test_filtering_judges_each_row_by_its_own_text(spark, vocabularies):
     good, endless = prose(1, 80), [(2, "x" * 2_000_000), (3, "\xa0" * 2_000_000)]
     given = documents(spark, [(1, good), (1, good), (1, "short"), (None, good), (None, None), *endless])
