@@ -11,7 +11,7 @@ from backlot.llm.expressions import or_empty
 from backlot.llm.infilling import fill_in_middle, restored
 from backlot.llm.licenses import scan_licenses
 from backlot.llm.mixing import mix_sources, word_tokens
-from backlot.llm.packing import pack_documents
+from backlot.llm.packing import pack_documents, tighten_sequences
 from backlot.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from backlot.llm.postings import PositionalIndex
 from backlot.llm.provenance import claim_folder
@@ -41,7 +41,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     tokenizer = vocabulary_path(settings.TRAINING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(read_table(spark, source, "documents"), tokenizer)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return tighten_sequences(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Packing documents into training sequences by bounded-space online best fit (Csirik and Johnson, 2001).
 
-Each partition is tokenized and packed in one pass, so nothing is shuffled.
+Each partition is tokenized and packed in one pass, so nothing is shuffled. That leaves a few sequences part empty in
+every partition, which `tighten_sequences` can pack once more.
 """
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -10,13 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backlot.llm.rows import wrap
 from backlot.llm.tasks import Batches, map_batches
 from backlot.llm.vocabularies import SharedVocabulary, load_tokenizer
 from backlot.llm.words import TOKEN_ID, Ragged, bounds_of, small_batches, split_words
+from backlot.operators.joins import keep_known, keep_unknown
+from backlot.sources.scratch import write_counted, write_measured
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 
+# A sequence is loose if more than this share of it is free. One task packs about so many loose sequences anew.
+LOOSE_SHARE = 1 / 256
+POOL_SEQUENCES = 4096
+
 # A sequence's id is its number within its partition in this many low bits, below the partition's number.
 _NUMBER_BITS = 33
 
@@ -113,6 +122,43 @@ def pack_documents(
     return map_batches(ordered.withColumn("partition", F.spark_partition_id()), pack, schema)
 
 
+def _repacked(pieces: pa.Table, bins: OpenBins, first_id: int) -> pa.Table:
+    """The pieces in new sequences, placed longest first, or as they are if that saves no sequence."""
+    pieces = pieces.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+    numbers, offsets = np.array(list(map(bins.place, pieces["length"].to_pylist())), np.int64).T
+    if numbers.max() + 1 >= len(pieces["sequence_id"].unique()):
+        return pieces
+    places = {"sequence_id": first_id + numbers, "offset": offsets}
+    return pa.table({name: places.get(name, pieces[name]) for name in pieces.column_names})
+
+
+def tighten_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
+    """The pieces of `pack_documents` with the loose sequences of all partitions pooled and packed once more.
+
+    Only ``sequence_id`` and ``offset`` change, and the sequences never become more. Of the other columns only
+    ``length`` is needed, and all are passed on, nulls included. An empty table stays empty.
+
+    This saves up to about one sequence per partition, so it pays for a corpus in many small files. It costs one written
+    copy of the pieces; drop or digest their ``ids`` first if only the layout is wanted.
+    """
+    partition = F.shiftright("sequence_id", _NUMBER_BITS)
+    pieces, partitions = write_measured(pieces, first=F.min(partition), last=F.max(partition))
+    if partitions["first"] == partitions["last"]:
+        return pieces
+    free = (capacity - F.sum("length")).alias("free")
+    loose, count = write_counted(pieces.groupBy("sequence_id").agg(free).where(F.col("free") > LOOSE_SHARE * capacity))
+    if count < 2:
+        return pieces
+
+    def repack(pool: pa.Table) -> pa.Table:
+        first_id = (partitions["last"] + 1 + pool["pool"][0].as_py()) << _NUMBER_BITS
+        return _repacked(pa.Table.from_struct_array(pool["row"]), OpenBins(capacity, open_bins), first_id)
+
+    pool_number = F.pmod(F.xxhash64("sequence_id"), F.lit(math.ceil(count / POOL_SEQUENCES)))
+    pools = wrap(keep_known(pieces, loose, "sequence_id"), pool=pool_number).groupBy("pool")
+    return keep_unknown(pieces, loose, "sequence_id").unionByName(pools.applyInArrow(repack, pieces.schema))
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """``(sequence_id, ids, doc_ids, offsets)``: each sequence whole, with the boundaries of its documents."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

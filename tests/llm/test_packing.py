@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from backlot.llm import words
+from backlot.llm import packing, words
 from backlot.llm.jobs import packed_pieces
-from backlot.llm.packing import OpenBins, assemble_sequences, pack_documents
+from backlot.llm.packing import OpenBins, assemble_sequences, pack_documents, tighten_sequences
 from backlot.llm.vocabularies import vocabulary_path
-from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import plan_of, records_of, sample_folder, stored
+from tests.llm.support import ODD_TEXTS, documents, frame, prose
+from tests.support import bag_of, plan_of, records_of, sample_folder, stored
 
 
 def plain_best_fit(lengths, capacity, limit):
@@ -80,5 +80,31 @@ def test_the_job_wastes_under_one_percent_and_shuffles_nothing(spark):
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize(("pool_sequences", "least_fill"), [(4096, 0.99), (30, 0.97)])
+def test_what_many_partitions_leave_loose_is_packed_again(spark, monkeypatch, tmp_path, pool_sequences, least_fill):
+    monkeypatch.setattr(packing, "POOL_SEQUENCES", pool_sequences)
+    texts = [*ODD_TEXTS, *[prose(seed, 1 + seed * 7 % 60) for seed in range(400)], prose(0, 2000)]
+    given = documents(spark, [*enumerate(texts), (3, "one"), (None, "no id")]).repartition(24)
+    pack_documents(given, vocabulary_path("word_bpe_49k.json"), capacity=256).write.parquet(f"{tmp_path}/pieces")
+    packed = spark.read.parquet(f"{tmp_path}/pieces").selectExpr("*", "'mine' AS pool", "'mine' AS free")
+    before, after = records_of(packed), records_of(tighten_sequences(packed, capacity=256))
+
+    def unplaced(pieces):
+        return Counter(tuple((piece | {"sequence_id": 0, "offset": 0}).items()) for piece in pieces)
+
+    assert unplaced(after) == unplaced(before)
+    assert max(sequence_lengths(after)) <= 256
+    assert np.mean(sequence_lengths(before)) < 0.95 * 256 < least_fill * 256 < np.mean(sequence_lengths(after))
+
+
+def test_sequences_stay_as_they_are_if_longest_first_would_need_more(spark):
+    # Longest first puts the two 40s together, and the four 29s then take two more sequences.
+    places = [(40, 0), (29, 40), (29, 69)]
+    rows = [(partition << 33, length, offset) for partition in range(2) for length, offset in places]
+    pieces = frame(spark, "sequence_id bigint, length bigint, offset bigint", rows)
+    assert bag_of(tighten_sequences(pieces, capacity=100)) == Counter(rows)
+
+
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), vocabulary_path("word_bpe_49k.json")).isEmpty()
+    packed = pack_documents(documents(spark, []), vocabulary_path("word_bpe_49k.json"))
+    assert packed.isEmpty() and tighten_sequences(packed).isEmpty()
