@@ -1,10 +1,14 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which finds every link; see `backlot.llm.subspaces`.
 
 1. Equal vectors become one node that stands for all its copies.
-2. Each block is range-joined on a grid, which is the finer the more nodes a label has. Only the block's own few
-   coordinates travel. A crowded cell is dealt into tiles, and each pair of its tiles is swept separately.
-3. Only the nodes with a candidate there fetch their vectors. A pair is verified once: in the first block that
+2. Each block is range-joined on a grid, which is the finer the more nodes a label has. A point near a border belongs
+   to several cells, so the shuffle uses only a coarse grid of regions, and each task cuts its region into cells. Only
+   the block's own few coordinates travel, and as many others as witnesses.
+3. A candidate that exceeds the whole budget in those coordinates alone is no link, which settles most chance ones.
+4. Only the nodes with a candidate left fetch their vectors. A pair is verified once: in the first block that
    proposes it, by the cell that holds its middle. Links are counted and reduced to a forest on the spot, never stored.
+
+A crowded region or cell is dealt into tiles, and each pair of its tiles is handled separately.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from backlot.llm.links import group_minima, local_roots
-from backlot.llm.subspaces import Subspaces, scaled
+from backlot.llm.subspaces import Block, Subspaces, scaled
 from backlot.operators.columns import named, project
 from backlot.operators.joins import count_by, lookup
 from backlot.sources.scratch import write_counted
@@ -30,8 +34,14 @@ TILE_ROWS = 8192
 # One more split of the grid halves a cell but copies the points near the cut, which leaves this factor.
 _THINNING_PER_SPLIT = 1.5
 
-_CELL = ["space", "size", "splits", "block", "cell"]
-_TILE_PAIR = [*_CELL, "left_tile", "right_tile"]
+# The last splits of a grid are made inside the tasks. A region then holds about 26 tiles' worth of nodes.
+LOCAL_SPLITS = 8
+REGION_ROWS = 32 * TILE_ROWS
+
+_GRID = ["space", "size", "splits", "block"]
+_GRID_TYPES = "space bigint, size int, splits int, block int"
+_REGION, _CELL = [*_GRID, "region"], [*_GRID, "cell"]
+_TILE_PAIR = ["left_tile", "right_tile"]
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -72,34 +82,42 @@ def _nodes(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
     return write_counted(rotated.withColumn("node", F.monotonically_increasing_id()))[0]
 
 
-def _tile_pairs(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
-    """Each block of each node, as ``part``, in every pair of tiles in which it may find a candidate."""
+def _in_regions(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
+    """Each block of each node with its witnesses, as ``part``, in every ``region`` in which it may find a candidate."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size, splits, batch in _alike(batches):
             points = _matrix(batch["point"])
             for number, block in enumerate(subspaces.blocks(size)):
-                owner, cell = block.cells_near(points[:, block.coordinates], splits)
+                owner, region = block.cells_near(points[:, block.coordinates], max(splits - LOCAL_SPLITS, 0))
                 own = {name: batch[name].take(owner) for name in ("node", "space", "size", "splits")}
-                own |= {"block": np.full(len(cell), number, np.int32), "cell": cell}
-                yield pa.record_batch(own | {"part": _as_bytes(points[owner, block.coordinates])})
-
-    schema = "node bigint, space bigint, size int, splits int, block int, cell bigint, part binary"
-    scattered = nodes.select("node", "space", "size", "splits", "point").mapInArrow(scatter, schema)
-    crowded, _ = write_counted(count_by(scattered, _CELL, "crowd").where(F.col("crowd") > TILE_ROWS))
-    tiles = F.coalesce(F.ceil(F.col("crowd") / TILE_ROWS), F.lit(1))
-    dealt = lookup(scattered, crowded, _CELL).withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+                own |= {"block": np.full(len(region), number, np.int32), "region": region}
+                yield pa.record_batch(own | {"part": _as_bytes(block.with_witnesses(points)[owner])})
+
+    schema = f"node bigint, {_GRID_TYPES}, region bigint, part binary"
+    return nodes.select("node", "space", "size", "splits", "point").mapInArrow(scatter, schema)
+
+
+def _tile_pairs(rows: DataFrame, counted: DataFrame, place: list[str], tile_rows: int) -> DataFrame:
+    """Each node with its ``tile``, in every pair of tiles of its place. Only places in ``counted`` can be crowded."""
+    crowded, _ = write_counted(count_by(counted, place, "crowd").where(F.col("crowd") > tile_rows))
+    tiles = F.coalesce(F.ceil(F.col("crowd") / tile_rows), F.lit(1))
+    dealt = lookup(rows, crowded, place).withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     pair = named(left_tile=F.least("tile", "other"), right_tile=F.greatest("tile", "other"))
-    return met.select(*_CELL, *pair, "tile", "node", "part")
+    return met.select(*rows.columns, *pair, "tile")
+
 
+def _first_row(rows: pa.Table, columns: list[str]) -> dict[str, int]:
+    return rows.select(columns).slice(0, 1).to_pylist()[0]
 
-def _candidates(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _candidates(
+    block: Block, parts: np.ndarray, tiles: np.ndarray, key: dict[str, int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Strip by strip, the positions of the candidate pairs that a cell owns among two of its tiles, or within one."""
-    key = rows.select(_TILE_PAIR).slice(0, 1).to_pylist()[0]
-    block, parts, tiles = subspaces.blocks(key["size"])[key["block"]], _matrix(rows["part"]), rows["tile"].to_numpy()
     in_order = np.argsort(parts[:, -1], kind="stable")
-    left, right = (in_order[tiles[in_order] == key[side]] for side in ("left_tile", "right_tile"))
+    left, right = (in_order[tiles[in_order] == key[side]] for side in _TILE_PAIR)
     for a, b in block.sweep(parts[left], None if key["left_tile"] == key["right_tile"] else parts[right]):
         a, b = left[a], right[b]
         is_owned = block.middle_cells(parts[a], parts[b], key["splits"]) == key["cell"]
@@ -107,6 +125,42 @@ def _candidates(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarr
             yield a[is_owned], b[is_owned]
 
 
+def _may_link(parts: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]], budget: float) -> np.ndarray:
+    """For each point, whether one of its pairs is within the whole budget in the coordinates at hand."""
+    parts, may_link = parts.astype(np.int64), np.zeros(len(parts), bool)
+    for a, b in pairs:
+        matters = ~(may_link[a] & may_link[b])
+        a, b = a[matters], b[matters]
+        is_close = ((parts[a] - parts[b]) ** 2).sum(axis=1) <= budget
+        may_link[a[is_close]] = may_link[b[is_close]] = True
+    return may_link
+
+
+def _proposed(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
+    """Each node once with every ``cell`` in which it may have a link, or which is too crowded for one task to tell."""
+
+    def propose(rows: pa.Table) -> pa.Table:
+        key = _first_row(rows, [*_REGION, *_TILE_PAIR])
+        block, splits = subspaces.blocks(key["size"])[key["block"]], key["splits"]
+        parts, tiles = _matrix(rows["part"]), rows["tile"].to_numpy()
+        found = [np.empty((2, 0), np.int64)]
+        for cell, members in block.cells_of_region(parts, splits, max(splits - LOCAL_SPLITS, 0), key["region"]):
+            is_crowded = len(members) > 2 * TILE_ROWS
+            is_proposed = np.full(len(members), is_crowded)
+            if len(members) > 1 and not is_crowded:
+                pairs = _candidates(block, parts[members, : block.size], tiles[members], key | {"cell": cell})
+                is_proposed = _may_link(parts[members], pairs, subspaces.budget(key["size"]))
+            found.append(np.stack([members, np.full(len(members), cell)])[:, is_proposed])
+        positions, cells = np.concatenate(found, axis=1)
+        return rows.select(["node", *_GRID]).take(positions).append_column("cell", pa.array(cells))
+
+    # A label whose grid needs no more than the local splits fits into one region.
+    large = nodes.where(F.col("splits") > LOCAL_SPLITS)
+    regions = _tile_pairs(_in_regions(nodes, subspaces), _in_regions(large, subspaces), _REGION, REGION_ROWS)
+    proposed = regions.groupBy(*_REGION, *_TILE_PAIR).applyInArrow(propose, f"node bigint, {_GRID_TYPES}, cell bigint")
+    return write_counted(proposed.distinct())[0]
+
+
 def _distinct(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct positions, and where each given one is among them."""
     occurs = np.bincount(positions) > 0
@@ -117,8 +171,9 @@ def _links(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, n
     """Those `_candidates` that reach the cosine and that no earlier block proposed."""
     points, vectors = _matrix(rows["point"]), scaled(_matrix(rows["embedding"]))
     norms = np.linalg.norm(vectors, axis=1)
-    earlier_blocks = subspaces.blocks(rows["size"][0].as_py())[: rows["block"][0].as_py()]
-    for a, b in _candidates(rows, subspaces):
+    key = _first_row(rows, [*_CELL, *_TILE_PAIR])
+    *earlier_blocks, own_block = subspaces.blocks(key["size"])[: key["block"] + 1]
+    for a, b in _candidates(own_block, points[:, own_block.coordinates], rows["tile"].to_numpy(), key):
         (left, in_left), (right, in_right) = _distinct(a), _distinct(b)
         products = (vectors[left] @ vectors[right].T)[in_left, in_right]
         proposed = np.zeros((len(left), len(right)), bool)
@@ -131,12 +186,6 @@ def _links(rows: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, n
 def _linked_nodes(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
     """``(node, root, links)`` per pair of tiles: how many vectors the node links to there, and a node it reaches."""
 
-    def propose(rows: pa.Table) -> pa.Table:
-        has_candidate = np.zeros(len(rows), bool)
-        for a, b in _candidates(rows, subspaces):
-            has_candidate[a] = has_candidate[b] = True
-        return rows.filter(has_candidate)
-
     def verify(rows: pa.Table) -> pa.Table:
         node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
@@ -145,11 +194,10 @@ def _linked_nodes(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:
             roots = local_roots(len(rows), roots[a], roots[b])[roots]
         return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
 
-    tile_pairs = _tile_pairs(nodes, subspaces)
-    candidates = tile_pairs.groupBy(_TILE_PAIR).applyInArrow(propose, tile_pairs.schema)
-    with_vectors = lookup(candidates, nodes.select("node", "copies", "point", "embedding"), "node")
-    verified = with_vectors.groupBy(_TILE_PAIR).applyInArrow(verify, "node bigint, root bigint, links bigint")
-    return write_counted(verified)[0]
+    proposed = _proposed(nodes, subspaces)
+    with_vectors = lookup(proposed, nodes.select("node", "copies", "point", "embedding"), "node", "inner")
+    cells = _tile_pairs(with_vectors, proposed, _CELL, TILE_ROWS).groupBy(*_CELL, *_TILE_PAIR)
+    return write_counted(cells.applyInArrow(verify, "node bigint, root bigint, links bigint"))[0]
 
 
 def _is_usable(vector: Column) -> Column:

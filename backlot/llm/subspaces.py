@@ -19,6 +19,8 @@ SPLITS_PER_COORDINATE = 3
 
 STRIP_ROWS = 128
 
+_POINTS_AT_ONCE = 4096
+
 _CELL_HASH_BASE = np.int64(-0x61C8864680B583EB)
 
 
@@ -33,6 +35,16 @@ class Block(NamedTuple):
     coordinates: slice
     budget: int
 
+    @property
+    def size(self) -> int:
+        """The number of its coordinates."""
+        return self.coordinates.stop - self.coordinates.start
+
+    def with_witnesses(self, points: np.ndarray) -> np.ndarray:
+        """The block's coordinates of whole points, followed by as many others as long as there are any."""
+        length = points.shape[1]
+        return points.take((self.coordinates.start + np.arange(min(2 * self.size, length))) % length, axis=1)
+
     def within(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each left and each right point of this block, whether they are candidates."""
         left, right = left.astype(np.float64), right.astype(np.float64)
@@ -55,8 +67,7 @@ class Block(NamedTuple):
 
     def _grid(self, splits: int) -> tuple[np.ndarray, np.ndarray]:
         """The cell widths of the leading coordinates, which are split in turn, and their factors in a cell's key."""
-        size = self.coordinates.stop - self.coordinates.start
-        turns = np.minimum((splits - np.arange(min(size, splits)) - 1) // size + 1, SPLITS_PER_COORDINATE)
+        turns = np.minimum((splits - np.arange(min(self.size, splits)) - 1) // self.size + 1, SPLITS_PER_COORDINATE)
         widths = (math.isqrt(self.budget) + 1) << (SPLITS_PER_COORDINATE - turns)
         return widths, np.cumprod(np.full(len(widths), _CELL_HASH_BASE))
 
@@ -65,18 +76,42 @@ class Block(NamedTuple):
         widths, factors = self._grid(splits)
         return ((left[:, : len(widths)].astype(np.int64) + right[:, : len(widths)]) // (2 * widths)) @ factors
 
-    def cells_near(self, points: np.ndarray, splits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the points, each with the key of every cell within half a radius."""
-        owner = np.arange(len(points))
-        key, spent = np.zeros((2, len(points)), np.int64)
+    def _near(self, points: np.ndarray, splits: int, region_splits: int) -> tuple[np.ndarray, np.ndarray]:
+        """`cells_near` with two keys per cell: its own, and that of the region around it in a grid of fewer splits."""
+        region_widths, _ = self._grid(region_splits)
+        owner, spent = np.arange(len(points)), np.zeros(len(points), np.int64)
+        keys = np.zeros((len(points), 2), np.int64)
         for coordinate, (width, factor) in enumerate(zip(*self._grid(splits), strict=True)):
+            splits_regions = coordinate < len(region_widths)
+            merged = np.array([1, region_widths[coordinate] // width if splits_regions else 1])
+            factors = np.array([factor, factor if splits_regions else 0])
             home, offset = np.divmod(points[owner, coordinate].astype(np.int64), width)
-            step = np.where(2 * offset < width, -1, 1)
             reach = spent + np.minimum(offset, width - offset) ** 2
             near = 4 * reach <= self.budget
-            key = np.concatenate([key + home * factor, (key + (home + step) * factor)[near]])
+            index = np.concatenate([home, (home + np.where(2 * offset < width, -1, 1))[near]])
+            keys = np.concatenate([keys, keys[near]]) + index[:, None] // merged * factors
             owner, spent = np.concatenate([owner, owner[near]]), np.concatenate([spent, reach[near]])
-        return owner, key
+        return owner, keys
+
+    def cells_near(self, points: np.ndarray, splits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the points, each with the key of every cell within half a radius."""
+        owner, keys = self._near(points, splits, 0)
+        return owner, keys[:, 0]
+
+    def cells_of_region(
+        self, points: np.ndarray, splits: int, region_splits: int, region: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell inside a region, a cell of a grid of fewer splits, with the positions of the points near it."""
+        owners, cells = [], []
+        for first in range(0, len(points), _POINTS_AT_ONCE):
+            owner, keys = self._near(points[first : first + _POINTS_AT_ONCE], splits, region_splits)
+            inside = keys[:, 1] == region
+            owners.append(first + owner[inside])
+            cells.append(keys[inside, 0])
+        owner, cell = np.concatenate(owners), np.concatenate(cells)
+        by_cell = np.argsort(cell)
+        distinct, starts = np.unique(cell[by_cell], return_index=True)
+        return zip(distinct.tolist(), np.split(owner[by_cell], starts)[1:], strict=True)
 
 
 @dataclass(frozen=True)
@@ -96,8 +131,12 @@ class Subspaces:
         vectors = scaled(vectors)
         return np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation * UNIT_LENGTH).astype("<i2")
 
+    def budget(self, size: int) -> float:
+        """The squared distance that no linked points exceed. Rounding adds at most 1 to each difference."""
+        return (UNIT_LENGTH * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(size) + 1) ** 2
+
     def blocks(self, size: int) -> list[Block]:
-        """The blocks of points with this many coordinates. Rounding adds at most 1 to the difference in each."""
-        budget = (UNIT_LENGTH * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(size) + 1) ** 2
+        """The blocks of points with this many coordinates."""
+        budget = self.budget(size)
         parts = np.array_split(np.arange(size), math.ceil(size / self.block_size))
         return [Block(slice(part[0], part[-1] + 1), math.ceil(budget * len(part) / size)) for part in parts]

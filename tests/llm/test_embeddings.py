@@ -47,9 +47,32 @@ def test_every_close_pair_meets_in_the_cell_that_owns_it(splits):
     assert proposed.all()
 
 
-@pytest.mark.parametrize(("min_cosine", "tile_rows"), [(0.98, 60), (0.9, 1024)])
-def test_against_all_pairs_with_a_crowd_a_chain_and_odd_rows(spark, monkeypatch, min_cosine, tile_rows):
-    monkeypatch.setattr(embeddings, "TILE_ROWS", tile_rows)
+@pytest.mark.parametrize(("splits", "region_splits"), [(0, 0), (5, 0), (8, 3), (13, 5), (20, 12), (24, 16), (40, 32)])
+def test_regions_cut_into_cells_give_the_same_grid_as_cutting_at_once(splits, region_splits):
+    subspaces = Subspaces(0.98, 8, 0)
+    block = subspaces.blocks(61)[0]
+    vectors = np.random.default_rng(splits).standard_normal((60, 61))
+    points = subspaces.points(vectors, subspaces.rotation(61))[:, block.coordinates]
+    owners, regions = block.cells_near(points, region_splits)
+    placed = Counter()
+    for region in np.unique(regions):
+        sent = owners[regions == region]
+        for cell, members in block.cells_of_region(points[sent], splits, region_splits, region):
+            placed.update((owner, cell) for owner in sent[members])
+    assert placed == Counter(zip(*block.cells_near(points, splits), strict=True))
+
+
+@pytest.mark.parametrize(
+    ("min_cosine", "sizes"),
+    [
+        (0.98, {"TILE_ROWS": 60}),
+        (0.9, {"TILE_ROWS": 1024}),
+        (0.98, {"TILE_ROWS": 50, "LOCAL_SPLITS": 3, "REGION_ROWS": 110}),
+    ],
+)
+def test_against_all_pairs_with_a_crowd_a_chain_and_odd_rows(spark, monkeypatch, min_cosine, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(embeddings, name, size)
     monkeypatch.setattr("backlot.llm.subspaces.STRIP_ROWS", 16)
     normal = np.random.default_rng(1).standard_normal
     centre = normal(20)
@@ -66,6 +89,23 @@ def test_against_all_pairs_with_a_crowd_a_chain_and_odd_rows(spark, monkeypatch,
     assert len({links for _, links, _, _ in expected}) > 10
 
 
+def test_no_link_is_lost_whose_whole_distance_lies_in_the_witnesses(spark):
+    chance, rows = np.random.default_rng(2), []
+    for size in (5, 9, 16, 20):
+        subspaces = Subspaces(0.98, 8, 0)
+        differing, unrotate = subspaces.blocks(size)[:2][-1], subspaces.rotation(size).T
+        for cosine in [0.980001, 0.979999] * 20:
+            aside = np.zeros(size)
+            aside[differing.coordinates] = chance.standard_normal(differing.size)
+            aside, middle = np.linalg.qr(np.stack([aside, chance.standard_normal(size)], axis=1)).Q.T
+            for side in (-1, 1):
+                point = math.sqrt(1 + cosine) * middle + side * math.sqrt(1 - cosine) * aside
+                rows.append((len(rows), (point @ unrotate).tolist(), 1))
+    expected = all_pairs(rows, 0.98)
+    assert bag_of(embedding_groups(frame(spark, EMBEDDINGS, rows))) == expected
+    assert sum(links for _, links, _, _ in expected) >= len(rows) // 2
+
+
 def test_rows_without_an_id(spark):
     rows = [(None, [1.0, 0.0], 1), (7, [1.0, 0.01], 1), (None, [0.0, 1.0], 1)]
     expected = [(None, 1, 7, False), (7, 1, 7, True), (None, 0, None, True)]
