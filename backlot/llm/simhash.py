@@ -15,9 +15,9 @@ from backlot.llm.gray_index import hamming_links
 from backlot.llm.links import group_minima
 from backlot.llm.rows import document_key, unwrap, wrap
 from backlot.llm.tasks import Batches, map_batches
-from backlot.operators.columns import project
-from backlot.operators.joins import lookup
-from backlot.sources.scratch import write_counted
+from backlot.operators.columns import named, project
+from backlot.operators.joins import count_by, keep_known, keep_unknown, lookup
+from backlot.sources.scratch import write_counted, write_measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -53,11 +53,11 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """``(key, node)`` per document, and per fingerprint ``node`` its own ``first`` key and the ``group_first``."""
+    """``(key, node)`` per document, and per fingerprint ``node`` its ``rows``, ``first`` key and ``group_first``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprinted, _ = write_counted(_fingerprints(documents, shingle_words))
-    distinct, _ = write_counted(fingerprinted.groupBy("node").agg(F.min("key").alias("first")))
+    distinct, _ = write_counted(fingerprinted.groupBy("node").agg(*named(first=F.min("key"), rows=F.count("*"))))
     minima = group_minima(distinct, hamming_links(distinct, max_distance))
     return fingerprinted, lookup(distinct, minima, "node").withColumn("group_first", F.coalesce("group_first", "first"))
 
@@ -83,11 +83,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `simhash_groups`: that with the smallest ``doc_id``.
 
-    This also holds for repeated rows and for null or shared ids, among which a hash of the text decides. The texts are
-    shuffled once. An empty table stays empty.
+    This also holds for repeated rows and for null or shared ids, among which a hash of the text decides. An empty table
+    stays empty.
+
+    The fingerprints alone tell which keys must go and which are repeated. While Spark finds that list small enough to
+    broadcast, no text is shuffled except those of repeated rows; beyond that the list is joined by a shuffle.
     """
-    _, groups = _grouped(documents, shingle_words, max_distance)
-    firsts = project(groups.where("first = group_first"), key="first")
-    # With keys of one type, nullability included, the join needs no shuffle beyond the one that merges repeated rows.
-    once = wrap(documents, key=document_key("text").cast(firsts.schema["key"].dataType)).dropDuplicates(["key"])
-    return unwrap(once.join(firsts, "key", "left_semi"))
+    fingerprinted, groups = _grouped(documents, shingle_words, max_distance)
+    members = lookup(fingerprinted, groups.where("rows > 1 OR first != group_first").drop("rows"), "node", "inner")
+    tallied = count_by(project(members, "key", stays=F.col("key") == F.col("group_first")), ["key", "stays"], "rows")
+    surplus, measured = write_measured(tallied.where("rows > 1 OR NOT stays"), repeated=F.count_if("stays"))
+
+    keyed = wrap(documents, key=document_key("text"))
+    kept = keep_unknown(keyed, surplus, "key")
+    if measured["repeated"]:
+        repeated, _ = write_counted(surplus.where("stays"))
+        kept = kept.unionByName(keep_known(keyed, repeated, "key").dropDuplicates(["key"]))
+    return unwrap(kept)

@@ -13,7 +13,7 @@ from backlot.llm import gray_index
 from backlot.llm.jobs import simhash_duplicates
 from backlot.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, smallest_reachable, words_of
-from tests.support import bag_of, rows_of, stored
+from tests.support import bag_of, plan_of, rows_of, stored
 
 
 def plain_fingerprint(text):
@@ -81,5 +81,25 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
+def test_a_short_list_of_copies_is_dropped_without_a_shuffle_and_a_long_one_with_the_same_result(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id % 7, 80)) for doc_id in range(40)] + [(None, prose(0, 80)), (None, prose(9, 80))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/given")
+    given, expected = spark.read.parquet(f"{tmp_path}/given"), Counter(zip([*range(7), None]))
+    kept = drop_near_duplicates(given)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert bag_of(kept.select("doc_id")) == expected
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        shuffled = kept.select("doc_id")
+        assert "hashpartitioning" in plan_of(shuffled)
+        assert bag_of(shuffled) == expected
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_an_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
     assert simhash_groups(documents(spark, [])).isEmpty()
