@@ -7,7 +7,6 @@ from backlot.functions.patterns import MARKERS, highlight_all, highlight_first,
 from backlot.operators.columns import project
 from backlot.operators.joins import keep_known, lookup
 from backlot.operators.matching import join_containing
-from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
 from backlot.views import cast_links, presided_studios
@@ -18,19 +17,14 @@ ANY_GENDER = ""
 def movie_search(spark: SparkSession, source: Source, *, markers: tuple[str, str] = MARKERS) -> DataFrame:
     """Answer every saved search, by search, title and year.
 
-    Titles and running times are tested first. Only what the searches with a ``birth_year`` find is joined to the cast.
+    The movies are read once, and each meets a summary of its cast before it is paired with the searches. So that join
+    has one row per movie on either side, however many searches find the movie.
     """
     cat = Catalogue.open(spark, source)
     searches = _criteria(cat.saved_searches.where(F.col("page") == "search"))
-    cast_searches = searches.where(F.isnotnull("birth_year"))
-    plain_hits, candidates, latest_births = in_parallel(
-        spark,
-        lambda: _title_and_length_hits(cat.movie, searches.where(F.isnull("birth_year"))),
-        lambda: _title_and_length_hits(cat.movie, cast_searches),
-        lambda: _latest_births(cat, cast_searches),
-    )
-    cast_hits = lookup(candidates, latest_births, [*MOVIE_KEY, "gender"], "inner").where("born > birth_year")
-    return _listing(cat, plain_hits.unionByName(cast_hits.drop("born")), ["search_id", *MOVIE_KEY], markers)
+    movies = cat.movie.join(_latest_births(cat, searches.dropna(subset="birth_year")), MOVIE_KEY, "left")
+    hits = _title_and_length_hits(movies, searches).where("birth_year IS NULL OR born[gender] > birth_year")
+    return _listing(cat, hits, ["search_id", *MOVIE_KEY], markers)
 
 
 def search_movies(
@@ -84,13 +78,15 @@ def _title_and_length_hits(movie: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _latest_births(cat: Catalogue, searches: DataFrame) -> DataFrame:
-    """Per movie and ``gender`` that a search asks for, the latest year in which a member of the cast was ``born``."""
-    earliest = searches.groupBy("gender").agg(F.min("birth_year").alias("earliest"))
+    """Per movie, a map from each gender that a search asks for to the last year in which such a member was ``born``."""
+    earliest = searches.groupBy(F.col("gender").alias("asked")).agg(F.min("birth_year").alias("earliest"))
     genders = F.explode(F.array(F.lit(ANY_GENDER), F.trim("gender")))
     stars = project(cat.moviestar, "name", born=F.year("birthdate"), gender=genders)
-    wanted = lookup(stars, earliest, "gender", "inner").where("born > earliest")
+    # After an inner join Spark would take the stars for larger than the credits, and broadcast those instead.
+    wanted = stars.join(earliest, F.expr("gender = asked AND born > earliest"), "left_semi")
     credited = lookup(cast_links(cat), wanted, "name", "inner")
-    return credited.groupBy(*MOVIE_KEY, "gender").agg(F.max("born").alias("born"))
+    latest = credited.groupBy(*MOVIE_KEY, "gender").agg(F.max("born").alias("born"))
+    return latest.groupBy(MOVIE_KEY).agg(F.map_from_entries(F.collect_list(F.struct("gender", "born"))).alias("born"))
 
 
 def _listing(cat: Catalogue, hits: DataFrame, key: list[str], markers: tuple[str, str]) -> DataFrame:

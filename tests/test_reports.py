@@ -14,7 +14,7 @@ from backlot.plans.reports.studios import studio_detail, studio_movie_counts, st
 from backlot.plans.search.lookups import look_up_movies, movie_lookup
 from backlot.plans.search.searches import movie_search, search_movies
 from backlot.sources.literals import literal_table
-from tests.support import bag_of, changed, rows_of, table_of
+from tests.support import bag_of, changed, plan_of, rows_of, table_of
 
 
 def test_cast_report_lists_unknown_birthdates_first_and_keeps_movies_without_a_cast(spark, tiny):
@@ -127,6 +127,23 @@ def test_the_length_range_and_an_exact_title_of_a_search_reach_the_scan(spark, t
     assert all(condition in pushed for condition in wanted)
 
 
+def test_saved_searches_read_the_movies_once_and_ask_age_and_gender_of_the_same_star(spark, tiny):
+    asked = [(1990, "female"), (1990, "male"), (1970, "male"), (1979, None), (1900, "other"), (None, "male")]
+    searches = [
+        {"search_id": number, "page": "search", "title": "star to star", "birth_year": year, "gender": gender}
+        for number, (year, gender) in enumerate(asked)
+    ]
+    found = movie_search(spark, changed(spark, tiny, saved_searches=searches))
+    assert plan_of(found).count("FileScan parquet [title#") == 1
+    expected = [(0, 2010), (2, 1990), (2, 2010), (3, 1990), (3, 2010), (5, 1990), (5, 2010)]
+    assert [(row.search_id, row.year) for row in found.collect()] == expected
+
+
+def test_saved_searches_that_ask_nothing_of_the_cast_find_movies_without_one(spark, tiny):
+    cat = changed(spark, tiny, saved_searches=[{"search_id": 1, "page": "search", "length_max": 100}])
+    assert [row.title for row in movie_search(spark, cat).collect()] == ["O'Brien", "Star to star"]
+
+
 def test_exact_criteria_of_a_lookup_reach_the_scan(spark, tiny, capsys):
     look_up_movies(spark, tiny, year=2000).explain("formatted")
     assert "EqualTo(year,2000)" in capsys.readouterr().out
