@@ -1,10 +1,11 @@
 """Graph algorithms on tables of edges between whole-number nodes.
 
-Each step is a join followed by an aggregation that combines before the shuffle, so the edges of a hub are shared
-among many tasks. Each loop writes its state to the shared folder, so a lost executor costs one step.
+A loop moves as little as it can: its edges stay in their partitions or shrink from step to step. Each loop writes its
+state to the shared folder, so a lost executor costs one step.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
 from itertools import islice
 from typing import NamedTuple
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw, random_int
 from backlot.operators.columns import named, project
-from backlot.operators.joins import count_by, join_many_to_many, keep_known, lookup
+from backlot.operators.joins import count_by, join_many_to_many, keep_known, keep_unknown, lookup
 from backlot.operators.nesting import bounded_lists
-from backlot.session import in_parallel
-from backlot.sources.scratch import materialize, materialize_counted, write_counted, write_measured
+from backlot.session import in_parallel, shuffle_partitions
+from backlot.sources.scratch import held_by, materialize, materialize_counted, write_counted, write_measured
 
 # A task solves this many Arrow batches of edges at a time: two million edges with Spark's default batch size.
 BATCHES_PER_BLOCK = 200
@@ -30,6 +31,12 @@ BROADCAST_NODES = 250_000
 
 NEIGHBOURS_PER_ROW = 10_000
 
+# A search for communities gives a task at least this many links.
+LINKS_PER_TASK = 200_000
+
+# While more than this share of the nodes wants to move, finding their neighbours costs more than asking every node.
+BUSY_SHARE = 0.1
+
 
 def _local_roots(edges: DataFrame, salt: int) -> DataFrame:
     """``(a, b)``: each node of a block of edges with the node of lowest hash that the block alone connects it to."""
@@ -112,6 +119,16 @@ def _add_class_votes(
     return both.groupBy("a", "community").agg(*named(is_own=F.max("is_own"), against=against))
 
 
+def _listed_if_few(members: DataFrame, class_links: DataFrame, most: int) -> DataFrame | None:
+    """The links of the classes pair by pair, with an empty one from each member to itself; None beyond ``most``."""
+    sizes = count_by(members, "class", "size")
+    sized = lookup(lookup(class_links, sizes, "class"), sizes.toDF("other", "other_size"), "other")
+    if (sized.agg(F.sum(F.col("size").cast("double") * F.col("other_size"))).first()[0] or 0) > most:
+        return None
+    pairs = join_many_to_many(join_many_to_many(class_links, members, "class"), members.toDF("b", "other"), "other")
+    return pairs.where("a != b").select("a", "b", "weight").unionByName(project(members, "a", b="a", weight=F.lit(0)))
+
+
 def find_communities(edges: DataFrame, most_iterations: int, classes: NodeClasses | None = None) -> DataFrame:
     """``(node, community)`` by label propagation over the edges ``(a, b, weight)``, run until no node would move.
 
@@ -120,8 +137,11 @@ def find_communities(edges: DataFrame, most_iterations: int, classes: NodeClasse
     return labels that still move after ``most_iterations``.
 
     The edges of ``classes`` count exactly as if they were listed pair by pair beside the others.
+
+    A node that is content stays so until a neighbour moves. So once most are at rest, only the surroundings of the
+    restless ones vote, and only the labels that changed of late are shuffled and written.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_counted(edges)
     links, class_link_count = edges.unionByName(project(edges, "weight", a="b", b="a")), 0
     if classes:
         forth = materialize(classes.edges.select("a", "b", "weight"))
@@ -130,27 +150,66 @@ def find_communities(edges: DataFrame, most_iterations: int, classes: NodeClasse
     if class_link_count:
         linked = keep_known(classes.members, class_links.select("class").distinct(), "class")
         members, _ = write_counted(linked.select("node", "class").toDF("a", "class"))
-        # A node is counted among its class, so a link to itself takes that vote back.
-        within = lookup(members, class_links.where("class = other"), "class")
-        links = links.unionByName(project(within, "a", b="a", weight=-F.zeroifnull("weight")))
+        if (listed := _listed_if_few(members, class_links, edge_count)) is not None:
+            links, class_link_count = links.unionByName(write_counted(listed)[0]), 0
+        else:
+            # A node is counted among its class, so a link to itself takes that vote back.
+            within = lookup(members, class_links.where("class = other"), "class")
+            links = links.unionByName(project(within, "a", b="a", weight=-F.zeroifnull("weight")))
     links = links.unionByName(project(links, "a", b="a", weight=F.lit(0)).distinct())
-    links, measured = write_measured(links, negative=F.count_if(F.expr("a != b AND weight < 0")))
+    links, measured = write_measured(links, size=F.count("*"), negative=F.count_if(F.expr("a != b AND weight < 0")))
     # A community weighs less for a node than for its class only if it is the node's own or across a negative edge.
     contenders = 2 + measured["negative"]
-    labels = project(links.where("a = b"), "b", community="b").distinct()
+    partitions = min(measured["size"] // LINKS_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    labels, node_count = write_counted(project(links.where("a = b").select("b").distinct(), "b", community="b"))
+    if class_link_count:
+        member_links, _ = write_counted(keep_known(links, members, "a"))
     tallies = named(is_own=F.max(F.col("a") == F.col("b")), against=-F.sum("weight"))
     choices = named(own=F.max_by("community", "is_own"), best=F.min(F.struct("against", "community"))["community"])
-    for iteration in range(most_iterations):
-        labels = labels.select("b", "community")
-        votes = lookup(links, labels, "b").groupBy("a", "community").agg(*tallies)
-        if class_link_count:
-            votes = _add_class_votes(votes, labels, members, class_links, contenders)
-        rests = random_int(draw(iteration, "resting node", "b"), 1, 4) == 1
-        nodes = votes.groupBy(F.col("a").alias("b")).agg(*choices)
-        moved = nodes.withColumn("community", F.when(rests, F.col("own")).otherwise(F.col("best")))
-        labels, measured = write_measured(moved, restless=F.count_if(F.col("own") != F.col("best")))
-        if not measured["restless"]:
-            return project(labels, node="b", community="community")
+
+    def only(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        return rows.join(nodes.toDF("b").repartition(partitions, "b").hint("shuffle_hash"), "b", "left_semi")
+
+    def votes_along(asked: DataFrame, labels: DataFrame) -> DataFrame:
+        heard = asked.join(labels.hint("shuffle_hash"), "b")
+        return heard.repartition(partitions, "a").groupBy("a", "community").agg(*tallies)
+
+    def restless_by(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("a").agg(*choices).where("own != best")
+
+    with held_by(links, "b", partitions) as links, ExitStack() as holding:
+        last_restless, restless_count, rewritten = labels.select("b"), node_count, None
+        for iteration in range(most_iterations):
+            if rewritten is None:
+                holding.close()
+                labels = base = holding.enter_context(held_by(labels, "b", partitions))
+                recent, rewritten = None, 0
+            asked = links
+            if restless_count <= BUSY_SHARE * node_count:
+                # Links go both ways, so those that lead to a node are its own, reversed.
+                stirred = only(links, last_restless).select("a")
+                asked = project(only(links, stirred), "weight", a="b", b="a").repartition(partitions, "b")
+            restless = restless_by(votes_along(asked, labels))
+            if class_link_count:
+                votes = votes_along(member_links.repartition(partitions, "b"), labels)
+                votes = _add_class_votes(votes, only(labels, members.select("a")), members, class_links, contenders)
+                restless = keep_unknown(restless, members, "a").unionByName(restless_by(votes))
+            rests = random_int(draw(iteration, "resting node", "a"), 1, 4) == 1
+            choice = F.when(rests, F.col("own")).otherwise(F.col("best"))
+            moves = project(restless, b="a", moved_to=choice, is_new=F.lit(True))
+            if recent is not None:
+                both = moves.unionByName(recent.withColumn("is_new", F.lit(False)))
+                moves = both.groupBy("b").agg(*named(moved_to=F.max_by("moved_to", "is_new"), is_new=F.max("is_new")))
+            recent, measured = write_measured(moves, size=F.count("*"), restless=F.count_if("is_new"))
+            last_restless, restless_count = recent.where("is_new").select("b"), measured["restless"]
+            labels = base.join(recent.repartition(partitions, "b").hint("shuffle_hash"), "b", "left")
+            labels = project(labels, "b", community=F.coalesce("moved_to", "community"))
+            if not restless_count:
+                return write_counted(labels.toDF("node", "community"))[0]
+            # Once carrying the recent moves along has cost as much as writing all labels, they are merged in.
+            rewritten += measured["size"]
+            if rewritten >= node_count:
+                labels, rewritten = write_counted(labels)[0], None
     raise RuntimeError(f"the communities have not settled after {most_iterations} iterations")
 
 

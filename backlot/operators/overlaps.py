@@ -19,6 +19,12 @@ from backlot.sources.scratch import write_counted
 RARE_ITEM_OWNERS = 32
 
 
+def pairs_in_lists(lists: DataFrame, column: str, firsts: Column) -> DataFrame:
+    """Each of the ``firsts``, which begin the list in ``column``, as ``a`` with the list of the ``others`` after it."""
+    rows = lists.select("*", F.posexplode(firsts).alias("_place", "a")).where(F.col("_place") + 1 < F.size(column))
+    return rows.withColumn("others", F.slice(column, F.col("_place") + 2, F.size(column))).drop(column, "_place")
+
+
 def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) -> DataFrame:
     """The owners ``a < b`` that share at least two items.
 

@@ -12,7 +12,7 @@ from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import MOVIE_KEY
 from backlot.sources.scratch import write_counted
-from backlot.views import cast_links
+from backlot.views import cast_links, once_per_movie
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class CastGraph:
             lambda: number_rows(cat.moviestar.select("name", "birthdate"), ["name"], "star").rows,
             lambda: number_rows(cat.movie.select(*MOVIE_KEY, "studioname"), MOVIE_KEY, "movie"),
         )
-        links = lookup(lookup(cast_links(cat), movies, MOVIE_KEY, "inner"), stars, "name", "inner")
-        roles, _ = write_counted(links.select("star", "movie", "year").distinct())
+        links = lookup(once_per_movie(cast_links(cat), movies), stars, "name", "inner")
+        roles, _ = write_counted(links.select("star", "movie", "year"))
         return cls(stars, movies, roles, movie_count)
 
     def name_stars(self, rows: DataFrame, **numbers: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from backlot.operators.columns import named, project
 from backlot.operators.graphs import NodeClasses, find_communities
 from backlot.operators.joins import count_by, flag_known, join_many_to_many, keep_known, lookup
+from backlot.operators.overlaps import pairs_in_lists
 from backlot.plans.network.cast_graph import CastGraph
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.scratch import write_counted
@@ -27,6 +28,43 @@ def _classes(crowd_roles: DataFrame) -> DataFrame:
     return write_counted(lookup(stars, firsts, ["crowds", "career"], "inner").select("star", "class"))[0]
 
 
+def _affinity(graph: CastGraph, shared: Column, career_a: Column, career_b: Column) -> Column:
+    by_chance = career_a / graph.movie_count * career_b
+    return 2 * (shared - by_chance) / (career_a + career_b)
+
+
+def _cast_pairs(graph: CastGraph, roles: DataFrame, careers: DataFrame, least_affinity: float) -> DataFrame:
+    """The stars ``a < b`` who meet outside crowds and could be tied, with how often they meet ``in_casts``.
+
+    Each star is sent the list of their busier fellows in each cast and counts them on the spot. Two who meet once can
+    be tied only if both also play in crowds, so most pairs are dropped without ever being shuffled.
+    """
+
+    def suffices(shared: Column, other: Column) -> Column:
+        return _affinity(graph, shared, F.col("a.career"), other["career"]) >= least_affinity
+
+    def fellows(in_crowds: bool) -> Column:
+        alike = F.filter("others", lambda other: (F.col("a.has_crowd") & other["has_crowd"]) == in_crowds)
+        return F.filter(alike, lambda other: suffices(F.col("a.career"), other))["star"]
+
+    extras, _ = write_counted(roles.where("in_crowd").select("star").distinct())
+    casts = flag_known(roles.where("NOT in_crowd"), extras, "star", "has_crowd").repartition("movie").groupBy("movie")
+    casts = casts.agg(F.sort_array(F.collect_list(F.struct("career", "star", "has_crowd"))).alias("stars"))
+    sent = pairs_in_lists(casts, "stars", F.col("stars")).withColumn("extras", fellows(True))
+    sent = project(sent, "a.career", "a.star", extra_cnt=F.size("extras"), others=F.concat("extras", fellows(False)))
+    met = sent.repartition("star").select("career", "star", "extra_cnt", F.posexplode("others").alias("place", "other"))
+    counted = met.groupBy("star", "career", "other").agg(
+        *named(in_casts=F.count("*"), are_extras=F.max(F.col("place") < F.col("extra_cnt")))
+    )
+    # The other's career is no shorter, so the affinity is at most that of two equal careers.
+    is_close = _affinity(graph, F.col("in_casts"), F.col("career"), F.col("career")) >= least_affinity
+    counted = counted.where(F.col("are_extras") | ((F.col("in_casts") > 1) & (is_close | F.lit(least_affinity <= 0))))
+    pairs = lookup(counted, project(careers, other="star", b=F.struct("career", "star")), "other", "inner")
+    pairs = pairs.withColumn("a", F.struct("career", "star"))
+    pairs = pairs.where(F.col("are_extras") | suffices(F.col("in_casts"), F.col("b")))
+    return pairs.select("a", "b", "in_casts", "are_extras")
+
+
 def _ties(graph: CastGraph, least_affinity: float) -> tuple[DataFrame, NodeClasses]:
     """The ties of stars with enough affinity, which in thousandths is their ``weight``, in two parts that add up.
 
@@ -35,8 +73,7 @@ def _ties(graph: CastGraph, least_affinity: float) -> tuple[DataFrame, NodeClass
     """
 
     def affinity(shared: Column) -> Column:
-        by_chance = F.col("a.career") / graph.movie_count * F.col("b.career")
-        return 2 * (shared - by_chance) / (F.col("a.career") + F.col("b.career"))
+        return _affinity(graph, shared, F.col("a.career"), F.col("b.career"))
 
     def weight(shared: Column) -> Column:
         """Null if so many shared movies make no tie."""
@@ -51,22 +88,25 @@ def _ties(graph: CastGraph, least_affinity: float) -> tuple[DataFrame, NodeClass
     def edges(pairs: DataFrame, weighing: Column) -> DataFrame:
         return project(pairs, a="a.star", b="b.star", weight=weighing).where(F.isnotnull("weight"))
 
-    crowds = count_by(graph.roles, "movie", "cast").where(F.col("cast") > LARGEST_PAIRED_CAST)
-    roles = lookup(graph.roles.drop("year"), count_by(graph.roles, "star", "career"), "star").where("career > 1")
+    crowds, _ = write_counted(count_by(graph.roles, "movie", "cast").where(F.col("cast") > LARGEST_PAIRED_CAST))
+    careers, _ = write_counted(count_by(graph.roles, "star", "career").where("career > 1"))
+    roles = lookup(graph.roles.drop("year"), careers, "star", "inner")
     roles, _ = write_counted(flag_known(roles, crowds, "movie", "in_crowd"))
-    cast_roles, crowd_roles = roles.where("NOT in_crowd"), roles.where("in_crowd")
+    crowd_roles, _ = write_counted(roles.where("in_crowd"))
     in_casts, in_crowds = F.col("in_casts"), F.col("in_crowds")
 
     classes = _classes(crowd_roles)
     first_roles = keep_known(crowd_roles, classes.where("star = class"), "star")
     class_ties = edges(count_by(meetings(first_roles), ["a", "b"], "in_crowds"), weight(in_crowds))
 
-    pairs, _ = write_counted(count_by(meetings(cast_roles).where("a != b"), ["a", "b"], "in_casts"))
+    cast_pairs, _ = write_counted(_cast_pairs(graph, roles, careers, least_affinity))
+    pairs = cast_pairs.where("are_extras").drop("are_extras")
     crowds_of_a = join_many_to_many(pairs.withColumn("star", F.col("a.star")), crowd_roles, "star")
     crowds_of_both = keep_known(crowds_of_a.withColumn("star", F.col("b.star")), crowd_roles, ["star", "movie"])
     counted = pairs.unionByName(crowds_of_both.select("a", "b", "movie"), allowMissingColumns=True)
     shared = counted.groupBy("a", "b").agg(*named(in_casts=F.sum("in_casts"), in_crowds=F.count("movie")))
     pair_ties = edges(shared, weight(in_casts + in_crowds) - F.zeroifnull(weight(in_crowds)))
+    pair_ties = pair_ties.unionByName(edges(cast_pairs.where("NOT are_extras"), weight(in_casts)))
     return pair_ties, NodeClasses(classes.toDF("node", "class"), class_ties)
 
 

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For every table that the library writes; it packs text far tighter than Spark's default.
+COMPRESSION = "zstd"
+
 _choosing_folder = threading.Lock()
 
 
@@ -39,6 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held_by(rows: DataFrame, key: str, partitions: int) -> Iterator[DataFrame]:
+    """The rows cached in partitions by key, so that a loop can join or group on it without shuffling them again.
+
+    They should come from the shared folder, from which a lost partition is then rebuilt.
+    """
+    held = rows.repartition(partitions, key).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
@@ -64,7 +84,7 @@ def write_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     """
     observed, observation = _observed(rows, measures)
     folder = new_folder(rows.sparkSession, "table")
-    observed.write.parquet(folder)
+    observed.write.parquet(folder, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 

@@ -22,6 +22,12 @@ def as_starsin(links: DataFrame) -> DataFrame:
     return project(links, movietitle="title", movieyear="year", starname="name")
 
 
+def once_per_movie(links: DataFrame, movies: DataFrame) -> DataFrame:
+    """The distinct links to the given movies, with their columns. One shuffle by movie serves both steps."""
+    distinct = links.dropna().repartition(*MOVIE_KEY).distinct()
+    return distinct.join(movies, MOVIE_KEY)
+
+
 def roles_played(cat: Catalogue, *movie_columns: str) -> DataFrame:
     """The distinct credits of known stars in known movies, with further columns of the movie."""
     links = keep_known(cast_links(cat).distinct(), cat.moviestar, "name")
