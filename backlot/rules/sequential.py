@@ -23,13 +23,15 @@ from backlot.rules.stars import gender_coin
 from backlot.session import shuffle_partitions
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import EXEC_COLUMNS
-from backlot.sources.scratch import materialize, write_measured
+from backlot.sources.scratch import materialize, materialize_counted, write_measured
 
 # Stand-ins for a seq before all others and after all others.
 BEGINNING, FOREVER = -(2**63), 2**63 - 1
 
 # How many new stars one task goes through: enough to be worth a histogram of their own, and few enough to fit.
 SHORTEST_STRETCH, LONGEST_STRETCH = 5_000, 250_000
+# The shortest stretch is worth a histogram of this many cells, and a larger histogram takes a longer one.
+CELLS_PER_SHORTEST_STRETCH = 5_000
 DAYS_PER_BLOCK = 256
 
 
@@ -55,13 +57,16 @@ def fill_genders_in_turn(stars: DataFrame, moviestar: DataFrame, seed: int, foll
     """A missing gender becomes the commonest among the younger stars, stored or new and earlier.
 
     With ``follow_youngest``, the gender of the youngest star so far comes first, unless it is null. The new stars are
-    cut into stretches that run side by side, each from a histogram of all stars before it.
+    cut into stretches that run side by side, each from a histogram of all stars before it. A stretch has about as many
+    stars as a histogram has cells, or more, so the copies of the histogram grow no faster than the stars.
     """
-    numbered, count = number_rows(stars, ["seq"], "turn")
-    length = min(max(math.ceil(count / shuffle_partitions(stars.sparkSession)), SHORTEST_STRETCH), LONGEST_STRETCH)
-    stretch_count, day = max(math.ceil(count / length), 1), F.unix_date("birthdate")
+    (numbered, count), day = number_rows(stars, ["seq"], "turn"), F.unix_date("birthdate")
     stored = project(moviestar.dropna(subset="birthdate"), "gender", day=day, stretch=F.lit(0).cast("long"))
-    stored = materialize(stored.groupBy("day", "gender", "stretch").count())
+    stored, stored_cells = materialize_counted(stored.groupBy("day", "gender", "stretch").count())
+    cells = max(stored_cells, numbered.select("birthdate", "gender").distinct().count(), 1)
+    shortest = SHORTEST_STRETCH * math.ceil(cells / CELLS_PER_SHORTEST_STRETCH)
+    length = min(max(math.ceil(count / shuffle_partitions(stars.sparkSession)), shortest), LONGEST_STRETCH)
+    stretch_count = max(math.ceil(count / length), 1)
 
     def recompute(final: DataFrame, rows: DataFrame) -> DataFrame:
         # A cell's running count goes to every later stretch, up to the next one that adds to the cell.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from backlot.session import in_parallel
 from backlot.sources.files import exists, list_names, rename_folder, table_path
 from backlot.sources.literals import empty_table
-from backlot.sources.scratch import new_folder
+from backlot.sources.scratch import COMPRESSION, new_folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -56,7 +56,10 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
 def publish(spark: SparkSession, tables: Tables, folder: str) -> Snapshot:
     """Write the tables as a new snapshot. Raises ``FileExistsError`` rather than replace one."""
     with staged(spark, folder) as staging:
-        writes = [partial(rows.write.parquet, table_path(staging, name)) for name, rows in tables.items()]
+        writes = [
+            partial(rows.write.parquet, table_path(staging, name), compression=COMPRESSION)
+            for name, rows in tables.items()
+        ]
         in_parallel(spark, *writes)
     log.info("Published %s as %s", ", ".join(tables), folder)
     return Snapshot(spark, folder, {name: rows.schema for name, rows in tables.items()})

@@ -102,3 +102,16 @@ def test_stars_who_meet_once_are_never_stored_as_a_pair(spark, tiny, monkeypatch
     sizes = rows_given_to(monkeypatch, troupes, "write_counted")
     assert troupes.discover_star_troupes(spark, cat).isEmpty()
     assert max(sizes) <= len(credits)
+
+
+def test_the_birthday_histogram_is_not_copied_for_a_few_new_stars(spark, monkeypatch):
+    def stars(count):
+        columns = "id AS seq", "string(id) AS name", "date_from_unix_date(int(id)) AS birthdate"
+        return spark.range(count).selectExpr(*columns, "'female' AS gender")
+
+    monkeypatch.setattr(sequential, "SHORTEST_STRETCH", 5_000)
+    sizes = rows_given_to(monkeypatch, sequential, "_genders_by_stretch", place=1)
+    new = stars(12_000).withColumn("gender", F.expr("if(seq % 1000 = 0, NULL, gender)"))
+    filled = sequential.fill_genders_in_turn(new, stars(20_000), 42, follow_youngest=False)
+    assert bag_of(filled.select("gender")) == {("female",): 12_000}
+    assert max(sizes) <= 20_000 + 12_000
