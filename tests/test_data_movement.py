@@ -115,3 +115,11 @@ def test_the_birthday_histogram_is_not_copied_for_a_few_new_stars(spark, monkeyp
     filled = sequential.fill_genders_in_turn(new, stars(20_000), 42, follow_youngest=False)
     assert bag_of(filled.select("gender")) == {("female",): 12_000}
     assert max(sizes) <= 20_000 + 12_000
+
+
+def test_only_credits_of_executives_reach_the_portfolio_join(spark, tiny, monkeypatch):
+    credits = [("Film", 2000, name) for name in ["Ada", "Ada", None, *map(str, range(1000))]]
+    sizes = rows_given_to(monkeypatch, portfolio, "lookup", place=1)
+    acted = portfolio.acting_credits(changed(spark, tiny, starsin=credits))
+    assert bag_of(acted.select("certno", "title")) == {(1, "Film"): 2}
+    assert sizes == [2]
