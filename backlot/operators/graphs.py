@@ -4,6 +4,7 @@ A loop moves as little as it can: its edges stay in their partitions or shrink f
 state to the shared folder, so a lost executor costs one step.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import reduce
@@ -13,14 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from backlot.functions.draws import draw, random_int
 from backlot.operators.columns import named, project
 from backlot.operators.joins import count_by, join_many_to_many, keep_known, keep_unknown, lookup
-from backlot.operators.nesting import bounded_lists
-from backlot.session import in_parallel, shuffle_partitions
+from backlot.session import shuffle_partitions
+from backlot.sources.literals import empty_table
 from backlot.sources.scratch import held_by, materialize, materialize_counted, write_counted, write_measured
 
 # A task solves this many Arrow batches of edges at a time: two million edges with Spark's default batch size.
@@ -29,6 +30,8 @@ BATCHES_PER_BLOCK = 200
 # A layer of a search has two numbers per node, so this many nodes take about 6 MB.
 BROADCAST_NODES = 250_000
 
+# A ranking gives a task about this many memberships at most, and makes no tiles much smaller than a row's worth.
+MEMBERSHIPS_PER_BLOCK = 4_000_000
 NEIGHBOURS_PER_ROW = 10_000
 
 # A search for communities gives a task at least this many links.
@@ -243,30 +246,92 @@ def steps_from(origin: DataFrame, memberships: DataFrame, member: str, group: st
     return reduce(DataFrame.unionByName, numbered)
 
 
+def _tiles(memberships: DataFrame, member: str, group: str, blocks: int) -> DataFrame:
+    """One row for the memberships between a ``member_block`` and a ``group_block``.
+
+    It lists its different ``members``, the ``counts`` of their memberships, and, member after member, their ``groups``,
+    which are numbered from 0 within their block.
+    """
+
+    # Defined here so that it travels with the task and executors need not have this package.
+    def lay_out(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("member_block", "ascending"), ("member", "ascending")])
+        members, homes = block["member"].to_numpy(), block["member_block"].to_numpy()
+        groups = pd.factorize(block["group"].to_numpy())[0].astype(np.int32)
+        starts = np.flatnonzero(np.r_[True, members[1:] != members[:-1], True])
+        member_blocks, firsts = np.unique(homes[starts[:-1]], return_index=True)
+        bounds = np.r_[firsts, len(starts) - 1].astype(np.int32)
+        return pa.table(
+            {
+                "member_block": member_blocks,
+                "group_block": np.full_like(member_blocks, block["group_block"][0].as_py()),
+                "members": pa.ListArray.from_arrays(bounds, members[starts[:-1]]),
+                "counts": pa.ListArray.from_arrays(bounds, np.diff(starts).astype(np.int32)),
+                "groups": pa.ListArray.from_arrays(starts[bounds].astype(np.int32), groups),
+            }
+        )
+
+    homes = {f"{side}_block": F.pmod(F.xxhash64(side), blocks).cast("int") for side in ("member", "group")}
+    dealt = project(memberships, member=member, group=group).withColumns(homes).repartition(blocks, "group_block")
+    schema = "member_block int, group_block int, members array<bigint>, counts array<int>, groups array<int>"
+    return materialize(dealt.groupBy("group_block").applyInArrow(lay_out, schema))
+
+
 def rank_members(memberships: DataFrame, member: str, group: str, iterations: int, damping: float) -> DataFrame:
     """PageRank through groups: ``(member, group_cnt, score)``, with scores that sum to 1.
 
-    In each iteration a member splits its score among its groups, and a group what it got among its members. The
-    joins meet bounded lists of neighbours, not single edges, so they move about one row per node.
+    In each iteration a member splits its score among its groups, and a group what it got among its members. Members
+    and groups are dealt into blocks, each of which keeps its `_tiles`. Both ends of a tile know the order of its
+    members, so an iteration shuffles only bare lists of amounts, one each way per tile.
     """
-
-    def neighbours(side: str, other_side: str) -> DataFrame:
-        lists = bounded_lists(memberships, side, other_side, NEIGHBOURS_PER_ROW)
-        # Spark takes a list for one value and would think this table small enough to broadcast.
-        return materialize(lists).hint("merge")
-
-    groups_of, members_of, (scores, member_count) = in_parallel(
-        memberships.sparkSession,
-        lambda: neighbours(member, group),
-        lambda: neighbours(group, member),
-        lambda: materialize_counted(count_by(memberships, member, "group_cnt")),
-    )
-    even_share = 1 / max(member_count, 1)
-    score = (1 - damping) * even_share + damping * F.sum("share")
-    scores = scores.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        given = lookup(groups_of, scores, member, "inner").withColumn(group, F.explode(group))
-        shares = given.groupBy(group).agg(F.avg(F.col("score") / F.col("group_cnt")).alias("share"))
-        received = lookup(members_of, shares, group, "inner").withColumn(member, F.explode(member))
-        scores = materialize(received.groupBy(member).agg(F.count("*").alias("group_cnt"), score.alias("score")))
-    return scores
+    size, cores = memberships.count(), memberships.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(size / MEMBERSHIPS_PER_BLOCK), min(math.isqrt(size // NEIGHBOURS_PER_ROW), cores), 1)
+    tiles = _tiles(memberships, member, group, blocks)
+    even_share = 1 / max(memberships.select(member).distinct().count(), 1)
+    ends = ["member_block", "group_block"]
+
+    # Defined here so that they travel with the task and executors need not have this package.
+    def in_order(rows: pa.Table) -> pa.Table:
+        return rows.sort_by([(end, "ascending") for end in ends])
+
+    def flat(rows: pa.Table, column: str) -> np.ndarray:
+        return in_order(rows.select([*ends, column]))[column].combine_chunks().flatten().to_numpy()
+
+    def by_tile(block: pa.Table, amounts: np.ndarray) -> pa.Table:
+        block = in_order(block.select([*ends, "counts"]))
+        lists = pa.ListArray.from_arrays(block["counts"].combine_chunks().offsets, amounts)
+        return block.select(ends).append_column("amounts", lists)
+
+    def standing(block: pa.Table, received: pa.Table) -> tuple[np.ndarray, ...]:
+        places, members = pd.factorize(flat(block, "members"))
+        scores = np.full(len(members), even_share)
+        if received.num_rows:
+            scores = (1 - damping) * even_share + damping * np.bincount(places, flat(received, "amounts"))
+        return places, members, np.bincount(places, flat(block, "counts")).astype(np.int64), scores
+
+    def give(block: pa.Table, received: pa.Table) -> pa.Table:
+        places, _, group_counts, scores = standing(block, received)
+        return by_tile(block, (scores / group_counts)[places])
+
+    def give_back(block: pa.Table, given: pa.Table) -> pa.Table:
+        counts, groups = flat(block, "counts"), flat(block, "groups")
+        shares = np.bincount(groups, np.repeat(flat(given, "amounts"), counts)) / np.bincount(groups)
+        return by_tile(block, np.add.reduceat(shares[groups], np.cumsum(counts) - counts))
+
+    def report(block: pa.Table, received: pa.Table) -> pa.Table:
+        return pa.table(list(standing(block, received)[1:]), names=[member, "group_cnt", "score"])
+
+    def meet(held: DataFrame, amounts: DataFrame, end: str) -> PandasCogroupedOps:
+        return held.groupBy(end).cogroup(amounts.repartition(blocks, end).groupBy(end))
+
+    schema = "member_block int, group_block int, amounts array<double>"
+    with (
+        held_by(tiles.drop("groups"), "member_block", blocks) as by_member,
+        held_by(tiles.drop("members"), "group_block", blocks) as by_group,
+    ):
+        received = empty_table(memberships.sparkSession, schema)
+        for _ in range(iterations):
+            given = meet(by_member, received, "member_block").applyInArrow(give, schema)
+            received = materialize(meet(by_group, given, "group_block").applyInArrow(give_back, schema))
+        ranked = meet(by_member, received, "member_block")
+        return write_counted(ranked.applyInArrow(report, f"`{member}` bigint, group_cnt bigint, score double"))[0]

@@ -52,12 +52,6 @@ def _gather(
     return children.groupBy(keys).agg(sorted_list(element, order).alias("_list")), parts
 
 
-def bounded_lists(children: DataFrame, key: str, column: str, size: int) -> DataFrame:
-    """The values of a column in lists of up to about ``size``, as many rows for a key as that takes."""
-    short, parts = _gather(children, key, F.col(column), [], size, at_most=children)
-    return (short if parts is None else short.unionByName(parts.drop("_part"))).withColumnRenamed("_list", column)
-
-
 def _require_fit(parts: DataFrame, keys: Names) -> None:
     """The size of a list as JSON, field names included, is close to what it takes in memory."""
     sizes = parts.groupBy(keys).agg(F.sum(F.octet_length(F.to_json("_list"))).alias("bytes"))

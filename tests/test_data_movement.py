@@ -123,3 +123,11 @@ def test_only_credits_of_executives_reach_the_portfolio_join(spark, tiny, monkey
     acted = portfolio.acting_credits(changed(spark, tiny, starsin=credits))
     assert bag_of(acted.select("certno", "title")) == {(1, "Film"): 2}
     assert sizes == [2]
+
+
+def test_a_ranking_shuffles_only_tiles_in_its_iterations(spark, plans, monkeypatch):
+    monkeypatch.setattr(graphs, "NEIGHBOURS_PER_ROW", 5)
+    memberships = spark.range(200).selectExpr("id div 2 AS star", "(id + 1) % 200 div 2 AS movie")
+    ranked = rows_of(graphs.rank_members(memberships, "star", "movie", 3, 0.85))
+    assert sorted(ranked) == [(star, 2, pytest.approx(0.01, rel=1e-12)) for star in range(100)]
+    assert not any(re.search(r"Exchange hashpartitioning\([^\n]*(star|movie)#", plan) for plan in plans[-3:])
