@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
-from backlot.operators.joins import count_by, join_many_to_many, keep_known, lookup
+from backlot.operators.joins import count_by, flag_known, join_many_to_many, keep_known, keep_unknown, lookup
 from backlot.operators.windows import OrderedGroups, group_size, position
 from backlot.sources.scratch import write_counted
 
 # An item with at most this many owners is cheaper to pair than to look up afterwards.
 RARE_ITEM_OWNERS = 32
 
+# One task counts all that an owner of at most this many rare items shares with others.
+MODEST_OWNER_ITEMS = 10_000
+
 
 def pairs_in_lists(lists: DataFrame, column: str, firsts: Column) -> DataFrame:
     """Each of the ``firsts``, which begin the list in ``column``, as ``a`` with the list of the ``others`` after it."""
@@ -29,13 +32,38 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
     """The owners ``a < b`` that share at least two items.
 
     Returns their ``shared_cnt`` and the ``lowest`` and ``highest`` of ``value``, a column of the shared items.
+    An owner is busy if it has a common item or very many items. Any other is sent the list of its fellows in each item
+    and counts them on the spot, so the many pairs that meet only once are never shuffled.
+    """
+    common, _ = write_counted(count_by(sets, item, "_owners").where(F.col("_owners") > RARE_ITEM_OWNERS))
+    common_entries, _ = write_counted(lookup(sets, common, item, "inner"))
+    large = count_by(sets, owner, "_items").where(F.col("_items") > MODEST_OWNER_ITEMS)
+    busy, _ = write_counted(large.select(owner).unionByName(common_entries.select(owner)).distinct())
+
+    rare_entries, is_busy = flag_known(keep_unknown(sets, common, item), busy, owner, "_is_busy"), F.col("_is_busy")
+    lists = rare_entries.repartition(item).groupBy(item, value).agg(
+        F.sort_array(F.collect_list(F.when(~is_busy, F.col(owner)))).alias("_modest"),
+        F.collect_list(F.when(is_busy, F.col(owner))).alias("_busy"),
+    )
+    fellows = pairs_in_lists(lists.withColumn("_all", F.concat("_modest", "_busy")), "_all", F.col("_modest"))
+    met = fellows.select("a", value, "others").repartition("a").withColumn("b", F.explode("others"))
+    pairs = met.groupBy("a", "b").agg(*_overlap(value)).where(F.col("shared_cnt") > 1)
+    pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    busy_sets, _ = write_counted(keep_known(sets, busy, owner))
+    return pairs.unionByName(_busy_pairs(busy_sets, common_entries, owner, item, value))
+
+
+def _overlap(value: str) -> list[Column]:
+    return [F.count("*").alias("shared_cnt"), F.min(value).alias("lowest"), F.max(value).alias("highest")]
+
+
+def _busy_pairs(sets: DataFrame, common_entries: DataFrame, owner: str, item: str, value: str) -> DataFrame:
+    """`pairs_sharing_several` by joins, which spread any owner and any item over many tasks.
+
     Each owner's commonest item is set aside. A pair can share only the rarer of its two items set aside, so one
     lookup completes its count.
     """
-    common, _ = write_counted(count_by(sets, item, "_owners").where(F.col("_owners") > RARE_ITEM_OWNERS))
-    common_entries = lookup(sets, common, item, "inner")
     aside, _ = write_counted(common_entries.groupBy(owner).agg(F.max(F.struct("_owners", item)).alias("_aside")))
-
     prefix = lookup(sets, aside, owner).where(~F.col(item).eqNullSafe(F.col("_aside")[item]))
     met = join_many_to_many(
         project(prefix, item, value, a=owner, aside_a="_aside"), project(prefix, item, b=owner, aside_b="_aside"), item
@@ -46,7 +74,7 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
     open_item = F.when(a_is_rarer, F.col("aside_a")[item]).when(~a_is_rarer, F.col("aside_b")[item])
     pairs = (
         met.groupBy("a", "b", open_owner.alias(owner), open_item.alias("_open"))
-        .agg(F.count("*").alias("shared_cnt"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .agg(*_overlap(value))
         .where((F.col("shared_cnt") > 1) | F.isnotnull("_open"))
     )
     return project(

@@ -131,3 +131,19 @@ def test_a_ranking_shuffles_only_tiles_in_its_iterations(spark, plans, monkeypat
     ranked = rows_of(graphs.rank_members(memberships, "star", "movie", 3, 0.85))
     assert sorted(ranked) == [(star, 2, pytest.approx(0.01, rel=1e-12)) for star in range(100)]
     assert not any(re.search(r"Exchange hashpartitioning\([^\n]*(star|movie)#", plan) for plan in plans[-3:])
+
+
+@pytest.mark.parametrize("modest_items", [10_000, 6])
+def test_only_busy_owners_are_paired_by_a_join(spark, monkeypatch, modest_items):
+    make, shared = random.Random(5), defaultdict(list)
+    casts = [sorted(make.sample(range(30), 5)) for _ in range(40)]
+    for item, cast in enumerate(casts):
+        for pair in combinations(cast, 2):
+            shared[pair].append(item)
+    entries = [(owner, item, item) for item, cast in enumerate(casts) for owner in cast]
+    monkeypatch.setattr(overlaps, "MODEST_OWNER_ITEMS", modest_items)
+    sizes = rows_given_to(monkeypatch, overlaps, "join_many_to_many")
+    sets = spark.createDataFrame(entries, "owner bigint, item bigint, value int")
+    expected = Counter((*pair, len(items), min(items), max(items)) for pair, items in shared.items() if len(items) > 1)
+    assert bag_of(overlaps.pairs_sharing_several(sets, "owner", "item", "value")) == expected
+    assert sizes == [sum(count for count in Counter(sum(casts, [])).values() if count > modest_items)]
