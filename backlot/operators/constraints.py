@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
-from backlot.operators.joins import flag_known, lookup
+from backlot.operators.joins import flag_known, flag_references, lookup
 
 OTHER = "OTHER"
 NOT_NULL = "NOT_NULL"
@@ -71,9 +71,15 @@ def check_predicate(rows: DataFrame, predicate: Column) -> DataFrame:
     return reject(rows, ~predicate, CHECK)
 
 
-def check_parent_exists(rows: DataFrame, parents: DataFrame, on: Names) -> DataFrame:
-    """FK_PARENT if the row refers to a key that the keyed parent table lacks. A null key passes."""
-    flagged = flag_known(rows, parents, on, "_has_parent")
+def check_parent_exists(rows: DataFrame, parents: DataFrame, on: Names, among: DataFrame | None = None) -> DataFrame:
+    """FK_PARENT if the row refers to a key that the keyed parent table lacks. A null key passes.
+
+    Given ``among``, a table with all the keys of the rows, it goes by `flag_references` and shuffles only keys.
+    """
+    if among is None:
+        flagged = flag_known(rows, parents, on, "_has_parent")
+    else:
+        flagged = flag_references(rows, parents, on, "_has_parent", among)
     return reject(flagged, ~any_null(on) & ~F.col("_has_parent"), FK_PARENT).drop("_has_parent")
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
-from backlot.sources.scratch import write_counted
+from backlot.sources.scratch import write_counted, write_measured
 
 BLOCK_ROWS = 512
 
+# Dangling keys are broadcast up to this size, counting for each its text and the fixed part of a row.
+BROADCAST_BYTES, BYTES_PER_KEY = 64 * 2**20, 32
+
 # A filter of keys has at most this many words of 64 bits, however many keys it holds.
 FILTER_WORDS = 2**20
 
@@ -85,6 +88,25 @@ def flag_known(rows: DataFrame, table: DataFrame, on: Names, flag: str) -> DataF
     return lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_references(
+    rows: DataFrame, table: DataFrame, on: Names, flag: str, among: DataFrame | None = None
+) -> DataFrame:
+    """`flag_known` for references that mostly hold: only their keys are shuffled, and the rows stay where they are.
+
+    The keys that name nothing are found at once and sent to every task. If they are too many, the rows are joined to
+    them by a shuffle. ``among`` is a table that is cheaper to read than the rows and has all their keys.
+    """
+    keys = as_list(on)
+    used = (rows if among is None else among).select(*keys, F.lit(False).alias(_FOUND))
+    both = used.unionByName(table.select(*keys, F.lit(True).alias(_FOUND)))
+    is_complete = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    dangling = both.where(is_complete).groupBy(keys).agg(F.max(_FOUND).alias(_FOUND)).where(~F.col(_FOUND))
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_KEY))
+    dangling, measured = write_measured(dangling.select(keys), size=size)
+    flagged = flag_known(rows, F.broadcast(dangling) if measured["size"] <= BROADCAST_BYTES else dangling, keys, flag)
+    return flagged.withColumn(flag, is_complete & ~F.col(flag))
+
+
 def lookup_or_default(rows: DataFrame, table: DataFrame, on: Names, column: str, default: str) -> DataFrame:
     """Add the table's ``column``, or the default if no row matches. A matched null stays null."""
     joined = lookup(rows, table.select(*as_list(on), column, F.lit(True).alias(_FOUND)), on)

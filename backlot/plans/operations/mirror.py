@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
 from backlot.operators.constraints import OK, accepted, check_no_children, check_parent_exists, rejected
-from backlot.operators.joins import keep_unknown
+from backlot.operators.joins import keep_possible, keep_unknown
 from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import CATALOGUE_TABLES, RECORD_KEYS, REFERENCES, SCHEMAS
@@ -35,8 +35,8 @@ def _value_columns(table: str) -> list[str]:
     return [name for name in SCHEMAS[table].names if name not in RECORD_KEYS[table]]
 
 
-def _differing_records(cat: Catalogue, mirror: Catalogue, table: str) -> DataFrame:
-    """The keys that differ, with the ``catalogue_`` and the ``mirror_`` side of ``cnt`` and of every other column.
+def _compared_records(cat: Catalogue, mirror: Catalogue, table: str) -> DataFrame:
+    """Each key with the ``catalogue_`` and the ``mirror_`` side of ``cnt`` and of every column, and if it ``differs``.
 
     One aggregation does it, in which nulls match and the copies of a credit are counted before the shuffle.
     """
@@ -46,7 +46,8 @@ def _differing_records(cat: Catalogue, mirror: Catalogue, table: str) -> DataFra
     summary = {f"{side}_cnt": F.count_if(is_on[side]) for side in sides}
     summary |= {f"{side}_{name}": F.max(F.when(is_on[side], F.col(name))) for side in sides for name in values}
     ours, theirs = (F.struct(*[F.col(f"{side}_{name}").alias(name) for name in ["cnt", *values]]) for side in sides)
-    return reduce(DataFrame.unionByName, rows).groupBy(RECORD_KEYS[table]).agg(*named(**summary)).where(ours != theirs)
+    records = reduce(DataFrame.unionByName, rows).groupBy(RECORD_KEYS[table]).agg(*named(**summary))
+    return records.withColumn("differs", ours != theirs)
 
 
 def _listed(table: str, records: DataFrame, **shown: Column | str) -> DataFrame:
@@ -77,18 +78,22 @@ def catalogue_differences(spark: SparkSession, source: Source, *, other: Source
         changes = F.array(*map(change, sorted(_value_columns(table))))
         changes = changes.cast("array<struct<column_name: string, catalogue_value: string, mirror_value: string>>")
         shown = {"kind": kind.otherwise("changed"), "catalogue_cnt": ours, "mirror_cnt": theirs}
-        return _listed(table, _differing_records(cat, mirror, table), **shown, changes=F.array_compact(changes))
+        records = _compared_records(cat, mirror, table).where("differs")
+        return _listed(table, records, **shown, changes=F.array_compact(changes))
 
     return reduce(DataFrame.unionByName, map(differences, CATALOGUE_TABLES))
 
 
 def _wanted_changes(cat: Catalogue, mirror: Catalogue, table: str) -> DataFrame:
-    """Each differing record as the catalogue has it, with its number of ``copies`` and the ``action`` it calls for."""
-    action = F.when(F.col("mirror_cnt") == 0, "insert").when(F.col("catalogue_cnt") == 0, "delete").otherwise("update")
+    """Each differing record as the catalogue has it, with its number of ``copies`` and the ``action`` it calls for.
+
+    The credits that agree are listed too, without an action, so that the new table can be made from the counts alone.
+    """
+    action = F.when(F.col("mirror_cnt") == 0, "insert").when(F.col("catalogue_cnt") == 0, "delete")
     values = {name: f"catalogue_{name}" for name in _value_columns(table)}
-    records = _differing_records(cat, mirror, table)
-    changes = project(records, *RECORD_KEYS[table], **values, copies="catalogue_cnt", action=action, status=F.lit(OK))
-    return write_counted(changes)[0]
+    values |= {"copies": "catalogue_cnt", "action": action.when(F.col("differs"), "update"), "status": F.lit(OK)}
+    changes = project(_compared_records(cat, mirror, table), *RECORD_KEYS[table], "mirror_cnt", **values)
+    return write_counted(changes if table == "starsin" else changes.dropna(subset="action"))[0]
 
 
 def _without(table: str, rows: DataFrame, records: DataFrame) -> DataFrame:
@@ -99,11 +104,21 @@ def _without(table: str, rows: DataFrame, records: DataFrame) -> DataFrame:
 
 def _rows_of(table: str, records: DataFrame) -> DataFrame:
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK))
-    shares = records.withColumn("first", F.explode(firsts)).repartition(*RECORD_KEYS[table], "first")
+    frequent = records.where(F.col("copies") > COPIES_PER_TASK).withColumn("first", F.explode(firsts))
+    shares = records.where(F.col("copies").between(1, COPIES_PER_TASK)).withColumn("first", F.lit(0))
+    shares = shares.unionByName(frequent.repartition(*RECORD_KEYS[table], "first"))
     copies = F.sequence(F.lit(1), F.least(F.col("copies") - F.col("first"), F.lit(COPIES_PER_TASK)))
     return shares.withColumn("copy", F.explode(copies)).select(SCHEMAS[table].names)
 
 
+def _applied(table: str, stale: DataFrame, wanted: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A table of the mirror after the accepted changes. For the credits, all wanted changes must be decided."""
+    if table != "starsin":
+        return _without(table, stale, accepted(decisions)).unionByName(_rows_of(table, accepted(decisions)))
+    refused = rejected(decisions).withColumn("copies", F.col("mirror_cnt"))
+    return _rows_of(table, wanted.where(F.isnull("action")).unionByName(accepted(decisions)).unionByName(refused))
+
+
 def sync_catalogue_mirror(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, mirror: Source | None = None
 ) -> DataFrame:
@@ -118,24 +133,30 @@ def sync_catalogue_mirror(
     cat = Catalogue.open(spark, source)
     stale = stored_mirror(cat) if mirror is None else Catalogue.open(spark, mirror)
     found = in_parallel(spark, *[partial(_wanted_changes, cat, stale, table) for table in PARENTS_FIRST])
-    wanted, tables, outcomes = dict(zip(PARENTS_FIRST, found, strict=True)), stale.tables(CATALOGUE_TABLES), []
+    wanted, written, tables, outcomes = dict(zip(PARENTS_FIRST, found, strict=True)), {}, {}, []
 
     def decided(table: str, changes: DataFrame) -> DataFrame:
         changes, _ = write_counted(changes)
         outcomes.append(_listed(table, changes, action="action", status="status"))
-        return accepted(changes)
+        return changes
+
+    def keys_after_writes(table: str) -> DataFrame:
+        inserted = accepted(written[table]).where("action = 'insert'")
+        return stale.table(table).select(RECORD_KEYS[table]).unionByName(inserted.select(RECORD_KEYS[table]))
 
     for table in PARENTS_FIRST:
-        writes = wanted[table].where("action != 'delete'")
+        writes = asked = wanted[table].where("action != 'delete'")
         for _, columns, parent in (each for each in REFERENCES.values() if each.child == table):
-            writes = check_parent_exists(writes, tables[parent].select(RECORD_KEYS[parent]).toDF(*columns), columns)
-        written = decided(table, writes)
-        tables[table] = _without(table, tables[table], written).unionByName(_rows_of(table, written))
+            writes = check_parent_exists(writes, keys_after_writes(parent).toDF(*columns), columns, among=asked)
+        written[table] = decided(table, writes)
     for table in reversed(PARENTS_FIRST):
-        deletes, key = wanted[table].where("action = 'delete'"), RECORD_KEYS[table]
+        deletes = asked = wanted[table].where("action = 'delete'")
+        key = RECORD_KEYS[table]
         for child, columns, _ in (each for each in REFERENCES.values() if each.parent == table):
-            deletes = check_no_children(deletes, tables[child].select(columns).toDF(*key), key)
-        tables[table] = _without(table, tables[table], decided(table, deletes))
+            children = keep_possible(tables[child].select(columns).toDF(*key), asked, key)
+            deletes = check_no_children(deletes, children, key)
+        decisions = written[table].unionByName(decided(table, deletes))
+        tables[table] = _applied(table, stale.table(table), wanted[table], decisions)
 
     listing = reduce(DataFrame.unionByName, outcomes)
     publish_version(spark, {**tables, "rejects": rejected(listing)}, output_dir)

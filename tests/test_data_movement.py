@@ -147,3 +147,9 @@ def test_only_busy_owners_are_paired_by_a_join(spark, monkeypatch, modest_items)
     expected = Counter((*pair, len(items), min(items), max(items)) for pair, items in shared.items() if len(items) > 1)
     assert bag_of(overlaps.pairs_sharing_several(sets, "owner", "item", "value")) == expected
     assert sizes == [sum(count for count in Counter(sum(casts, [])).values() if count > modest_items)]
+
+
+def test_a_sync_reads_the_credits_of_the_mirror_once(traced, tiny, plans):
+    listing = sync_catalogue_mirror(traced.spark, tiny, mirror=traced)
+    assert bag_of(listing.select("action", "status")) == {("insert", "OK"): 4, ("update", "OK"): 1, ("delete", "OK"): 1}
+    assert sum(plan.count("Range (0, 7") for plan in plans) == 1
