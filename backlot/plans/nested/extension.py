@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import blanks_to_null, named, project
 from backlot.operators.constraints import accepted, check_parent_exists, rejected
-from backlot.operators.joins import keep_known, keep_unknown, lookup
+from backlot.operators.joins import count_by, keep_known, keep_unknown, lookup
 from backlot.operators.nesting import append_nested
 from backlot.operators.ranking import first_per_key
 from backlot.plans.nested.executives import led_element, produced_element
@@ -44,6 +44,9 @@ EXEC_MOVIES = NestedList("exec_movies", "movieexecinfo", "certno", "movies")
 EXEC_STUDIOS = NestedList("exec_studios", "movieexecinfo", "certno", "studios")
 NESTED_LISTS = (STUDIO_MOVIES, STUDIO_STARS, EXEC_MOVIES, EXEC_STUDIOS)
 
+# The hashes of repeated items are broadcast up to this number, which takes about 32 MB.
+BROADCAST_REPEATS = 2_000_000
+
 # For each list that grows: rows of the parent's key, the ``element`` and its ``place`` in the order of appending.
 Additions = dict[NestedList, DataFrame]
 
@@ -69,6 +72,22 @@ def star_additions(cat: Catalogue, requests: DataFrame, seed: int) -> Additions:
     return {STUDIO_STARS: project(cast, name="studioname", place="seq", element=star)}
 
 
+def _first_sendings(sent: DataFrame, held: DataFrame, key: list[str]) -> DataFrame:
+    """The first row sent for each key that is not held yet.
+
+    A key whose hash occurs once is neither held nor repeated, so only the other rows are shuffled and compared.
+    """
+    sent, held = (rows.withColumn("hash", F.xxhash64(*key)) for rows in (sent, held))
+    counts = count_by(sent.select("hash").unionByName(held.select("hash")), "hash", "cnt")
+    repeats, repeat_count = write_counted(counts.where("cnt > 1").select("hash"))
+    if not repeat_count:
+        return sent.drop("hash")
+    repeats = F.broadcast(repeats) if repeat_count <= BROADCAST_REPEATS else repeats
+    firsts = first_per_key(keep_known(sent, repeats, "hash"), key, "place")
+    new = keep_unknown(firsts, keep_known(held, repeats, "hash"), key)
+    return keep_unknown(sent, repeats, "hash").unionByName(new).drop("hash")
+
+
 def extend_lists(published: Snapshot, additions: Additions) -> Tables:
     """Both published tables with the additions at the end of their lists, and those of unknown parents as ``rejects``.
 
@@ -81,10 +100,10 @@ def extend_lists(published: Snapshot, additions: Additions) -> Tables:
         table = stored
         for target in (each for each in additions if each.table == name):
             parent, key = target.parent, [target.parent, "identity"]
-            sent = additions[target].dropna(subset=parent).withColumn("identity", target.identity())
-            sent, _ = write_counted(check_parent_exists(sent, stored, parent))
+            sent, _ = write_counted(additions[target].dropna(subset=parent))
+            sent = check_parent_exists(sent, stored, parent, among=sent).withColumn("identity", target.identity())
             held = project(stored, parent, element=F.explode(target.column)).withColumn("identity", target.identity())
-            new = keep_unknown(first_per_key(accepted(sent), key, "place"), held, key)
+            new = _first_sendings(accepted(sent), held, key)
             table = append_nested(table, parent, target.column, new, F.col("element"), ["place"], at_most=sent)
             shown = named(list_name=F.lit(target.label), parent=F.col(parent).cast("string"))
             refused.append(rejected(sent).select(*shown, "identity.*", "status"))
@@ -129,7 +148,9 @@ def extend_published_info(
 
     def elements(each: NestedList) -> DataFrame:
         sizes = project(first.read(each.table), each.parent, first_size=F.size(each.column))
-        rows = second.read(each.table).select(each.parent, each.column).join(sizes, each.parent)
+        fields = ("title", "year") if each.column == "movies" else ("name",)
+        listed = F.arrays_zip(*[F.col(each.column)[name].alias(name) for name in fields])
+        rows = second.read(each.table).select(each.parent, listed.alias(each.column)).join(sizes, each.parent)
         rows = rows.select(each.parent, "first_size", F.posexplode(each.column).alias("pos", "element"))
         shown = {"list_name": F.lit(each.label), "parent": F.col(each.parent).cast("string"), "pos": "pos"}
         run = F.when(F.col("pos") < F.col("first_size"), 1).otherwise(2)

@@ -153,3 +153,12 @@ def test_a_sync_reads_the_credits_of_the_mirror_once(traced, tiny, plans):
     listing = sync_catalogue_mirror(traced.spark, tiny, mirror=traced)
     assert bag_of(listing.select("action", "status")) == {("insert", "OK"): 4, ("update", "OK"): 1, ("delete", "OK"): 1}
     assert sum(plan.count("Range (0, 7") for plan in plans) == 1
+
+
+def test_only_repeated_additions_are_compared(spark, tiny, monkeypatch):
+    titles = ["New", "O'Brien", "Other", "New"]
+    sent = [{"seq": seq, "title": title, "year": 2000, "studioname": "Alpha"} for seq, title in enumerate(titles)]
+    sizes = rows_given_to(monkeypatch, extension, "first_per_key")
+    listing = extension.extend_published_info(spark, changed(spark, tiny, movie_inserts=sent))
+    assert sorted(rows_of(listing.where("run = 2").select("pos", "item"))) == [(3, "New"), (4, "Other")]
+    assert sum(sizes) == 3
