@@ -107,6 +107,11 @@ def flag_references(
     return flagged.withColumn(flag, is_complete & ~F.col(flag))
 
 
+def keep_references(rows: DataFrame, table: DataFrame, on: Names, among: DataFrame | None = None) -> DataFrame:
+    """`keep_known` by way of `flag_references`."""
+    return flag_references(rows, table, on, _FOUND, among).where(F.col(_FOUND)).drop(_FOUND)
+
+
 def lookup_or_default(rows: DataFrame, table: DataFrame, on: Names, column: str, default: str) -> DataFrame:
     """Add the table's ``column``, or the default if no row matches. A matched null stays null."""
     joined = lookup(rows, table.select(*as_list(on), column, F.lit(True).alias(_FOUND)), on)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
-from backlot.operators.joins import keep_known, lookup, lookup_or_default
+from backlot.operators.joins import keep_references, lookup, lookup_or_default
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import MOVIE_KEY
 
@@ -30,8 +30,8 @@ def once_per_movie(links: DataFrame, movies: DataFrame) -> DataFrame:
 
 def roles_played(cat: Catalogue, *movie_columns: str) -> DataFrame:
     """The distinct credits of known stars in known movies, with further columns of the movie."""
-    links = keep_known(cast_links(cat).distinct(), cat.moviestar, "name")
-    return lookup(links, cat.movie.select(*MOVIE_KEY, *movie_columns), MOVIE_KEY, "inner")
+    links = keep_references(cast_links(cat), cat.moviestar, "name")
+    return once_per_movie(links, cat.movie.select(*MOVIE_KEY, *movie_columns))
 
 
 def studio_keys(cat: Catalogue) -> DataFrame:

@@ -162,3 +162,17 @@ def test_only_repeated_additions_are_compared(spark, tiny, monkeypatch):
     listing = extension.extend_published_info(spark, changed(spark, tiny, movie_inserts=sent))
     assert sorted(rows_of(listing.where("run = 2").select("pos", "item"))) == [(3, "New"), (4, "Other")]
     assert sum(sizes) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_references_are_flagged_alike_however_many_dangle(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    keys = [("a", 1), ("a", 1), ("a", 2), ("A", 1), ("", 1), (None, 1), ("a", None), (None, None)]
+    rows, table = (spark.createDataFrame(each, "title string, year int") for each in (keys, [("a", 1), (None, 1)]))
+    flagged = joins.flag_references(rows, table, ["title", "year"], "known")
+    assert bag_of(flagged) == Counter((*key, key == ("a", 1)) for key in keys)
+
+
+def test_studio_runs_shuffle_the_credits_once_before_ordering_them(traced, plans):
+    assert rows_of(star_studio_runs(traced.spark, traced)) == [("Ada", 0, "Alpha", 1, 1990, 1990)]
+    assert shuffles_of_credits(*plans) == 1
