@@ -176,3 +176,8 @@ def test_references_are_flagged_alike_however_many_dangle(spark, monkeypatch, br
 def test_studio_runs_shuffle_the_credits_once_before_ordering_them(traced, plans):
     assert rows_of(star_studio_runs(traced.spark, traced)) == [("Ada", 0, "Alpha", 1, 1990, 1990)]
     assert shuffles_of_credits(*plans) == 1
+
+
+def test_filmographies_shuffle_the_credits_once_before_ordering_them(traced, plans):
+    assert rows_of(star_filmography(traced.spark, traced)) == [("Ada", 1, "Star to star", 1990, "Alpha", 1, None)]
+    assert shuffles_of_credits(*plans) == 1
