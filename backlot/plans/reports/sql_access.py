@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
-from backlot.operators.joins import keep_known, lookup
+from backlot.operators.joins import keep_references, lookup
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import CATALOGUE_TABLES, MOVIE_KEY
 from backlot.views import cast_links
@@ -28,7 +28,8 @@ def register_lookup(name: str, table: DataFrame, key: str, value: str) -> None:
 def starplays_view(spark: SparkSession, source: Source) -> DataFrame:
     """Who played in what, registered as the view ``starplays``: the credits of known stars in known movies."""
     cat = Catalogue.open(spark, source)
-    links = keep_known(keep_known(cast_links(cat), cat.movie, MOVIE_KEY), cat.moviestar, "name")
+    links = keep_references(cast_links(cat), cat.movie, MOVIE_KEY)
+    links = keep_references(links, cat.moviestar, "name", among=cast_links(cat))
     links.select(*MOVIE_KEY, "name").createOrReplaceTempView("starplays")
     return spark.table("starplays")
 

@@ -181,3 +181,9 @@ def test_studio_runs_shuffle_the_credits_once_before_ordering_them(traced, plans
 def test_filmographies_shuffle_the_credits_once_before_ordering_them(traced, plans):
     assert rows_of(star_filmography(traced.spark, traced)) == [("Ada", 1, "Star to star", 1990, "Alpha", 1, None)]
     assert shuffles_of_credits(*plans) == 1
+
+
+def test_reading_the_starplays_view_shuffles_no_credit(traced):
+    view = starplays_view(traced.spark, traced)
+    assert shuffles_of_credits(plan_of(view)) == 0
+    assert bag_of(traced.spark.sql("SELECT * FROM starplays")) == {("Star to star", 1990, "Ada"): 6}
