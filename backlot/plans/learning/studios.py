@@ -96,19 +96,19 @@ def recommend_studio_stars(
     baseline. The score is the number of recommended stars who turn up in a held-out movie of the studio.
     """
     cat = Catalogue.open(spark, source)
-    pairs = roles_played(cat, "studioname").groupBy("studioname", "name")
+    movies = keep_known(cat.movie, studio_keys(cat), "studioname")
+    pairs = roles_played(cat.replace(movie=movies), "studioname").groupBy("studioname", "name")
     history = pairs.agg(F.count_if(~is_held_out()).alias("trained"), F.count_if(is_held_out()).alias("tested"))
-    history, held_out = materialize_measured(
-        keep_known(history, studio_keys(cat), "studioname"), held_out_cnt=F.count_if(F.col("tested") > 0)
-    )
+    history, held_out = materialize_measured(history, held_out_cnt=F.count_if(F.col("tested") > 0))
     totals = history.groupBy("name").agg(F.sum("trained").alias("fame"))
     fame = materialize(cat.moviestar.select("name").join(totals, "name", "left").fillna(0))
     famous = [star.name for star in fame.orderBy(F.desc("fame"), "name").take(places)]
 
     own = history.where(F.col("trained") > 0)
     fillers = own.select("studioname").distinct().withColumn("name", F.explode(F.lit(famous).cast("array<string>")))
+    of_famous = history.where(F.col("name").isin(famous))
     fillers, baseline = materialize_measured(
-        fillers.join(history, ["studioname", "name"], "left").fillna(0), baseline=F.count_if(F.col("tested") > 0)
+        fillers.join(of_famous, ["studioname", "name"], "left").fillna(0), baseline=F.count_if(F.col("tested") > 0)
     )
     candidates = lookup(own.where(~F.col("name").isin(famous)).unionByName(fillers), fame, "name")
     scored = candidates.withColumn("score", F.col("trained") + F.col("fame") / (F.col("fame") + 1))

@@ -187,3 +187,8 @@ def test_reading_the_starplays_view_shuffles_no_credit(traced):
     view = starplays_view(traced.spark, traced)
     assert shuffles_of_credits(plan_of(view)) == 0
     assert bag_of(traced.spark.sql("SELECT * FROM starplays")) == {("Star to star", 1990, "Ada"): 6}
+
+
+def test_recommendations_shuffle_the_credits_by_movie_and_by_studio_and_star(traced, plans):
+    assert rows_of(recommend_studio_stars(traced.spark, traced, places=1)) == [("Alpha", 1, "Ada", 1.5)]
+    assert shuffles_of_credits(*plans) == 2
