@@ -192,3 +192,9 @@ def test_reading_the_starplays_view_shuffles_no_credit(traced):
 def test_recommendations_shuffle_the_credits_by_movie_and_by_studio_and_star(traced, plans):
     assert rows_of(recommend_studio_stars(traced.spark, traced, places=1)) == [("Alpha", 1, "Ada", 1.5)]
     assert shuffles_of_credits(*plans) == 2
+
+
+def test_top_stars_take_one_shuffle_each_to_join_count_rank_and_check_the_studio(traced):
+    leaders = top_stars_per_studio(traced.spark, traced)
+    assert shuffles_of_credits(plan_of(leaders)) <= 4
+    assert rows_of(leaders) == [("Alpha", 1, "Ada", 1, 1990, 1990)]
