@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backlot.functions.text import pack_movie_key
 from backlot.operators.columns import Names, named, project
 from backlot.operators.constraints import FK_PARENT, accepted, any_null, check_not_null, reject, rejected
-from backlot.operators.joins import count_by, flag_known
+from backlot.operators.joins import count_by, flag_known, flag_references
 from backlot.plans.quality.forms import FORM_RANGES, is_outside
 from backlot.rules.executives import role_holders
 from backlot.rules.stars import GENDERS
@@ -26,8 +26,9 @@ CREDIT = [*CREDITED_MOVIE, "starname"]
 def _distinct_credits(cat: Catalogue) -> DataFrame:
     """Each distinct credit with its ``copies`` and whether its movie and its star are known."""
     movies = cat.movie.select(MOVIE_KEY).toDF(*CREDITED_MOVIE)
-    links = flag_known(count_by(cat.starsin, CREDIT, "copies"), movies, CREDITED_MOVIE, "movie_known")
-    links = flag_known(links, project(cat.moviestar, starname="name"), "starname", "star_known")
+    stars, links = project(cat.moviestar, starname="name"), count_by(cat.starsin, CREDIT, "copies")
+    links = flag_references(links, movies, CREDITED_MOVIE, "movie_known", among=cat.starsin)
+    links = flag_references(links, stars, "starname", "star_known", among=cat.starsin)
     return links.select(*CREDIT, "copies", "movie_known", "star_known")
 
 
@@ -55,8 +56,8 @@ def _audited_tables(cat: Catalogue) -> dict[str, tuple[DataFrame, dict[str, Colu
     def single(rows: DataFrame) -> DataFrame:
         return rows.withColumn("copies", F.lit(1))
 
-    movies = flag_known(cat.movie, studio_keys(cat), "studioname", "studio_known")
-    movies = flag_known(movies, producer_keys(cat), "producerno", "producer_known")
+    movies = flag_references(cat.movie, studio_keys(cat), "studioname", "studio_known")
+    movies = flag_references(movies, producer_keys(cat), "producerno", "producer_known", among=cat.movie)
     studios = flag_known(cat.studio, project(cat.movieexec, presno="certno"), "presno", "president_known")
     movie_rules = {
         "studio": dangles("studioname", "studio_known"),

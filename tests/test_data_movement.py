@@ -198,3 +198,9 @@ def test_top_stars_take_one_shuffle_each_to_join_count_rank_and_check_the_studio
     leaders = top_stars_per_studio(traced.spark, traced)
     assert shuffles_of_credits(plan_of(leaders)) <= 4
     assert rows_of(leaders) == [("Alpha", 1, "Ada", 1, 1990, 1990)]
+
+
+def test_the_audit_shuffles_whole_credits_once(traced, plans):
+    counts = {rule: count for rule, _, count in rows_of(catalogue_integrity_audit(traced.spark, traced)) if count}
+    assert counts == {"starsin_movie": 1, "starsin_star": 1, "starsin_repeat": 5}
+    assert shuffles_of_credits(*plans) == 1
