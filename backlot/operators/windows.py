@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from backlot.functions.arrays import count_not_above
 from backlot.operators.columns import Names, as_list, named
-from backlot.session import shuffle_partitions
+from backlot.operators.partitioning import partitions_for, spread
 from backlot.sources.scratch import materialize_counted
 
 SLICES_PER_PARTITION = 4
@@ -112,28 +112,30 @@ class OrderedGroups:
     """Rows grouped by key and ordered within each group. Successive steps share one shuffle.
 
     Example: ``OrderedGroups.of(credits, "name", ["year"]).add(n=position(), before=previous("year")).rows``.
-    ``is_cut`` is true for the rows of the groups that were cut, and None if no group was.
+    ``is_cut`` is true for the rows of the groups that were cut, and None if no group was. ``rows_to_shuffle`` is
+    the size of the table until the first step has shuffled it.
     """
 
     sliced: DataFrame
     keys: list[str]
     order: list[Column | str]
     is_cut: Column | None
+    rows_to_shuffle: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Names, order: Sequence[Column | str]) -> OrderedGroups:
         """Group the rows. ``order`` is ascending with nulls first; no keys make the table one group."""
         keys, order = as_list(keys), [*order, _TIE]
         # The tie-breaker lets a cut fall inside a long run of equal rows.
-        marked = rows.withColumns({_GROUP: F.xxhash64(F.lit(0), *keys), _TIE: F.monotonically_increasing_id()})
+        marked = rows.withColumns({_GROUP: _group(keys), _TIE: F.monotonically_increasing_id()})
         marked, row_count = materialize_counted(marked)
         place = _place(order)
         cuts = _find_cuts(marked, row_count, place)
         if not cuts:
-            return cls(marked.withColumn(_SLICE, F.lit(None).cast("int")), keys, order, None)
+            return cls(marked.withColumn(_SLICE, F.lit(None).cast("int")), keys, order, None, row_count)
         is_cut = F.col(_GROUP).isin(sorted({cut[_GROUP] for cut in cuts}))
         index = count_not_above(cuts, marked.select(place).schema[0].dataType, place)
-        return cls(marked.withColumn(_SLICE, F.when(is_cut, index)), keys, order, is_cut)
+        return cls(marked.withColumn(_SLICE, F.when(is_cut, index)), keys, order, is_cut, row_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,17 +152,19 @@ class OrderedGroups:
 
     def add(self, **functions: Running) -> OrderedGroups:
         """Add one column per window function."""
-        rows = self.sliced.select("*", *named(**{name: running.value for name, running in functions.items()}))
+        values = named(**{name: running.value for name, running in functions.items()})
         window = Window.partitionBy(_GROUP, _SLICE, *self.keys).orderBy(*self.order)
-        result = rows.withColumns({name: running.within_slice(name, window) for name, running in functions.items()})
+        within = {name: running.within_slice(name, window) for name, running in functions.items()}
+        result = self._shuffled().select("*", *values).withColumns(within)
         if self.is_cut is None:
-            return replace(self, sliced=result)
+            return replace(self, sliced=result, rows_to_shuffle=None)
 
         carried = {name: f"_carried_{name}" for name in functions}
         key = F.struct(_GROUP, *self.keys).alias(_KEY)
         place, slices = _place(self.order), Window.partitionBy(_KEY).orderBy(_SLICE)
         summary = (
-            rows.where(self.is_cut)
+            self.sliced.select("*", *values)
+            .where(self.is_cut)
             .groupBy(key, _SLICE)
             .agg(*[running.of_slice(name, place).alias(name) for name, running in functions.items()])
             .withColumns({carried[name]: running.across_slices(name, slices) for name, running in functions.items()})
@@ -172,7 +176,22 @@ class OrderedGroups:
             .join(F.broadcast(summary), [_SLICE, _KEY], "left")
             .withColumns({name: functions[name].combine(F.col(name), F.col(carried[name])) for name in carried})
         )
-        return replace(self, sliced=result.drop(_KEY, *carried.values()))
+        return replace(self, sliced=result.drop(_KEY, *carried.values()), rows_to_shuffle=None)
+
+    def _shuffled(self) -> DataFrame:
+        """Each slice in one task. The group's hash does not compress, so it is computed again instead of sent."""
+        if self.rows_to_shuffle is None:
+            return self.sliced
+        # Without cuts the slice is a constant. Spark drops it from the window's keys and would then shuffle again.
+        slices = [] if self.is_cut is None else [_SLICE]
+        if not self.keys:
+            return spread(self.sliced, [_GROUP, *slices], self.rows_to_shuffle)
+        shuffled = spread(self.sliced.drop(_GROUP), [*slices, *self.keys], self.rows_to_shuffle)
+        return shuffled.withColumn(_GROUP, _group(self.keys))
+
+
+def _group(keys: list[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _place(order: Sequence[Column | str]) -> Column:
@@ -181,7 +200,7 @@ def _place(order: Sequence[Column | str]) -> Column:
 
 def _find_cuts(rows: DataFrame, row_count: int, place: Column) -> list[dict]:
     """Places at which to cut the large groups, ascending: up to about `SLICES_PER_PARTITION` per partition."""
-    slice_rows = max(row_count / (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION), SMALLEST_SLICE)
+    slice_rows = max(row_count / (partitions_for(rows.sparkSession, row_count) * SLICES_PER_PARTITION), SMALLEST_SLICE)
     if row_count <= slice_rows:
         return []
     ends_slice = F.filter(F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
 from backlot.operators.joins import keep_references, lookup, lookup_or_default
+from backlot.operators.partitioning import spread
 from backlot.sources.catalogue import Catalogue
 from backlot.sources.schemas import MOVIE_KEY
 
@@ -22,16 +23,20 @@ def as_starsin(links: DataFrame) -> DataFrame:
     return project(links, movietitle="title", movieyear="year", starname="name")
 
 
-def once_per_movie(links: DataFrame, movies: DataFrame) -> DataFrame:
-    """The distinct links to the given movies, with their columns. One shuffle by movie serves both steps."""
-    distinct = links.dropna().repartition(*MOVIE_KEY).distinct()
+def once_per_movie(links: DataFrame, movies: DataFrame, at_most: DataFrame | None = None) -> DataFrame:
+    """The distinct links to the given movies, with their columns. One shuffle by movie serves both steps.
+
+    ``at_most`` is a table that is cheaper to count than the links and has no fewer rows.
+    """
+    link_count = (links if at_most is None else at_most).count()
+    distinct = spread(links.dropna(), MOVIE_KEY, link_count).distinct()
     return distinct.join(movies, MOVIE_KEY)
 
 
 def roles_played(cat: Catalogue, *movie_columns: str) -> DataFrame:
     """The distinct credits of known stars in known movies, with further columns of the movie."""
     links = keep_references(cast_links(cat), cat.moviestar, "name")
-    return once_per_movie(links, cat.movie.select(*MOVIE_KEY, *movie_columns))
+    return once_per_movie(links, cat.movie.select(*MOVIE_KEY, *movie_columns), at_most=cat.starsin)
 
 
 def studio_keys(cat: Catalogue) -> DataFrame:
