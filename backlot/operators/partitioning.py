@@ -2,13 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
 from backlot.session import shuffle_partitions
 
 ROWS_PER_TASK = 500_000
 
+# Spark's search for frequent items takes no smaller share.
+SMALLEST_SHARE = 1e-4
+
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """The session's shuffle partitions, or more if one would get over `ROWS_PER_TASK` rows."""
@@ -25,3 +29,13 @@ def spread(rows: DataFrame, keys: Names, row_count: int) -> DataFrame:
     if row_count <= ROWS_PER_TASK * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return rows.repartition(*as_list(keys))
     return rows.repartition(partitions_for(spark, row_count), *as_list(keys))
+
+
+def lane_within(table: DataFrame, key: str, by: str, partitions: int) -> Column:
+    """A second shuffle key that deals the rows of a frequent ``key`` into lanes, equal values of ``by`` together.
+
+    A key is frequent if it has more than half a partition's share of ``table``. The others have lane 0, save a few
+    that the search lets pass. That decides how evenly the work is spread and never what the result is.
+    """
+    (frequent,) = table.select(key).dropna().freqItems([key], max(0.5 / partitions, SMALLEST_SHARE)).first()
+    return F.when(F.col(key).isin(frequent), F.pmod(F.xxhash64(by), F.lit(partitions))).otherwise(0)

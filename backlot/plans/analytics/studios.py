@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
-from backlot.operators.joins import keep_known, lookup
+from backlot.operators.joins import keep_known, keep_references, lookup
+from backlot.operators.partitioning import lane_within, partitions_for, spread
 from backlot.operators.ranking import top_per_key
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.literals import literal_table
@@ -42,16 +43,24 @@ def studio_year_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_stars_per_studio(spark: SparkSession, source: Source, *, places: int = 5) -> DataFrame:
-    """The known stars who appear in the most movies of each studio, ties going by name."""
+    """The known stars who appear in the most movies of each studio, ties going by name.
+
+    One shuffle by studio serves both counting and ranking. A large studio's stars are dealt into lanes, and only the
+    leaders of each lane meet again.
+    """
     cat = Catalogue.open(spark, source)
+    credit_count, lanes = cat.starsin.count(), ["studioname", "_lane"]
+    movies = keep_references(cat.movie, studio_keys(cat), "studioname")
+    lane = lane_within(cat.movie, "studioname", "name", partitions_for(spark, credit_count))
+    roles = project(roles_played(cat.replace(movie=movies), "studioname"), "studioname", "name", "year", _lane=lane)
     appearances = (
-        roles_played(cat, "studioname")
-        .groupBy("studioname", F.col("name").alias("starname"))
+        spread(roles, lanes, credit_count)
+        .groupBy(*lanes, F.col("name").alias("starname"))
         .agg(*named(movie_cnt=F.count("*"), first_year=F.min("year"), last_year=F.max("year")))
     )
-    leaders = top_per_key(appearances, "studioname", [F.desc("movie_cnt"), "starname"], places)
-    known = keep_known(leaders, studio_keys(cat), "studioname")
-    return known.select("studioname", "place", "starname", "movie_cnt", "first_year", "last_year")
+    order = [F.desc("movie_cnt"), "starname"]
+    leaders = top_per_key(top_per_key(appearances, lanes, order, places).drop("place"), "studioname", order, places)
+    return leaders.select("studioname", "place", "starname", "movie_cnt", "first_year", "last_year")
 
 
 def approx_stars_per_studio(spark: SparkSession, source: Source) -> DataFrame:

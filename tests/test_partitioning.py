@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from backlot import Catalogue
 from backlot.equivalents import equivalent_sql
 from backlot.operators import partitioning
 from backlot.plans.analytics.careers import star_filmography, star_studio_runs
+from backlot.plans.analytics.studios import top_stars_per_studio
 from backlot.session import with_settings
 from tests.support import differences, plan_of, run_sql, write_catalogue
 
@@ -52,3 +54,22 @@ def test_careers_are_joined_and_ordered_in_tasks_of_bounded_size(narrow, busy, p
 
 def test_careers_that_are_not_cut_are_shuffled_by_star_once(narrow, tiny):
     assert len(shuffles_in(plan_of(star_filmography(narrow, tiny)))) == 1
+
+
+def test_top_stars_are_counted_and_ranked_after_one_shuffle_of_bounded_tasks(narrow, busy):
+    leaders = top_stars_per_studio(narrow, busy)
+    by_studio = [shuffle for shuffle in shuffles_in(plan_of(leaders)) if "studioname" in shuffle[0]]
+    assert by_studio == [({"studioname"}, 2), ({"studioname", "_lane"}, TASKS)]
+    assert differences(leaders, run_sql(busy, equivalent_sql(top_stars_per_studio))) == ""
+
+
+def test_top_stars_of_a_catalogue_without_movies(narrow, busy):
+    cat = Catalogue(narrow, busy)
+    assert top_stars_per_studio(narrow, cat.replace(movie=cat.movie.limit(0))).isEmpty()
+
+
+def test_only_a_frequent_key_is_dealt_into_lanes(spark):
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 0, id) AS studio", "id AS star")
+    lanes = rows.select("studio", partitioning.lane_within(rows, "studio", "star", 4).alias("lane")).distinct()
+    assert lanes.where("studio = 0").count() == 4
+    assert lanes.where("studio > 0 AND lane > 0").count() < 8
