@@ -1,17 +1,18 @@
 """Comparing two copies of the catalogue, and bringing one in line with the other."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import named, project
-from backlot.operators.constraints import OK, accepted, check_no_children, check_parent_exists, rejected
+from backlot.operators.constraints import OK, accepted, check_no_children, check_parent_exists, is_ok, rejected
 from backlot.operators.joins import keep_possible, keep_unknown
 from backlot.session import in_parallel
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import CATALOGUE_TABLES, RECORD_KEYS, REFERENCES, SCHEMAS
-from backlot.sources.scratch import write_counted
+from backlot.sources.scratch import write_counted, write_measured
 from backlot.sources.snapshots import publish_version
 
 PARENTS_FIRST = ("movieexec", "moviestar", "studio", "movie", "starsin")
@@ -50,11 +51,16 @@ def _compared_records(cat: Catalogue, mirror: Catalogue, table: str) -> DataFram
     return records.withColumn("differs", ours != theirs)
 
 
+def _shown_key(table: str, columns: list[str]) -> list[Column]:
+    """A key of the table, which ``columns`` hold, as the key columns that all tables share in a listing."""
+    keyed = {_CREDIT_AS_KEY.get(name, name): column for name, column in zip(RECORD_KEYS[table], columns, strict=True)}
+    key = {name: keyed.get(name, F.lit(None).cast(kind)) for name, kind in _SHOWN_KEY.items()}
+    return named(table_name=F.lit(table), **key)
+
+
 def _listed(table: str, records: DataFrame, **shown: Column | str) -> DataFrame:
     """Records of any table under the key columns that all tables share in a listing."""
-    keyed = {_CREDIT_AS_KEY.get(name, name): F.col(name) for name in RECORD_KEYS[table]}
-    key = {name: keyed.get(name, F.lit(None).cast(kind)) for name, kind in _SHOWN_KEY.items()}
-    return project(records, table_name=F.lit(table), **key, **shown)
+    return project(records, *_shown_key(table, RECORD_KEYS[table]), **shown)
 
 
 def catalogue_differences(spark: SparkSession, source: Source, *, other: Source | None = None) -> DataFrame:
@@ -84,16 +90,30 @@ def catalogue_differences(spark: SparkSession, source: Source, *, other: Source
     return reduce(DataFrame.unionByName, map(differences, CATALOGUE_TABLES))
 
 
-def _wanted_changes(cat: Catalogue, mirror: Catalogue, table: str) -> DataFrame:
-    """Each differing record as the catalogue has it, with its number of ``copies`` and the ``action`` it calls for.
+class _Wanted(NamedTuple):
+    """The ``changes`` that a table calls for, and the most copies that either side has of any record listed.
 
-    The credits that agree are listed too, without an action, so that the new table can be made from the counts alone.
+    The credits that agree are listed too, so that their new table can be made from the counts alone.
     """
+
+    changes: DataFrame
+    most_copies: int
+    agreeing: DataFrame | None = None
+
+
+def _wanted_changes(cat: Catalogue, mirror: Catalogue, table: str) -> _Wanted:
+    """Each differing record as the catalogue has it, with its number of ``copies`` and the ``action`` it calls for."""
     action = F.when(F.col("mirror_cnt") == 0, "insert").when(F.col("catalogue_cnt") == 0, "delete")
     values = {name: f"catalogue_{name}" for name in _value_columns(table)}
     values |= {"copies": "catalogue_cnt", "action": action.when(F.col("differs"), "update"), "status": F.lit(OK)}
-    changes = project(_compared_records(cat, mirror, table), *RECORD_KEYS[table], "mirror_cnt", **values)
-    return write_counted(changes if table == "starsin" else changes.dropna(subset="action"))[0]
+    records = project(_compared_records(cat, mirror, table), *RECORD_KEYS[table], "mirror_cnt", **values)
+    differs, most_copies = F.isnotnull("action"), F.zeroifnull(F.max(F.greatest("copies", "mirror_cnt")))
+    records, measured = write_measured(records if table == "starsin" else records.where(differs), most=most_copies)
+    if table != "starsin":
+        return _Wanted(records, measured["most"])
+    # Each check reads the changes again, so they are stored apart from the many credits that agree.
+    changes, _ = write_counted(records.where(differs))
+    return _Wanted(changes, measured["most"], records.where(~differs))
 
 
 def _without(table: str, rows: DataFrame, records: DataFrame) -> DataFrame:
@@ -102,21 +122,38 @@ def _without(table: str, rows: DataFrame, records: DataFrame) -> DataFrame:
     return keep_unknown(rows.withColumn("record", record), project(records, record=record), "record").drop("record")
 
 
-def _rows_of(table: str, records: DataFrame) -> DataFrame:
-    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK))
-    frequent = records.where(F.col("copies") > COPIES_PER_TASK).withColumn("first", F.explode(firsts))
-    shares = records.where(F.col("copies").between(1, COPIES_PER_TASK)).withColumn("first", F.lit(0))
-    shares = shares.unionByName(frequent.repartition(*RECORD_KEYS[table], "first"))
+def _rows_of(table: str, records: DataFrame, most_copies: int) -> DataFrame:
+    shares = records.where(F.col("copies") <= COPIES_PER_TASK).withColumn("first", F.lit(0))
+    if most_copies > COPIES_PER_TASK:
+        firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK))
+        frequent = records.where(F.col("copies") > COPIES_PER_TASK).withColumn("first", F.explode(firsts))
+        shares = shares.unionByName(frequent.repartition(*RECORD_KEYS[table], "first"))
     copies = F.sequence(F.lit(1), F.least(F.col("copies") - F.col("first"), F.lit(COPIES_PER_TASK)))
     return shares.withColumn("copy", F.explode(copies)).select(SCHEMAS[table].names)
 
 
-def _applied(table: str, stale: DataFrame, wanted: DataFrame, decisions: DataFrame) -> DataFrame:
-    """A table of the mirror after the accepted changes. For the credits, all wanted changes must be decided."""
-    if table != "starsin":
-        return _without(table, stale, accepted(decisions)).unionByName(_rows_of(table, accepted(decisions)))
-    refused = rejected(decisions).withColumn("copies", F.col("mirror_cnt"))
-    return _rows_of(table, wanted.where(F.isnull("action")).unionByName(accepted(decisions)).unionByName(refused))
+def _applied(table: str, stale: DataFrame, wanted: _Wanted, decisions: DataFrame) -> DataFrame:
+    """The records of a table after the accepted changes, with their ``copies``. All wanted changes must be decided."""
+    if table == "starsin":
+        kept = wanted.agreeing
+        changed = decisions.withColumn("copies", F.when(is_ok(), F.col("copies")).otherwise(F.col("mirror_cnt")))
+    else:
+        changed = accepted(decisions)
+        kept = _without(table, stale, changed).withColumn("copies", F.lit(1))
+    columns = [*SCHEMAS[table].names, "copies"]
+    return kept.select(columns).unionByName(changed.select(columns)).where(F.col("copies") > 0)
+
+
+def _needed_parents(table: str, records: DataFrame, wanted: dict[str, _Wanted]) -> DataFrame:
+    """A listing of the parents that are up for deletion although the records refer to them, and of a few others.
+
+    One pass over the records serves all their references.
+    """
+    references = [each for each in REFERENCES.values() if each.child == table]
+    targets = F.array(*[F.struct(*_shown_key(parent, columns)) for _, columns, parent in references])
+    deletes = [_listed(parent, wanted[parent].changes.where("action = 'delete'")) for _, _, parent in references]
+    unwanted = reduce(DataFrame.unionByName, deletes)
+    return write_counted(keep_possible(records.select(F.inline(targets)), unwanted, unwanted.columns))[0]
 
 
 def sync_catalogue_mirror(
@@ -133,7 +170,7 @@ def sync_catalogue_mirror(
     cat = Catalogue.open(spark, source)
     stale = stored_mirror(cat) if mirror is None else Catalogue.open(spark, mirror)
     found = in_parallel(spark, *[partial(_wanted_changes, cat, stale, table) for table in PARENTS_FIRST])
-    wanted, written, tables, outcomes = dict(zip(PARENTS_FIRST, found, strict=True)), {}, {}, []
+    wanted, written, needed, tables, outcomes = dict(zip(PARENTS_FIRST, found, strict=True)), {}, {}, {}, []
 
     def decided(table: str, changes: DataFrame) -> DataFrame:
         changes, _ = write_counted(changes)
@@ -145,18 +182,19 @@ def sync_catalogue_mirror(
         return stale.table(table).select(RECORD_KEYS[table]).unionByName(inserted.select(RECORD_KEYS[table]))
 
     for table in PARENTS_FIRST:
-        writes = asked = wanted[table].where("action != 'delete'")
+        writes = asked = wanted[table].changes.where("action != 'delete'")
         for _, columns, parent in (each for each in REFERENCES.values() if each.child == table):
             writes = check_parent_exists(writes, keys_after_writes(parent).toDF(*columns), columns, among=asked)
         written[table] = decided(table, writes)
     for table in reversed(PARENTS_FIRST):
-        deletes = asked = wanted[table].where("action = 'delete'")
-        key = RECORD_KEYS[table]
-        for child, columns, _ in (each for each in REFERENCES.values() if each.parent == table):
-            children = keep_possible(tables[child].select(columns).toDF(*key), asked, key)
-            deletes = check_no_children(deletes, children, key)
+        deletes = wanted[table].changes.where("action = 'delete'")
+        for child in (each.child for each in REFERENCES.values() if each.parent == table):
+            deletes = check_no_children(deletes, needed[child].where(F.col("table_name") == table), RECORD_KEYS[table])
         decisions = written[table].unionByName(decided(table, deletes))
-        tables[table] = _applied(table, stale.table(table), wanted[table], decisions)
+        records = _applied(table, stale.table(table), wanted[table], decisions)
+        tables[table] = _rows_of(table, records, wanted[table].most_copies)
+        if any(each.child == table for each in REFERENCES.values()):
+            needed[table] = _needed_parents(table, records, wanted)
 
     listing = reduce(DataFrame.unionByName, outcomes)
     publish_version(spark, {**tables, "rejects": rejected(listing)}, output_dir)

@@ -16,13 +16,14 @@ from backlot.plans.analytics.studios import top_stars_per_studio
 from backlot.plans.learning.studios import recommend_studio_stars
 from backlot.plans.nested import extension
 from backlot.plans.network import troupes
+from backlot.plans.operations import mirror
 from backlot.plans.operations.mirror import sync_catalogue_mirror
 from backlot.plans.quality.integrity import catalogue_integrity_audit
 from backlot.plans.reports import portfolio
 from backlot.plans.reports.sql_access import starplays_view
 from backlot.rules import sequential
 from backlot.session import with_settings
-from tests.support import bag_of, changed, plan_of, rows_of
+from tests.support import bag_of, changed, plan_of, rows_of, stored
 
 
 @pytest.fixture
@@ -155,6 +156,27 @@ def test_a_sync_reads_the_credits_of_the_mirror_once(traced, tiny, plans):
     assert sum(plan.count("Range (0, 7") for plan in plans) == 1
 
 
+def test_a_sync_finds_the_parents_that_must_stay_in_one_pass_per_table(traced, tiny, plans):
+    values = "90 AS length", "'t' AS incolor", "'Alpha' AS studioname", "id AS producerno"
+    movies = traced.spark.range(3).selectExpr("'Lost' AS title", "int(1990 + id) AS year", *values)
+    sync_catalogue_mirror(traced.spark, tiny, mirror=traced.replace(movie=movies))
+    steps = ["compare", "check the new credits", "find the needed studios and producers", "publish"]
+    assert sum(plan.count("Range (0, 3") for plan in plans) == len(steps)
+    assert not any("REPARTITION_BY_COL" in plan for plan in plans)
+
+
+def test_a_sync_checks_new_credits_without_reading_those_that_agree(spark, tiny, monkeypatch):
+    def recorded(rows, *arguments, among):
+        sizes.append(spark.read.parquet(*among.inputFiles()).count())
+        return check(rows, *arguments, among=among)
+
+    check, sizes = mirror.check_parent_exists, []
+    monkeypatch.setattr(mirror, "check_parent_exists", recorded)
+    listing = sync_catalogue_mirror(spark, tiny, mirror=changed(spark, tiny, starsin=stored(tiny, "starsin")[1:]))
+    assert rows_of(listing) == [("starsin", "Star to star", 1990, "Ada", None, "insert", "OK")]
+    assert max(sizes) == 1
+
+
 def test_only_repeated_additions_are_compared(spark, tiny, monkeypatch):
     titles = ["New", "O'Brien", "Other", "New"]
     sent = [{"seq": seq, "title": title, "year": 2000, "studioname": "Alpha"} for seq, title in enumerate(titles)]

@@ -9,7 +9,7 @@ from backlot.plans.operations import mirror
 from backlot.plans.operations.mirror import catalogue_differences, sync_catalogue_mirror
 from backlot.sources.schemas import RECORD_KEYS, SCHEMAS
 from backlot.sources.snapshots import latest_version
-from tests.support import bag_of, changed, published, rows_of, stored
+from tests.support import bag_of, changed, published, rows_of, stored, write_catalogue
 
 
 def references(table, row):
@@ -79,3 +79,34 @@ def test_syncing_equals_changing_one_record_at_a_time(spark, request, tmp_path,
     if catalogue == "awkward":
         synced = latest_version(spark, str(tmp_path)).folder
         assert bag_of(sync_catalogue_mirror(spark, folder, mirror=synced)) == refused
+
+
+def test_only_rows_that_remain_keep_their_parents(spark, tiny, tmp_path):
+    movies = [("Old", 1950, None, None, "Gone", 8), ("Old", 1950, 60, None, None, None), ("Old", None, *[None] * 4)]
+    movies += [("Unplayed", 1950, None, None, "Closed", 9), (None, 1950, *[None] * 4)]
+    agreed = [("Old", 1950, None), ("Old", None, "Gone"), (None, 1950, None), (None, None, None)]
+    extra = {
+        "movie": movies,
+        "movieexec": [{"certno": 8}, {"certno": 9}],
+        "studio": [{"name": "Gone"}, {"name": "Closed", "presno": 9}],
+        "moviestar": [{"name": name} for name in ("Gone", "Closed", "Kept", "Refused", "")],
+    }
+    credits = [*agreed, ("Lost", 1950, "Kept"), ("Lost", 1950, "Kept")]
+    stale = {table: [*stored(tiny, table), *rows] for table, rows in extra.items()}
+    stale = changed(spark, tiny, **stale, starsin=[*credits, ("Unplayed", 1950, "")])
+    cat = changed(spark, tiny, starsin=[*agreed, ("Lost", 1950, "Kept"), ("Lost", 1950, "Refused")])
+    listing = sync_catalogue_mirror(spark, cat, tmp_path, mirror=stale)
+    assert bag_of(listing.where("status = 'FK_CHILD'").drop("action", "status")) == {
+        ("movie", "Old", 1950, None, None): 1,
+        ("moviestar", None, None, "Gone", None): 1,
+        ("moviestar", None, None, "Kept", None): 1,
+        ("studio", None, None, "Gone", None): 1,
+        ("movieexec", None, None, None, 8): 1,
+    }
+    assert bag_of(published(tmp_path, "starsin")) == Counter(credits)
+    assert bag_of(published(tmp_path, "movie")) == bag_of(stored(tiny, "movie")) + Counter(movies[:2])
+
+
+def test_syncing_empty_tables_publishes_empty_tables(spark, tmp_path):
+    assert sync_catalogue_mirror(spark, write_catalogue(tmp_path / "empty"), tmp_path / "out").isEmpty()
+    assert not any(published(tmp_path / "out", table) for table in [*RECORD_KEYS, "rejects"])
