@@ -41,7 +41,8 @@ def pairs_sharing_several(sets: DataFrame, owner: str, item: str, value: str) ->
     busy, _ = write_counted(large.select(owner).unionByName(common_entries.select(owner)).distinct())
 
     rare_entries, is_busy = flag_known(keep_unknown(sets, common, item), busy, owner, "_is_busy"), F.col("_is_busy")
-    lists = rare_entries.repartition(item).groupBy(item, value).agg(
+    # Spark sorts the groups to gather them. With the value first, that column takes almost no room in the next shuffle.
+    lists = rare_entries.repartition(item).groupBy(value, item).agg(
         F.sort_array(F.collect_list(F.when(~is_busy, F.col(owner)))).alias("_modest"),
         F.collect_list(F.when(is_busy, F.col(owner))).alias("_busy"),
     )

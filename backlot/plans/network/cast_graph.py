@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from backlot.operators.columns import project
 from backlot.operators.joins import lookup
 from backlot.operators.numbering import number_rows
 from backlot.session import in_parallel
@@ -28,19 +30,25 @@ class CastGraph:
     movie_count: int
 
     @classmethod
-    def of(cls, cat: Catalogue) -> CastGraph:
-        """Build the graph. Credits of unknown stars or movies are left out."""
+    def of(cls, cat: Catalogue, star_columns: Sequence[str] = (), movie_columns: Sequence[str] = ()) -> CastGraph:
+        """Build the graph, with further columns of stars and movies. Credits of unknown ones are left out."""
         stars, (movies, movie_count) = in_parallel(
             cat.spark,
-            lambda: number_rows(cat.moviestar.select("name", "birthdate"), ["name"], "star").rows,
-            lambda: number_rows(cat.movie.select(*MOVIE_KEY, "studioname"), MOVIE_KEY, "movie"),
+            lambda: number_rows(cat.moviestar.select("name", *star_columns), ["name"], "star").rows,
+            lambda: number_rows(cat.movie.select(*MOVIE_KEY, *movie_columns), MOVIE_KEY, "movie"),
         )
-        links = lookup(once_per_movie(cast_links(cat), movies), stars, "name", "inner")
+        # The join sorts the credits anyway. With the year first, that column takes almost no room in the next shuffle.
+        links = lookup(once_per_movie(cast_links(cat), movies, key=["year", "title"]), stars, "name", "inner")
         roles, _ = write_counted(links.select("star", "movie", "year"))
         return cls(stars, movies, roles, movie_count)
 
     def name_stars(self, rows: DataFrame, **numbers: str) -> DataFrame:
-        """For each ``new_column=column_of_star_numbers``, add the stars' names."""
+        """For each ``new_column=column_of_star_numbers``, add the stars' names.
+
+        All lookups use the same table under the same column names, so that Spark shuffles it only once.
+        """
+        names = project(self.stars, _star="star", _name="name")
         for name, number in numbers.items():
-            rows = lookup(rows, self.stars.select("star", "name").toDF(number, name), number)
+            found = lookup(rows.withColumnRenamed(number, "_star"), names, "_star")
+            rows = found.withColumnsRenamed({"_star": number, "_name": name})
         return rows

@@ -46,7 +46,7 @@ def degrees_of_separation(spark: SparkSession, source: Source, *, origin: str |
     The origin is by default the star with the most movies among those with a known birthdate, which rules out
     placeholder names.
     """
-    graph = CastGraph.of(Catalogue.open(spark, source))
+    graph = CastGraph.of(Catalogue.open(spark, source), star_columns=["birthdate"])
     if origin is None:
         dated = count_by(graph.roles, "star", "movie_cnt").join(graph.stars.dropna(subset="birthdate"), "star")
         start = top_one(dated, F.desc("movie_cnt"), F.col("star"))

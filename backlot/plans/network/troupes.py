@@ -140,7 +140,7 @@ def discover_star_troupes(
     enough affinity are tied. Troupes are the communities of these ties, each named after its first member. The search
     runs until no star would change troupe, and fails if that takes more than ``most_iterations``.
     """
-    graph = CastGraph.of(Catalogue.open(spark, source))
+    graph = CastGraph.of(Catalogue.open(spark, source), movie_columns=["studioname"])
     ties, classes = _ties(graph, least_affinity)
     members = find_communities(ties, most_iterations, classes).toDF("star", "community")
     troupes = members.groupBy("community").agg(*named(first_star=F.min("star"), star_cnt=F.count("*")))

@@ -23,14 +23,17 @@ def as_starsin(links: DataFrame) -> DataFrame:
     return project(links, movietitle="title", movieyear="year", starname="name")
 
 
-def once_per_movie(links: DataFrame, movies: DataFrame, at_most: DataFrame | None = None) -> DataFrame:
+def once_per_movie(
+    links: DataFrame, movies: DataFrame, at_most: DataFrame | None = None, key: list[str] = MOVIE_KEY
+) -> DataFrame:
     """The distinct links to the given movies, with their columns. One shuffle by movie serves both steps.
 
-    ``at_most`` is a table that is cheaper to count than the links and has no fewer rows.
+    ``at_most`` is a table that is cheaper to count than the links and has no fewer rows. ``key`` has the columns of
+    a movie's key in the order in which the join is to sort them.
     """
     link_count = (links if at_most is None else at_most).count()
-    distinct = spread(links.dropna(), MOVIE_KEY, link_count).distinct()
-    return distinct.join(movies, MOVIE_KEY)
+    distinct = spread(links.dropna(), key, link_count).distinct()
+    return distinct.join(movies, key)
 
 
 def roles_played(cat: Catalogue, *movie_columns: str) -> DataFrame:

@@ -16,6 +16,7 @@ from backlot.plans.analytics.studios import top_stars_per_studio
 from backlot.plans.learning.studios import recommend_studio_stars
 from backlot.plans.nested import extension
 from backlot.plans.network import troupes
+from backlot.plans.network.stars import costar_pairs
 from backlot.plans.operations import mirror
 from backlot.plans.operations.mirror import sync_catalogue_mirror
 from backlot.plans.quality.integrity import catalogue_integrity_audit
@@ -150,6 +151,14 @@ def test_only_busy_owners_are_paired_by_a_join(spark, monkeypatch, modest_items)
     assert sizes == [sum(count for count in Counter(sum(casts, [])).values() if count > modest_items)]
 
 
+def test_costar_pairs_shuffle_only_the_keys_of_stars_and_movies_and_the_names_once(traced, plans):
+    columns = "title AS movietitle", "year AS movieyear", "explode(array('Ada', 'Eli')) AS starname"
+    pairs = costar_pairs(traced.spark, traced.replace(starsin=traced.movie.selectExpr(*columns)))
+    assert [tuple(row) for row in pairs.collect()] == [("Ada", "Eli", 5, 1990, 2010)]
+    assert not any(re.search("birthdate|studioname", plan) for plan in plans)
+    assert re.search(r"ReusedExchange \[_their__star#\d+L, _name#", plan_of(pairs))
+
+
 def test_a_sync_reads_the_credits_of_the_mirror_once(traced, tiny, plans):
     listing = sync_catalogue_mirror(traced.spark, tiny, mirror=traced)
     assert bag_of(listing.select("action", "status")) == {("insert", "OK"): 4, ("update", "OK"): 1, ("delete", "OK"): 1}

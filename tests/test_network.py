@@ -8,11 +8,11 @@ import pytest
 from backlot.operators import graphs
 from backlot.operators.joins import join_many_to_many
 from backlot.plans.network import troupes as troupe_search
-from backlot.plans.network.stars import costar_components, degrees_of_separation, star_influence
+from backlot.plans.network.stars import costar_components, costar_pairs, degrees_of_separation, star_influence
 from backlot.plans.network.troupes import discover_star_troupes
 from tests.awkward import awkward_tables
 from tests.row_by_row import Model
-from tests.support import bag_of, records_of, rows_of, write_catalogue
+from tests.support import bag_of, changed, records_of, rows_of, write_catalogue
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +137,17 @@ def test_troupes_are_the_same_whichever_casts_count_as_crowds(spark, tmp_path, m
         found.append(bag_of(discover_star_troupes(spark, folder)))
     assert len({troupe for troupe, *_ in found[0]}) > 1
     assert found[0] == found[1] == found[2]
+
+
+def test_costar_pairs_pass_over_null_repeated_and_dangling_credits(spark, tiny):
+    movies = [("Star to star", 1990), ("Star to star", 2010), ("Star to star", None), (None, 2000), ("Lost", 2000)]
+    credits = [(*movie, name) for movie in movies for name in ("Eli", "Ada", "Ada", "Nobody", None)]
+    credits += [("O'Brien", 2000, name) for name in ("Ada", "Fay", "Fay")]
+    assert rows_of(costar_pairs(spark, changed(spark, tiny, starsin=credits))) == [("Ada", "Eli", 2, 1990, 2010)]
+    assert costar_pairs(spark, changed(spark, tiny, starsin=[])).isEmpty()
+
+
+def test_a_star_entered_twice_is_paired_once_for_each_entry(spark, tiny):
+    credits = [("Star to star", year, name) for year in (1990, 2010) for name in ("Ada", "Eli")]
+    cat = changed(spark, tiny, starsin=credits, moviestar=[{"name": name} for name in ("Ada", "Ada", "Eli")])
+    assert sorted(rows_of(costar_pairs(spark, cat))) == [("Ada", name, 2, 1990, 2010) for name in ("Ada", "Eli", "Eli")]
