build_movie_info: shuffle the credits twice instead of three times

Symptom: Building the nested movies shuffled about nine times the size of its input.
Evidence: The credits were shuffled to be counted (152 MB), to meet their stars (167 MB) and by movie (270 MB), the last time as partial lists that mostly held one or two stars.
Fix: One shuffle by star serves the count and the join, and the credits go to their movie as plain rows. Frequent stars are counted on their own so that no task gets all their credits; only their rows, 10,000 at most, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 986 s, shuffle 7.84 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.41 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 5817 -> 3908 s, shuffle 45.76 -> 31.28 GB, spill 5.75 -> 0.00 GB, read 9.23 -> 14.52 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 638 -> 504 MB; with hot keys, at 1 GB of input CPU 1012 -> 850 s, shuffle 7.12 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.22 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 538 -> 302 MB.

@@ -6,10 +6,12 @@ Spark broadcasts a side that it finds small enough and shuffles otherwise. Only
 import zlib
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import Names, as_list
+from backlot.operators.partitioning import has_frequent_key
+from backlot.session import shuffle_partitions
 from backlot.sources.scratch import write_counted, write_measured
 
 BLOCK_ROWS = 512
@@ -139,6 +141,21 @@ def count_by(rows: DataFrame, keys: Names, name: str) -> DataFrame:
     return rows.groupBy(keys).agg(F.count("*").alias(name))
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct rows, with their number of copies as ``name``, in an inner join to the keyed table.
+
+    One shuffle by key and one sort serve both steps. That would leave a frequent key to one task, so its rows are
+    counted on their own and the few table rows that they need are broadcast.
+    """
+    is_frequent = has_frequent_key(rows, key, shuffle_partitions(rows.sparkSession))
+    copies = Window.partitionBy(key, *rows.drop(key).columns).orderBy(key)
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {name: F.count("*").over(all_copies), "_copy": F.row_number().over(copies)}
+    ordinary = rows.where(~is_frequent).repartition(key).withColumns(numbers).where("_copy = 1").drop("_copy")
+    frequent = count_by(rows.where(is_frequent), rows.columns, name)
+    return ordinary.join(table, key).unionByName(lookup(frequent, F.broadcast(table.where(is_frequent)), key, "inner"))
+
+
 def with_child_count(parents: DataFrame, children: DataFrame, on: Names, name: str) -> DataFrame:
     """Add to each row of a keyed table the number of children that refer to it; 0 without any."""
     return parents.join(count_by(children, on, name), as_list(on), "left").fillna({name: 0})

@@ -33,7 +33,7 @@ def sorted_list(element: Column, order: Order) -> Column:
 
 
 def _gather(
-    children: DataFrame, keys: Names, element: Column, order: Order, part_size: int, at_most: DataFrame
+    children: DataFrame, keys: Names, element: Column, order: Order, part_size: int, at_most: DataFrame, scattered: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     """The ``_list`` of each key that is not long, and, if there are others, their lists by ``_part``.
 
@@ -49,6 +49,8 @@ def _gather(
         by_part = numbered.groupBy(*as_list(keys), F.expr(f"(_number - 1) div {part_size}").alias("_part"))
         parts = by_part.agg(sorted_list(element, ["_number"]).alias("_list"))
         children = keep_unknown(children, crowded, keys)
+    if scattered:
+        children = children.repartition(*as_list(keys))
     return children.groupBy(keys).agg(sorted_list(element, order).alias("_list")), parts
 
 
@@ -60,13 +62,21 @@ def _require_fit(parts: DataFrame, keys: Names) -> None:
 
 
 def whole_lists(
-    children: DataFrame, keys: Names, name: str, element: Column, order: Order, at_most: DataFrame | None = None
+    children: DataFrame,
+    keys: Names,
+    name: str,
+    element: Column,
+    order: Order,
+    at_most: DataFrame | None = None,
+    scattered: bool = False,
 ) -> DataFrame:
     """One ordered list per key. Raises `ListTooLarge`, naming the key, if Spark could not hold one.
 
-    ``at_most`` is a table that is cheaper to read than the children and has no fewer rows per key.
+    ``at_most`` is a table that is cheaper to read than the children and has no fewer rows per key. Children that are
+    ``scattered``, as after a shuffle by another key, travel as plain rows: lists of one or two would take more room.
     """
-    lists, parts = _gather(children, keys, element, order, PART_ELEMENTS, children if at_most is None else at_most)
+    at_most = children if at_most is None else at_most
+    lists, parts = _gather(children, keys, element, order, PART_ELEMENTS, at_most, scattered)
     if parts is not None:
         parts, _ = write_counted(parts)
         _require_fit(parts, keys)

@@ -31,11 +31,19 @@ def spread(rows: DataFrame, keys: Names, row_count: int) -> DataFrame:
     return rows.repartition(partitions_for(spark, row_count), *as_list(keys))
 
 
+def has_frequent_key(table: DataFrame, key: str, partitions: int) -> Column:
+    """Whether a row's key has more than half a partition's share of ``table``. The search lets a few others pass.
+
+    It finds at most twice as many keys as there are partitions, and never more than 1 / `SMALLEST_SHARE`.
+    """
+    (frequent,) = table.select(key).dropna().freqItems([key], max(0.5 / partitions, SMALLEST_SHARE)).first()
+    return F.col(key).isin(frequent)
+
+
 def lane_within(table: DataFrame, key: str, by: str, partitions: int) -> Column:
     """A second shuffle key that deals the rows of a frequent ``key`` into lanes, equal values of ``by`` together.
 
     A key is frequent if it has more than half a partition's share of ``table``. The others have lane 0, save a few
     that the search lets pass. That decides how evenly the work is spread and never what the result is.
     """
-    (frequent,) = table.select(key).dropna().freqItems([key], max(0.5 / partitions, SMALLEST_SHARE)).first()
-    return F.when(F.col(key).isin(frequent), F.pmod(F.xxhash64(by), F.lit(partitions))).otherwise(0)
+    return F.when(has_frequent_key(table, key, partitions), F.pmod(F.xxhash64(by), F.lit(partitions))).otherwise(0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlot.operators.columns import project
-from backlot.operators.joins import count_by, lookup, lookup_or_default
+from backlot.operators.joins import lookup, lookup_counted, lookup_or_default
 from backlot.operators.nesting import whole_lists
 from backlot.sources.catalogue import Catalogue, Source
 from backlot.sources.schemas import MOVIE_KEY
@@ -18,9 +18,9 @@ def build_movie_info(spark: SparkSession, source: Source, output_dir: str | None
     A star is listed once, with the number of their credits in the movie.
     """
     cat = Catalogue.open(spark, source)
-    links = lookup(count_by(cast_links(cat), [*MOVIE_KEY, "name"], "credit_cnt"), cat.moviestar, "name", "inner")
+    links = lookup_counted(cast_links(cat), cat.moviestar, "name", "credit_cnt")
     star = F.struct("name", "gender", "birthdate", "credit_cnt")
-    casts = whole_lists(links, MOVIE_KEY, "stars", star, youngest_first(), at_most=cast_links(cat))
+    casts = whole_lists(links, MOVIE_KEY, "stars", star, youngest_first(), at_most=cast_links(cat), scattered=True)
 
     studios = project(studios_with_president(cat), studioname="name", studio=F.struct("name", "address", "president"))
     movies = lookup(cat.movie, studios, "studioname")

@@ -15,6 +15,7 @@ from backlot.plans.analytics.careers import star_filmography, star_studio_runs
 from backlot.plans.analytics.studios import top_stars_per_studio
 from backlot.plans.learning.studios import recommend_studio_stars
 from backlot.plans.nested import extension
+from backlot.plans.nested.movies import build_movie_info
 from backlot.plans.network import troupes
 from backlot.plans.network.stars import costar_pairs
 from backlot.plans.operations import mirror
@@ -159,6 +160,21 @@ def test_costar_pairs_shuffle_only_the_keys_of_stars_and_movies_and_the_names_on
     assert re.search(r"ReusedExchange \[_their__star#\d+L, _name#", plan_of(pairs))
 
 
+def test_movie_info_shuffles_ordinary_credits_by_star_and_then_as_plain_rows_by_movie(traced, plans, monkeypatch):
+    monkeypatch.setattr(joins, "has_frequent_key", lambda *_: F.lit(False), raising=False)
+    cast = build_movie_info(traced.spark, traced).selectExpr("title", "inline(stars)")
+    assert rows_of(cast.select("title", "name", "credit_cnt")) == [("Star to star", "Ada", 6)]
+    assert shuffles_of_credits(*plans) == 2
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_collect_list", plans[-1])
+
+
+def test_the_copies_of_a_frequent_key_are_counted_before_any_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, -1, id) AS star", "id % 2 AS movie")
+    counted = joins.lookup_counted(rows, spark.range(-1, 2).toDF("star"), "star", "copies")
+    assert bag_of(counted) == Counter([(-1, 0, 2000), (-1, 1, 2000), (1, 1, 1)])
+    assert re.search(r"partial_count[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*-1", plan_of(counted))
+
+
 def test_a_sync_reads_the_credits_of_the_mirror_once(traced, tiny, plans):
     listing = sync_catalogue_mirror(traced.spark, tiny, mirror=traced)
     assert bag_of(listing.select("action", "status")) == {("insert", "OK"): 4, ("update", "OK"): 1, ("delete", "OK"): 1}

@@ -4,12 +4,14 @@ from collections import Counter
 from statistics import correlation, mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from backlot import Catalogue
 from backlot.equivalents import equivalent_sql
-from backlot.operators import nesting
+from backlot.operators import joins, nesting
 from backlot.plans.nested.executives import build_exec_info
 from backlot.plans.nested.extension import extend_published_info
+from backlot.plans.nested.movies import build_movie_info
 from backlot.plans.nested.studios import append_studio_movies, build_studio_info, sample_studio_stars
 from backlot.plans.nested.together import publish_nested_tables
 from tests.row_by_row import Model
@@ -137,3 +139,18 @@ def test_rosters_are_uniform_and_follow_the_seed(spark, tiny):
 def test_rosters_are_empty_without_stars(spark, tiny):
     cat = Catalogue(spark, tiny).replace(moviestar=table_of(spark, "moviestar", []))
     assert bag_of(sample_studio_stars(spark, cat).drop("name")) == {(0, ()): 4}
+
+
+@pytest.mark.parametrize("frequent", [[], ["Ada", ""]])
+def test_movie_info_counts_credits_alike_for_frequent_null_and_repeated_stars(spark, tiny, monkeypatch, frequent):
+    monkeypatch.setattr(joins, "has_frequent_key", lambda *_: F.col("name").isin(frequent), raising=False)
+    movies = [("O'Brien", 2000), ("O'Brien", None), (None, 2000), ("Lost", 2000)]
+    credits = [(*movie, name) for movie in movies for name in ("Ada", "Ada", "Ada", "Eli", "", "Nobody", None)]
+    stars = [{"name": name} for name in ("Ada", "Ada", "Eli", "", None)]
+    listed = build_movie_info(spark, changed(spark, tiny, starsin=credits, moviestar=stars))
+    casts = [[(star["name"], star["credit_cnt"]) for star in movie["stars"]] for movie in records_of(listed)]
+    assert sorted(casts) == [[]] * 4 + [[("", 1), ("Ada", 3), ("Ada", 3), ("Eli", 1)]]
+
+
+def test_movie_info_without_credits_has_empty_casts(spark, tiny):
+    assert bag_of(build_movie_info(spark, changed(spark, tiny, starsin=[])).select("stars")) == {((),): 5}
